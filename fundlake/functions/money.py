@@ -60,10 +60,10 @@ def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
-def millionths(level: ColumnOrName) -> Column:
-    """A price or index level as a whole number of millionths, held in a double.
+def in_units(number: ColumnOrName, places: int) -> Column:
+    """A decimal with up to ``places`` decimals, as a whole number of its smallest units.
 
-    Doubles hold such whole numbers exactly, so levels in equal proportion have bit-equal
-    ratios and a steady series has a variance of exactly zero.
+    Spark never rounds a product of whole numbers. Doubles also hold them exactly, so levels in
+    equal proportion have bit-equal ratios and a steady series has a variance of exactly zero.
     """
-    return (as_column(level) * 1_000_000).cast("decimal(20,0)").cast("double")
+    return (as_column(number) * 10**places).cast("decimal(20,0)")

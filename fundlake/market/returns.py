@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.money import USD, millionths
+from fundlake.functions.money import USD, in_units
+from fundlake.schema import PRICES
 from fundlake.valuation.lines import attach_fx
 
 DAYS_PER_YEAR = 365
 RETURN_CLIP = 0.1
+# A close has 6 decimals and a rate 8, so their product is a whole number of these units.
+USD_PRICE_UNIT = 1e-14
 
 
 def with_day_before(series: DataFrame, key: str, day: str, *columns: str) -> DataFrame:
@@ -26,9 +29,8 @@ def with_day_before(series: DataFrame, key: str, day: str, *columns: str) -> Dat
 
 def instrument_returns(prices: DataFrame) -> DataFrame:
     """``daily_return`` wherever two successive days have positive closes in one currency."""
-    levels = prices.where("close_price > 0").select(
-        "instrument_id", "price_date", "currency", millionths("close_price").alias("level")
-    )
+    level = in_units("close_price", 6).cast("double").alias("level")
+    levels = prices.where("close_price > 0").select(*PRICES.unique, "currency", level)
     return (
         with_day_before(levels, "instrument_id", "price_date", "currency", "level")
         .where("currency = currency_before")
@@ -47,7 +49,7 @@ def benchmark_returns(benchmark_values: DataFrame) -> DataFrame:
     levels = benchmark_values.where("index_value > 0").select(
         "benchmark_code",
         F.col("value_date").alias("return_date"),
-        millionths("index_value").alias("level"),
+        in_units("index_value", 4).cast("double").alias("level"),
     )
     return with_day_before(levels, "benchmark_code", "return_date", "level").selectExpr(
         "benchmark_code", "return_date", "level / level_before - 1 AS benchmark_return"
@@ -55,16 +57,17 @@ def benchmark_returns(benchmark_values: DataFrame) -> DataFrame:
 
 
 def usd_prices(prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """The exact ``usd_price`` per instrument and ``position_date``.
+    """The exact ``usd_price`` per instrument and ``position_date``, in ``USD_PRICE_UNIT``s.
 
     Returns must not jump when a rate is missing, so unlike the valuation this needs a positive
     close and a real, positive rate.
     """
     rate = F.when(F.col("price_currency") == USD, F.lit(1)).otherwise(F.col("usd_rate"))
+    price = in_units("close_price", 6) * in_units(rate, 8)
     return (
         attach_fx(prices.where("close_price > 0"), fx_rates)
         .where(rate > 0)
-        .select("instrument_id", "position_date", (F.col("close_price") * rate).alias("usd_price"))
+        .select("instrument_id", "position_date", price.alias("usd_price"))
     )
 
 

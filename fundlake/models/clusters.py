@@ -16,7 +16,9 @@ _PROFILES_PER_TASK = 10_000
 def instrument_clusters(profiles: Profiles, clusters: int, seed: int) -> DataFrame:
     """Each instrument's k-means cluster, and its distance from that cluster's mean profile."""
     points = profiles.rows.withColumn("features", array_to_vector("profile"))
-    if profiles.count:
+    # KMeans fails if it is asked for more clusters than there are different points.
+    clusters = profiles.rows.select(F.xxhash64("profile")).distinct().limit(clusters).count()
+    if clusters > 1:
         # The starting centres are drawn per partition, so the layout follows only the data.
         tasks = -(-profiles.count // _PROFILES_PER_TASK)
         laid_out = points.repartition(tasks, "instrument_id").sortWithinPartitions("instrument_id")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.money import share
+from fundlake.functions.money import in_units, share
 from fundlake.functions.times import month_start
 from fundlake.market.returns import DAYS_PER_YEAR, benchmark_returns, usd_price_steps
 from fundlake.operators.joins import lookup_join
@@ -16,14 +14,6 @@ from fundlake.session import checkpoint
 from fundlake.valuation.lines import FUND_DAY, INSTRUMENT_DAY, of_known_funds
 
 
-def _unscaled(column: str, scale: int) -> Column:
-    """The digits of a decimal as a whole number, so that Spark rounds none of its products."""
-    whole = F.floor(column, F.lit(0))
-    fraction = (F.col(column) - whole).cast(f"decimal({scale},{scale})")
-    unit = F.lit(Decimal(10**scale))
-    return whole * unit + (fraction * unit).cast("bigint")
-
-
 def fund_returns(positions: DataFrame, prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """What each day's positions gain by the next day, as ``fund_return`` on ``return_date``.
 
@@ -34,10 +24,10 @@ def fund_returns(positions: DataFrame, prices: DataFrame, fx_rates: DataFrame) -
     steps = usd_price_steps(prices, fx_rates).select(
         "instrument_id",
         F.col("position_date_before").alias("position_date"),
-        _unscaled("usd_price_before", 14).alias("opening"),
-        _unscaled("usd_price", 14).alias("closing"),
+        F.col("usd_price_before").alias("opening"),
+        F.col("usd_price").alias("closing"),
     )
-    units = (F.col("quantity") * 1_000_000).cast("decimal(20,0)")
+    units = in_units("quantity", 6)
     return (
         lookup_join(positions, steps, INSTRUMENT_DAY, sized_like=[prices])
         .groupBy(*FUND_DAY)

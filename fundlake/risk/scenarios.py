@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.money import USD, share
 from fundlake.market.prices import CASH
-from fundlake.market.returns import usd_price_steps, usd_prices
+from fundlake.market.returns import USD_PRICE_UNIT, usd_price_steps, usd_prices
 from fundlake.operators.joins import lookup_join
 from fundlake.session import checkpoint
 from fundlake.valuation.lines import (
@@ -79,13 +79,14 @@ def value_at_risk(
     day, whatever its size. A day on which none of its instruments moved is a loss of zero.
     """
     latest_prices = prices.where(F.col("price_date") == latest_position_date(positions))
+    exposure = F.col("quantity") * (F.col("usd_price") * USD_PRICE_UNIT)
     exposures = checkpoint(
         lookup_join(
             latest_positions(positions),
             usd_prices(latest_prices, fx_rates),
             INSTRUMENT_DAY,
             sized_like=[prices],
-        ).selectExpr("fund_id", "instrument_id", "double(quantity) * usd_price AS exposure")
+        ).select("fund_id", "instrument_id", exposure.alias("exposure"))
     )
     moves = checkpoint(
         usd_price_steps(prices, fx_rates).select(

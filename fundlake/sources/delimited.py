@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundlake.schema import TableSpec
+from fundlake.schema import Field, TableSpec
 from fundlake.sources.tables import as_declared
 
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+_STRICT = {
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
 
 
 def write_delimited(
@@ -39,11 +47,14 @@ def read_delimited(
     reads its column. ``line_end`` is stated rather than guessed, because guessing would also
     rewrite the line breaks inside values.
     """
-    reader = spark.read.schema(spec.ddl).options(**_DIALECT)
-    return reader.options(
-        lineSep=line_end,
-        multiLine=True,
-        mode="FAILFAST",
-        enforceSchema=False,
-        unescapedQuoteHandling="RAISE_ERROR",
-    ).csv(path)
+    # Spark's own decimal parser skips commas, and would read "1,5" as 15.
+    decimals = [field for field in spec.fields if field.type.startswith("decimal")]
+    schema = ", ".join(f"`{f.name}` {'string' if f in decimals else f.type}" for f in spec.fields)
+    rows = spark.read.options(**_DIALECT, **_STRICT, lineSep=line_end).csv(path, schema)
+    return rows.withColumns({field.name: _decimal_or_fail(field) for field in decimals})
+
+
+def _decimal_or_fail(field: Field) -> Column:
+    complaint = F.format_string(f"{field.name} must be a {field.type}, not '%s'", field.name)
+    number = F.coalesce(F.col(field.name).try_cast(field.type), F.raise_error(complaint))
+    return F.when(F.isnotnull(field.name), number)

@@ -32,9 +32,10 @@ _LOAD = "load"
 
 @dataclass(frozen=True)
 class _Version:
+    """One published state of a table. A dropped or unwritten table has an empty layout."""
+
     number: int = 0
-    schema: dict | None = None
-    partition_by: str | None = None
+    layout: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
 
@@ -42,7 +43,7 @@ class _Version:
         return all(name in self.marks and self.marks[name] >= at for name, at in marks.items())
 
     def folders_of(self, partitions: Iterable[object]) -> list[str]:
-        wanted = {f"{self.partition_by}={value}" for value in partitions}
+        wanted = {f"{self.layout.get('partition_by')}={value}" for value in partitions}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
 
 
@@ -68,7 +69,7 @@ class LakeTable:
         self._folder = Folder(spark, self.path)
 
     def exists(self) -> bool:
-        return self._current().schema is not None
+        return bool(self._current().layout)
 
     def marks(self) -> Marks:
         return self._current().marks
@@ -79,12 +80,12 @@ class LakeTable:
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The published rows. Files outside ``partitions`` are not even listed."""
         version = self._current()
-        if version.schema is None:
+        if not version.layout:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(version.schema)
+        schema = StructType.fromJson(version.layout["schema"])
         folders = version.folders if partitions is None else version.folders_of(partitions)
         return (
-            self.spark.read.format(self.file_format)
+            self.spark.read.format(version.layout["format"])
             .schema(StructType([*schema.fields, StructField(_LOAD, StringType())]))
             .option("basePath", self.path)
             .load([f"{self.path}/{folder}" for folder in folders])
@@ -115,21 +116,17 @@ class LakeTable:
         replaced = set(version.folders if partitions is None else version.folders_of(partitions))
         kept = [folder for folder in version.folders if folder not in replaced]
         rows = self._arrange(rows)
-        schema = StructType([StructField(f.name, f.dataType) for f in rows.schema]).toNullable()
-        if kept and (schema.jsonValue(), self.partition_by) != (
-            version.schema,
-            version.partition_by,
-        ):
-            raise ValueError(f"Rows of {schema.simpleString()} don't fit the table at {self.path}")
+        layout = self._layout_of(rows)
+        if kept and layout != version.layout:
+            raise ValueError(f"The rows or their split don't fit the table at {self.path}")
         number = version.number + 1
         folders = kept + self._write(rows, number)
-        marks = version.marks | (marks or {})
-        self._publish(_Version(number, schema.jsonValue(), self.partition_by, folders, marks))
+        self._publish(_Version(number, layout, folders, version.marks | (marks or {})))
 
     def drop(self) -> None:
         """Withdraw the table's rows and marks, if there are any."""
         version = self._current()
-        if version.schema is not None:
+        if version.layout:
             self._publish(_Version(version.number + 1))
 
     def superseded_folders(self) -> list[str]:
@@ -142,6 +139,15 @@ class LakeTable:
         """The rows as they should lie in the files."""
         return rows
 
+    def _layout_of(self, rows: DataFrame) -> dict:
+        """What all published files must have in common."""
+        schema = StructType([StructField(f.name, f.dataType) for f in rows.schema]).toNullable()
+        return {
+            "schema": schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "format": self.file_format,
+        }
+
     def _write(self, rows: DataFrame, number: int) -> list[str]:
         load = f"{_LOAD}={number}-{uuid.uuid4().hex}"
         rows.write.save(f"{self.path}/{load}", self.file_format, partitionBy=self.partition_by)

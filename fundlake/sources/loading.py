@@ -104,10 +104,12 @@ def new_row_violations(rows: DataFrame, spec: TableSpec, store: Store) -> DataFr
             rules[f"{field.name} is too long"] = constraints.is_too_long(field)
         else:
             rules[f"{field.name} does not fit"] = constraints.does_not_fit(field)
-    found = [constraints.broken_row_rules(rows, spec, rules), *_orphans(rows, spec, store)]
+    # Keys are compared as they would be stored, so "01" and "1" are the same id.
+    typed = rows.selectExpr(*(f"TRY_CAST(`{f.name}` AS {f.type}) `{f.name}`" for f in spec.fields))
+    found = [constraints.broken_row_rules(rows, spec, rules), *_orphans(typed, spec, store)]
     if spec.unique:
-        found.append(constraints.clashing_keys(rows, spec))
-        found.append(constraints.stored_keys(rows, spec, store.read(spec)))
+        found.append(constraints.clashing_keys(typed, spec))
+        found.append(constraints.stored_keys(typed, spec, store.read(spec)))
     return union_all(found)
 
 

@@ -43,6 +43,14 @@ class DateRanges:
             )
         )
 
+    @classmethod
+    def from_json(cls, saved: dict) -> DateRanges:
+        bounds = tuple((name, date.fromisoformat(limit)) for name, limit in saved["bounds"])
+        return cls(bounds, saved["rest"])
+
+    def to_json(self) -> dict:
+        return {"bounds": [[name, str(limit)] for name, limit in self.bounds], "rest": self.rest}
+
     @property
     def names(self) -> list[str]:
         return [name for name, _ in self.bounds] + [self.rest]

@@ -21,12 +21,18 @@ def as_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 class DeclaredTable(LakeTable):
-    """A lake table that is written with the columns, types and layout of its declaration."""
+    """A lake table that is written with the columns, types and layout of its declaration.
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, ranges: DateRanges):
+    A range-split table keeps the ranges that it was written with. Other ``ranges`` take effect
+    when it is replaced as a whole.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, ranges: DateRanges | None = None
+    ):
         super().__init__(spark, path, RANGE_COLUMN if spec.range_split else None)
         self.spec = spec
-        self.ranges = ranges
+        self.ranges = ranges or self._stored_ranges()
 
     def rows(self, ranges: Iterable[str] | None = None) -> DataFrame:
         """The declared columns of the stored rows; empty before the first write."""
@@ -37,7 +43,7 @@ class DeclaredTable(LakeTable):
 
     def between(self, first: date, last: date) -> DataFrame:
         """Rows dated ``first`` to ``last``, read only from the ranges that these days touch."""
-        touched = self.ranges.covering(first, last) if self.spec.range_split else None
+        touched = self._stored_ranges().covering(first, last) if self.spec.range_split else None
         return self.read(touched).where(F.col(self.spec.date_column).between(first, last))
 
     def upsert(self, changes: DataFrame, marks: Marks | None = None) -> None:
@@ -64,6 +70,14 @@ class DeclaredTable(LakeTable):
             self.replace(rows)
         return self
 
+    def _stored_ranges(self) -> DateRanges:
+        saved = self.spec.range_split and self._current().layout.get("ranges")
+        return DateRanges.from_json(saved) if saved else DECLARED_RANGES
+
+    def _layout_of(self, rows: DataFrame) -> dict:
+        split = {"ranges": self.ranges.to_json()} if self.spec.range_split else {}
+        return super()._layout_of(rows) | split
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         spec = self.spec
         rows = as_declared(rows, spec)
@@ -100,7 +114,7 @@ class Store(Tables):
     """A folder of lake tables. Without a ``root`` it is a new one in the shared folder."""
 
     def __init__(
-        self, spark: SparkSession, root: str | None = None, ranges: DateRanges = DECLARED_RANGES
+        self, spark: SparkSession, root: str | None = None, ranges: DateRanges | None = None
     ):
         super().__init__(spark, root or new_folder(spark, "store"))
         self.ranges = ranges

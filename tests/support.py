@@ -1,11 +1,14 @@
-"""Comparing Spark results with SQL, and building small tables."""
+"""Comparing Spark results with SQL, building small tables, and stopping jobs."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from fundlake.schema import BY_NAME, Field, TableSpec
+from fundlake.sources.lake import LakeTable
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -30,7 +34,7 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             db.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return db.execute(sql).to_arrow_table()
+        return db.sql(sql).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> list[tuple]:
@@ -63,6 +67,26 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_each_publication() -> Iterator[None]:
+    """Stop each write once, at its worst moment: when its files exist but don't count yet."""
+    publish, stopped = LakeTable._publish, set()
+
+    def stop_first(table, version):
+        step = (table.path, version.number == 1, tuple(version.marks.items()))
+        if step not in stopped:
+            stopped.add(step)
+            raise Stopped
+        publish(table, version)
+
+    with patch.object(LakeTable, "_publish", stop_first):
+        yield
+
+
 def _column(field: Field, values: list) -> pa.Array:
     if field.type.startswith("decimal"):
         precision, scale = map(int, field.type[len("decimal(") : -1].split(","))
