@@ -36,13 +36,16 @@ def line_value(quantity: ColumnOrName, price: ColumnOrName, rate: ColumnOrName)
 def from_usd(amount: ColumnOrName, rate_to_usd: ColumnOrName) -> Column:
     """Return ``amount / rate_to_usd`` rounded once to cents; null unless the rate is positive.
 
-    Taking off the remainder first makes the division exact at a tenth of a cent, which is the
-    one digit that decides the rounding.
+    Spark rounds a quotient to 6 decimals, which can lift it to a half that it doesn't reach.
+    Multiplying back, in whole numbers, detects that case.
     """
-    rate = F.when(as_column(rate_to_usd) > 0, as_column(rate_to_usd))
-    mills = (as_column(amount) * 1000).cast("decimal(29,0)")
-    whole_mills = ((mills - mills % rate) / rate).cast("decimal(32,0)")
-    return (whole_mills * F.lit(Decimal("0.001"))).cast(TOTAL_AMOUNT)
+    amount, rate = as_column(amount), as_column(rate_to_usd)
+    dividend = (F.abs(amount).cast("decimal(27,2)") * 10**10).cast("decimal(35,0)")
+    divisor = in_units(F.when(rate > 0, rate), 8)
+    rounded = (dividend / divisor).cast("decimal(32,0)")
+    cents = rounded - ((rounded * 2 - 1) * divisor > dividend * 2).cast("int")
+    cent = F.when(amount < 0, Decimal("-0.01")).otherwise(Decimal("0.01"))
+    return (cents * cent).cast(TOTAL_AMOUNT)
 
 
 def total(amount: ColumnOrName) -> Column:

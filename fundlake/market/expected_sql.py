@@ -45,6 +45,29 @@ instrument_returns AS (
     WHERE a.currency = b.currency AND a.close_price > 0 AND b.close_price > 0
 )"""
 
+CHAINS = """
+quoted AS (
+    SELECT rate_date, from_currency AS a, to_currency AS b, rate::DOUBLE AS rate
+    FROM fx_rates WHERE rate > 0
+),
+steps AS (
+    SELECT * FROM quoted
+    UNION ALL
+    SELECT rate_date, b, a, 1 / rate FROM quoted q
+    WHERE NOT EXISTS (FROM quoted r WHERE r.rate_date = q.rate_date AND r.a = q.b AND r.b = q.a)
+),
+walks AS (
+    SELECT rate_date, [a, b] AS codes, rate FROM steps WHERE b = 'USD' AND a <> b
+    UNION ALL
+    SELECT w.rate_date, list_prepend(s.a, w.codes), s.rate * w.rate
+    FROM walks w JOIN steps s ON s.rate_date = w.rate_date AND s.b = w.codes[1]
+    WHERE NOT list_contains(w.codes, s.a)
+),
+best_chains AS (
+    SELECT * FROM walks
+    QUALIFY row_number() OVER (PARTITION BY rate_date, codes[1] ORDER BY len(codes), codes) = 1
+)"""
+
 # One statement per job.
 
 PRICE_GAPS = """
@@ -133,31 +156,11 @@ SELECT instrument_id, price_date, currency, count(*) AS source_count,
 FROM newest GROUP BY ALL HAVING count(*) >= 2
 """
 
-FX_RATE_CHAINS = """
-WITH RECURSIVE quoted AS (
-    SELECT rate_date, from_currency AS a, to_currency AS b, rate::DOUBLE AS rate
-    FROM fx_rates WHERE rate > 0
-),
-steps AS (
-    SELECT * FROM quoted
-    UNION ALL
-    SELECT rate_date, b, a, 1 / rate FROM quoted q
-    WHERE NOT EXISTS (FROM quoted r WHERE r.rate_date = q.rate_date AND r.a = q.b AND r.b = q.a)
-),
-walks AS (
-    SELECT rate_date, [a, b] AS codes, rate FROM steps WHERE b = 'USD' AND a <> b
-    UNION ALL
-    SELECT w.rate_date, list_prepend(s.a, w.codes), s.rate * w.rate
-    FROM walks w JOIN steps s ON s.rate_date = w.rate_date AND s.b = w.codes[1]
-    WHERE NOT list_contains(w.codes, s.a)
-),
-best AS (
-    SELECT * FROM walks
-    QUALIFY row_number() OVER (PARTITION BY rate_date, codes[1] ORDER BY len(codes), codes) = 1
-)
+FX_RATE_CHAINS = f"""
+WITH RECURSIVE {CHAINS}
 SELECT price_id, (len(codes) - 1)::INT AS hops, array_to_string(codes, '>') AS chain,
        rate AS fx_to_usd, close_price * rate AS close_usd
-FROM prices p LEFT JOIN best ON rate_date = price_date AND codes[1] = currency
+FROM prices p LEFT JOIN best_chains ON rate_date = price_date AND codes[1] = currency
 WHERE currency <> 'USD' AND NOT EXISTS (
     FROM quoted q WHERE q.rate_date = p.price_date AND q.a = p.currency AND q.b = 'USD')
 """

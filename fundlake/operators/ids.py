@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.times import rolling_days
-from fundlake.session import checkpoint
+from fundlake.session import checkpoint, tasks_for
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -44,12 +44,11 @@ def repeat_daily(
     """Repeat each row on the ``days`` days that end on ``last_day``, with dense ids from 1.
 
     Only ``rows`` are sorted and numbered; the ids of their copies follow by arithmetic. They
-    are spread over a fixed number of tasks first, as they are about to grow ``days``-fold.
+    are spread over tasks by the size that they are about to grow to.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = assign_ids(rows, id_column, order_by)
     return (
-        assign_ids(rows, id_column, order_by)
-        .repartition(tasks, id_column)
+        numbered.repartition(tasks_for(rows.sparkSession, numbered.count() * days), id_column)
         .select("*", F.posexplode(rolling_days(last_day, days)).alias("_offset", day))
         .withColumn(id_column, (F.col(id_column) - 1) * days + F.col("_offset") + 1)
         .drop("_offset")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Both limits are in compressed file bytes, which take about twenty times as much memory.
-BROADCAST_LIMIT = 4 << 20
+from fundlake.session import shuffle_width
+
+# In compressed file bytes, which take about twenty times as much memory.
 HASH_LIMIT_PER_PARTITION = 8 << 20
 
 # Fewer bytes than this are read by a task or two, so a shuffle is what spreads their work.
@@ -18,6 +19,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -35,10 +41,9 @@ def lookup_join(
     spill. After a shuffle, adaptive execution splits the partitions of hot keys.
     """
     size = sum(map(estimated_bytes, sized_like))
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if size <= BROADCAST_LIMIT and estimated_bytes(facts) > _FEW_SPLITS:
+    if size <= _broadcast_limit(facts) / 2 and estimated_bytes(facts) > _FEW_SPLITS:
         strategy = "broadcast"
-    elif size <= HASH_LIMIT_PER_PARTITION * partitions:
+    elif size <= HASH_LIMIT_PER_PARTITION * shuffle_width(facts):
         strategy = "shuffle_hash"
     else:
         strategy = "merge"
@@ -53,10 +58,17 @@ def on_days(rows: DataFrame, day: str, days: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(days.toDF(day).distinct()), day, "semi").select(*rows.columns)
 
 
+def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
+    """Have ``count`` eight-byte ids broadcast if they are within the session's limit."""
+    return F.broadcast(ids) if 8 * count <= _broadcast_limit(ids) else ids
+
+
 def splittable(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined, on its grouping keys, to rows with hot keys.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
-    which is not so for a side that was just aggregated on the join keys.
+    which is not so for a side that was just aggregated on the join keys. So the aggregate is
+    shuffled once more, unless it is so small that Spark will broadcast it.
     """
-    return aggregate.hint("rebalance")
+    is_small = estimated_bytes(aggregate) <= _broadcast_limit(aggregate)
+    return aggregate if is_small else aggregate.hint("rebalance")

@@ -67,8 +67,8 @@ def range_partition_write(
 ) -> DataFrame:
     """Store positions and prices with one folder per date range, and total each range."""
     store = Store(spark, out_dir, ranges)
-    landing.land(Tables(spark, data_dir), store, [POSITIONS, PRICES])
-    return landing.stored_by_range(store, [POSITIONS, PRICES])
+    landing.store_by_range(Tables(spark, data_dir), store)
+    return landing.range_totals(store)
 
 
 def date_range_scan(

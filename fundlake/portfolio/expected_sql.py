@@ -48,6 +48,11 @@ SELECT row_number() OVER (ORDER BY fund_id, instrument_id, position_date) AS pos
 FROM snapshots
 """
 
+ENRICH_POSITIONS = """
+SELECT p.*, fund_code, fund_name, ticker, instrument_name, asset_class
+FROM positions p JOIN funds USING (fund_id) JOIN instruments USING (instrument_id)
+"""
+
 POSITION_INTERVALS = """
 WITH islands AS (
     SELECT *, position_date - (row_number() OVER (

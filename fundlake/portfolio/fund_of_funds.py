@@ -48,13 +48,13 @@ def look_through_allocation(book: Book, levels: int = 5) -> DataFrame:
         .transform(of_known_funds, book.funds)
     )
     totals = splittable(sleeves.groupBy("fund_id").agg(F.sum("value").alias("total")))
-    weights = sleeves.join(totals, "fund_id").withColumn("weight", share("value", "total"))
-    with_mix = totals.select(F.col("fund_id").alias("held_fund_id"))
-    units = weights.where(F.isnotnull("held_fund_id"))
-    opened = units.join(with_mix, "held_fund_id", "semi").drop("asset_class")
-    closed = weights.where(F.isnull("held_fund_id")).unionByName(
-        units.join(with_mix, "held_fund_id", "anti")
+    weights = written(
+        sleeves.join(totals, "fund_id")
+        .join(totals.toDF("held_fund_id", "held_total"), "held_fund_id", "left")
+        .withColumn("weight", share("value", "total"))
     )
+    has_mix = F.isnotnull("held_total")
+    opened, closed = weights.where(has_mix).drop("asset_class"), weights.where(~has_mix)
 
     def by_class(*parts: DataFrame) -> DataFrame:
         stacked = union_all(part.select("fund_id", "asset_class", "weight") for part in parts)

@@ -28,6 +28,12 @@ def position_snapshots(
     return positions.rows()
 
 
+def enrich_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book of positions under fund codes and tickers, including those without a price."""
+    tables = Tables(spark, data_dir)
+    return reconciliation.enrich_positions(tables.positions, tables.funds, tables.instruments)
+
+
 def position_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily snapshots compressed into a history of validity intervals."""
     return history.position_intervals(Tables(spark, data_dir).positions)

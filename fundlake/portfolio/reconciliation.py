@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.valuation.lines import latest_positions
+from fundlake.valuation.lines import latest_positions, of_known_funds
 
 
 def enrich_positions(positions: DataFrame, funds: DataFrame, instruments: DataFrame) -> DataFrame:
     """The positions of known funds and instruments, with their codes and names."""
-    return positions.join(
-        instruments.select("instrument_id", "ticker", "instrument_name", "asset_class"),
-        "instrument_id",
-    ).join(funds.select("fund_id", "fund_code", "fund_name"), "fund_id")
+    fund_names = ["fund_code", "fund_name"]
+    instrument_names = ["ticker", "instrument_name", "asset_class"]
+    return (
+        positions.join(instruments.select("instrument_id", *instrument_names), "instrument_id")
+        .transform(of_known_funds, funds, *fund_names)
+        .select(*positions.columns, *fund_names, *instrument_names)
+    )
 
 
 def holdings_reconciliation(

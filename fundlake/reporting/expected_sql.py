@@ -15,7 +15,7 @@ requested AS (
 ACTIVE = """
 active AS (
     SELECT client_id, fund_id, subscribed_at, email, client_name, report_template, timezone,
-           preferred_currency, fund_code, fund_name
+           preferred_currency, client_code, fund_code, fund_name
     FROM client_fund_subscriptions s JOIN fund_clients USING (client_id) JOIN funds USING (fund_id)
     WHERE s.is_active = 1
 )"""
@@ -50,6 +50,13 @@ SELECT coalesce(subscription_id, (SELECT greatest(max(subscription_id), 0) FROM
 FROM judged
 """
 
+RESOLVE_SUBSCRIPTIONS = f"""
+WITH {ACTIVE}
+SELECT client_id, fund_id, subscribed_at, client_code, client_name, email, report_template,
+       fund_code, fund_name
+FROM active
+"""
+
 SUBSCRIPTION_CONFLICTS = """
 SELECT * FROM (
     SELECT subscription_id, unnest([

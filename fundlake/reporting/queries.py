@@ -52,6 +52,18 @@ def subscription_merge(
     return subscriptions.merge_requests(table, _requested(tables), now)
 
 
+def resolve_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mailing list: who gets which fund's report, at which address and in which template."""
+    tables = Tables(spark, data_dir)
+    return subscriptions.active_subscriptions(
+        tables.client_fund_subscriptions,
+        tables.fund_clients,
+        tables.funds,
+        ["client_code", "client_name", "email", "report_template"],
+        ["fund_code", "fund_name"],
+    )
+
+
 def subscription_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions whose flags and times disagree, so that reports go astray."""
     tables = Tables(spark, data_dir)

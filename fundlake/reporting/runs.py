@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.money import share
@@ -92,8 +92,8 @@ def daily_summary(runs: DataFrame, clients: DataFrame) -> DataFrame:
 def concurrency(runs: DataFrame) -> DataFrame:
     """The most runs in progress at once, for each hour in which a run starts.
 
-    Starts count +1 and ends -1, and the load is their running total in time. It is summed in
-    blocks of ten seconds, so only one total per block is ever put in a single order.
+    Starts count +1 and ends -1, and the load is their running total in time. Each hour is
+    summed on its own; what it inherits is then added from a total over one row per hour.
     """
     ends = F.array(epoch_micros("completed_at"), epoch_micros("started_at"))
     instants = (
@@ -101,23 +101,26 @@ def concurrency(runs: DataFrame) -> DataFrame:
         .select(F.posexplode(ends).alias("is_start", "instant"))
         .groupBy("instant")
         .agg(F.sum("is_start").alias("starts"), F.sum(F.expr("2 * is_start - 1")).alias("change"))
+        .withColumn("hour", floor_to("instant", 3600 * MICROS_PER_SECOND))
     )
-    block = floor_to("instant", 10 * MICROS_PER_SECOND)
-    return (
-        running_total(instants, [], "instant", "change", block)
-        .where("starts > 0")
-        .groupBy(floor_to("instant", 3600 * MICROS_PER_SECOND).alias("hour"))
+    second = floor_to("instant", MICROS_PER_SECOND)
+    highest_and_earliest = F.struct("running_total", -F.col("instant"), "instant")
+    hours = (
+        running_total(instants, ["hour"], "instant", "change", block=second)
+        .groupBy("hour")
         .agg(
             F.sum("starts").alias("runs_started"),
-            F.max(F.struct("running_total", -F.col("instant"), "instant")).alias("peak"),
-        )
-        .select(
-            from_epoch_micros("hour").alias("hour_start"),
-            "runs_started",
-            F.col("peak.running_total").alias("peak_load"),
-            from_epoch_micros("peak.instant").alias("peak_at"),
+            F.sum("change").alias("change"),
+            F.max(F.when(F.col("starts") > 0, highest_and_earliest)).alias("peak"),
         )
     )
+    inherited = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
+    return hours.select(
+        from_epoch_micros("hour").alias("hour_start"),
+        "runs_started",
+        (inherited + F.col("peak.running_total")).alias("peak_load"),
+        from_epoch_micros("peak.instant").alias("peak_at"),
+    ).where("runs_started > 0")
 
 
 def failure_causes(runs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.text import all_labels
 from fundlake.functions.times import month_start
 from fundlake.schema import SUBSCRIPTIONS
-from fundlake.session import checkpoint
+from fundlake.session import checkpoint, shuffle_width
 from fundlake.sources.loading import apply_defaults, as_new_rows, with_actions
 from fundlake.sources.tables import DeclaredTable
 
@@ -51,7 +51,7 @@ def requested_pairs(rules: DataFrame, clients: DataFrame, funds: DataFrame) -> D
     asked = rules.join(clients.select("client_code", "client_id"), "client_code")
     named = asked.join(funds.select("fund_code", "fund_id"), "fund_code")
 
-    blocks = int(rules.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = shuffle_width(funds)
     wants_all = (
         asked.where(F.isnull("fund_code"))
         .select("client_id")

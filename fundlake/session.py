@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_ROWS_PER_TASK = (25_000, 4_000_000)
+
 # These only affect speed. Results are the same in any session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +39,17 @@ def build_session(
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions into which the session of ``rows`` shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for ``rows`` rows to use the cluster, without any being tiny or huge."""
+    fewest, most = _ROWS_PER_TASK
+    return max(1, min(spark.sparkContext.defaultParallelism, rows // fewest), rows // most)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

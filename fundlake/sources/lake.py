@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
@@ -42,11 +43,20 @@ class _Version:
     def reached(self, marks: Marks) -> bool:
         return all(name in self.marks and self.marks[name] >= at for name, at in marks.items())
 
-    def folders_of(self, partitions: Iterable[object]) -> list[str]:
-        wanted = {f"{self.layout.get('partition_by')}={value}" for value in partitions}
+    def folders_of(self, partitions: Iterable[object] | None) -> list[str]:
+        if partitions is None or not self.layout:
+            return self.folders
+        column = self.layout["partition_by"]
+        wanted = {f"{column}={value}" for value in partitions}
+        if wanted and not column:
+            raise ValueError("The table was written without partitions")
         return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
 
 
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:09}.json"
+
+
 class LakeTable:
     """A table in a folder, optionally partitioned by one column of dates, numbers or names.
 
@@ -83,7 +93,7 @@ class LakeTable:
         if not version.layout:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         schema = StructType.fromJson(version.layout["schema"])
-        folders = version.folders if partitions is None else version.folders_of(partitions)
+        folders = version.folders_of(partitions)
         return (
             self.spark.read.format(version.layout["format"])
             .schema(StructType([*schema.fields, StructField(_LOAD, StringType())]))
@@ -113,7 +123,7 @@ class LakeTable:
         version = self._current()
         if marks and version.reached(marks):
             return
-        replaced = set(version.folders if partitions is None else version.folders_of(partitions))
+        replaced = set(version.folders_of(partitions))
         kept = [folder for folder in version.folders if folder not in replaced]
         rows = self._arrange(rows)
         layout = self._layout_of(rows)
@@ -157,11 +167,18 @@ class LakeTable:
         return [f"{load}/{name}" for name in self._folder.names(load) if name.startswith(prefix)]
 
     def _current(self) -> _Version:
-        names = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        if not names:
+        """The last version. They are numbered without gaps, so it is found by bisection."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        if not last:
             return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{names[-1]}")))
+        return _Version(**json.loads(self._folder.read_text(_version_file(last))))
 
     def _publish(self, version: _Version) -> None:
-        name = f"{_VERSIONS}/{version.number:09}.json"
-        self._folder.create_text(name, json.dumps(asdict(version)))
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import broadcast_if_few
 from fundlake.schema import BY_NAME, TableSpec
 from fundlake.session import new_folder
 from fundlake.sources.files import Folder
@@ -51,11 +52,12 @@ class DeclaredTable(LakeTable):
 
         A replaced row must keep its date.
         """
-        spec, touched = self.spec, None
-        if spec.range_split:
-            names = changes.select(self.ranges.name_of(spec.date_column)).distinct()
-            touched = [name for (name,) in names.collect()]
-        unchanged = self.rows(touched).join(changes, spec.id_column, "anti")
+        spec = self.spec
+        place = self.ranges.name_of(spec.date_column) if spec.range_split else F.lit("")
+        counts = dict(changes.groupBy(place).count().collect())
+        touched = list(counts) if spec.range_split else None
+        ids = broadcast_if_few(changes.select(spec.id_column), sum(counts.values()))
+        unchanged = self.rows(touched).join(ids, spec.id_column, "anti")
         self.replace(unchanged.unionByName(changes.select(*spec.columns)), touched, marks)
 
     def highest_id(self) -> int:

@@ -1,6 +1,6 @@
 """What the valuation jobs return, stated plainly in DuckDB's SQL. The tests compare the two."""
 
-from fundlake.market.expected_sql import FEED
+from fundlake.market.expected_sql import CHAINS, FEED
 
 # Shared common table expressions.
 
@@ -89,6 +89,27 @@ LEFT JOIN fx_rates ON from_currency = currency AND to_currency = 'USD' AND rate_
 WHERE problem IS NOT NULL
 """
 
+ATTACH_FX = """
+SELECT instrument_id, price_date AS position_date, close_price, currency AS price_currency,
+       rate AS usd_rate, coalesce(rate, 1)::DECIMAL(18,8) AS fx_to_usd
+FROM prices
+LEFT JOIN fx_rates ON from_currency = currency AND to_currency = 'USD' AND rate_date = price_date
+"""
+
+FX_FALLBACK_IMPACT = f"""
+WITH RECURSIVE {CHAINS}, {LINES},
+revalued AS (
+    SELECT *, round(quantity * close_price * rate::VARCHAR::DECIMAL(18,8), 2) AS implied
+    FROM lines LEFT JOIN best_chains ON rate_date = position_date AND codes[1] = price_currency
+    WHERE price_currency <> 'USD' AND usd_rate IS NULL
+)
+SELECT fund_id, position_date, count(*) AS fallback_lines,
+       count(*) - count(implied) AS unconvertible_lines,
+       sum(if(implied IS NULL, 0, nav_usd)) AS reported_usd,
+       coalesce(sum(implied), 0) AS implied_usd, reported_usd - implied_usd AS overstated_usd
+FROM revalued GROUP BY fund_id, position_date
+"""
+
 NAV_RESTATEMENT = f"""
 WITH {LINES}, {RESTATED_LINES}
 SELECT a.fund_id, a.position_date, coalesce(sum(b.nav_usd), 0) AS nav_before,

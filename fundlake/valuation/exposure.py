@@ -1,18 +1,22 @@
 """How value is spread over asset classes, currencies, instruments and holdings.
 
-Lines are always aggregated before any window is applied, so a very large fund reaches a task
-only as a few partial sums.
+Lines are aggregated, or cut to the top few, before they are shuffled by fund, so a very large
+fund reaches a task only as a few rows.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.money import share, total, total_or_zero
 from fundlake.functions.times import month_start
-from fundlake.operators.ranking import first_row, top_rows
+from fundlake.operators.joins import lookup_join
+from fundlake.operators.ranking import top_rows
 from fundlake.schema import INSTRUMENTS
+from fundlake.session import checkpoint, written
 from fundlake.valuation.lines import (
     FUND_DAY,
     INSTRUMENT_DAY,
@@ -128,21 +132,36 @@ def assets_rollup(book: Book) -> DataFrame:
 
 
 def top_holdings(book: Book, count: int = 10) -> DataFrame:
-    """Each fund's largest positive lines on the last day of each month on which it has any."""
-    held = valued_positions(book).where("nav_usd > 0").select(*FUND_DAY, "instrument_id", "nav_usd")
-    fund_month = ["fund_id", month_start("position_date")]
-    latest = F.desc("position_date")
-    days = held.groupBy(*FUND_DAY).agg(F.sum("nav_usd").alias("day_total"))
-    month_ends = of_known_funds(first_row(days, fund_month, [latest]), book.funds)
-    # Ranking by date first leaves only a few rows per month; the join drops the earlier days.
-    order = [latest, F.desc("nav_usd"), F.asc("instrument_id")]
-    largest = top_rows(held, fund_month, order, count, "holding_rank").join(month_ends, FUND_DAY)
-    so_far = F.sum("nav_usd").over(Window.partitionBy(*FUND_DAY).orderBy("holding_rank"))
-    return largest.select(
-        *FUND_DAY,
-        "holding_rank",
-        "instrument_id",
-        "nav_usd",
-        share("nav_usd", "day_total").alias("weight"),
-        share(so_far, "day_total").alias("cumulative_weight"),
+    """Each fund's largest positive lines on the last day of each month on which it has any.
+
+    A first pass only finds those days, so that just their lines are ranked.
+    """
+    value = F.col("nav_usd")
+    month_ends = written(
+        valued_positions(book)
+        .where(value > 0)
+        .groupBy("fund_id", month_start("position_date"))
+        .agg(F.max("position_date").alias("position_date"))
+        .select(*FUND_DAY)
+        .transform(of_known_funds, book.funds)
+    )
+    at_month_end = lookup_join(book.positions, month_ends, FUND_DAY, sized_like=[month_ends])
+    held = checkpoint(
+        valued_positions(replace(book, positions=at_month_end))
+        .where(value > 0)
+        .select(*FUND_DAY, "instrument_id", value)
+    )
+    totals = held.groupBy(*FUND_DAY).agg(F.sum(value).alias("day_total"))
+    so_far = F.sum(value).over(Window.partitionBy(*FUND_DAY).orderBy("holding_rank"))
+    return (
+        top_rows(held, FUND_DAY, [value.desc(), F.asc("instrument_id")], count, "holding_rank")
+        .join(totals, FUND_DAY)
+        .select(
+            *FUND_DAY,
+            "holding_rank",
+            "instrument_id",
+            value,
+            share(value, "day_total").alias("weight"),
+            share(so_far, "day_total").alias("cumulative_weight"),
+        )
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlake.market.fx_chains import chains_to_usd
 from fundlake.sources.tables import Tables
 from fundlake.valuation import exposure, lines, nav
 from fundlake.valuation.lines import Book
@@ -47,6 +48,18 @@ def valuation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return nav.valuation_gaps(Book.read(spark, data_dir))
 
 
+def attach_fx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every close with its quoted USD rate, and the rate that the valuation applies to it."""
+    tables = Tables(spark, data_dir)
+    return lines.attach_fx(tables.prices, tables.fx_rates)
+
+
+def fx_fallback_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each fund's daily value is misstated by counting missing rates as 1."""
+    book = Book.read(spark, data_dir)
+    return nav.fx_fallback_impact(book, chains_to_usd(book.fx_rates))
+
+
 def nav_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and corrected prices in the feed change fund values already published."""
     tables = Tables(spark, data_dir)
