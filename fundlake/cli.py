@@ -15,9 +15,10 @@ from fundlake.session import build_session
 _FROM_TEXT = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def _options(job: Job) -> list[inspect.Parameter]:
-    """The parameters after ``spark`` and ``data_dir``."""
-    return list(inspect.signature(job, eval_str=True).parameters.values())[2:]
+def _parameters(job: Job) -> tuple[inspect.Parameter, list[inspect.Parameter]]:
+    """The parameter that names a job's input, and its options."""
+    _session, source, *options = inspect.signature(job, eval_str=True).parameters.values()
+    return source, options
 
 
 def _parser() -> ArgumentParser:
@@ -26,12 +27,13 @@ def _parser() -> ArgumentParser:
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="folder of tables: extracts or a store")
+        source, options = _parameters(job)
+        command.add_argument("source", metavar=source.name, help="where the input is")
         command.add_argument("--save", help="write the result to this new folder, as Parquet")
         command.add_argument(
             "--now", type=datetime.fromisoformat, help="the clock in UTC (default: the real one)"
         )
-        for option in _options(job):
+        for option in options:
             kind = (*get_args(option.annotation), option.annotation)[0]
             if kind in _FROM_TEXT and option.name != "now":
                 command.add_argument(f"--{option.name.replace('_', '-')}", type=_FROM_TEXT[kind])
@@ -41,8 +43,9 @@ def _parser() -> ArgumentParser:
 def job_arguments(job: Job, given: dict[str, object], now: datetime) -> dict[str, object]:
     """The options given for a job, with all its default dates moved to one clock reading."""
     by_clock = [(NOW, now), (TODAY, now.date()), (REPORT_DAY, now.date() - timedelta(days=1))]
+    _, options = _parameters(job)
     arguments = {}
-    for option in _options(job):
+    for option in options:
         arguments |= {option.name: moved for fixed, moved in by_clock if option.default is fixed}
         if given.get(option.name) is not None:
             arguments[option.name] = given[option.name]
@@ -55,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if now.tzinfo:
         now = now.astimezone(UTC).replace(tzinfo=None)
     job = all_jobs()[given["job"]]
-    result = job(build_session(), given["data_dir"], **job_arguments(job, given, now))
+    result = job(build_session(), given["source"], **job_arguments(job, given, now))
     if given["save"]:
         result.write.parquet(given["save"])
     else:

@@ -41,9 +41,12 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def ascii_upper(text: ColumnOrName) -> Column:
-    """Raise a-z only; ``upper`` would also fold letters such as the dotless i into ASCII."""
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+def as_code(text: ColumnOrName) -> Column:
+    """Text without outer spaces and with a-z raised, for matching against a list of codes.
+
+    ``upper`` would also turn letters such as the dotless i into ASCII.
+    """
+    return F.translate(F.trim(text), ascii_lowercase, ascii_uppercase)
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

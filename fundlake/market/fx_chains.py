@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.money import USD
+from fundlake.operators.joins import splittable
 from fundlake.session import checkpoint
 from fundlake.valuation.lines import usd_rates
 
@@ -67,6 +68,7 @@ def fx_rate_chains(prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
     return (
         prices.where(F.col("currency") != USD)
         .join(direct, _CURRENCY_DAY, "anti")
+        .transform(splittable)
         .join(chains_to_usd(fx_rates), _CURRENCY_DAY, "left")
         .selectExpr("price_id", "hops", "chain", "fx_to_usd", "close_price * fx_to_usd close_usd")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fundlake.models.profiles import Profiles, dot
 
-_PROFILES_PER_TASK = 10_000
+_FEWEST_TASKS = 8
+_PROFILES_PER_TASK = 50_000
 
 
 def instrument_clusters(profiles: Profiles, clusters: int, seed: int) -> DataFrame:
@@ -20,7 +21,7 @@ def instrument_clusters(profiles: Profiles, clusters: int, seed: int) -> DataFra
     clusters = profiles.rows.select(F.xxhash64("profile")).distinct().limit(clusters).count()
     if clusters > 1:
         # The starting centres are drawn per partition, so the layout follows only the data.
-        tasks = -(-profiles.count // _PROFILES_PER_TASK)
+        tasks = max(_FEWEST_TASKS, profiles.count // _PROFILES_PER_TASK)
         laid_out = points.repartition(tasks, "instrument_id").sortWithinPartitions("instrument_id")
         model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(laid_out)
         assigned = model.transform(points)

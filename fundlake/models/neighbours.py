@@ -80,7 +80,9 @@ def _closest_leaders(profiles: Profiles, count: int, seed: int) -> DataFrame:
 def _search_cells(placed: DataFrame, count: int, cells: int, members_per_tile: int) -> DataFrame:
     """Each instrument's ``count`` best members in one tile of each of its closest cells."""
     visits = placed.select(
-        "instrument_id", "profile", F.posexplode(F.slice("matches", 1, cells)).alias("choice", "cell")
+        "instrument_id",
+        "profile",
+        F.posexplode(F.slice("matches", 1, cells)).alias("choice", "cell"),
     )
     is_member = F.col("choice") == 0
     # A crowded cell's members are dealt into shares, and a share with too many visitors is
@@ -93,8 +95,9 @@ def _search_cells(placed: DataFrame, count: int, cells: int, members_per_tile: i
     lot = F.xxhash64("instrument_id", "cell")
     own_tiles = F.sequence(F.pmod(lot, "shares"), F.col("tiles") - 1, "shares")
     columns = ["cell", "instrument_id", "profile"]
-    seekers = visits.select(*columns, F.pmod(lot, "tiles").alias("tile"), F.lit(False).alias("member"))
+    seekers = visits.select(*columns, F.pmod(lot, "tiles"), F.lit(False))
     members = visits.where(is_member).select(*columns, F.explode(own_tiles), F.lit(True))
+    tiled = seekers.union(members).toDF(*columns, "tile", "member")
 
     def search(tile: pa.Table) -> pa.Table:
         inside = tile.filter(tile["member"])
@@ -105,4 +108,4 @@ def _search_cells(placed: DataFrame, count: int, cells: int, members_per_tile: i
         matches = kernels.best_matches(visiting, ids, targets, count)
         return pa.table({"instrument_id": visiting["instrument_id"], **matches})
 
-    return seekers.union(members).groupBy("cell", "tile").applyInArrow(search, _MATCHES)
+    return tiled.groupBy("cell", "tile").applyInArrow(search, _MATCHES)

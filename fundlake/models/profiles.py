@@ -52,7 +52,8 @@ def return_profiles(prices: DataFrame, min_returns: int = 30) -> Profiles:
 
     def after_its_gap(entry: Column, index: Column) -> Column:
         previous = F.coalesce(F.get("entries", index - 1)["place"], F.lit(0))
-        return F.array_append(zeros(entry["place"] - previous - 1), entry["value"] / F.col("length"))
+        gap = entry["place"] - previous - 1
+        return F.array_append(zeros(gap), entry["value"] / F.col("length"))
 
     profile = F.concat(
         F.flatten(F.transform("entries", after_its_gap)),

@@ -12,10 +12,10 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions.text import ascii_upper
+from fundlake.functions.text import as_code
 from fundlake.functions.times import MICROS_PER_SECOND, micros_between
 from fundlake.operators import union_all
 from fundlake.operators.joins import splittable
@@ -53,7 +53,7 @@ def with_features(runs: DataFrame, clients: DataFrame, positions: DataFrame) ->
         .groupBy("fund_id")
         .agg(F.avg("count").alias("holdings"))
     )
-    templates = clients.select("client_id", ascii_upper(F.trim("report_template")).alias("template"))
+    templates = clients.select("client_id", as_code("report_template").alias("template"))
     # Runs are queued just after the day ends, so a late one is usually a retry.
     day_end = F.date_add("run_date", 1).cast("timestamp_ntz")
     hours = F.greatest(micros_between(day_end, "created_at") / 3600 / MICROS_PER_SECOND, F.lit(0))

@@ -19,7 +19,8 @@ def shortest_depths(edges: DataFrame) -> DataFrame:
     If all shortest paths of up to n edges are known, each one of up to 2n edges is a path of
     exactly n followed by a known one. So each pass doubles the reach.
     """
-    paths = written(edges.select("source", "target").distinct().withColumn("depth", F.lit(1)))
+    direct = splittable(edges.select("source", "target")).distinct()
+    paths = written(direct.withColumn("depth", F.lit(1)))
     reach = 1
     while not (longest := paths.where(F.col("depth") == reach)).isEmpty():
         longer = (

@@ -13,6 +13,8 @@ HASH_LIMIT_PER_PARTITION = 8 << 20
 # Fewer bytes than this are read by a task or two, so a shuffle is what spreads their work.
 _FEW_SPLITS = 32 << 20
 
+_MORE_THAN_ALL_PARTITIONS = 1 << 24
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``; no job is run. Unknown sizes are huge."""
@@ -47,7 +49,7 @@ def lookup_join(
         strategy = "shuffle_hash"
     else:
         strategy = "merge"
-    return facts.join(lookup.hint(strategy), on, how)
+    return facts.join(splittable(lookup).hint(strategy), on, how)
 
 
 def on_days(rows: DataFrame, day: str, days: DataFrame) -> DataFrame:
@@ -63,12 +65,12 @@ def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     return F.broadcast(ids) if 8 * count <= _broadcast_limit(ids) else ids
 
 
-def splittable(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate to be joined, on its grouping keys, to rows with hot keys.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Keep the hot keys of a join next to ``rows`` open to being split over several tasks.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
-    which is not so for a side that was just aggregated on the join keys. So the aggregate is
-    shuffled once more, unless it is so small that Spark will broadcast it.
+    Adaptive execution splits them only if both inputs come straight from a shuffle and no later
+    step counts on the join's partitioning. Spark would skip those shuffles where rows already
+    lie by the join key, as after an aggregation on it. A coalesce to more partitions than there
+    are moves nothing, but makes Spark forget how the rows lie.
     """
-    is_small = estimated_bytes(aggregate) <= _broadcast_limit(aggregate)
-    return aggregate if is_small else aggregate.hint("rebalance")
+    return rows.coalesce(_MORE_THAN_ALL_PARTITIONS)

@@ -1 +1 @@
-"""Jobs of several steps that build and maintain stored tables. All can be run again after a stop."""
+"""Jobs of several steps that build and maintain stored tables, and can resume after a stop."""

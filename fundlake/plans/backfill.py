@@ -49,7 +49,7 @@ def backfill(
 
     complete = history.marks()
     sizes = sorted(book.positions.groupBy(month_start("position_date")).count().collect())
-    pending = {month: size for month, size in sizes if month < before and str(month) not in complete}
+    pending = {month: n for month, n in sizes if month < before and str(month) not in complete}
     for months in _pack(pending, positions_per_write):
         write(months)
     if not history.exists():

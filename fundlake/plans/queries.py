@@ -7,6 +7,7 @@ shared folder.
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from fundlake.plans import (
     rebuild,
     roll_forward,
 )
-from fundlake.quality.counts import null_counts, row_counts
-from fundlake.schema import POSITIONS, PRICES, STORED
+from fundlake.quality.counts import control_totals, null_counts, row_counts
+from fundlake.schema import BY_NAME, POSITIONS, PRICES, STORED
+from fundlake.sources.delimited import read_delimited
+from fundlake.sources.jdbc import ROWS_PER_SLICE, Database
 from fundlake.sources.loading import with_actions
 from fundlake.sources.ranges import DECLARED_RANGES, DateRanges
 from fundlake.sources.tables import Store, Tables
@@ -59,6 +62,39 @@ def bronze_land(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return union_all(null_counts(store.read(spec), spec.name) for spec in STORED)
 
 
+def bronze_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the positions, prices and runs added since the last call, late ones included."""
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    landing.land_new_rows({spec: tables.read(spec) for spec in landing.GROWING}, store)
+    return landing.landed_by_run(store)
+
+
+def database_extract(
+    spark: SparkSession,
+    url: str,
+    out_dir: str | None = None,
+    user: str | None = None,
+    password_variable: str | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Land the nine tables from a JDBC database in parallel slices, and total what arrived.
+
+    The password is read from the environment variable that ``password_variable`` names, so
+    that it appears on no command line.
+    """
+    password = os.environ[password_variable] if password_variable else None
+    store = Store(spark, out_dir)
+    landing.land(Database(spark, url, user, password, rows_per_slice), store)
+    return union_all(control_totals(store.read(spec), spec) for spec in STORED)
+
+
+def extract_file_scan(
+    spark: SparkSession, export_dir: str, table: str = "report_runs"
+) -> DataFrame:
+    """Read a CSV export of a table under its declared schema."""
+    return read_delimited(spark, BY_NAME[table], export_dir)
+
+
 def range_partition_write(
     spark: SparkSession,
     data_dir: str,

@@ -80,9 +80,9 @@ def rebuild(source: Tables, store: Store, now: datetime, days: int) -> DataFrame
         active = active_subscriptions(store.read(SUBSCRIPTIONS), store.fund_clients, store.funds)
         return as_new_rows(completed_manifest(active, now), store.table(REPORT_RUNS), now, REPORT)
 
-    without_parents = (CLIENTS, FUNDS, INSTRUMENTS, FX_RATES, BENCHMARK_VALUES)
+    parentless = (CLIENTS, FUNDS, INSTRUMENTS, FX_RATES, BENCHMARK_VALUES)
     generations = [
-        [_Step(spec, partial(source.read, spec), copied_row_violations) for spec in without_parents],
+        [_Step(spec, partial(source.read, spec), copied_row_violations) for spec in parentless],
         [
             _Step(SUBSCRIPTIONS, subscriptions, new_row_violations),
             _Step(POSITIONS, positions, new_row_violations),

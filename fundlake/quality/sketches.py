@@ -75,8 +75,8 @@ def line_value_quantiles(lines: DataFrame) -> DataFrame:
     from ten trillion up, so only if an estimate is that large is its exact value looked up.
     """
     group = F.struct(month_start("position_date").alias("month_start"), "asset_class")
-    values = lines.select(group.alias("group"), "nav_usd", F.col("nav_usd").cast("double").alias("x"))
-    quantiles = F.percentile_approx("x", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    values = lines.select(group.alias("group"), "nav_usd", F.expr("double(nav_usd) AS inexact"))
+    quantiles = F.percentile_approx("inexact", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     sketched = checkpoint(
         values.groupBy("group").agg(F.count("*").alias("line_count"), quantiles.alias("estimates"))
     )
@@ -84,7 +84,10 @@ def line_value_quantiles(lines: DataFrame) -> DataFrame:
     if sketched.where(F.exists("estimates", lambda x: F.abs(x) >= _EXACT_IN_DOUBLE)).isEmpty():
         exact = sketched.withColumns({n: x.cast(LINE_AMOUNT) for n, x in estimates.items()})
     else:
-        matching = {n: F.when(F.col("x") == x, F.col("nav_usd")) for n, x in estimates.items()}
+        matching = {
+            name: F.when(F.col("inexact") == estimate, F.col("nav_usd"))
+            for name, estimate in estimates.items()
+        }
         exact = (
             values.join(sketched, "group")
             .groupBy("group", "line_count")

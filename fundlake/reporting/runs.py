@@ -157,7 +157,8 @@ def path_audit(runs: DataFrame, funds: DataFrame) -> DataFrame:
     )
     return (
         completed.join(splittable(shared), "file_path", "left")
-        .select("run_id", problem.alias("problem"), "file_path", report_path().alias("expected_path"))
+        .withColumns({"problem": problem, "expected_path": report_path()})
+        .select("run_id", "problem", "file_path", "expected_path")
         .where(F.isnotnull("problem"))
     )
 

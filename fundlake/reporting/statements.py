@@ -46,7 +46,8 @@ def client_statements(
     book: Book, subscriptions: DataFrame, clients: DataFrame, day: date, now: datetime
 ) -> DataFrame:
     """Each active subscription's fund value in the client's currency, stamped in local time."""
-    values = valued_positions(book.on(day)).groupBy("fund_id").agg(total("nav_usd").alias("nav_usd"))
+    valued = valued_positions(book.on(day))
+    values = valued.groupBy("fund_id").agg(total("nav_usd").alias("nav_usd"))
     statements = (
         active_subscriptions(subscriptions, clients, book.funds, ["preferred_currency", "timezone"])
         .join(splittable(values), "fund_id", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.text import all_labels
 from fundlake.functions.times import month_start
+from fundlake.operators.joins import splittable
 from fundlake.schema import SUBSCRIPTIONS
 from fundlake.session import checkpoint, shuffle_width
 from fundlake.sources.loading import apply_defaults, as_new_rows, with_actions
@@ -39,6 +40,7 @@ def active_subscriptions(
         .join(clients.select("client_id", *client_columns), "client_id")
         .join(funds.select("fund_id", *fund_columns), "fund_id")
         .select(*PAIR, "subscribed_at", *client_columns, *fund_columns)
+        .transform(splittable)
     )
 
 
@@ -48,7 +50,8 @@ def requested_pairs(rules: DataFrame, clients: DataFrame, funds: DataFrame) -> D
     For those, funds are dealt into blocks and the client is sent to each block, so that all
     tasks share in producing its rows and neither table is gathered or broadcast.
     """
-    asked = rules.join(clients.select("client_code", "client_id"), "client_code")
+    requests = rules.select("client_code", "fund_code").distinct()
+    asked = requests.join(clients.select("client_code", "client_id"), "client_code")
     named = asked.join(funds.select("fund_code", "fund_id"), "fund_code")
 
     blocks = shuffle_width(funds)
@@ -85,7 +88,7 @@ def merge_requests(table: DeclaredTable, requested: DataFrame, now: datetime) ->
 def conflicts(subscriptions: DataFrame, clients: DataFrame, funds: DataFrame) -> DataFrame:
     """One row for each way in which a subscription's flags and times disagree."""
 
-    def active_parents(parents: DataFrame, key: str, flag: str) -> DataFrame:
+    def active_ids(parents: DataFrame, key: str, flag: str) -> DataFrame:
         return parents.where(is_active()).select(key, F.lit(True).alias(flag))
 
     is_off = F.col("is_active").eqNullSafe(0)
@@ -99,8 +102,8 @@ def conflicts(subscriptions: DataFrame, clients: DataFrame, funds: DataFrame) ->
         "FUND_NOT_ACTIVE": is_active() & F.isnull("fund_active"),
     }
     return (
-        subscriptions.join(active_parents(clients, "client_id", "client_active"), "client_id", "left")
-        .join(active_parents(funds, "fund_id", "fund_active"), "fund_id", "left")
+        subscriptions.join(active_ids(clients, "client_id", "client_active"), "client_id", "left")
+        .join(active_ids(funds, "fund_id", "fund_active"), "fund_id", "left")
         .select("subscription_id", F.explode(all_labels(found)).alias("conflict"), *PAIR)
     )
 

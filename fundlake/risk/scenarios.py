@@ -61,12 +61,14 @@ def stress_test(
             F.sum(foreign * follows).alias("per_both"),
         )
     )
-    stressed = "unstressed + price_shock * per_shock + fx_shift * (per_shift + price_shock * per_both)"
+    stressed = F.expr(
+        "unstressed + price_shock * per_shock + fx_shift * (per_shift + price_shock * per_both)"
+    )
     return (
         of_known_funds(sums, book.funds)
         .withColumn("price_shock", grid(price_shocks))
         .withColumn("fx_shift", grid(rate_shifts))
-        .select("fund_id", "price_shock", "fx_shift", "line_count", F.expr(stressed).alias("nav_usd"))
+        .select("fund_id", "price_shock", "fx_shift", "line_count", stressed.alias("nav_usd"))
     )
 
 

@@ -80,7 +80,8 @@ def count_feed_windows(stream: DataFrame, store: Store, every: str | None = None
         needed = messages.select("feed_id", "published_at", "price_date", "source")
         fresh = checkpoint(not_yet_in(counted, _with_published_date(needed), "feed_id"))
         same_day = F.col("price_date").eqNullSafe(iso_date("published_date"))
-        counts = fresh.withColumn("window", F.window("published_at", "1 hour", "30 minutes")).select(
+        window = F.window("published_at", "1 hour", "30 minutes")
+        counts = fresh.withColumn("window", window).select(
             F.col("window.start").alias("window_start"),
             F.col("window.start").cast("date").alias("window_date"),
             "source",

@@ -69,7 +69,9 @@ def match_positions_with_prices(
             waiting.read_or(new_positions, days).withColumn("position_count", F.lit(0))
         )
         found = splittable(priced.withColumn("matched_count", F.lit(1)))
-        tried = checkpoint(candidates.join(found, INSTRUMENT_DAY, "left").fillna(0, "matched_count"))
+        tried = checkpoint(
+            candidates.join(found, INSTRUMENT_DAY, "left").fillna(0, "matched_count")
+        )
 
         # In this order, no write changes what a later one is computed from if the job restarts.
         fold_into(counts, tried, add_up, marks)

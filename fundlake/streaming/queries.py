@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.schema import POSITIONS, PRICE_FEED, PRICES
 from fundlake.sources.tables import Store, Tables
-from fundlake.streaming import feed, positions
-from fundlake.streaming.deliveries import FILES_PER_DELIVERY, table_stream
+from fundlake.streaming import feed, positions, run_replica
+from fundlake.streaming.deliveries import FILES_PER_DELIVERY, file_stream, table_stream
 from fundlake.valuation.lines import Book
 
 
@@ -95,3 +95,16 @@ def stream_position_price_match(
     priced = table_stream(spark, data_dir, PRICES, files_per_delivery)
     positions.match_positions_with_prices(held, priced, store).awaitTermination()
     return positions.fund_days_ready(store)
+
+
+def stream_run_changes(
+    spark: SparkSession,
+    changes_dir: str,
+    out_dir: str | None = None,
+    files_per_delivery: int = FILES_PER_DELIVERY,
+) -> DataFrame:
+    """Keep a replica of the run log current from a folder of change records in any order."""
+    store = Store(spark, out_dir)
+    changes = file_stream(spark, changes_dir, run_replica.CHANGE_SCHEMA, files_per_delivery)
+    run_replica.replicate_runs(changes, store).awaitTermination()
+    return run_replica.current_runs(store)

@@ -185,8 +185,10 @@ def _prices(random: Random) -> list[dict]:
 
 
 def _rates(random: Random) -> list[dict]:
-    pairs = "USD>USD EUR>USD CHF>USD USD>CHF CHF>EUR EUR>PLN PLN>CHF DKK>PLN PLN>DKK ISK>DKK GBP>USD"
-    rates = ["1", "1.00499999", "1.005", "0.99999995", "1.085", "1.08", "0.8", "3"] * 3 + ["0", "-2"]
+    pairs = ["USD>USD", "EUR>USD", "CHF>USD", "USD>CHF", "CHF>EUR", "EUR>PLN", "PLN>CHF"]
+    pairs += ["DKK>PLN", "PLN>DKK", "ISK>DKK", "GBP>USD"]
+    rates = ["1", "1.00499999", "1.005", "0.99999995", "1.085", "1.08", "0.8", "3"] * 3
+    rates += ["0", "-2"]
     return [
         {
             "rate_date": day,
@@ -195,7 +197,7 @@ def _rates(random: Random) -> list[dict]:
             "rate": random.choice(rates),
         }
         for day in DAYS[1:]
-        for pair in pairs.split()
+        for pair in pairs
         if random.random() < 0.9
     ]
 
@@ -259,7 +261,8 @@ def _holdings(random: Random, positions: list[dict]) -> list[dict]:
         "-100000000000000",
     ]
     booked = [
-        {"fund_code": f"F{p['fund_id']}", "ticker": f"T{p['instrument_id']}", "quantity": p["quantity"]}
+        {"fund_code": f"F{p['fund_id']}", "ticker": f"T{p['instrument_id']}"}
+        | {"quantity": p["quantity"]}
         for p in positions
         if p["position_date"] == LAST_DAY and random.random() < 0.8
     ]
@@ -289,10 +292,11 @@ def _feed(random: Random, prices: list[dict]) -> list[dict]:
         "source": [None, "", "S" * 50, "S" * 51, "é" * 26],
     }
     # Two clean batches of new days come first, so that an all-or-nothing load keeps something.
+    # The third sends a new day twice.
     rows = [
         {"batch_id": batch, "ticker": f"T{key}", "price_date": f"2026-02-0{batch}"}
         | {"close_price": "1.5", "currency": "USD", "source": "ALPHA"}
-        for batch in (1, 2)
+        for batch in (1, 2, 3, 3)
         for key in INSTRUMENT_IDS[:5]
     ]
     recent = [price for price in prices if price["price_date"] > date(2026, 1, 26)]

@@ -67,6 +67,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution finally ran it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -17,7 +17,8 @@ def test_help_lists_every_job(capsys):
 
 def test_default_dates_follow_one_clock_reading():
     now, jobs = datetime(2030, 3, 1, 0, 5), all_jobs()
-    assert cli.job_arguments(jobs["nightly_close"], {}, now) == {"day": date(2030, 2, 28), "now": now}
+    nightly = cli.job_arguments(jobs["nightly_close"], {}, now)
+    assert nightly == {"day": date(2030, 2, 28), "now": now}
     assert cli.job_arguments(jobs["fx_series"], {"seed": 0, "days": None}, now) == {
         "last_day": date(2030, 3, 1),
         "seed": 0,

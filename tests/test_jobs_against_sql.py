@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from importlib import import_module
+from inspect import signature
 
 import pytest
 
 from fundlake.catalog import PACKAGES, all_jobs, jobs_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
-JOBS = all_jobs()
+JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in signature(job).parameters}
 SQL = {
     name: statement
     for package in PACKAGES
@@ -21,7 +23,9 @@ SQL = {
 
 @pytest.mark.parametrize("name", SQL)
 def test_on_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, SQL[name]) > 0
+    result = JOBS[name](spark, sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert assert_matches_sql(result, sample_dir, SQL[name]) > 0
 
 
 @pytest.mark.parametrize("name", SQL)

@@ -92,7 +92,7 @@ def test_an_upsert_rewrites_only_its_range_and_keeps_the_other_days(spark, out_d
     table = Store(spark, out_dir).table(POSITIONS).start_from(positions)
     before = set(table.read().inputFiles())
     table.upsert(positions.where("position_id = 2").withColumn("quantity", positions.quantity * 7))
-    assert rows_of(table.rows(), "position_id", "quantity") == [(1, 1), (2, 7), (3, 1), (4, 1), (5, 1)]
+    assert [row[-1] for row in rows_of(table.rows())] == [1, 7, 1, 1, 1]
     replaced = before - set(table.read().inputFiles())
     assert {Path(file).parent.name for file in replaced} == {"range_name=p2023"}
 

@@ -8,7 +8,6 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from fundlake.market.expected_sql import INSTRUMENT_RETURNS
 from fundlake.models import queries, run_forecasts
@@ -142,7 +141,8 @@ def test_duration_forecasts_beat_the_median_on_held_out_runs(spark, large_dir):
     def error(predicted):
         return np.abs(np.log(predicted / found.actual_seconds.to_numpy())).mean()
 
-    assert error(found.predicted_seconds.to_numpy()) <= 0.6 * error(runs.seconds[runs.learnt].median())
+    median = runs.seconds[runs.learnt].median()
+    assert error(found.predicted_seconds.to_numpy()) <= 0.6 * error(median)
 
 
 def test_forecasts_never_see_the_outcomes_that_they_score(spark, odd_dir, tmp_path):
@@ -153,7 +153,8 @@ def test_forecasts_never_see_the_outcomes_that_they_score(spark, odd_dir, tmp_pa
     shown = ["run_id", "probability"]
     first = rows_of(queries.run_failure_model(spark, odd_dir), *shown)
     assert all(0 <= probability <= 1 for _, probability in first)
-    assert rows_of(queries.run_failure_model(spark, write_tables(tmp_path, **tables)), *shown) == first
+    second = queries.run_failure_model(spark, write_tables(tmp_path, **tables))
+    assert rows_of(second, *shown) == first
 
 
 def test_a_saved_model_scores_queued_runs_without_training(spark, odd_dir, out_dir):
@@ -161,7 +162,7 @@ def test_a_saved_model_scores_queued_runs_without_training(spark, odd_dir, out_d
     assert trained.where("NOT coalesce(predicted_seconds > 0, false)").isEmpty()
 
     tables = Tables(spark, odd_dir)
-    queued = tables.report_runs.join(trained, "run_id", "semi").withColumn("completed_at", F.lit(None))
+    queued = tables.report_runs.join(trained, "run_id", "semi").drop("started_at", "completed_at")
     scored = run_forecasts.predict_duration(
         run_forecasts.with_features(queued, tables.fund_clients, tables.positions),
         Store(spark, out_dir).output("run_duration_model").read(),

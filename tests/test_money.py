@@ -63,7 +63,8 @@ def test_a_line_value_that_does_not_fit_fails(spark, configure, mode):
 @settings(max_examples=20, deadline=None)
 @given(st.lists(st.tuples(decimals(15, 6), decimals(12, 6), decimals(11, 8)), min_size=30))
 def test_line_values_equal_exact_arithmetic(spark, rows):
-    assert evaluate(spark, line_value, FACTOR_TYPES, rows) == to_cents(lambda a, b, c: a * b * c, rows)
+    wanted = to_cents(lambda quantity, price, rate: quantity * price * rate, rows)
+    assert evaluate(spark, line_value, FACTOR_TYPES, rows) == wanted
 
 
 def test_line_values_next_to_half_a_cent_at_every_size(spark):
@@ -74,7 +75,8 @@ def test_line_values_next_to_half_a_cent_at_every_size(spark):
         rate = Decimal(random.choice([10**8, random.randrange(10**8, 2 * 10**8)])).scaleb(-8)
         rows.append((round(half / price / rate, 6) * random.choice([1, -1]), price, rate))
         rows.append((half, Decimal(1), Decimal(1)))
-    assert evaluate(spark, line_value, FACTOR_TYPES, rows) == to_cents(lambda a, b, c: a * b * c, rows)
+    wanted = to_cents(lambda quantity, price, rate: quantity * price * rate, rows)
+    assert evaluate(spark, line_value, FACTOR_TYPES, rows) == wanted
 
 
 @pytest.mark.parametrize("mode", MODES)

@@ -56,8 +56,9 @@ def test_as_of_lookup_never_looks_ahead(spark):
         "asked",
         "known",
     )
+    unknown = (None, None)
     assert rows_of(found) == [
-        (key, day, *max((h[1:] for h in history if h[0] == key and h[1] <= day), default=[None] * 2))
+        (key, day, *max((h[1:] for h in history if h[0] == key and h[1] <= day), default=unknown))
         for key, day in sorted(set(wanted))
     ]
 

@@ -37,8 +37,9 @@ def assert_one_draw_a_day(series, day, draw, bound):
 def test_price_series(spark, odd_dir, out_dir):
     bases = by_first_column(
         odd_dir,
-        "SELECT instrument_id, arg_max(close_price, price_date), asset_class, i.currency FROM prices "
-        "JOIN instruments i USING (instrument_id) WHERE i.currency IS NOT NULL GROUP BY ALL",
+        "SELECT instrument_id, arg_max(close_price, price_date), asset_class, i.currency "
+        "FROM prices JOIN instruments i USING (instrument_id) "
+        "WHERE i.currency IS NOT NULL GROUP BY ALL",
     )
     series = queries.price_series(spark, odd_dir, out_dir)
     key = ["instrument_id", "price_date"]
@@ -72,14 +73,15 @@ def test_fx_series(spark, odd_dir, out_dir):
     assert_one_draw_a_day(series, "rate_date", "shift", "0.005")
     for row in series.collect():
         assert [row.base_rate] == bases[row.from_currency]
-        assert row.rate == (1 if row.from_currency == "USD" else rounded(row.base_rate + row.shift, 6))
+        shifted = rounded(row.base_rate + row.shift, 6)
+        assert row.rate == (1 if row.from_currency == "USD" else shifted)
     assert rows_of(Store(spark, out_dir).fx_rates, *key, "rate") == rows_of(series, *key, "rate")
 
 
 def test_benchmark_series(spark, odd_dir, out_dir):
     bases = by_first_column(
         odd_dir,
-        "SELECT benchmark_code, arg_max(index_value, value_date) FROM benchmark_values GROUP BY ALL",
+        "SELECT benchmark_code, arg_max(index_value, value_date) FROM benchmark_values GROUP BY 1",
     )
     rules = {"A_SHARES": ("1", 2), "B_CREDIT": ("0.3", 2), "FLAT_DEPOSIT": ("0.05", 4)}
     series = queries.benchmark_series(spark, odd_dir, out_dir)

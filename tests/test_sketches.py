@@ -28,8 +28,9 @@ def exact(data_dir, sql):
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     truth = exact(
         data_dir,
-        """SELECT period, date_trunc(period, position_date)::DATE, count(*), count(DISTINCT fund_id),
-                  count(DISTINCT instrument_id), count(DISTINCT (fund_id, instrument_id))
+        """SELECT period, date_trunc(period, position_date)::DATE, count(*),
+                  count(DISTINCT fund_id), count(DISTINCT instrument_id),
+                  count(DISTINCT (fund_id, instrument_id))
            FROM (SELECT *, unnest(['DAY', 'MONTH', 'YEAR']) AS period FROM positions)
            WHERE quantity <> 0 GROUP BY ALL""",
     )

@@ -97,4 +97,5 @@ def test_an_earlier_step_never_overwrites_a_later_one(spark, tmp_path, out_dir):
         spark.createDataFrame(changes, run_replica.CHANGE_SCHEMA).write.parquet(inbox, "append")
         stream = file_stream(spark, inbox, run_replica.CHANGE_SCHEMA)
         run_replica.replicate_runs(stream, store).awaitTermination()
-    assert rows_of(run_replica.current_runs(store)) == [(1, 3, None, early), (2, 2, "RUNNING", late)]
+    replica = run_replica.current_runs(store)
+    assert rows_of(replica) == [(1, 3, None, early), (2, 2, "RUNNING", late)]
