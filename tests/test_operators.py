@@ -13,7 +13,7 @@ from fundlake.operators.asof import latest_on_or_before
 from fundlake.operators.graph import connected_components, shortest_depths
 from fundlake.operators.ids import assign_ids, repeat_daily
 from fundlake.operators.ranking import later_duplicates, running_total
-from fundlake.operators.set_overlap import overlapping_sets, with_set_sizes
+from fundlake.operators.set_overlap import overlapping_sets, shareable_members
 from tests.support import rows_of
 
 EDGES = "source bigint, target bigint"
@@ -123,7 +123,7 @@ def awkward_sets():
 def test_overlapping_sets_are_exact_whichever_way_they_meet(spark, few_owners, min_similarity):
     sets = awkward_sets()
     members = [(key, item) for key, items in sets.items() for item in items]
-    sized = with_set_sizes(spark.createDataFrame(members, "set_id bigint, item bigint"))
+    sized = shareable_members(spark.createDataFrame(members, "set_id bigint, item bigint"))
     assert rows_of(overlapping_sets(sized, min_similarity, few_owners)) == [
         (a, b, len(x & y), len(x), len(y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(sorted(sets.items()), 2)
