@@ -1,7 +1,7 @@
 """Default parameters of the jobs.
 
-No job reads the wall clock by itself: it takes one reading as a parameter, so a run that
-crosses midnight or is repeated later gives the same rows. The dates below describe the close
+No job takes its dates from the wall clock: it gets one reading as a parameter, so a run that
+crosses midnight or is repeated later gives the same result. The dates below describe the close
 of January 2026; scheduled runs pass their own.
 """
 

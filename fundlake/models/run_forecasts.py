@@ -73,7 +73,7 @@ def with_features(runs: DataFrame, clients: DataFrame, positions: DataFrame) ->
 def train_failure_model(featured: DataFrame) -> DataFrame:
     """Logistic regression on finished runs with features."""
     labelled = featured.withColumn("label", F.col("failed").cast("double"))
-    return _train(labelled, _FAILURE_FEATURES, LogisticRegression(regParam=_RIDGE, maxIter=25))
+    return _train(labelled, _FAILURE_FEATURES, LogisticRegression(regParam=_RIDGE, tol=1e-4))
 
 
 def train_duration_model(featured: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.session import shuffle_width
+from fundlake.session import memory_per_task, shuffle_width
 
-# In compressed file bytes, which take about twenty times as much memory.
-HASH_LIMIT_PER_PARTITION = 8 << 20
+# A hash table takes some thirty times its rows' bytes on file, and gets a quarter of a task.
+_MEMORY_PER_FILE_BYTE = 120
 
 # Fewer bytes than this are read by a task or two, so a shuffle is what spreads their work.
 _FEW_SPLITS = 32 << 20
@@ -43,9 +43,11 @@ def lookup_join(
     spill. After a shuffle, adaptive execution splits the partitions of hot keys.
     """
     size = sum(map(estimated_bytes, sized_like))
+    # Adaptive execution may merge shuffle partitions down to one per core.
+    tasks = min(shuffle_width(facts), facts.sparkSession.sparkContext.defaultParallelism)
     if size <= _broadcast_limit(facts) / 2 and estimated_bytes(facts) > _FEW_SPLITS:
         strategy = "broadcast"
-    elif size <= HASH_LIMIT_PER_PARTITION * shuffle_width(facts):
+    elif size * _MEMORY_PER_FILE_BYTE <= tasks * memory_per_task(facts.sparkSession):
         strategy = "shuffle_hash"
     else:
         strategy = "merge"

@@ -25,6 +25,26 @@ SELECT * FROM (VALUES
 ) counts(entity, row_count)
 """
 
+FULL_REFRESH = "\nUNION ALL ".join(
+    f"SELECT '{spec.name}' AS entity, count(*) AS row_count, "
+    f"count(DISTINCT {spec.id_column}) AS distinct_ids, min({spec.id_column}) AS min_id, "
+    f"max({spec.id_column}) AS max_id, "
+    f"sum({spec.amount_column or 'NULL::INT'})::DECIMAL(38,8) AS amount_sum FROM {spec.name}"
+    for spec in STORED
+)
+
+TABLE_SCAN = "SELECT * FROM positions"
+
+APPEND_SELECT = f"""
+WITH {ACTIVE}
+SELECT (SELECT greatest(max(run_id), 0) FROM report_runs)
+           + row_number() OVER (ORDER BY client_id, fund_id) AS run_id,
+       DATE '2026-01-31' AS run_date, client_id, fund_id, 'PENDING' AS status,
+       NULL::TIMESTAMP AS started_at, NULL::TIMESTAMP AS completed_at, NULL::VARCHAR AS file_path,
+       NULL::VARCHAR AS error_message, TIMESTAMP '2026-02-01 06:00:00' AS created_at
+FROM active
+"""
+
 LOAD_MASTER_DATA = """
 SELECT 'fund_clients' AS entity, row_number() OVER (ORDER BY client_id) AS new_id,
        client_code AS code, client_name AS name, preferred_currency AS currency,

@@ -27,10 +27,18 @@ from fundlake.quality.counts import control_totals, null_counts, row_counts
 from fundlake.schema import BY_NAME, POSITIONS, PRICES, STORED
 from fundlake.sources.delimited import read_delimited
 from fundlake.sources.jdbc import ROWS_PER_SLICE, Database
-from fundlake.sources.loading import with_actions
+from fundlake.sources.loading import checked_load, with_actions
 from fundlake.sources.ranges import DECLARED_RANGES, DateRanges
 from fundlake.sources.tables import Store, Tables
-from fundlake.valuation.lines import NAV_VIEW, Book
+from fundlake.valuation.lines import NAV_VIEW, Book, register_views
+
+QUEUE_ALL_REPORTS = """
+    SELECT :day AS run_date, client_id, fund_id
+    FROM client_fund_subscriptions
+    SEMI JOIN fund_clients USING (client_id)
+    SEMI JOIN funds USING (fund_id)
+    WHERE is_active = 1
+"""
 
 
 def rebuild_store(
@@ -46,6 +54,39 @@ def rebuild_store(
     return row_counts({spec.name: store.read(spec) for spec in STORED} | {NAV_VIEW: view})
 
 
+def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace all nine tables of a store by the source's, and total what was written."""
+    store = Store(spark, out_dir)
+    landing.refresh(Tables(spark, data_dir), store, STORED)
+    return union_all(control_totals(store.read(spec), spec) for spec in STORED)
+
+
+def table_scan(spark: SparkSession, data_dir: str, table: str = "positions") -> DataFrame:
+    """Read one table under its declared schema, for instance to export it from a store."""
+    return Tables(spark, data_dir).read(BY_NAME[table])
+
+
+def append_select(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "report_runs",
+    sql: str = QUEUE_ALL_REPORTS,
+    day: date = REPORT_DAY,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Append the result of a SQL query to a table, with ids, defaults and every rule checked.
+
+    The query can use the stored tables, v_daily_nav and the parameter :day. By default it
+    queues the day's report for every active subscription. Returns the new rows.
+    """
+    tables, store, spec = Tables(spark, data_dir), Store(spark, out_dir), BY_NAME[table]
+    register_views(tables)
+    for name in {table, *(field.parent for field in spec.fields if field.parent)}:
+        store.table(BY_NAME[name]).start_from(tables.read(BY_NAME[name]))
+    return checked_load(spark.sql(sql, {"day": day}), store, spec, now)
+
+
 def load_master_data(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
@@ -103,7 +144,7 @@ def range_partition_write(
 ) -> DataFrame:
     """Store positions and prices with one folder per date range, and total each range."""
     store = Store(spark, out_dir, ranges)
-    landing.store_by_range(Tables(spark, data_dir), store)
+    landing.refresh(Tables(spark, data_dir), store, landing.RANGE_SPLIT)
     return landing.range_totals(store)
 
 

@@ -142,7 +142,8 @@ def render_client_reports(
     texts = render.report_texts(
         Book.of(tables), tables.client_fund_subscriptions, tables.fund_clients, day
     )
-    return render.render_reports(texts, store.root, run_log, day, now)
+    logged = render.render_reports(texts, store.root, run_log, day, now)
+    return logged.select("run_id", *schedule.REPORT, "status", "file_path", "error_message")
 
 
 def latest_run_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -44,6 +44,16 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def memory_per_task(spark: SparkSession) -> int:
+    """The bytes of heap that each running task can count on."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return spark._jvm.Runtime.getRuntime().maxMemory() // context.defaultParallelism
+    # Where the number of cores is left to the cluster, assume a large machine.
+    cores = int(spark.conf.get("spark.executor.cores", "16"))
+    return (context._jsc.sc().executorMemory() << 20) // cores
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """Enough tasks for ``rows`` rows to use the cluster, without any being tiny or huge."""
     fewest, most = _ROWS_PER_TASK

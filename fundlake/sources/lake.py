@@ -29,6 +29,7 @@ Marks = dict[str, int]
 
 _VERSIONS = "_versions"
 _LOAD = "load"
+_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class _Version:
         if partitions is None or not self.layout:
             return self.folders
         column = self.layout["partition_by"]
-        wanted = {f"{column}={value}" for value in partitions}
+        wanted = {f"{column}={_NULL if value is None else value}" for value in partitions}
         if wanted and not column:
             raise ValueError("The table was written without partitions")
         return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
@@ -133,6 +134,11 @@ class LakeTable:
         folders = kept + self._write(rows, number)
         self._publish(_Version(number, layout, folders, version.marks | (marks or {})))
 
+    def compact(self) -> None:
+        """Rewrite the small files of many appends as one load; the marks stay."""
+        keys = [self.partition_by] if self.partition_by else []
+        self.replace(self.read().hint("rebalance", *keys))
+
     def drop(self) -> None:
         """Withdraw the table's rows and marks, if there are any."""
         version = self._current()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,8 +54,8 @@ def match_positions_with_prices(
         for name in (MATCH_COUNTS, WAITING_POSITIONS, _ARRIVED_PRICES)
     )
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*FUND_DAY).agg(
+    def add_up(rows: DataFrame, *further_keys: Column) -> DataFrame:
+        return rows.groupBy(*FUND_DAY, *further_keys).agg(
             F.sum("position_count").alias("position_count"),
             F.sum("matched_count").alias("matched_count"),
         )
@@ -69,13 +69,17 @@ def match_positions_with_prices(
             waiting.read_or(new_positions, days).withColumn("position_count", F.lit(0))
         )
         found = splittable(priced.withColumn("matched_count", F.lit(1)))
+        # Matched positions are only counted; the others keep their instrument.
+        still_waiting = F.when(F.col("matched_count") == 0, F.col("instrument_id"))
         tried = checkpoint(
-            candidates.join(found, INSTRUMENT_DAY, "left").fillna(0, "matched_count")
+            candidates.join(found, INSTRUMENT_DAY, "left")
+            .fillna(0, "matched_count")
+            .transform(add_up, still_waiting.alias("instrument_id"))
         )
 
         # In this order, no write changes what a later one is computed from if the job restarts.
         fold_into(counts, tried, add_up, marks)
-        unmatched = tried.where("matched_count = 0").select(*new_positions.columns)
+        unmatched = tried.where(F.isnotnull("instrument_id")).select(*new_positions.columns)
         waiting.replace(by_partition(unmatched, waiting), days, marks)
         arrived.append(by_partition(new_prices, arrived), marks)
 

@@ -282,6 +282,7 @@ def _feed(random: Random, prices: list[dict]) -> list[dict]:
         "price_date": [
             *(None, "", "2026-02-30", "2026-2-1", "2026-02-01 ", "2026-02-01\n", "01.02.2026"),
             *("2026-02-01T00:00", "+2026-02-01", "0000-01-01", "２０２６-02-01", "2024-02-29"),
+            *("0001-01-01", "1582-10-10", "9999-12-31"),
         ],
         "close_price": [
             *(None, "", "n/a", "NaN", " 1", "1\n", "1,5", "1e3", "+1", ".5", "5.", "١", "-", "-0"),

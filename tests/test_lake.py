@@ -49,6 +49,16 @@ def test_a_write_whose_marks_are_reached_does_nothing(spark, out_dir):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_compacting_keeps_rows_partitions_and_marks(spark, out_dir):
+    table = LakeTable(spark, out_dir, partition_by="part")
+    for delivery in range(5):
+        rows = spark.range(3).selectExpr(f"{delivery} AS delivery", "nullif(id, 0) AS part")
+        table.append(rows, {"delivery": delivery})
+    table.compact()
+    assert len(table.read().inputFiles()) == 3 and table.marks() == {"delivery": 4}
+    assert rows_of(table.read([None])) == [(delivery, None) for delivery in range(5)]
+
+
 def test_replacing_and_dropping_remove_no_file(spark, out_dir):
     table = LakeTable(spark, out_dir)
     table.replace(spark.range(2), marks={"delivery": 3})

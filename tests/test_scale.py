@@ -23,7 +23,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 @pytest.mark.parametrize(
     ("lookup_rows", "strategy"),
-    [(10, "BroadcastHashJoin"), (5_000_000, "ShuffledHashJoin"), (10**10, "SortMergeJoin")],
+    [(10, "BroadcastHashJoin"), (1_000_000, "ShuffledHashJoin"), (10**10, "SortMergeJoin")],
 )
 def test_a_lookup_is_joined_according_to_its_size(spark, lookup_rows, strategy):
     lookup = spark.range(lookup_rows)
