@@ -54,6 +54,25 @@ def lookup_join(
     return facts.join(splittable(lookup).hint(strategy), on, how)
 
 
+def salted_join(
+    facts: DataFrame, series: DataFrame, key: str, spread_by: str, facts_per_salt: int = 500
+) -> DataFrame:
+    """Join ``facts`` to the many ``series`` rows of their key, spreading hot keys over tasks.
+
+    Adaptive execution judges skew by a join's input, which says little when every fact is about
+    to be multiplied. So each key gets salts in proportion to its facts, which are dealt out by
+    the column ``spread_by``, and its series is copied once per salt. Reads ``facts`` twice.
+    """
+    salts = facts.groupBy(key).agg(F.ceil(F.count("*") / facts_per_salt).alias("_salts"))
+    dealt = facts.join(splittable(salts), key).select(
+        *facts.columns, F.pmod(F.xxhash64(spread_by), "_salts").alias("_salt")
+    )
+    copied = series.join(salts, key).select(
+        *series.columns, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+    )
+    return dealt.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def on_days(rows: DataFrame, day: str, days: DataFrame) -> DataFrame:
     """The rows whose ``day`` occurs in the single column of ``days``.
 

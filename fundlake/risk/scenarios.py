@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.money import USD, share
 from fundlake.market.prices import CASH
 from fundlake.market.returns import USD_PRICE_UNIT, usd_price_steps, usd_prices
-from fundlake.operators.joins import lookup_join
+from fundlake.operators.joins import lookup_join, salted_join
 from fundlake.session import checkpoint
 from fundlake.valuation.lines import (
     INSTRUMENT_DAY,
@@ -96,7 +96,7 @@ def value_at_risk(
         )
     )
     losses = (
-        lookup_join(exposures, moves.where("move <> 0"), ["instrument_id"], sized_like=[prices])
+        salted_join(exposures, moves.where("move <> 0"), "instrument_id", spread_by="fund_id")
         .groupBy("fund_id", "position_date")
         .agg(F.expr("-sum(exposure * move)").alias("loss"))
         .groupBy("fund_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlake import session
 from fundlake.catalog import all_jobs
-from fundlake.operators.joins import lookup_join, splittable
+from fundlake.operators.joins import lookup_join, salted_join, splittable
 from fundlake.valuation.lines import Book, daily_nav
 from tests.support import plan_of
 
@@ -46,6 +46,15 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_salted_join_is_whole_and_spreads_a_hot_key(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(3000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    series = spark.range(9000).selectExpr("id div 3 AS key", "id % 3 AS day")
+    joined = salted_join(facts, series, "key", spread_by="id", facts_per_salt=20)
+    assert rows_of(joined, "id", "day") == [(n, day) for n in range(3000) for day in range(3)]
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
 def test_the_valuation_needs_no_broadcast(spark, configure, sample_dir):
     configure(NO_BROADCASTS)
     assert "Broadcast" not in plan_of(daily_nav(Book.read(spark, sample_dir)))
