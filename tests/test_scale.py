@@ -15,7 +15,7 @@ from fundlake import session
 from fundlake.catalog import all_jobs
 from fundlake.operators.joins import lookup_join, salted_join, splittable
 from fundlake.valuation.lines import Book, daily_nav
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 JOBS = all_jobs()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
