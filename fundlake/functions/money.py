@@ -13,6 +13,21 @@ USD = "USD"
 LINE_AMOUNT = "decimal(20,2)"
 TOTAL_AMOUNT = "decimal(38,2)"
 
+_CENT = Decimal("0.01")
+# Ten times the most that the few roundings in an estimate can add up to, relative to its size.
+_ESTIMATE_ERROR = 1e-14
+
+
+def _to_cents(estimate: Column, exact: Column) -> Column:
+    """Round a floating-point ``estimate`` if that is sure to equal ``exact``, which is slower.
+
+    It is sure unless the estimate lies within its error of half a cent.
+    """
+    cents = estimate * 100
+    nearest = F.rint(cents)
+    is_sure = F.abs(cents - nearest) < 0.5 - F.abs(cents) * _ESTIMATE_ERROR
+    return F.when(is_sure, nearest.cast("bigint").cast("decimal(15,0)") * _CENT).otherwise(exact)
+
 
 def line_value(quantity: ColumnOrName, price: ColumnOrName, rate: ColumnOrName) -> Column:
     """Return ``quantity × price × rate`` rounded once to cents.
@@ -30,7 +45,8 @@ def line_value(quantity: ColumnOrName, price: ColumnOrName, rate: ColumnOrName)
         quantity.isNotNull() & price.isNotNull() & rate.isNotNull(),
         F.raise_error(f"A line value does not fit {LINE_AMOUNT}"),
     )
-    return F.coalesce((scaled * 10_000).cast(LINE_AMOUNT), too_large)
+    exact = F.coalesce((scaled * 10_000).cast(LINE_AMOUNT), too_large)
+    return _to_cents(quantity.cast("double") * price * rate, exact)
 
 
 def from_usd(amount: ColumnOrName, rate_to_usd: ColumnOrName) -> Column:
@@ -39,13 +55,13 @@ def from_usd(amount: ColumnOrName, rate_to_usd: ColumnOrName) -> Column:
     Spark rounds a quotient to 6 decimals, which can lift it to a half that it doesn't reach.
     Multiplying back, in whole numbers, detects that case.
     """
-    amount, rate = as_column(amount), as_column(rate_to_usd)
+    amount, rate = as_column(amount), F.when(as_column(rate_to_usd) > 0, as_column(rate_to_usd))
     dividend = (F.abs(amount).cast("decimal(27,2)") * 10**10).cast("decimal(35,0)")
-    divisor = in_units(F.when(rate > 0, rate), 8)
+    divisor = in_units(rate, 8)
     rounded = (dividend / divisor).cast("decimal(32,0)")
     cents = rounded - ((rounded * 2 - 1) * divisor > dividend * 2).cast("int")
-    cent = F.when(amount < 0, Decimal("-0.01")).otherwise(Decimal("0.01"))
-    return (cents * cent).cast(TOTAL_AMOUNT)
+    exact = (cents * F.when(amount < 0, -_CENT).otherwise(_CENT)).cast(TOTAL_AMOUNT)
+    return _to_cents(amount.cast("double") / rate, exact)
 
 
 def total(amount: ColumnOrName) -> Column:

@@ -98,3 +98,14 @@ def test_conversions_are_rounded_once_and_need_a_positive_rate(spark, configure,
 @given(st.lists(st.tuples(decimals(22, 2), decimals(18, 8).map(abs).filter(bool)), min_size=30))
 def test_conversions_equal_exact_arithmetic(spark, rows):
     assert evaluate(spark, from_usd, QUOTIENT_TYPES, rows) == to_cents(lambda a, b: a / b, rows)
+
+
+def test_conversions_next_to_half_a_cent_at_every_size(spark):
+    random, rows = Random(0), []
+    for _ in range(10_000):
+        # This amount divided by this rate misses half a cent by as little as is possible.
+        units = random.randrange(10**7, 10**9) * 10 + 1
+        cents = (units + random.choice([1, -1])) // 2 * pow(10**8, -1, units) % units
+        cents += units * random.randrange(10 ** random.randint(0, 9))
+        rows.append((Decimal(cents * random.choice([1, -1])).scaleb(-2), Decimal(units).scaleb(-8)))
+    assert evaluate(spark, from_usd, QUOTIENT_TYPES, rows) == to_cents(lambda a, b: a / b, rows)
