@@ -100,8 +100,7 @@ def report_catch_up(
 def reports_to_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered reports that rest on prices which the feed has since corrected or supplied."""
     tables = Tables(spark, data_dir)
-    messages = feed.valid_messages(tables.price_feed, tables.instruments)
-    corrections = feed.price_corrections(messages, tables.prices)
+    corrections = feed.price_corrections(tables.price_feed, tables.instruments, tables.prices)
     return schedule.reports_to_reissue(corrections, tables.positions, tables.report_runs)
 
 

@@ -14,7 +14,13 @@ from fundlake.schema import POSITIONS, STORED
 from fundlake.sources.tables import Store, Tables
 from fundlake.valuation.expected_sql import DAILY_NAV, RESTATED_LINES
 from fundlake.valuation.lines import Book
-from tests.support import Stopped, assert_matches_sql, rows_of, stopping_before_each_publication
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    rows_of,
+    stopping_before_each_publication,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -114,3 +120,12 @@ def test_catching_up_queues_each_owed_report_once(spark, source, store):
     assert rows_of(added, "status", *shown) == [
         ("PENDING", *row) for row in rows_of(owed.where("queued"), *shown)
     ]
+
+
+def test_a_quarantined_message_passes_once_its_instrument_exists(spark, tmp_path, store):
+    message = {"ticker": "NEW", "price_date": "2026-02-01", "close_price": "1", "currency": "USD"}
+    for instruments, reason in [([], "ticker"), ([{"ticker": "NEW"}], None)]:
+        folder = tmp_path / str(reason)
+        data_dir = write_tables(folder, price_feed=[message], instruments=instruments)
+        fates = queries.price_feed_quarantine(spark, data_dir, store.root)
+        assert rows_of(fates, "feed_id", "reason") == [(1, reason)]
