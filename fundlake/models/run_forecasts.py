@@ -94,40 +94,39 @@ def predict_duration(featured: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _train(labelled: DataFrame, features: list[str], estimator: Estimator) -> DataFrame:
-    mean, count = labelled.agg(F.avg("label"), F.count("*")).first()
-    surprise = F.col("label") - (mean or 0.0)
+    """Fit a model table. Without any run to learn from, all its effects are zero."""
+    (mean,) = labelled.agg(F.avg("label")).first()
+    surprise = F.col("label") - mean
     records = {
         party: labelled.groupBy(party).agg(F.sum(surprise).alias("sum"), F.count("*").alias("runs"))
         for party in _PARTIES
     }
 
-    weights = {"intercept": 0.0}
-    if count:
-        examples = labelled.select(*_PARTIES, *features, "label")
-        for party, record in records.items():
-            # A run is left out of its own track record, or its outcome would predict itself.
-            others = (F.col("sum") - surprise) / (F.col("runs") - 1 + _PRIOR_RUNS)
-            examples = examples.join(splittable(record), party).select(
-                *examples.columns, others.alias(f"{party}_record")
-            )
+    examples = labelled.select(*_PARTIES, *features, "label")
+    for party, record in records.items():
+        # A run is left out of its own track record, or its outcome would predict itself.
+        others = (F.col("sum") - surprise) / (F.col("runs") - 1 + _PRIOR_RUNS)
+        examples = examples.join(splittable(record), party).select(
+            *examples.columns, others.alias(f"{party}_record")
+        )
+    weights = dict.fromkeys(["intercept", *features, *_PARTIES], 0.0)
+    if mean is not None:
         vector = array_to_vector(F.array(*features, *(f"{party}_record" for party in _PARTIES)))
         fitted = estimator.fit(checkpoint(examples.select("label", vector.alias("features"))))
-        weights = dict(zip([*features, *_PARTIES], map(float, fitted.coefficients), strict=True))
-        weights["intercept"] = fitted.intercept
+        learnt = map(float, [fitted.intercept, *fitted.coefficients])
+        weights = dict(zip(weights, learnt, strict=True))
 
+    constants = (
+        F.struct(F.lit(term), F.lit(None).cast("bigint"), F.lit(weights[term]))
+        for term in ["intercept", *features]
+    )
     shrunk = F.col("sum") / (F.col("runs") + _PRIOR_RUNS)
-    per_party = [
-        record.select(F.lit(party), party, shrunk * weights.pop(party, 0.0))
-        for party, record in records.items()
+    parts = [
+        labelled.sparkSession.tvf.inline(F.array(*constants)),
+        *(records[party].select(F.lit(party), party, shrunk * weights[party]) for party in records),
     ]
-    constants = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-    per_feature = (
-        labelled.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(constants).alias("term", "effect"))
-        .select("term", F.lit(None).cast("bigint").alias("key"), "effect")
-    )
     # Rounding removes the last digits, which depend on the order in which tasks finish.
-    return union_all([per_feature, *per_party]).withColumn("effect", F.round("effect", 6))
+    return union_all(parts).toDF("term", "key", "effect").withColumn("effect", F.round("effect", 6))
 
 
 def _score(featured: DataFrame, model: DataFrame) -> DataFrame:

@@ -136,8 +136,11 @@ class LakeTable:
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as one load; the marks stay."""
+        rows = self.read()
+        if self._layout_of(rows) != self._current().layout:
+            raise ValueError(f"Open {self.path} with the split and format that it was written with")
         keys = [self.partition_by] if self.partition_by else []
-        self.replace(self.read().hint("rebalance", *keys))
+        self.replace(rows.hint("rebalance", *keys))
 
     def drop(self) -> None:
         """Withdraw the table's rows and marks, if there are any."""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.schema import TableSpec
 from fundlake.session import checkpoint
+from fundlake.sources.files import Folder
 from fundlake.sources.lake import LakeTable, Marks
 from fundlake.sources.tables import Store
 
@@ -19,8 +20,9 @@ def file_stream(
     spark: SparkSession, path: str, schema: str, files_per_delivery: int = FILES_PER_DELIVERY
 ) -> DataFrame:
     """The Parquet files that arrive at ``path``, oldest first, under a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_delivery)
-    return reader.parquet(path)
+    # By default Spark would skip a late file that is dated a week before the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_delivery, maxFileAge="99999d")
+    return reader.schema(schema).parquet(path)
 
 
 def table_stream(
@@ -45,12 +47,16 @@ def for_each_delivery(
 
     After a stop Spark repeats the last delivery under the same number, and the marks turn the
     writes that had already happened into no-ops. The query looks for files ``every`` so often,
-    such as "5 minutes"; by default it handles what has arrived and ends.
+    such as "5 minutes"; by default it handles what has arrived and ends. A ``job`` has the name
+    of its main table.
     """
+    progress = f"_streams/{job}"
+    if store.output(job).exists() and not Folder(store.spark, store.root).has(progress):
+        raise RuntimeError(f"{job} exists, but the record of its deliveries in {progress} is gone")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda rows, number: handle(rows, {job: number}))
-        .option("checkpointLocation", f"{store.root}/_streams/{job}")
+        .option("checkpointLocation", f"{store.root}/{progress}")
         .trigger(**trigger)
         .start()
     )

@@ -54,6 +54,8 @@ def test_compacting_keeps_rows_partitions_and_marks(spark, out_dir):
     for delivery in range(5):
         rows = spark.range(3).selectExpr(f"{delivery} AS delivery", "nullif(id, 0) AS part")
         table.append(rows, {"delivery": delivery})
+    with pytest.raises(ValueError, match="split"):
+        LakeTable(spark, out_dir).compact()
     table.compact()
     assert len(table.read().inputFiles()) == 3 and table.marks() == {"delivery": 4}
     assert rows_of(table.read([None])) == [(delivery, None) for delivery in range(5)]
@@ -82,6 +84,7 @@ def test_rows_of_another_shape_cannot_be_appended(spark, out_dir):
 
 def test_rows_go_to_the_range_of_their_date(spark, out_dir, positions):
     table = Store(spark, out_dir).table(POSITIONS).start_from(positions)
+    table.compact()
     stored = rows_of(table.read(), "position_date", "range_name")
     assert {str(day): name for day, name in stored} == RANGE_OF
     assert rows_of(Tables(spark, out_dir).positions) == rows_of(positions)

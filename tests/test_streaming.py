@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 from random import Random
@@ -13,7 +14,8 @@ from pyspark.errors import StreamingQueryException
 from fundlake.schema import BY_NAME, PRICE_FEED
 from fundlake.sources.tables import Store
 from fundlake.streaming import expected_sql, queries, run_replica
-from fundlake.streaming.deliveries import file_stream
+from fundlake.streaming.deliveries import file_stream, table_stream
+from fundlake.streaming.feed import RAW_FEED, land_feed
 from fundlake.streaming.positions import WAITING_POSITIONS
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -86,6 +88,28 @@ def test_an_invalid_message_that_comes_again_is_quarantined_once(spark, tmp_path
     assert rows_of(quarantine, "feed_id", "reason") == [(7, "ticker")]
 
 
+def test_a_running_job_picks_up_a_file_with_an_old_date(spark, tmp_path, out_dir):
+    store = Store(spark, out_dir)
+    deliver(tmp_path, "price_feed", [{"feed_id": 1}])
+    query = land_feed(table_stream(spark, str(tmp_path), PRICE_FEED), store, every="1 second")
+    try:
+        query.processAllAvailable()
+        late = tmp_path / "late.parquet"
+        pq.write_table(as_table(PRICE_FEED, [{"feed_id": 1}, {"feed_id": 2}]), late)
+        os.utime(late, (1, 1))
+        late.rename(tmp_path / "price_feed.parquet" / late.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(store.output(RAW_FEED).read(), "feed_id") == [(1,), (2,)]
+
+
+def test_a_table_is_not_continued_without_its_record_of_deliveries(spark, odd_dir, out_dir):
+    Store(spark, out_dir).output(RAW_FEED).replace(spark.range(1))
+    with pytest.raises(RuntimeError, match="record of its deliveries"):
+        queries.stream_feed_landing(spark, odd_dir, out_dir)
+
+
 def test_an_earlier_step_never_overwrites_a_later_one(spark, tmp_path, out_dir):
     day, early, late = date(2026, 1, 1), datetime(2026, 1, 2, 1), datetime(2026, 1, 2, 9)
     inbox, store = str(tmp_path / "changes"), Store(spark, out_dir)
