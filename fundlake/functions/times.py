@@ -7,6 +7,8 @@ which moves those that fall in a daylight-saving gap. The helpers here never do.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import cache
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,13 @@ MICROS_PER_SECOND = 1_000_000
 _EPOCH = datetime(1970, 1, 1)
 
 
+@cache
+def zone_names() -> list[str]:
+    """The few hundred IANA time zone names."""
+    # Some systems list a link to their own zone among them.
+    return sorted(available_timezones() - {"localtime"})
+
+
 def timestamp(moment: datetime) -> Column:
     """A zone-less timestamp literal."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

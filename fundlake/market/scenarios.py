@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.draws import keyed_uniform
@@ -43,7 +43,7 @@ def price_series(
         .where(F.isnotnull("currency"))
     )
 
-    def sensitivity(bounds: tuple[str, str]):
+    def sensitivity(bounds: tuple[str, str]) -> Column:
         return keyed_uniform(seed, "sensitivity", ["price_date", "instrument_id"], bounds)
 
     is_cash = F.col("asset_class") == CASH

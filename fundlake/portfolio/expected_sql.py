@@ -64,6 +64,22 @@ SELECT fund_id, instrument_id, min(position_date) AS valid_from, max(position_da
 FROM islands GROUP BY fund_id, instrument_id, quantity, island
 """
 
+MISSING_SNAPSHOTS = """
+WITH booked AS (SELECT DISTINCT fund_id, position_date, true AS present FROM positions),
+expected AS (
+    SELECT fund_id, position_date
+    FROM (SELECT fund_id, min(position_date) AS first_date FROM booked GROUP BY ALL)
+    JOIN (SELECT DISTINCT position_date FROM booked) ON position_date >= first_date
+),
+grid AS (
+    SELECT *, count(present) OVER (PARTITION BY fund_id ORDER BY position_date) AS seen
+    FROM expected LEFT JOIN booked USING (fund_id, position_date)
+)
+SELECT fund_id, min(position_date) AS gap_start, max(position_date) AS gap_end,
+       count(*) AS missing_days, gap_end = (SELECT max(position_date) FROM booked) AS still_open
+FROM grid WHERE present IS NULL GROUP BY fund_id, seen
+"""
+
 IMPLIED_TRADES = """
 WITH steps AS (
     SELECT fund_id, position_date AS trade_date,

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.gaps import series_gaps
 from fundlake.operators.ids import repeat_daily
 from fundlake.schema import POSITIONS
 from fundlake.valuation.lines import FUND_DAY, latest_position_date
@@ -33,11 +34,16 @@ def position_snapshots(usable: DataFrame, last_day: date, days: int) -> DataFram
     return daily.select(*POSITIONS.columns)
 
 
+def missing_snapshots(positions: DataFrame) -> DataFrame:
+    """Each stretch of booked days on which a fund that had positions before has none at all."""
+    return series_gaps(positions.select(*FUND_DAY).distinct(), *FUND_DAY)
+
+
 def _interval_ends(positions: DataFrame) -> DataFrame:
     """The positions that ``open`` or ``close`` a run of successive days at one quantity."""
     by_day = Window.partitionBy(*HOLDING).orderBy("position_date")
 
-    def differs(days_back: int):
+    def differs(days_back: int) -> Column:
         day, quantity = (F.lag(c, days_back).over(by_day) for c in ("position_date", "quantity"))
         same = (F.datediff("position_date", day) == days_back) & (F.col("quantity") == quantity)
         return ~same.eqNullSafe(True)

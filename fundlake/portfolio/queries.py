@@ -39,6 +39,11 @@ def position_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.position_intervals(Tables(spark, data_dir).positions)
 
 
+def missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days for which a fund's whole snapshot is missing, so that it has no value at all."""
+    return history.missing_snapshots(Tables(spark, data_dir).positions)
+
+
 def implied_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's trades, derived from the changes between its snapshots."""
     return history.implied_trades(Tables(spark, data_dir).positions)

@@ -4,6 +4,8 @@ The tables and columns are spelled out here rather than taken from the declared
 a mistake in a declaration shows up as a difference.
 """
 
+from fundlake.reporting.expected_sql import ZONES
+
 _STORED_IDS = {
     "fund_clients": "client_id",
     "funds": "fund_id",
@@ -79,6 +81,32 @@ VALUE_LIST_AUDIT = "\nUNION ALL ".join(
     for (table, column), listed in _LISTS.items()
 )
 
+MASTER_DATA_ISSUES = rf"""
+WITH {ZONES},
+convertible AS (
+    SELECT from_currency FROM fx_rates WHERE to_currency = 'USD' AND rate > 0 UNION SELECT 'USD'
+),
+found(table_name, rule, row_key, found_value) AS (
+    SELECT 'fund_clients', 'MALFORMED_EMAIL', client_id, email FROM fund_clients
+    WHERE NOT regexp_full_match(email, '[^@\s]+@[^@\s]+\.[^@\s]+')
+    UNION ALL SELECT 'fund_clients', 'SHARED_EMAIL', client_id, email FROM fund_clients
+    QUALIFY count(*) OVER (PARTITION BY email) > 1
+    UNION ALL SELECT 'fund_clients', 'UNKNOWN_TIMEZONE', client_id, timezone FROM fund_clients
+    WHERE timezone NOT IN (FROM zones)
+    UNION ALL SELECT 'fund_clients', 'NO_USD_RATE', client_id, preferred_currency FROM fund_clients
+    WHERE preferred_currency NOT IN (FROM convertible)
+    UNION ALL SELECT 'funds', 'NO_USD_RATE', fund_id, base_currency FROM funds
+    WHERE base_currency NOT IN (FROM convertible)
+    UNION ALL SELECT 'funds', 'UNKNOWN_BENCHMARK', fund_id, benchmark_code FROM funds
+    WHERE benchmark_code NOT IN (SELECT benchmark_code FROM benchmark_values)
+    UNION ALL SELECT 'funds', 'SHARED_ISIN', fund_id, isin FROM funds
+    QUALIFY count(*) OVER (PARTITION BY isin) > 1
+    UNION ALL SELECT 'instruments', 'SHARED_ISIN', instrument_id, isin FROM instruments
+    QUALIFY count(*) OVER (PARTITION BY isin) > 1
+)
+SELECT * FROM found WHERE found_value <> ''
+"""
+
 CHECK_NOT_NULL = "\nUNION ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS rule, {_IDS[table]} AS row_key

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.defaults import REPORT_DAY
-from fundlake.quality import counts, rules, sketches
+from fundlake.quality import counts, master_data, rules, sketches
 from fundlake.schema import STORED
 from fundlake.sources.tables import Store, Tables
 from fundlake.valuation.lines import Book, lines
@@ -29,6 +29,11 @@ def value_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.coded_values(Tables(spark, data_dir))
 
 
+def master_data_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses, zones, currencies, benchmarks and ISINs that would spoil or misdirect reports."""
+    return master_data.master_data_issues(Tables(spark, data_dir))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing required values in inbound and stored rows."""
     return rules.missing_values(Tables(spark, data_dir))

@@ -106,7 +106,9 @@ def key_conflicts(tables: Tables) -> DataFrame:
 def conformed_numbers(holdings: DataFrame, price_feed: DataFrame) -> DataFrame:
     """Inbound quantities and closes at their stored scale, and what it took to get there."""
 
-    def report(rows: DataFrame, spec: TableSpec, value: Column, outcomes: dict[str, Column]):
+    def report(
+        rows: DataFrame, spec: TableSpec, value: Column, outcomes: dict[str, Column]
+    ) -> DataFrame:
         return rows.select(
             F.lit(spec.name).alias("table_name"),
             F.col(spec.id_column).alias("row_key"),

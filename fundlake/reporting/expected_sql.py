@@ -20,6 +20,14 @@ active AS (
     WHERE s.is_active = 1
 )"""
 
+# DuckDB also knows some abbreviations that are not IANA names.
+ZONES = """
+zones AS (
+    SELECT name FROM pg_timezone_names()
+    WHERE name NOT LIKE 'SystemV/%' AND (length(name) <> 3 OR name IN (
+        'CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'UCT', 'UTC', 'WET'))
+)"""
+
 _NOW = "TIMESTAMP '2026-02-01 06:00:00'"
 _PATH = "format('reports/{}/client-{}/fund-{}.pdf', run_date, client_id, fund_code)"
 
@@ -127,16 +135,14 @@ WHERE status = 'COMPLETED' GROUP BY ALL
 """
 
 CLIENT_STATEMENTS = f"""
-WITH {LINES}, {ACTIVE},
+WITH {LINES}, {ACTIVE}, {ZONES},
 funds_that_day AS (
     SELECT fund_id, sum(nav_usd) AS nav_usd FROM lines WHERE position_date = '2026-01-31'
     GROUP BY ALL
 ),
 clocks AS (
     SELECT name AS timezone, timezone(name, TIMESTAMPTZ '2026-02-01 06:00:00+00') AS local_time
-    FROM pg_timezone_names()
-    WHERE name NOT LIKE 'SystemV/%' AND (length(name) <> 3 OR name IN (
-        'CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'UCT', 'UTC', 'WET'))
+    FROM zones
 ),
 rated AS (
     SELECT *, if(preferred_currency = 'USD', 1, rate)::DECIMAL(28,8) AS to_usd
@@ -225,6 +231,15 @@ SELECT run_id,
 FROM done WHERE problem IS NOT NULL
 """
 
+UNSOLICITED_REPORTS = """
+SELECT run_date, client_id, fund_id, max(run_id) AS run_id,
+       CASE WHEN subscription_id IS NULL THEN 'NEVER_SUBSCRIBED'
+            WHEN run_date + 1 <= subscribed_at THEN 'BEFORE_START'
+            WHEN run_date > unsubscribed_at THEN 'AFTER_END' END AS problem
+FROM report_runs LEFT JOIN client_fund_subscriptions USING (client_id, fund_id)
+WHERE status = 'COMPLETED' AND problem IS NOT NULL GROUP BY ALL
+"""
+
 KEYED_LOOKUPS = """
 WITH failed AS (FROM report_runs WHERE status = 'FAILED')
 SELECT 'runs_by_status' AS access_path, run_id AS row_key FROM failed

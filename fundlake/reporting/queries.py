@@ -172,6 +172,12 @@ def report_path_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.path_audit(tables.report_runs, tables.funds)
 
 
+def unsolicited_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that went to a client without a subscription covering that fund and day."""
+    tables = Tables(spark, data_dir)
+    return runs.unsolicited_reports(tables.report_runs, tables.client_fund_subscriptions)
+
+
 def keyed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of everything behind failed reports, along the five usual access paths."""
     return runs.rows_behind_failures(Tables(spark, data_dir))

@@ -21,7 +21,7 @@ from fundlake.operators import union_all
 from fundlake.operators.joins import on_days, splittable
 from fundlake.operators.ranking import running_total
 from fundlake.reporting.schedule import REPORT, report_path
-from fundlake.reporting.subscriptions import is_active
+from fundlake.reporting.subscriptions import PAIR, is_active
 from fundlake.schema import COMPLETED, FAILED, OPEN_STATUSES
 from fundlake.sources.tables import Tables
 from fundlake.valuation.lines import of_known_funds
@@ -163,6 +163,29 @@ def path_audit(runs: DataFrame, funds: DataFrame) -> DataFrame:
     )
 
 
+def unsolicited_reports(runs: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Delivered reports on a day that no subscription of that client to that fund covers.
+
+    A subscription covers the days from its start to its end, both included. Its flag only tells
+    the present state, so it is not used.
+    """
+    problem = first_label(
+        {
+            "NEVER_SUBSCRIBED": F.isnull("subscription_id"),
+            "BEFORE_START": F.expr("run_date < date(subscribed_at)"),
+            "AFTER_END": F.expr("run_date > date(unsubscribed_at)"),
+        }
+    )
+    return (
+        runs.where(F.col("status") == COMPLETED)
+        .groupBy(*REPORT)
+        .agg(F.max("run_id").alias("run_id"))
+        .join(subscriptions, PAIR, "left")
+        .select(*REPORT, "run_id", problem.alias("problem"))
+        .where(F.isnotnull("problem"))
+    )
+
+
 def rows_behind_failures(tables: Tables) -> DataFrame:
     """The ids of the runs, positions, subscriptions and rates behind all failed runs."""
     runs = tables.report_runs

@@ -7,14 +7,14 @@ lines are never multiplied by its subscribers.
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
-from functools import cache
-from zoneinfo import ZoneInfo, available_timezones
+from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.money import total
+from fundlake.functions.times import zone_names
 from fundlake.operators.joins import splittable
 from fundlake.operators.ranking import top_rows
 from fundlake.reporting.schedule import due_reports
@@ -23,19 +23,13 @@ from fundlake.valuation.lines import Book, valued_positions
 from fundlake.valuation.nav import in_currency
 
 
-@cache
-def _zone_names() -> list[str]:
-    # Some systems list a link to their own zone among the IANA names.
-    return sorted(available_timezones() - {"localtime"})
-
-
 def _wall_clocks(spark: SparkSession, now: datetime) -> DataFrame:
     """The ``local_time`` of one UTC instant in each of the few hundred IANA time zones.
 
     Spark's own conversion fails on an unknown zone and accepts offsets and abbreviations.
     """
     instant = now.replace(tzinfo=UTC)
-    names = _zone_names()
+    names = zone_names()
     clocks = [instant.astimezone(ZoneInfo(name)).replace(tzinfo=None).isoformat() for name in names]
     return spark.createDataFrame(pa.table({"timezone": names, "clock": clocks})).select(
         "timezone", F.col("clock").cast("timestamp_ntz").alias("local_time")

@@ -16,7 +16,7 @@ Result = TypeVar("Result")
 
 _ROWS_PER_TASK = (25_000, 4_000_000)
 
-# These only affect speed. Results are the same in any session.
+# None of these changes a result, so the jobs also run in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

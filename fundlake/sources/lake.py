@@ -169,7 +169,8 @@ class LakeTable:
 
     def _write(self, rows: DataFrame, number: int) -> list[str]:
         load = f"{_LOAD}={number}-{uuid.uuid4().hex}"
-        rows.write.save(f"{self.path}/{load}", self.file_format, partitionBy=self.partition_by)
+        writer = rows.write.format(self.file_format).option("ignoreNullFields", False)
+        writer.save(f"{self.path}/{load}", partitionBy=self.partition_by)
         if not self.partition_by:
             return [load]
         prefix = f"{self.partition_by}="

@@ -97,6 +97,19 @@ class Tables:
     ``<root>/<name>``, so every job also runs on a store that another job has built.
     """
 
+    fund_clients: DataFrame
+    funds: DataFrame
+    client_fund_subscriptions: DataFrame
+    instruments: DataFrame
+    positions: DataFrame
+    prices: DataFrame
+    fx_rates: DataFrame
+    benchmark_values: DataFrame
+    report_runs: DataFrame
+    subscription_rules: DataFrame
+    holdings: DataFrame
+    price_feed: DataFrame
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
