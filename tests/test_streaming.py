@@ -23,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     rows_of,
     stopping_before_each_publication,
+    write_tables,
 )
 
 STREAMED = {
@@ -88,6 +89,20 @@ def test_an_invalid_message_that_comes_again_is_quarantined_once(spark, tmp_path
     assert rows_of(quarantine, "feed_id", "reason") == [(7, "ticker")]
 
 
+def test_an_alert_may_rest_on_a_close_from_long_before_the_delivery(spark, tmp_path):
+    stored = {"instrument_id": 1, "currency": "USD"}
+    closes = {"2019-01-01": 500, "2020-01-01": 100, "2021-01-01": 0, "2027-01-01": 121}
+    message = {"ticker": "T", "price_date": "2026-02-01", "currency": "USD"}
+    data_dir = write_tables(
+        tmp_path,
+        instruments=[{"ticker": "T"}],
+        prices=[stored | {"price_date": day, "close_price": n} for day, n in closes.items()],
+        price_feed=[message | {"close_price": close} for close in ("120", "120.000001")],
+    )
+    alerts = queries.stream_price_alerts(spark, data_dir)
+    assert rows_of(alerts, "feed_id", "reference_date") == [(2, date(2020, 1, 1))]
+
+
 def test_a_running_job_picks_up_a_file_with_an_old_date(spark, tmp_path, out_dir):
     store = Store(spark, out_dir)
     deliver(tmp_path, "price_feed", [{"feed_id": 1}])
