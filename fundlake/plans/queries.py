@@ -171,8 +171,8 @@ def price_feed_quarantine(
 def price_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new, late and corrected closes from the feed into the stored prices."""
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
-    prices = store.table(PRICES).start_from(tables.prices)
-    changes = price_loads.merge_feed(store, tables.price_feed, tables.instruments)
+    prices = store.table(PRICES).opening_with(tables.prices)
+    changes = price_loads.merge_feed(store, prices, tables.price_feed, tables.instruments)
     return with_actions(prices, changes)
 
 
@@ -195,10 +195,11 @@ def positions_roll_forward(
     The new day is by default the one after the latest positions in ``data_dir``.
     """
     positions, store = Tables(spark, data_dir).positions, Store(spark, out_dir)
-    store.table(POSITIONS).start_from(positions)
+    current = store.table(POSITIONS).opening_with(positions)
+    archive = store.table(POSITIONS, roll_forward.ARCHIVE)
     if new_day := new_day or roll_forward.next_day(positions):
-        roll_forward.roll_forward(store, new_day, days)
-    return roll_forward.days_by_store(store)
+        roll_forward.roll_forward(current, archive, new_day, days)
+    return roll_forward.days_by_store(current, archive)
 
 
 def nav_backfill(

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import union_all
 from fundlake.operators.ids import assign_ids
 from fundlake.portfolio.history import HOLDING
-from fundlake.schema import POSITIONS
-from fundlake.sources.tables import Store
+from fundlake.sources.tables import DeclaredTable
 
 ARCHIVE = "positions_archive"
 _DAY = timedelta(days=1)
@@ -23,14 +22,13 @@ def next_day(positions: DataFrame) -> date | None:
     return latest and latest + _DAY
 
 
-def roll_forward(store: Store, new_day: date, days: int) -> None:
+def roll_forward(current: DeclaredTable, archive: DeclaredTable, new_day: date, days: int) -> None:
     """Carry the latest non-zero positions to ``new_day``, and archive what leaves the window.
 
     Expired rows are published in the archive before they leave the current table, and both
     writes are marked with the day, so after a stop the job can simply be run again. Only the
     date ranges that can hold expired rows are rewritten.
     """
-    current, archive = store.table(POSITIONS), store.table(POSITIONS, ARCHIVE)
     marks = {"rolled_to": new_day.toordinal()}
     if current.reached(marks):
         return
@@ -53,9 +51,9 @@ def roll_forward(store: Store, new_day: date, days: int) -> None:
     current.replace(old_rows.where(~is_expired).unionByName(new_rows), old_ranges, marks)
 
 
-def days_by_store(store: Store) -> DataFrame:
+def days_by_store(current: DeclaredTable, archive: DeclaredTable) -> DataFrame:
     """Control totals for each day in the current table and in the archive."""
-    tables = {"current": store.table(POSITIONS), "archive": store.table(POSITIONS, ARCHIVE)}
+    tables = {"current": current, "archive": archive}
     return (
         union_all(table.rows().withColumn("store", F.lit(name)) for name, table in tables.items())
         .groupBy("position_date", "store")

@@ -47,8 +47,8 @@ def subscription_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """Merge the rules into the stored subscriptions, keeping one row per client and fund."""
-    tables = Tables(spark, data_dir)
-    table = Store(spark, out_dir).table(SUBSCRIPTIONS).start_from(tables.client_fund_subscriptions)
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    table = store.table(SUBSCRIPTIONS).opening_with(tables.client_fund_subscriptions)
     return subscriptions.merge_requests(table, _requested(tables), now)
 
 

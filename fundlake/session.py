@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -107,3 +108,8 @@ def in_parallel(
     with ThreadPoolExecutor(max_workers=12) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps of a job side by side, and return their results in order."""
+    return in_parallel(spark, call, steps)

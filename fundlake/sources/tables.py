@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.joins import broadcast_if_few
@@ -21,6 +21,14 @@ def as_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in spec.fields))
 
 
+def _is_in(ranges: Iterable[object] | None) -> Column:
+    """True for the rows in the named ranges; ``None`` names them all."""
+    if ranges is None:
+        return F.lit(True)
+    names = list(ranges)
+    return F.col(RANGE_COLUMN).isin(names) if names else F.lit(False)
+
+
 class DeclaredTable(LakeTable):
     """A lake table that is written with the columns, types and layout of its declaration.
 
@@ -34,10 +42,42 @@ class DeclaredTable(LakeTable):
         super().__init__(spark, path, RANGE_COLUMN if spec.range_split else None)
         self.spec = spec
         self.ranges = ranges or self._stored_ranges()
+        self._opening: DataFrame | None = None
+
+    def start_from(self, rows: DataFrame) -> DeclaredTable:
+        """Fill the table with ``rows`` unless it already exists."""
+        if not self.exists():
+            self.replace(rows)
+        return self
+
+    def opening_with(self, rows: DataFrame) -> DeclaredTable:
+        """Let ``rows`` stand for a table that doesn't exist yet, until its first write.
+
+        That write stores them together with its change, so unlike :meth:`start_from` this makes
+        no copy that a merge would at once rewrite.
+        """
+        self._opening = None if self.exists() else self._with_range(rows)
+        return self
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        if self._opening is None:
+            return super().read(partitions)
+        return self._opening.where(_is_in(partitions))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[object] | None = None,
+        marks: Marks | None = None,
+    ) -> None:
+        if self._opening is not None:
+            rows = self._opening.where(~_is_in(partitions)).union(self._with_range(rows))
+        super().replace(rows, partitions, marks)
+        self._opening = None
 
     def rows(self, ranges: Iterable[str] | None = None) -> DataFrame:
         """The declared columns of the stored rows; empty before the first write."""
-        if self.exists():
+        if self._is_readable():
             return self.read(ranges).select(*self.spec.columns)
         nulls = (f"CAST(NULL AS {f.type}) AS `{f.name}`" for f in self.spec.fields)
         return self.spark.range(0).selectExpr(*nulls).limit(0)
@@ -62,15 +102,12 @@ class DeclaredTable(LakeTable):
 
     def highest_id(self) -> int:
         """The id after which new ones start: the highest stored, and never below zero."""
-        if not self.exists():
+        if not self._is_readable():
             return 0
         return max(self.read().agg(F.max(self.spec.id_column)).first()[0] or 0, 0)
 
-    def start_from(self, rows: DataFrame) -> DeclaredTable:
-        """Fill the table with ``rows`` unless it already exists."""
-        if not self.exists():
-            self.replace(rows)
-        return self
+    def _is_readable(self) -> bool:
+        return self._opening is not None or self.exists()
 
     def _stored_ranges(self) -> DateRanges:
         saved = self.spec.range_split and self._current().layout.get("ranges")
@@ -80,13 +117,15 @@ class DeclaredTable(LakeTable):
         split = {"ranges": self.ranges.to_json()} if self.spec.range_split else {}
         return super()._layout_of(rows) | split
 
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        rows = as_declared(rows, self.spec)
+        if not self.spec.range_split:
+            return rows
+        return rows.withColumn(RANGE_COLUMN, self.ranges.name_of(self.spec.date_column))
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        spec = self.spec
-        rows = as_declared(rows, spec)
-        order = list(spec.sort_by)
-        if spec.range_split:
-            rows = rows.withColumn(RANGE_COLUMN, self.ranges.name_of(spec.date_column))
-            order.insert(0, RANGE_COLUMN)
+        rows = self._with_range(rows)
+        order = [name for name in (self.partition_by, *self.spec.sort_by) if name]
         return rows.sortWithinPartitions(*order) if order else rows
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fundlake.market.expected_sql import FEED
 from fundlake.plans import backfill, landing, nightly, price_loads, queries, roll_forward
+from fundlake.quality.counts import control_totals
 from fundlake.reporting.queries import report_catch_up, report_run_manifest
-from fundlake.schema import POSITIONS, STORED
+from fundlake.schema import POSITIONS, PRICES, REPORT_RUNS, STORED
 from fundlake.sources.tables import Store, Tables
 from fundlake.valuation.expected_sql import DAILY_NAV, RESTATED_LINES
 from fundlake.valuation.lines import Book
@@ -64,9 +65,10 @@ def test_a_backfill_stores_the_whole_view_and_keeps_complete_months(source, stor
 
 def test_rolling_forward_moves_rows_unchanged_and_adds_higher_ids(spark, source, store):
     queries.positions_roll_forward(spark, source.root, store.root)
+    tables = store.table(POSITIONS), store.table(POSITIONS, roll_forward.ARCHIVE)
     with pytest.raises(ValueError, match="2026-02-02"):
-        roll_forward.roll_forward(store, date(2026, 2, 5), 90)
-    roll_forward.roll_forward(store, date(2026, 2, 2), 90)
+        roll_forward.roll_forward(*tables, date(2026, 2, 5), 90)
+    roll_forward.roll_forward(*tables, date(2026, 2, 2), 90)
 
     archive = store.table(POSITIONS, roll_forward.ARCHIVE).rows()
     assert archive.agg(F.max("position_date")).first()[0] == date(2025, 11, 4)
@@ -76,6 +78,35 @@ def test_rolling_forward_moves_rows_unchanged_and_adds_higher_ids(spark, source,
     assert above_old and above_old == list(range(1, len(above_old) + 1))
 
 
+def test_a_first_merge_writes_the_table_once(spark, source, store):
+    merged = queries.price_upsert(spark, source.root, store.root)
+    assert store.table(PRICES).superseded_folders() == []
+    assert rows_of(store.prices) == rows_of(merged.drop("action"))
+
+
+@pytest.mark.parametrize("spec", [PRICES, REPORT_RUNS])
+def test_opening_rows_are_stored_by_the_first_append_only(source, store, spec):
+    rows = source.read(spec)
+    for copies in (2, 3):
+        store.table(spec).opening_with(rows).append(rows)
+        assert store.read(spec).count() == copies * rows.count()
+
+
+def test_a_feed_merged_in_parts_gives_the_same_prices(spark, source, store):
+    prices = store.table(PRICES).opening_with(source.prices)
+    for part in (0, 1, 2, 0):
+        messages = source.price_feed.where(F.pmod("feed_id", F.lit(3)) == part)
+        price_loads.merge_feed(store, prices, messages, source.instruments)
+    at_once = queries.price_upsert(spark, source.root)
+    assert rows_of(store.prices.drop("price_id")) == rows_of(at_once.drop("price_id", "action"))
+
+
+def test_control_totals_count_repeated_and_null_ids_exactly(spark):
+    ids = [None, -(2**63), -65, -64, -1, -1, 0, 63, 63, 64, 2**63 - 1]
+    totals = control_totals(spark.createDataFrame(zip(ids), "run_id bigint"), REPORT_RUNS)
+    assert rows_of(totals) == [("report_runs", 11, 8, -(2**63), 2**63 - 1, None)]
+
+
 def test_only_the_batches_before_the_failed_one_are_stored(spark, source, store):
     outcomes = queries.checked_price_load(spark, source.root, store.root)
     old, now = rows_of(source.prices), rows_of(store.prices)
