@@ -39,19 +39,19 @@ def lookup_join(
     Spark takes the size of a joined input to be the product of its parts, so left alone it
     sorts both sides, or even broadcasts the facts. The tables ``sized_like`` together have at
     least as many rows as the lookup, and their size decides instead: a small lookup is
-    broadcast, one whose partitions fit in memory is hashed, and any other is sorted, which can
-    spill. After a shuffle, adaptive execution splits the partitions of hot keys.
+    broadcast, and one whose partitions fit in memory is hashed. Any other is left to adaptive
+    execution, which measures it after its filters and sorts it if it really is large. After a
+    shuffle, adaptive execution also splits the partitions of hot keys.
     """
     size = sum(map(estimated_bytes, sized_like))
     # Adaptive execution may merge shuffle partitions down to one per core.
     tasks = min(shuffle_width(facts), facts.sparkSession.sparkContext.defaultParallelism)
+    lookup = splittable(lookup)
     if size <= _broadcast_limit(facts) / 2 and estimated_bytes(facts) > _FEW_SPLITS:
-        strategy = "broadcast"
+        lookup = F.broadcast(lookup)
     elif size * _MEMORY_PER_FILE_BYTE <= tasks * memory_per_task(facts.sparkSession):
-        strategy = "shuffle_hash"
-    else:
-        strategy = "merge"
-    return facts.join(splittable(lookup).hint(strategy), on, how)
+        lookup = lookup.hint("shuffle_hash")
+    return facts.join(lookup, on, how)
 
 
 def salted_join(

@@ -13,6 +13,7 @@ from fundlake.operators.asof import latest_on_or_before
 from fundlake.operators.graph import connected_components, shortest_depths
 from fundlake.operators.ids import assign_ids, repeat_daily
 from fundlake.operators.ranking import later_duplicates, running_total
+from fundlake.operators.set_groups import similar_groups
 from fundlake.operators.set_overlap import overlapping_sets, shareable_members
 from tests.support import rows_of
 
@@ -119,13 +120,33 @@ def awkward_sets():
     return sets | {-1: set(range(0, 400, 2))}
 
 
+def members_of(spark, sets):
+    members = [(key, item) for key, items in sets.items() for item in items]
+    return shareable_members(spark.createDataFrame(members, "set_id bigint, item bigint"))
+
+
 @pytest.mark.parametrize(("few_owners", "min_similarity"), [(1, 0.0), (32, 0.25), (10_000, 0.0)])
 def test_overlapping_sets_are_exact_whichever_way_they_meet(spark, few_owners, min_similarity):
     sets = awkward_sets()
-    members = [(key, item) for key, items in sets.items() for item in items]
-    sized = shareable_members(spark.createDataFrame(members, "set_id bigint, item bigint"))
-    assert rows_of(overlapping_sets(sized, min_similarity, few_owners)) == [
+    assert rows_of(overlapping_sets(members_of(spark, sets), min_similarity, few_owners)) == [
         (a, b, len(x & y), len(x), len(y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(sorted(sets.items()), 2)
         if len(x & y) >= max(2, min_similarity * len(x | y))
     ]
+
+
+@pytest.mark.parametrize("min_similarity", [0.25, 0.45])
+def test_similar_groups_are_exact_when_crowds_are_linked_first(spark, min_similarity):
+    random, sets = Random(1), awkward_sets()
+    # Two crowds on overlapping cores, each member diluted to a different degree.
+    for key in range(200, 360):
+        core = {500, 501, 502 + key % 2, 504 + key % 2}
+        sets[key] = core | set(random.sample(range(600, 900), random.randint(0, 12)))
+
+    groups = {}
+    for (a, x), (b, y) in combinations(sets.items(), 2):
+        if len(x & y) >= max(2, min_similarity * len(x | y)):
+            joined = groups.get(a, {a}) | groups.get(b, {b})
+            groups |= dict.fromkeys(joined, joined)
+    found = similar_groups(members_of(spark, sets), min_similarity, crowd=20)
+    assert rows_of(found) == sorted((key, min(group)) for key, group in groups.items())

@@ -44,6 +44,13 @@ def test_a_crowd_of_funds_on_one_model_portfolio_is_not_paired_up(spark, tmp_pat
     assert rows_of(families.groupBy("family_id", "family_size").count()) == [(0, 50_000, 50_000)]
 
 
+def test_a_crowd_of_near_copies_is_not_paired_up(spark, tmp_path):
+    # No two are twins, as each also shares a security with either of its neighbours.
+    crowd = {fund: {-1, -2, -3, fund, fund + 1} for fund in range(50_000)}
+    families = queries.fund_families(spark, book_of(tmp_path, crowd))
+    assert rows_of(families.groupBy("family_id", "family_size").count()) == [(0, 50_000, 50_000)]
+
+
 def test_a_security_that_every_fund_holds_is_not_paired_up(spark, tmp_path):
     crowd = {fund: {-1, fund // 2} for fund in range(50_000)}
     pairs = queries.fund_overlap(spark, book_of(tmp_path, crowd))

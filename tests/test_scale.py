@@ -73,7 +73,9 @@ def test_fund_totals_read_no_names(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", ["top_holdings", "source_price_spread"])
-def test_top_rows_are_cut_before_the_shuffle(spark, odd_dir, name):
+def test_top_rows_are_cut_before_the_shuffle(spark, monkeypatch, odd_dir, name):
+    # A checkpoint would hide the part of the plan before it.
+    monkeypatch.setattr("fundlake.operators.ranking.checkpoint", lambda rows: rows)
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[name](spark, odd_dir)))
 
 
