@@ -36,7 +36,11 @@ def _parser() -> ArgumentParser:
         for option in options:
             kind = (*get_args(option.annotation), option.annotation)[0]
             if kind in _FROM_TEXT and option.name != "now":
-                command.add_argument(f"--{option.name.replace('_', '-')}", type=_FROM_TEXT[kind])
+                command.add_argument(
+                    f"--{option.name.replace('_', '-')}",
+                    type=_FROM_TEXT[kind],
+                    required=option.default is option.empty,
+                )
     return parser
 
 

@@ -156,6 +156,18 @@ SELECT instrument_id, price_date, currency, count(*) AS source_count,
 FROM newest GROUP BY ALL HAVING count(*) >= 2
 """
 
+SOURCE_SCORECARD = f"""
+WITH {FEED}
+SELECT source, published_at::DATE AS published_date, count(*) AS messages,
+       sum(copies - 1)::BIGINT AS repeats, count(reason) AS invalid,
+       count(*) FILTER (reason IS NULL AND typed_date < published_at::DATE - 1) AS backdated,
+       count(*) FILTER (reason IS NULL AND feed_id NOT IN (SELECT feed_id FROM winners))
+           AS superseded
+FROM judged_feed
+JOIN (SELECT feed_id, count(*) AS copies FROM price_feed GROUP BY ALL) USING (feed_id)
+GROUP BY source, published_date
+"""
+
 FX_RATE_CHAINS = f"""
 WITH RECURSIVE {CHAINS}
 SELECT price_id, (len(codes) - 1)::INT AS hops, array_to_string(codes, '>') AS chain,

@@ -100,6 +100,12 @@ def source_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.source_spread(feed.valid_messages(tables.price_feed, tables.instruments))
 
 
+def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price source's daily count of repeated, invalid, backdated and superseded messages."""
+    tables = Tables(spark, data_dir)
+    return feed.source_scorecard(tables.price_feed, tables.instruments)
+
+
 def fx_rate_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices without a direct USD rate, converted through that day's other quotes."""
     tables = Tables(spark, data_dir)

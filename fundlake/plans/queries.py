@@ -110,6 +110,20 @@ def bronze_incremental(spark: SparkSession, data_dir: str, out_dir: str | None =
     return landing.landed_by_run(store)
 
 
+def landing_reconciliation(spark: SparkSession, extract_dir: str, landed_dir: str) -> DataFrame:
+    """List the rows in which a fresh extract differs from what was landed earlier.
+
+    Landing by highest id sees neither updates nor deletions; this shows when a table has to be
+    landed afresh.
+    """
+    extract, store = Tables(spark, extract_dir), Store(spark, landed_dir)
+    landed = {spec: store.read(spec) for spec in STORED if store.table(spec).exists()}
+    if not landed:
+        raise FileNotFoundError(f"No table has been landed in {landed_dir}")
+    fresh = {spec: extract.read(spec) for spec in landed}
+    return landing.changes_since_landing(spark, fresh, landed)
+
+
 def database_extract(
     spark: SparkSession,
     url: str,

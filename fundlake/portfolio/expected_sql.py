@@ -7,6 +7,14 @@ from fundlake.valuation.expected_sql import LINES
 LATEST = """
 latest AS (FROM positions WHERE position_date = (SELECT max(position_date) FROM positions))"""
 
+_SECURITY_QUOTES = """
+securities AS (FROM instruments WHERE asset_class IS DISTINCT FROM 'CASH'),
+quotes AS (
+    SELECT instrument_id, price_date, close_price, coalesce(rate, 1) AS rate
+    FROM prices LEFT JOIN fx_rates
+        ON from_currency = currency AND to_currency = 'USD' AND rate_date = price_date
+)"""
+
 SNAPSHOTS = """
 usable AS (
     SELECT fund_id, instrument_id,
@@ -97,6 +105,70 @@ FROM before b FULL JOIN after a USING (fund_id, instrument_id, trade_date, previ
 WHERE quantity_before <> quantity_after
 """
 
+HOLDING_LOTS = f"""
+WITH {_SECURITY_QUOTES},
+daily AS (
+    SELECT fund_id, instrument_id, position_date, sign,
+           greatest(sign * coalesce(quantity, 0), 0) AS units
+    FROM (SELECT DISTINCT fund_id, position_date FROM positions)
+    JOIN (SELECT DISTINCT fund_id, instrument_id, unnest([1, -1]) AS sign FROM positions)
+        USING (fund_id)
+    LEFT JOIN positions USING (fund_id, instrument_id, position_date)
+    SEMI JOIN securities USING (instrument_id) SEMI JOIN funds USING (fund_id)
+),
+moves AS (
+    SELECT *, units - lag(units, 1, 0) OVER (
+        PARTITION BY fund_id, instrument_id, sign ORDER BY position_date) AS move
+    FROM daily QUALIFY move <> 0
+),
+spans AS (
+    SELECT *, sum(abs(move)) OVER numbered AS high, sum(abs(move)) OVER numbered - abs(move) AS low
+    FROM moves
+    WINDOW numbered AS (PARTITION BY fund_id, instrument_id, sign, move > 0 ORDER BY position_date)
+),
+sales AS (
+    SELECT fund_id, instrument_id, sign, position_date, low, high FROM spans WHERE move < 0
+    UNION ALL
+    SELECT fund_id, instrument_id, sign, NULL, sum(greatest(-move, 0)), sum(greatest(move, 0))
+    FROM moves GROUP BY ALL
+),
+lots AS (
+    SELECT fund_id, instrument_id, b.position_date AS opened_date, s.position_date AS closed_date,
+           (sign * (least(b.high, s.high) - greatest(b.low, s.low)))::DECIMAL(20,6) AS quantity
+    FROM spans b JOIN sales s USING (fund_id, instrument_id, sign)
+    WHERE b.move > 0 AND least(b.high, s.high) > greatest(b.low, s.low)
+)
+SELECT l.*, round(quantity * o.close_price * o.rate, 2)::DECIMAL(20,2) AS cost_usd,
+       round(quantity * c.close_price * c.rate, 2)::DECIMAL(20,2) AS value_usd,
+       value_usd - cost_usd AS gain_usd
+FROM lots l JOIN (SELECT max(position_date) AS last_date FROM positions) ON true
+LEFT JOIN quotes o ON o.instrument_id = l.instrument_id AND o.price_date = opened_date
+LEFT JOIN quotes c ON c.instrument_id = l.instrument_id
+    AND c.price_date = coalesce(closed_date, last_date)
+"""
+
+FUND_TURNOVER = f"""
+WITH {LINES}, {_SECURITY_QUOTES},
+trades AS (
+    SELECT fund_id, trade_date, quantity_after - quantity_before AS units,
+           round(units * close_price * rate, 2)::DECIMAL(20,2) AS usd
+    FROM ({IMPLIED_TRADES}) t SEMI JOIN securities USING (instrument_id)
+    LEFT JOIN quotes q ON q.instrument_id = t.instrument_id AND price_date = trade_date
+),
+months AS (
+    SELECT fund_id, date_trunc('month', position_date)::DATE AS month_start,
+           sum(nav_usd)::DOUBLE / count(DISTINCT position_date) AS average_nav_usd
+    FROM lines GROUP BY ALL
+)
+SELECT m.*, count(units) AS trade_count, count(units) - count(usd) AS unpriced_trades,
+       coalesce(sum(usd) FILTER (units > 0), 0) AS bought_usd,
+       coalesce(sum(-usd) FILTER (units < 0), 0) AS sold_usd,
+       if(average_nav_usd > 0, least(bought_usd, sold_usd) / average_nav_usd, NULL) AS turnover
+FROM months m
+LEFT JOIN trades t ON t.fund_id = m.fund_id AND date_trunc('month', trade_date) = month_start
+GROUP BY m.fund_id, month_start, average_nav_usd
+"""
+
 HOLDINGS_RECONCILIATION = f"""
 WITH {LATEST},
 book AS (

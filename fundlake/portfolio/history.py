@@ -71,8 +71,8 @@ def position_intervals(positions: DataFrame) -> DataFrame:
     )
 
 
-def implied_trades(positions: DataFrame) -> DataFrame:
-    """The changes of quantity from each of a fund's snapshots to its next.
+def quantity_changes(positions: DataFrame) -> DataFrame:
+    """How each of a fund's snapshots differs from the one before; its first has no such date.
 
     Nothing changes inside an interval, so only the ends of intervals go on: an opening gives
     the quantity after its own day, and a closing the quantity before the fund's next snapshot.
@@ -94,23 +94,28 @@ def implied_trades(positions: DataFrame) -> DataFrame:
         *(F.col("opens"), F.col("earlier"), day, zero, quantity),
         *(F.col("closes"), day, F.col("later"), quantity, zero),
     ).alias("applies", "previous_date", "trade_date", "before", "after")
-    before, after = F.col("quantity_before"), F.col("quantity_after")
-    trade_type = (
-        F.when(before == 0, "OPEN")
-        .when(after == 0, "CLOSE")
-        .when(after > before, "BUY")
-        .otherwise("SELL")
-    )
     return (
         _interval_ends(positions)
         .join(snapshots, FUND_DAY)
         .select(*HOLDING, sides)
-        .where("applies AND previous_date < trade_date")
+        .where("applies AND trade_date IS NOT NULL")
         .groupBy(*HOLDING, "trade_date", "previous_date")
         .agg(
             F.sum("before").cast("decimal(20,6)").alias("quantity_before"),
             F.sum("after").cast("decimal(20,6)").alias("quantity_after"),
         )
-        .where(before != after)
-        .withColumn("trade_type", trade_type)
+        .where("quantity_before <> quantity_after")
+    )
+
+
+def implied_trades(positions: DataFrame) -> DataFrame:
+    """The changes of quantity from each of a fund's snapshots to its next, with their type."""
+    before, after = F.col("quantity_before"), F.col("quantity_after")
+    trade_type = (
+        F.when(before == 0, "OPEN")
+        .when(after == 0, "CLOSE")
+        .when(after > before, "BUY")
+        .otherwise("SELL")
     )
+    trades = quantity_changes(positions).where(F.isnotnull("previous_date"))
+    return trades.withColumn("trade_type", trade_type)

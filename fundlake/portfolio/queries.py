@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.defaults import ROLLING_DAYS, TODAY
-from fundlake.portfolio import fund_of_funds, history, overlap, reconciliation
+from fundlake.portfolio import fund_of_funds, history, overlap, reconciliation, trading
 from fundlake.schema import POSITIONS
 from fundlake.sources.tables import Store, Tables
 from fundlake.valuation.lines import Book
@@ -49,6 +49,16 @@ def implied_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.implied_trades(Tables(spark, data_dir).positions)
 
 
+def holding_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match sales to purchases first in, first out, for each lot's realised or open gain."""
+    return trading.holding_lots(Book.read(spark, data_dir))
+
+
+def fund_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's monthly purchases and sales, and the part of its value that it turned over."""
+    return trading.fund_turnover(Book.read(spark, data_dir))
+
+
 def holdings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaks between the custodian's holdings and the latest booked positions."""
     tables = Tables(spark, data_dir)

@@ -117,3 +117,20 @@ SELECT fund_id, price_shock, fx_shift, count(*) AS line_count,
            * (fx_to_usd + if(price_currency = 'USD', 0, fx_shift))) AS nav_usd
 FROM shifted GROUP BY fund_id, price_shock, fx_shift
 """
+
+CONCENTRATION_BREACHES = f"""
+WITH {LINES},
+weighed AS (
+    SELECT *, sum(nav_usd) OVER (PARTITION BY fund_id, position_date) AS long_usd,
+           dense_rank() OVER (PARTITION BY fund_id ORDER BY position_date DESC) AS days_back
+    FROM lines WHERE nav_usd > 0
+),
+breaches AS (
+    SELECT *, days_back - rank() OVER (PARTITION BY fund_id, instrument_id ORDER BY days_back) spell
+    FROM weighed WHERE nav_usd * 4 > long_usd AND asset_class IS DISTINCT FROM 'CASH'
+)
+SELECT fund_id, instrument_id, min(position_date) AS first_date, max(position_date) AS last_date,
+       count(*) AS breach_days, max(nav_usd::DOUBLE / long_usd::DOUBLE) AS peak_weight,
+       min(days_back) = 1 AS still_open
+FROM breaches GROUP BY fund_id, instrument_id, spell
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.risk import performance, scenarios
+from fundlake.risk import limits, performance, scenarios
 from fundlake.sources.tables import Tables
 from fundlake.valuation.lines import Book
 
@@ -44,3 +44,8 @@ def value_at_risk(spark: SparkSession, data_dir: str, percent: int = 95) -> Data
 def stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's latest holdings revalued under a grid of price shocks and rate shifts."""
     return scenarios.stress_test(Book.read(spark, data_dir))
+
+
+def concentration_breaches(spark: SparkSession, data_dir: str, percent: int = 25) -> DataFrame:
+    """Spells in which a single security makes up more of a fund than the limit allows."""
+    return limits.concentration_breaches(Book.read(spark, data_dir), percent)

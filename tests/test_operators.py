@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, deque
 from datetime import date, timedelta
 from itertools import combinations, pairwise
 from random import Random
@@ -10,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake.operators.asof import latest_on_or_before
+from fundlake.operators.diff import row_differences
+from fundlake.operators.fifo import match_first_in
 from fundlake.operators.graph import connected_components, shortest_depths
 from fundlake.operators.ids import assign_ids, repeat_daily
 from fundlake.operators.ranking import later_duplicates, running_total
@@ -80,6 +83,37 @@ def test_all_but_the_first_row_of_a_hot_key_are_duplicates(spark):
     assert rows_of(later_duplicates(rows, ["key"], "id")) == [(n,) for n in range(4, 6000, 3)]
 
 
+def test_first_in_matching_equals_a_queue_of_single_units(spark):
+    random, moves, lots = Random(0), [], Counter()
+    for account in range(40):
+        queue = deque()
+        for day in range(25):
+            amount = random.choice([0, 3, -len(queue), random.randint(-len(queue), 6)])
+            moves.append((account, day, amount))
+            queue.extend([day] * amount)
+            lots.update((account, queue.popleft(), day) for _ in range(-amount))
+        lots.update((account, entered, None) for entered in queue)
+    frame = spark.createDataFrame(moves, "account int, day int, amount int")
+    found = match_first_in(frame, ["account"], "day", "amount")
+    assert Counter(rows_of(found)) == Counter((*lot, units) for lot, units in lots.items())
+
+
+def test_differences_include_swapped_values_and_moved_nulls(spark):
+    same = [(key, "a", None) for key in range(10, 5000)]
+    old = [(-1, "a", None), (1, "a", "b"), (2, "c", "b"), (2**62, "", ""), (7000, None, None)]
+    new = [(-1, None, "a"), (1, "c", "b"), (2, "a", "b"), (2**62, "", None), (9000, None, None)]
+    schema = "key bigint, x string, y string"
+    copies = (spark.createDataFrame(same + rows, schema) for rows in (old, new))
+    assert rows_of(row_differences(*copies, "key")) == [
+        (-1, "UPDATED", "x,y"),
+        (1, "UPDATED", "x"),
+        (2, "UPDATED", "x"),
+        (7000, "DELETED", None),
+        (9000, "INSERTED", None),
+        (2**62, "UPDATED", "y"),
+    ]
+
+
 def breadth_first(edges):
     depths, frontier, depth = {}, set(edges), 1
     while frontier:

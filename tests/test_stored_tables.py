@@ -54,6 +54,19 @@ def test_increments_hold_every_row_once_despite_stops(source, store):
     assert rows_of(store.output("positions").read()) == rows_of(wanted)
 
 
+def test_reconciliation_finds_what_landing_by_id_cannot_see(spark, tmp_path, out_dir):
+    first = write_tables(tmp_path / "first", report_runs=[{"status": "RUNNING"}] * 3)
+    later = write_tables(tmp_path / "later", report_runs=[{"status": "RUNNING"}, {"status": None}])
+    with pytest.raises(FileNotFoundError):
+        queries.landing_reconciliation(spark, first, out_dir)
+    queries.bronze_incremental(spark, first, out_dir)
+    assert queries.landing_reconciliation(spark, first, out_dir).isEmpty()
+    assert rows_of(queries.landing_reconciliation(spark, later, out_dir)) == [
+        ("report_runs", 2, "UPDATED", "status"),
+        ("report_runs", 3, "DELETED", None),
+    ]
+
+
 def test_a_backfill_stores_the_whole_view_and_keeps_complete_months(source, store):
     history = backfill.nav_history(store)
     backfill.backfill(Book.of(source), history, 1, date(2025, 12, 1), positions_per_write=200)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from itertools import pairwise
 
 from fundlake.market.queries import fx_rate_chains
-from fundlake.risk.queries import fund_drawdown, value_at_risk
+from fundlake.portfolio.queries import fund_turnover, holding_lots
+from fundlake.risk.queries import concentration_breaches, fund_drawdown, value_at_risk
 from fundlake.valuation.queries import daily_nav, nav_change_attribution
 from tests.support import rows_of, write_tables
 
@@ -103,3 +104,36 @@ def test_chains_are_shortest_then_lowest_and_may_be_long(spark, tmp_path):
         (2, "TIE>Z>USD", 0.5),
         (12, ">".join(codes), 4096.0),
     ]
+
+
+def test_lots_and_turnover_of_a_holding_that_turns_short(spark, tmp_path):
+    days = [f"2026-01-0{day}" for day in range(1, 6)]
+    data_dir = write_tables(
+        tmp_path,
+        funds=[{}],
+        instruments=[{}],
+        positions=[held(1, n, day) for n, day in zip([10, 15, 3, -4, -4], days, strict=True)],
+        prices=[close(1, n, "USD", day) for n, day in zip([1, 2, 4, 8, 6], days, strict=True)],
+    )
+    lots = holding_lots(spark, data_dir).selectExpr(
+        "day(opened_date)", "day(closed_date)", "quantity", "gain_usd"
+    )
+    assert rows_of(lots) == [(1, 3, 10, 30), (2, 3, 2, 4), (2, 4, 3, 18), (4, None, -4, 8)]
+    assert rows_of(fund_turnover(spark, data_dir), "bought_usd", "sold_usd") == [(10, 48 + 56)]
+
+
+def test_a_breach_outlasts_a_missing_snapshot_and_ends_at_the_limit(spark, tmp_path):
+    quantities = {"2026-01-01": 50, "2026-01-03": 75, "2026-01-04": 25, "2026-01-05": 26}
+    data_dir = write_tables(
+        tmp_path,
+        funds=[{}],
+        instruments=[{}, {"asset_class": "CASH"}],
+        positions=[held(1, n, day) for day, n in quantities.items()]
+        + [held(2, 75, day) for day in quantities],
+        prices=[close(n, 1, "USD", day) for n in (1, 2) for day in quantities],
+    )
+    spells = concentration_breaches(spark, data_dir, percent=25)
+    assert rows_of(spells, "instrument_id", "breach_days", "peak_weight", "still_open") == [
+        (1, 1, 26 / 101, True),
+        (1, 2, 0.5, False),
+    ]
