@@ -30,6 +30,7 @@ from fundlake.session import in_parallel
 from fundlake.sources.files import Folder
 from fundlake.sources.loading import (
     LoadRejected,
+    apply_defaults,
     as_new_rows,
     copied_row_violations,
     new_row_violations,
@@ -42,7 +43,7 @@ from fundlake.valuation.lines import NAV_VIEW, Book, register_nav_view
 class _Step(NamedTuple):
     spec: TableSpec
     make: Callable[[], DataFrame]
-    check: Callable[[DataFrame, TableSpec, Store], DataFrame]
+    check: Callable[[DataFrame, TableSpec, Tables], DataFrame]
 
 
 class _Checked(NamedTuple):
@@ -65,45 +66,43 @@ def rebuild(source: Tables, store: Store, now: datetime, days: int) -> DataFrame
     for spec in reversed(STORED):
         store.table(spec).drop()
 
-    def known_prices() -> DataFrame:
-        return source.prices.join(store.instruments, "instrument_id", "semi")
+    # Parents are copied unchanged, so every table can be checked against the source's at once.
+    def check(step: _Step) -> _Checked:
+        rows = step.make()
+        return _Checked(step.spec, rows, rejection(step.spec, step.check(rows, step.spec, source)))
+
+    checked = in_parallel(store.spark, check, _steps(source, store, now, days))
+    passed = list(takewhile(lambda table: table.error is None, checked))
+    store.replace_tables({table.spec: table.rows for table in passed})
+    if len(passed) < len(checked):
+        raise checked[len(passed)].error
+    return register_nav_view(Book.of(store))
+
+
+def _steps(source: Tables, store: Store, now: datetime, days: int) -> list[_Step]:
+    """How each table is made and checked, parents before children."""
+    pairs = requested_pairs(source.subscription_rules, source.fund_clients, source.funds)
 
     def subscriptions() -> DataFrame:
-        pairs = requested_pairs(source.subscription_rules, store.fund_clients, store.funds)
         return as_new_rows(pairs, store.table(SUBSCRIPTIONS), now)
 
     def positions() -> DataFrame:
-        usable = usable_holdings(source.holdings, store.funds, store.instruments)
+        usable = usable_holdings(source.holdings, source.funds, source.instruments)
         return position_snapshots(usable, now.date(), days)
 
+    def known_prices() -> DataFrame:
+        return source.prices.join(source.instruments, "instrument_id", "semi")
+
     def runs() -> DataFrame:
-        active = active_subscriptions(store.read(SUBSCRIPTIONS), store.fund_clients, store.funds)
+        subscribed = apply_defaults(pairs, SUBSCRIPTIONS, now)
+        active = active_subscriptions(subscribed, source.fund_clients, source.funds)
         return as_new_rows(completed_manifest(active, now), store.table(REPORT_RUNS), now, REPORT)
 
-    parentless = (CLIENTS, FUNDS, INSTRUMENTS, FX_RATES, BENCHMARK_VALUES)
-    generations = [
-        [_Step(spec, partial(source.read, spec), copied_row_violations) for spec in parentless],
-        [
-            _Step(SUBSCRIPTIONS, subscriptions, new_row_violations),
-            _Step(POSITIONS, positions, new_row_violations),
-            _Step(PRICES, known_prices, copied_row_violations),
-        ],
-        [_Step(REPORT_RUNS, runs, new_row_violations)],
+    copied = (CLIENTS, FUNDS, INSTRUMENTS, FX_RATES, BENCHMARK_VALUES)
+    return [
+        *(_Step(spec, partial(source.read, spec), copied_row_violations) for spec in copied),
+        _Step(SUBSCRIPTIONS, subscriptions, new_row_violations),
+        _Step(POSITIONS, positions, new_row_violations),
+        _Step(PRICES, known_prices, copied_row_violations),
+        _Step(REPORT_RUNS, runs, new_row_violations),
     ]
-    for steps in generations:
-        _load_together(store, steps)
-    return register_nav_view(Book.of(store))
-
-
-def _load_together(store: Store, steps: list[_Step]) -> None:
-    """Check independent tables side by side, then write those before the first that fails."""
-
-    def check(step: _Step) -> _Checked:
-        rows = step.make()
-        return _Checked(step.spec, rows, rejection(step.spec, step.check(rows, step.spec, store)))
-
-    checked = in_parallel(store.spark, check, steps)
-    passed = list(takewhile(lambda table: table.error is None, checked))
-    in_parallel(store.spark, lambda table: store.table(table.spec).replace(table.rows), passed)
-    if len(passed) < len(checked):
-        raise checked[len(passed)].error

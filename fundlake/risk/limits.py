@@ -9,7 +9,6 @@ from fundlake.functions.money import share
 from fundlake.market.prices import CASH
 from fundlake.operators.joins import splittable
 from fundlake.portfolio.history import HOLDING
-from fundlake.session import written
 from fundlake.valuation.lines import FUND_DAY, Book, of_known_funds, valued_positions
 
 
@@ -20,11 +19,7 @@ def concentration_breaches(book: Book, percent: int) -> DataFrame:
     lines count, so a missing snapshot doesn't end a spell. A spell is ``still_open`` if it reaches
     the fund's last such day.
     """
-    long_lines = written(
-        valued_positions(book)
-        .where("nav_usd > 0")
-        .select(*HOLDING, "position_date", "nav_usd", "asset_class")
-    )
+    long_lines = valued_positions(book).where("nav_usd > 0")
     by_day = Window.partitionBy("fund_id").orderBy("position_date")
     days = (
         long_lines.groupBy(*FUND_DAY)

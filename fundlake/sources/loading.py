@@ -94,8 +94,10 @@ def _orphans(rows: DataFrame, spec: TableSpec, parents: Tables) -> list[DataFram
     ]
 
 
-def new_row_violations(rows: DataFrame, spec: TableSpec, store: Store) -> DataFrame:
-    """Every declared rule that adding ``rows``, with their generated ids, would break."""
+def new_row_violations(
+    rows: DataFrame, spec: TableSpec, parents: Tables, stored: DataFrame | None = None
+) -> DataFrame:
+    """Every declared rule that ``rows`` with generated ids break, alone or beside ``stored``."""
     rules = {}
     for field in spec.fields:
         if field.required:
@@ -106,14 +108,15 @@ def new_row_violations(rows: DataFrame, spec: TableSpec, store: Store) -> DataFr
             rules[f"{field.name} does not fit"] = constraints.does_not_fit(field)
     # Keys are compared as they would be stored, so "01" and "1" are the same id.
     typed = rows.selectExpr(*(f"TRY_CAST(`{f.name}` AS {f.type}) `{f.name}`" for f in spec.fields))
-    found = [constraints.broken_row_rules(rows, spec, rules), *_orphans(typed, spec, store)]
+    found = [constraints.broken_row_rules(rows, spec, rules), *_orphans(typed, spec, parents)]
     if spec.unique:
         found.append(constraints.clashing_keys(typed, spec))
-        found.append(constraints.stored_keys(typed, spec, store.read(spec)))
+        if stored is not None:
+            found.append(constraints.stored_keys(typed, spec, stored))
     return union_all(found)
 
 
-def copied_row_violations(rows: DataFrame, spec: TableSpec, store: Store) -> DataFrame:
+def copied_row_violations(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """What can go wrong in extracting rows that a database has already checked.
 
     Rows can be delivered twice, a column can be lost, and a parent can be missing because
@@ -124,7 +127,7 @@ def copied_row_violations(rows: DataFrame, spec: TableSpec, store: Store) -> Dat
         [
             constraints.broken_row_rules(rows, spec, nulls),
             constraints.bad_ids(rows, spec).drop("row_count"),
-            *_orphans(rows, spec, store),
+            *_orphans(rows, spec, parents),
         ]
     )
 
@@ -153,7 +156,7 @@ def checked_load(
         raise ValueError(f"{spec.name} has no column {', '.join(sorted(unknown))}")
     table = store.table(spec)
     rows = as_new_rows(batch, table, now, order_by)
-    if error := rejection(spec, new_row_violations(rows, spec, store)):
+    if error := rejection(spec, new_row_violations(rows, spec, store, table.rows())):
         raise error
     table.append(rows)
     return as_declared(rows, spec)

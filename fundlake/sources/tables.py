@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators.joins import broadcast_if_few
 from fundlake.schema import BY_NAME, TableSpec
-from fundlake.session import new_folder
+from fundlake.session import in_parallel, new_folder
 from fundlake.sources.files import Folder
 from fundlake.sources.lake import LakeTable, Marks
 from fundlake.sources.ranges import DECLARED_RANGES, RANGE_COLUMN, DateRanges
@@ -95,7 +95,7 @@ class DeclaredTable(LakeTable):
         spec = self.spec
         place = self.ranges.name_of(spec.date_column) if spec.range_split else F.lit("")
         counts = dict(changes.groupBy(place).count().collect())
-        touched = list(counts) if spec.range_split else None
+        touched = list(counts) if spec.range_split and self.exists() else None
         ids = broadcast_if_few(changes.select(spec.id_column), sum(counts.values()))
         unchanged = self.rows(touched).join(ids, spec.id_column, "anti")
         self.replace(unchanged.unionByName(changes.select(*spec.columns)), touched, marks)
@@ -183,3 +183,9 @@ class Store(Tables):
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).rows()
+
+    def replace_tables(self, contents: Mapping[TableSpec, DataFrame]) -> None:
+        """Replace several declared tables side by side, but parents before children."""
+        children = [spec for spec in contents if any(field.parent for field in spec.fields)]
+        for specs in ([spec for spec in contents if spec not in children], children):
+            in_parallel(self.spark, lambda spec: self.table(spec).replace(contents[spec]), specs)

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from fundlake import session
 from fundlake.catalog import all_jobs
+from fundlake.market import feed
+from fundlake.market.expected_sql import SOURCE_PRICE_SPREAD
 from fundlake.operators.joins import lookup_join, salted_join, splittable
+from fundlake.sources.tables import Tables
 from fundlake.valuation.lines import Book, daily_nav
-from tests.support import plan_of, rows_of
+from tests.support import assert_matches_sql, plan_of, rows_of
 
 JOBS = all_jobs()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -75,10 +78,18 @@ def test_fund_totals_read_no_names(spark, sample_dir):
 @pytest.mark.parametrize("name", ["top_holdings", "source_price_spread"])
 def test_top_rows_are_cut_before_the_shuffle(spark, monkeypatch, odd_dir, name):
     # A checkpoint would hide the part of the plan before it.
-    monkeypatch.setattr("fundlake.operators.ranking.checkpoint", lambda rows: rows)
+    monkeypatch.setattr("fundlake.market.feed.checkpoint", lambda rows: rows)
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[name](spark, odd_dir)))
 
 
+def test_quotes_with_too_many_sources_to_list_get_the_same_spread(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    messages = feed.valid_messages(tables.price_feed, tables.instruments)
+    spreads = feed.source_spread(messages, few_sources=2)
+    assert_matches_sql(spreads, odd_dir, SOURCE_PRICE_SPREAD)
+    assert {(2,), (3,), (4,)} <= set(rows_of(spreads, "source_count"))
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = Path(urlparse(session.shared_folder(spark)).path)
     session.checkpoint(spark.range(3))
