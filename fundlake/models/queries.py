@@ -7,13 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.defaults import SEED
+from fundlake.defaults import REPORT_DAY, SEED
 from fundlake.models import clusters, factors, neighbours, run_forecasts
 from fundlake.models.profiles import return_profiles
-from fundlake.session import checkpoint
+from fundlake.reporting.schedule import REPORT, due_reports
+from fundlake.reporting.subscriptions import active_subscriptions
+from fundlake.session import checkpoint, in_parallel
 from fundlake.sources.tables import Store, Tables
 
 FIRST_SCORED_DAY = date(2026, 1, 28)
+FAILURE_MODEL = "run_failure_model"
+DURATION_MODEL = "run_duration_model"
 
 
 def _split(tables: Tables, runs: DataFrame, first_scored: date) -> tuple[DataFrame, DataFrame]:
@@ -58,7 +62,7 @@ def run_failure_model(
     """Learn from earlier runs which ones fail, save the model, and score the later runs."""
     tables = Tables(spark, data_dir)
     earlier, later = _split(tables, run_forecasts.finished_runs(tables.report_runs), first_scored)
-    saved = Store(spark, out_dir).output("run_failure_model")
+    saved = Store(spark, out_dir).output(FAILURE_MODEL)
     saved.replace(run_forecasts.train_failure_model(earlier))
     scored = run_forecasts.predict_failure(later, saved.read())
     return scored.select("run_id", "failed", "probability")
@@ -73,7 +77,31 @@ def run_duration_model(
     """Learn from earlier runs how long reports take, save the model, and score the later runs."""
     tables = Tables(spark, data_dir)
     earlier, later = _split(tables, run_forecasts.timed_runs(tables.report_runs), first_scored)
-    saved = Store(spark, out_dir).output("run_duration_model")
+    saved = Store(spark, out_dir).output(DURATION_MODEL)
     saved.replace(run_forecasts.train_duration_model(earlier))
     scored = run_forecasts.predict_duration(later, saved.read())
     return scored.select("run_id", "actual_seconds", "predicted_seconds")
+
+
+def report_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date = REPORT_DAY
+) -> DataFrame:
+    """Each due report's chance of failing and its duration, to plan the night's runs.
+
+    Uses the models saved in ``out_dir``. One that is not there is first learnt from the runs of
+    earlier days.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    trainers = {FAILURE_MODEL: run_failure_model, DURATION_MODEL: run_duration_model}
+    needed = [train for name, train in trainers.items() if not store.output(name).exists()]
+    in_parallel(spark, lambda train: train(spark, data_dir, store.root, day), needed)
+
+    clients = tables.fund_clients
+    active = active_subscriptions(tables.client_fund_subscriptions, clients, tables.funds)
+    unqueued = due_reports(active, day).withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    return (
+        run_forecasts.with_features(unqueued, clients, tables.positions)
+        .transform(run_forecasts.predict_failure, store.output(FAILURE_MODEL).read())
+        .transform(run_forecasts.predict_duration, store.output(DURATION_MODEL).read())
+        .select(*REPORT, "probability", "predicted_seconds")
+    )

@@ -13,6 +13,7 @@ from fundlake.market.expected_sql import INSTRUMENT_RETURNS
 from fundlake.models import queries, run_forecasts
 from fundlake.models.neighbours import similar_instruments
 from fundlake.models.profiles import return_profiles
+from fundlake.reporting.queries import resolve_subscriptions
 from fundlake.sources.tables import Store, Tables
 from tests.odd_tables import odd_tables
 from tests.support import rows_of, run_sql, write_tables
@@ -179,3 +180,18 @@ def test_forecasts_without_useful_history(spark, tmp_path, first_day):
     data_dir = write_tables(tmp_path, report_runs=[run | {"run_date": day} for day in days])
     assert 0 <= queries.run_failure_model(spark, data_dir).first().probability <= 0.5
     assert queries.run_duration_model(spark, data_dir).first().predicted_seconds > 0
+
+
+def test_due_reports_are_forecast_from_the_saved_models(spark, odd_dir, out_dir):
+    scored = queries.run_duration_model(spark, odd_dir, out_dir)
+    forecast = queries.report_forecast(spark, odd_dir, out_dir)
+    assert Store(spark, out_dir).output(queries.DURATION_MODEL).superseded_folders() == []
+
+    pair = ["client_id", "fund_id"]
+    found = rows_of(forecast, *pair, "probability", "predicted_seconds")
+    assert [row[:2] for row in found] == rows_of(resolve_subscriptions(spark, odd_dir), *pair)
+    assert all(0 < chance < 1 and seconds > 0 for *_, chance, seconds in found)
+    runs = scored.join(Tables(spark, odd_dir).report_runs, "run_id")
+    earlier = {row[:2]: row[2] for row in rows_of(runs, *pair, "predicted_seconds")}
+    again = {row[:2]: row[3] for row in found if row[:2] in earlier}
+    assert again and again.items() <= earlier.items()
