@@ -1,7 +1,8 @@
 """The declared rules of a table, as set-based checks.
 
 Each check returns violations as ``(table_name, rule, row_key)``, where ``row_key`` is the id
-of the offending row.
+of the offending row. Violations are rare, so a large table is not shuffled to find them: the bad
+keys are worked out from an aggregate first, and only their rows are then fetched.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import all_labels, is_blank
+from fundlake.operators.ids import distinct_in_word, id_word
+from fundlake.operators.joins import is_small
 from fundlake.operators.ranking import later_duplicates
 from fundlake.schema import Field, TableSpec
+from fundlake.session import written
 
 
 def violations(rows: DataFrame, spec: TableSpec, rule: str | Column, *details: str) -> DataFrame:
@@ -75,8 +79,14 @@ def overlong_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def bad_ids(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One violation for the null id and one per repeated id, with its ``row_count``."""
-    is_null = F.col(spec.id_column).isNull()
-    counted = rows.groupBy(spec.id_column).agg(F.count("*").alias("row_count"))
+    key = spec.id_column
+    ids, is_null = rows.select(key), F.isnull(key)
+    if not is_small(ids):
+        surplus = F.count("*") - distinct_in_word(key)
+        words = ids.groupBy(id_word(key).alias("word")).agg(surplus.alias("surplus"))
+        suspect = written(words.where("surplus > 0").select("word"))
+        ids = ids.join(suspect, id_word(key).eqNullSafe(F.col("word")), "semi")
+    counted = ids.groupBy(key).agg(F.count("*").alias("row_count"))
     rule = F.when(is_null, "NULL_ID").otherwise("REPEATED_ID")
     return violations(counted.where(is_null | (F.col("row_count") > 1)), spec, rule, "row_count")
 
@@ -110,5 +120,10 @@ def stored_keys(rows: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFram
 
 def orphans(rows: DataFrame, spec: TableSpec, field: Field, parent: DataFrame) -> DataFrame:
     """Rows whose ``field`` is filled but names no row of ``parent``."""
-    lost = rows.where(~is_missing(field)).join(parent.select(field.name), field.name, "anti")
+    filled, known = rows.where(~is_missing(field)), parent.select(field.name)
+    if is_small(known):
+        lost = filled.join(known, field.name, "anti")
+    else:
+        unknown = filled.select(field.name).distinct().join(known, field.name, "anti")
+        lost = filled.join(written(unknown), field.name, "semi")
     return violations(lost, spec, field.name)

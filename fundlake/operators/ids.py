@@ -1,11 +1,11 @@
-"""Dense, repeatable surrogate keys."""
+"""Dense, repeatable surrogate keys, and exact counts of distinct ones."""
 
 from __future__ import annotations
 
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.times import rolling_days
@@ -53,3 +53,16 @@ def repeat_daily(
         .withColumn(id_column, (F.col(id_column) - 1) * days + F.col("_offset") + 1)
         .drop("_offset")
     )
+
+
+def id_word(id_column: str) -> Column:
+    """The number of the *word*, a run of 64 neighbouring ids, that each id lies in.
+
+    Grouping by word instead of by id shuffles up to 64 times fewer rows, and never more.
+    """
+    return F.shiftright(id_column, 6)
+
+
+def distinct_in_word(id_column: str) -> Column:
+    """Count the distinct ids of a group within one word, by setting one bit for each."""
+    return F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int(`{id_column}` & 63)))), 0)")

@@ -26,6 +26,11 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """True if Spark would broadcast ``rows`` of its own accord."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -73,14 +78,6 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
-def on_days(rows: DataFrame, day: str, days: DataFrame) -> DataFrame:
-    """The rows whose ``day`` occurs in the single column of ``days``.
-
-    The calendar bounds the number of distinct days, so they can always be broadcast.
-    """
-    return rows.join(F.broadcast(days.toDF(day).distinct()), day, "semi").select(*rows.columns)
-
-
 def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     """Have ``count`` eight-byte ids broadcast if they are within the session's limit."""
     return F.broadcast(ids) if 8 * count <= _broadcast_limit(ids) else ids

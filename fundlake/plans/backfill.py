@@ -36,10 +36,10 @@ def backfill(
     """
 
     def write(months: list[date]) -> None:
-        def keep(day: Column) -> Column:
+        def keep(day: str) -> Column:
             if not months:
                 return F.lit(False)
-            span = day.between(months[0], F.last_day(F.lit(months[-1])))
+            span = F.col(day).between(months[0], F.last_day(F.lit(months[-1])))
             return span & month_start(day).isin(months)
 
         lines = daily_nav(book.dated(keep)).withColumns(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import union_all
 from fundlake.operators.ids import assign_ids
 from fundlake.portfolio.history import HOLDING
+from fundlake.session import together
 from fundlake.sources.tables import DeclaredTable
 
 ARCHIVE = "positions_archive"
@@ -40,14 +41,18 @@ def roll_forward(current: DeclaredTable, archive: DeclaredTable, new_day: date,
         .where("quantity <> 0")
         .select(*HOLDING, F.lit(new_day).alias("position_date"), "quantity")
     )
-    highest = max(current.highest_id(), archive.highest_id())
-    new_rows = assign_ids(carried, "position_id", HOLDING, highest)
+
+    def number_new_rows() -> DataFrame:
+        highest = max(current.highest_id(), archive.highest_id())
+        return assign_ids(carried, "position_id", HOLDING, highest)
 
     last_expired = new_day - days * _DAY
     is_expired = F.col("position_date") <= last_expired
-    old_ranges = current.ranges.covering(date.min, last_expired)
+    old_ranges = current.ranges.covering(date.min, last_expired) if current.exists() else None
     old_rows = current.rows(old_ranges)
-    archive.append(old_rows.where(is_expired), marks)
+    new_rows, _ = together(
+        current.spark, number_new_rows, lambda: archive.append(old_rows.where(is_expired), marks)
+    )
     current.replace(old_rows.where(~is_expired).unionByName(new_rows), old_ranges, marks)
 
 

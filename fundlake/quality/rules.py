@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.text import first_label, is_blank, is_plain_decimal, parse_decimal
 from fundlake.functions.times import iso_date
-from fundlake.market.feed import on_fed_days
+from fundlake.market.feed import fed_days
 from fundlake.operators import constraints, union_all
 from fundlake.quality.counts import row_counts
 from fundlake.schema import (
@@ -88,7 +88,7 @@ def key_conflicts(tables: Tables) -> DataFrame:
         tables.fund_clients.select("client_id", "client_code"), "client_id"
     ).join(tables.funds.select("fund_id", "fund_code"), "fund_id")
     priced = (
-        on_fed_days(tables.prices, tables.price_feed)
+        tables.prices.where(fed_days(tables.price_feed)("price_date"))
         .join(tables.instruments, "instrument_id")
         .select("ticker", iso_date("price_date").alias("price_date"))
     )

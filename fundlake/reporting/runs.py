@@ -18,7 +18,8 @@ from fundlake.functions.times import (
     timestamp,
 )
 from fundlake.operators import union_all
-from fundlake.operators.joins import on_days, splittable
+from fundlake.operators.joins import splittable
+from fundlake.operators.pruning import at_least_days_of
 from fundlake.operators.ranking import running_total
 from fundlake.reporting.schedule import REPORT, report_path
 from fundlake.reporting.subscriptions import PAIR, is_active
@@ -191,7 +192,8 @@ def rows_behind_failures(tables: Tables) -> DataFrame:
     runs = tables.report_runs
     failed = runs.where(F.col("status") == FAILED)
     with_currency = failed.join(tables.fund_clients, "client_id")
-    positions = on_days(tables.positions, "position_date", failed.select("run_date"))
+    on_failed_day = at_least_days_of(failed.select("run_date"))
+    positions = tables.positions.where(on_failed_day("position_date"))
 
     def fetch(rows: DataFrame, keys: DataFrame, **matches: str) -> DataFrame:
         wanted = keys.select(*matches.values()).toDF(*matches).distinct()

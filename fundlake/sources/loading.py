@@ -12,7 +12,7 @@ from fundlake.functions.times import timestamp
 from fundlake.operators import constraints, union_all
 from fundlake.operators.ids import assign_ids
 from fundlake.schema import BY_NAME, Default, Field, TableSpec
-from fundlake.session import checkpoint
+from fundlake.session import checkpoint, written
 from fundlake.sources.lake import Marks
 from fundlake.sources.tables import DeclaredTable, Store, Tables, as_declared
 
@@ -81,7 +81,8 @@ def insert(
 def with_actions(table: DeclaredTable, changes: DataFrame) -> DataFrame:
     """The stored rows with the ``action`` that ``changes`` names for their id, or else KEPT."""
     key = table.spec.id_column
-    return table.rows().join(changes.select(key, "action"), key, "left").fillna({"action": "KEPT"})
+    actions = written(changes.select(key, "action"))
+    return table.rows().join(actions, key, "left").fillna({"action": "KEPT"})
 
 
 def _orphans(rows: DataFrame, spec: TableSpec, parents: Tables) -> list[DataFrame]:

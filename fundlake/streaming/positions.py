@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.functions.money import total
 from fundlake.operators.joins import splittable
+from fundlake.operators.pruning import on_days
 from fundlake.session import checkpoint
 from fundlake.sources.lake import Marks
 from fundlake.sources.tables import Store
@@ -34,7 +35,7 @@ def keep_fund_values(book: Book, store: Store, every: str | None = None) -> Stre
 
     def handle(positions: DataFrame, marks: Marks) -> None:
         days = partitions_of(positions, table)
-        delivered = replace(book, positions=positions).dated(lambda day: day.isin(days))
+        delivered = replace(book, positions=positions).dated(on_days(days))
         fold_into(table, fund_values(delivered), add_up, marks)
 
     stream = book.positions.select("fund_id", *INSTRUMENT_DAY, "quantity")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.money import share, total, total_or_zero
 from fundlake.functions.times import month_start
-from fundlake.operators.joins import lookup_join
+from fundlake.operators.joins import splittable
+from fundlake.operators.pruning import on_days
 from fundlake.operators.ranking import top_rows
 from fundlake.schema import INSTRUMENTS
 from fundlake.session import checkpoint, written
@@ -131,31 +132,39 @@ def assets_rollup(book: Book) -> DataFrame:
     )
 
 
-def top_holdings(book: Book, count: int = 10) -> DataFrame:
-    """Each fund's largest positive lines on the last day of each month on which it has any.
+def _month_end_lines(book: Book) -> DataFrame:
+    """Each fund's positive lines on the last day of each month on which it has any.
 
-    A first pass only finds those days, so that just their lines are ranked.
+    For nearly all funds that is the last day booked in the month, so only those days are valued
+    at first. Whole months are valued just for the funds that this leaves without a line.
     """
-    value = F.col("nav_usd")
-    month_ends = written(
-        valued_positions(book)
-        .where(value > 0)
-        .groupBy("fund_id", month_start("position_date"))
-        .agg(F.max("position_date").alias("position_date"))
-        .select(*FUND_DAY)
-        .transform(of_known_funds, book.funds)
-    )
-    at_month_end = lookup_join(book.positions, month_ends, FUND_DAY, sized_like=[month_ends])
-    held = checkpoint(
-        valued_positions(replace(book, positions=at_month_end))
-        .where(value > 0)
-        .select(*FUND_DAY, "instrument_id", value)
+    month, last_day = month_start("position_date"), F.max("position_date").alias("position_date")
+    fund_month = ["fund_id", "month"]
+    book = replace(book, positions=book.positions.where("quantity <> 0").withColumn("month", month))
+
+    def positive_lines(part: Book) -> DataFrame:
+        valued = valued_positions(part).where("nav_usd > 0")
+        return checkpoint(valued.select(*FUND_DAY, "month", "instrument_id", "nav_usd"))
+
+    month_ends = [day for _, day in book.positions.groupBy("month").agg(last_day).collect()]
+    usual = positive_lines(book.dated(on_days(month_ends)))
+    booked = book.positions.groupBy(*fund_month).agg(last_day)
+    left_over = written(booked.join(usual, FUND_DAY, "anti").select(*fund_month))
+    others = positive_lines(
+        replace(book, positions=book.positions.join(left_over, fund_month, "semi"))
     )
+    their_ends = others.groupBy(*fund_month).agg(last_day).select(*FUND_DAY)
+    return usual.unionByName(others.join(splittable(their_ends), FUND_DAY, "semi"))
+
+
+def top_holdings(book: Book, count: int = 10) -> DataFrame:
+    """Each fund's largest positive lines on the last day of each month on which it has any."""
+    value, held = F.col("nav_usd"), _month_end_lines(book)
     totals = held.groupBy(*FUND_DAY).agg(F.sum(value).alias("day_total"))
     so_far = F.sum(value).over(Window.partitionBy(*FUND_DAY).orderBy("holding_rank"))
     return (
         top_rows(held, FUND_DAY, [value.desc(), F.asc("instrument_id")], count, "holding_rank")
-        .join(totals, FUND_DAY)
+        .join(of_known_funds(totals, book.funds), FUND_DAY)
         .select(
             *FUND_DAY,
             "holding_rank",

@@ -9,7 +9,6 @@ other, and positions meet the result in a single join on instrument and date.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.money import USD, line_value
 from fundlake.operators.joins import lookup_join
+from fundlake.operators.pruning import DayFilter
 from fundlake.schema import STORED
 from fundlake.sources.tables import Tables
 
@@ -46,17 +46,17 @@ class Book:
     def read(cls, spark: SparkSession, data_dir: str) -> Book:
         return cls.of(Tables(spark, data_dir))
 
-    def dated(self, keep: Callable[[Column], Column]) -> Book:
+    def dated(self, keep: DayFilter) -> Book:
         """The book on the days that pass ``keep``; the filter reaches all three dated scans."""
         return replace(
             self,
-            positions=self.positions.where(keep(F.col("position_date"))),
-            prices=self.prices.where(keep(F.col("price_date"))),
-            fx_rates=self.fx_rates.where(keep(F.col("rate_date"))),
+            positions=self.positions.where(keep("position_date")),
+            prices=self.prices.where(keep("price_date")),
+            fx_rates=self.fx_rates.where(keep("rate_date")),
         )
 
     def on(self, day: date | Column) -> Book:
-        return self.dated(lambda column: column == day)
+        return self.dated(lambda column: F.col(column) == day)
 
     def latest(self) -> Book:
         return self.on(latest_position_date(self.positions))

@@ -33,6 +33,12 @@ def test_on_odd_rows(spark, odd_dir, name):
     assert assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, SQL[name]) > 0
 
 
+@pytest.mark.parametrize("name", ["check_foreign_keys", "check_primary_key", "top_holdings"])
+def test_when_no_table_is_small(spark, configure, odd_dir, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, SQL[name]) > 0
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake.operators.asof import latest_on_or_before
+from fundlake.operators.constraints import bad_ids
 from fundlake.operators.diff import row_differences
 from fundlake.operators.fifo import match_first_in
 from fundlake.operators.graph import connected_components, shortest_depths
@@ -18,6 +19,7 @@ from fundlake.operators.ids import assign_ids, repeat_daily
 from fundlake.operators.ranking import later_duplicates, running_total
 from fundlake.operators.set_groups import similar_groups
 from fundlake.operators.set_overlap import overlapping_sets, shareable_members
+from fundlake.schema import REPORT_RUNS
 from tests.support import rows_of
 
 EDGES = "source bigint, target bigint"
@@ -37,6 +39,14 @@ def test_ids_are_dense_and_ordered_on_any_cluster(spark, configure, partitions):
     assert [row[1:] for row in numbered] == rows_of(batch)
 
 
+@pytest.mark.parametrize("small_up_to", ["10m", "-1"])
+def test_null_and_repeated_ids_are_found_in_small_and_large_tables(spark, configure, small_up_to):
+    configure({"spark.sql.autoBroadcastJoinThreshold": small_up_to})
+    odd = spark.sql("SELECT explode(array(NULL, -64L, 63L, 63L)) AS run_id")
+    found = bad_ids(odd.union(spark.range(-200, 200)), REPORT_RUNS)
+    assert rows_of(found, "row_key", "row_count") == [(None, 1), (-64, 2), (63, 3)]
+
+
 def test_a_supplied_id_is_refused(spark):
     with pytest.raises(ValueError, match="must not be supplied"):
         assign_ids(spark.range(1).toDF("ID"), "id", ["ID"])

@@ -16,6 +16,7 @@ from fundlake.catalog import all_jobs
 from fundlake.market import feed
 from fundlake.market.expected_sql import SOURCE_PRICE_SPREAD
 from fundlake.operators.joins import lookup_join, salted_join, splittable
+from fundlake.operators.pruning import at_least_days_of
 from fundlake.sources.tables import Tables
 from fundlake.valuation.lines import Book, daily_nav
 from tests.support import assert_matches_sql, plan_of, rows_of
@@ -70,6 +71,17 @@ def test_a_day_is_pushed_into_all_dated_scans(spark, configure, sample_dir):
         assert f"EqualTo({column},2026-01-05)" in plan
 
 
+@pytest.mark.parametrize("name", ["keyed_lookups", "nav_restatement", "reports_to_reissue"])
+def test_days_that_another_table_names_are_pushed_into_the_scan(spark, configure, odd_dir, name):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    assert re.search(r"PushedFilters: .*In\(position_date, ", plan_of(JOBS[name](spark, odd_dir)))
+
+
+def test_too_many_days_to_list_are_all_kept(spark):
+    days = spark.range(6000).selectExpr("date_from_unix_date(int(id)) AS day")
+    assert days.where(at_least_days_of(days)("day")).count() == 6000
+
+
 def test_fund_totals_read_no_names(spark, sample_dir):
     plan = plan_of(JOBS["fund_daily_nav"](spark, sample_dir))
     assert not re.search("fund_name|instrument_name", plan)
