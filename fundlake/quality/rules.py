@@ -22,8 +22,10 @@ from fundlake.schema import (
     PRICES,
     STORED,
     SUBSCRIPTION_RULES,
+    Field,
     TableSpec,
 )
+from fundlake.session import in_parallel
 from fundlake.sources.tables import Tables
 
 
@@ -49,17 +51,23 @@ def overlong_values(tables: Tables) -> DataFrame:
 
 def orphans(tables: Tables) -> DataFrame:
     """Ids and codes that name no client, fund or instrument."""
-    return union_all(
-        constraints.orphans(tables.read(spec), spec, field, tables.read(BY_NAME[field.parent]))
-        for spec in STORED + INBOUND
-        for field in spec.fields
-        if field.parent
-    ).distinct()
+
+    def check(link: tuple[TableSpec, Field]) -> DataFrame:
+        spec, field = link
+        parent = tables.read(BY_NAME[field.parent])
+        return constraints.orphans(tables.read(spec), spec, field, parent)
+
+    links = [(spec, field) for spec in STORED + INBOUND for field in spec.fields if field.parent]
+    return union_all(in_parallel(tables.spark, check, links)).distinct()
 
 
 def bad_ids(tables: Tables) -> DataFrame:
     """Null and repeated ids in all tables, each with its number of rows."""
-    return union_all(constraints.bad_ids(tables.read(spec), spec) for spec in STORED + INBOUND)
+
+    def check(spec: TableSpec) -> DataFrame:
+        return constraints.bad_ids(tables.read(spec), spec)
+
+    return union_all(in_parallel(tables.spark, check, STORED + INBOUND))
 
 
 def id_summary(tables: Tables, bad: DataFrame) -> DataFrame:
