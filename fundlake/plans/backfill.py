@@ -14,7 +14,7 @@ from fundlake.sources.lake import LakeTable
 from fundlake.sources.tables import Store
 from fundlake.valuation.lines import Book, daily_nav
 
-POSITIONS_PER_WRITE = 20_000_000
+ROWS_PER_WRITE = 20_000_000
 
 
 def nav_history(store: Store) -> LakeTable:
@@ -26,14 +26,16 @@ def backfill(
     history: LakeTable,
     load_run: int,
     before: date = date.max,
-    positions_per_write: int = POSITIONS_PER_WRITE,
+    rows_per_write: int = ROWS_PER_WRITE,
 ) -> None:
     """Store the lines of the incomplete months that start ``before`` a day, oldest first.
 
     A month is marked complete in the same step that publishes its lines, so a half-written
-    month never shows and the next run writes it afresh. Large months are written one at a
-    time; small ones share a write, up to ``positions_per_write``.
+    month never shows and the next run writes it afresh. The mark is its number of input rows, so
+    it is also written afresh once late positions, prices or rates have come. Large months are
+    written one at a time; small ones share a write, up to ``rows_per_write``.
     """
+    sizes = _input_rows_by_month(book)
 
     def write(months: list[date]) -> None:
         def keep(day: str) -> Column:
@@ -45,17 +47,29 @@ def backfill(
         lines = daily_nav(book.dated(keep)).withColumns(
             {"load_run": F.lit(load_run), "month": month_start("position_date")}
         )
-        history.replace(lines, months, {str(month): load_run for month in months})
+        history.replace(lines, months, {str(month): sizes[month] for month in months})
 
     complete = history.marks()
-    sizes = sorted(book.positions.groupBy(month_start("position_date")).count().collect())
-    pending = {month: n for month, n in sizes if month < before and str(month) not in complete}
-    for months in _pack(pending, positions_per_write):
+    grown = {month: n for month, n in sizes.items() if n > complete.get(str(month), 0)}
+    pending = {month: n for month, n in grown.items() if month < before}
+    for months in _pack(pending, rows_per_write):
         write(months)
     if not history.exists():
         write([])
 
 
+def _input_rows_by_month(book: Book) -> dict[date, int]:
+    """The number of positions, prices and rates in each month, oldest first."""
+    days = (
+        book.positions.select("position_date")
+        .union(book.prices.select("price_date"))
+        .union(book.fx_rates.select("rate_date"))
+        .groupBy("position_date")
+        .count()
+    )
+    return dict(sorted(days.groupBy(month_start("position_date")).sum("count").collect()))
+
+
 def _pack(sizes: dict[date, int], limit: int) -> Iterator[list[date]]:
     months, filled = [], 0
     for month, size in sizes.items():

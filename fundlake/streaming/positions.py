@@ -62,9 +62,12 @@ def match_positions_with_prices(
         )
 
     def handle(delivery: DataFrame, marks: Marks) -> None:
-        days = partitions_of(delivery, counts)
+        # One pass over the delivery finds both its prices and the days that it touches.
+        priced_instrument = F.when(F.col("is_price"), F.col("instrument_id")).alias("instrument_id")
+        outline = checkpoint(delivery.select(priced_instrument, "position_date").distinct())
+        days = partitions_of(outline, counts)
+        new_prices = outline.where(F.isnotnull("instrument_id"))
         new_positions = delivery.where("NOT is_price").select("fund_id", *INSTRUMENT_DAY)
-        new_prices = delivery.where("is_price").select(*INSTRUMENT_DAY)
         priced = arrived.read_or(new_prices, days).union(new_prices).distinct()
         candidates = new_positions.withColumn("position_count", F.lit(1)).union(
             waiting.read_or(new_positions, days).withColumn("position_count", F.lit(0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -69,13 +70,27 @@ def test_reconciliation_finds_what_landing_by_id_cannot_see(spark, tmp_path, out
 
 def test_a_backfill_stores_the_whole_view_and_keeps_complete_months(source, store):
     history = backfill.nav_history(store)
-    backfill.backfill(Book.of(source), history, 1, date(2025, 12, 1), positions_per_write=200)
+    backfill.backfill(Book.of(source), history, 1, date(2025, 12, 1), rows_per_write=200)
     first_files = set(history.read().inputFiles())
-    backfill.backfill(Book.of(source), history, 2, positions_per_write=200)
+    backfill.backfill(Book.of(source), history, 2, rows_per_write=200)
     assert first_files < set(history.read().inputFiles())
     assert_matches_sql(history.read().drop("load_run", "month"), source.root, DAILY_NAV)
 
 
+def test_a_backfill_rewrites_only_the_months_that_gained_late_rows(source, store):
+    book, history = Book.of(source), backfill.nav_history(store)
+    incomplete = replace(
+        book,
+        positions=book.positions.where("position_date <> '2026-01-31'"),
+        prices=book.prices.where("price_date <> '2025-11-03'"),
+    )
+    backfill.backfill(incomplete, history, 1)
+    backfill.backfill(book, history, 2)
+    rewritten = history.read().where("load_run = 2").select("month").distinct()
+    assert rows_of(rewritten) == [(date(2025, 11, 1),), (date(2026, 1, 1),)]
+    assert_matches_sql(history.read().drop("load_run", "month"), source.root, DAILY_NAV)
+
+
 def test_rolling_forward_moves_rows_unchanged_and_adds_higher_ids(spark, source, store):
     queries.positions_roll_forward(spark, source.root, store.root)
     tables = store.table(POSITIONS), store.table(POSITIONS, roll_forward.ARCHIVE)
