@@ -7,13 +7,7 @@ from fundlake.valuation.expected_sql import LINES
 LATEST = """
 latest AS (FROM positions WHERE position_date = (SELECT max(position_date) FROM positions))"""
 
-_SECURITY_QUOTES = """
-securities AS (FROM instruments WHERE asset_class IS DISTINCT FROM 'CASH'),
-quotes AS (
-    SELECT instrument_id, price_date, close_price, coalesce(rate, 1) AS rate
-    FROM prices LEFT JOIN fx_rates
-        ON from_currency = currency AND to_currency = 'USD' AND rate_date = price_date
-)"""
+_SECURITIES = "securities AS (FROM instruments WHERE asset_class IS DISTINCT FROM 'CASH')"
 
 SNAPSHOTS = """
 usable AS (
@@ -106,7 +100,7 @@ WHERE quantity_before <> quantity_after
 """
 
 HOLDING_LOTS = f"""
-WITH {_SECURITY_QUOTES},
+WITH {_SECURITIES},
 daily AS (
     SELECT fund_id, instrument_id, position_date, sign,
            greatest(sign * coalesce(quantity, 0), 0) AS units
@@ -137,18 +131,32 @@ lots AS (
            (sign * (least(b.high, s.high) - greatest(b.low, s.low)))::DECIMAL(20,6) AS quantity
     FROM spans b JOIN sales s USING (fund_id, instrument_id, sign)
     WHERE b.move > 0 AND least(b.high, s.high) > greatest(b.low, s.low)
+),
+ends AS (
+    SELECT *, unnest([true, false]) AS is_cost,
+           unnest([opened_date, coalesce(closed_date, last_date)]) AS day
+    FROM lots JOIN (SELECT max(position_date) AS last_date FROM positions) ON true
+),
+valued AS (
+    SELECT e.*, round(quantity * close_price * coalesce(rate, 1), 2)::DECIMAL(20,2) AS usd
+    FROM ends e
+    ASOF LEFT JOIN prices c ON c.instrument_id = e.instrument_id AND day >= price_date
+    ASOF LEFT JOIN (FROM fx_rates WHERE to_currency = 'USD')
+        ON from_currency = currency AND day >= rate_date
 )
-SELECT l.*, round(quantity * o.close_price * o.rate, 2)::DECIMAL(20,2) AS cost_usd,
-       round(quantity * c.close_price * c.rate, 2)::DECIMAL(20,2) AS value_usd,
+SELECT fund_id, instrument_id, opened_date, closed_date, quantity,
+       max(usd) FILTER (is_cost) AS cost_usd, max(usd) FILTER (NOT is_cost) AS value_usd,
        value_usd - cost_usd AS gain_usd
-FROM lots l JOIN (SELECT max(position_date) AS last_date FROM positions) ON true
-LEFT JOIN quotes o ON o.instrument_id = l.instrument_id AND o.price_date = opened_date
-LEFT JOIN quotes c ON c.instrument_id = l.instrument_id
-    AND c.price_date = coalesce(closed_date, last_date)
+FROM valued GROUP BY fund_id, instrument_id, opened_date, closed_date, quantity
 """
 
 FUND_TURNOVER = f"""
-WITH {LINES}, {_SECURITY_QUOTES},
+WITH {LINES}, {_SECURITIES},
+quotes AS (
+    SELECT instrument_id, price_date, close_price, coalesce(rate, 1) AS rate
+    FROM prices LEFT JOIN fx_rates
+        ON from_currency = currency AND to_currency = 'USD' AND rate_date = price_date
+),
 trades AS (
     SELECT fund_id, trade_date, quantity_after - quantity_before AS units,
            round(units * close_price * rate, 2)::DECIMAL(20,2) AS usd

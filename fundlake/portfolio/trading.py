@@ -18,14 +18,15 @@ from fundlake.operators.fifo import match_first_in
 from fundlake.operators.joins import splittable
 from fundlake.portfolio.history import HOLDING, implied_trades, quantity_changes
 from fundlake.schema import POSITIONS
+from fundlake.session import checkpoint
 from fundlake.valuation.lines import (
     INSTRUMENT_DAY,
     Book,
-    attach_fx,
     latest_position_date,
     of_known_funds,
     valued_positions,
 )
+from fundlake.valuation.nav import last_known_quotes
 
 
 def holding_lots(book: Book) -> DataFrame:
@@ -33,7 +34,7 @@ def holding_lots(book: Book) -> DataFrame:
 
     A fund's first snapshot opens its first lots. Short lots have a negative quantity, and a trade
     from long to short closes the one side and opens the other. A lot without a ``closed_date`` is
-    valued on the latest day with positions. An amount whose day has no price is null.
+    valued on the latest day with positions. A day without a price or rate takes the last known.
     """
 
     def growth(sign: int) -> Column:
@@ -48,26 +49,30 @@ def holding_lots(book: Book) -> DataFrame:
         .transform(splittable)
         .select(*HOLDING, "trade_date", sides)
     )
-    lots = match_first_in(moves, [*HOLDING, "sign"], "trade_date", "units").select(
-        *HOLDING,
-        F.col("entered").alias("opened_date"),
-        F.col("left").alias("closed_date"),
-        F.expr("sign * units").cast(POSITIONS.field("quantity").type).alias("quantity"),
+    lots = checkpoint(
+        match_first_in(moves, [*HOLDING, "sign"], "trade_date", "units").select(
+            *HOLDING,
+            F.col("entered").alias("opened_date"),
+            F.col("left").alias("closed_date"),
+            F.expr("sign * units").cast(POSITIONS.field("quantity").type).alias("quantity"),
+            F.coalesce("left", latest_position_date(book.positions)).alias("valued_date"),
+        )
     )
-    closes = attach_fx(book.prices, book.fx_rates)
+    both_days = F.explode(F.array("opened_date", "valued_date")).alias("position_date")
+    closes = last_known_quotes(lots.select("instrument_id", both_days), book.prices, book.fx_rates)
 
-    def valued_on(rows: DataFrame, day: Column, name: str) -> DataFrame:
+    def valued_on(rows: DataFrame, day: str, name: str) -> DataFrame:
         return (
-            rows.withColumn("position_date", day)
+            rows.withColumn("position_date", F.col(day))
             .join(closes, INSTRUMENT_DAY, "left")
             .select(*rows.columns, line_value("quantity", "close_price", "fx_to_usd").alias(name))
         )
 
-    last_held = F.coalesce("closed_date", latest_position_date(book.positions))
     return (
-        lots.transform(valued_on, F.col("opened_date"), "cost_usd")
-        .transform(valued_on, last_held, "value_usd")
+        lots.transform(valued_on, "opened_date", "cost_usd")
+        .transform(valued_on, "valued_date", "value_usd")
         .withColumn("gain_usd", F.expr("value_usd - cost_usd"))
+        .drop("valued_date")
     )
 
 
