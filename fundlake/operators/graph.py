@@ -1,7 +1,7 @@
 """Reachability in graphs given as tables of ``(source, target)`` edges.
 
 Both algorithms need a number of passes that grows only with the logarithm of the longest
-path, and keep each pass as a table in the shared folder.
+path, and keep the latest pass as a table in the shared folder.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.operators.joins import splittable
-from fundlake.session import written
+from fundlake.operators.joins import salted_join, splittable
+from fundlake.session import iterate
 
 
 def shortest_depths(edges: DataFrame) -> DataFrame:
@@ -19,20 +19,18 @@ def shortest_depths(edges: DataFrame) -> DataFrame:
     If all shortest paths of up to n edges are known, each one of up to 2n edges is a path of
     exactly n followed by a known one. So each pass doubles the reach.
     """
+
+    def doubled(paths: DataFrame, number: int) -> DataFrame | None:
+        reach = 1 << number
+        heads = paths.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
+        if heads.isEmpty():
+            return None
+        joined = salted_join(heads, paths.withColumnRenamed("source", "via"), "via", "source")
+        longer = joined.select("source", "target", (F.col("depth") + reach).alias("depth"))
+        return paths.union(longer).groupBy("source", "target").agg(F.min("depth").alias("depth"))
+
     direct = splittable(edges.select("source", "target")).distinct()
-    paths = written(direct.withColumn("depth", F.lit(1)))
-    reach = 1
-    while not (longest := paths.where(F.col("depth") == reach)).isEmpty():
-        longer = (
-            longest.select("source", F.col("target").alias("via"))
-            .join(paths.withColumnRenamed("source", "via"), "via")
-            .select("source", "target", (F.col("depth") + reach).alias("depth"))
-        )
-        paths = written(
-            paths.unionByName(longer).groupBy("source", "target").agg(F.min("depth").alias("depth"))
-        )
-        reach *= 2
-    return paths
+    return iterate(direct.withColumn("depth", F.lit(1)), doubled)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,13 +40,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     re-pointed at ever lower neighbours until each component is a star. The number of edges
     never grows, and neighbourhoods are only aggregated and joined, never gathered.
     """
-    links = written(
-        edges.select(
-            F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
-        ).where("high <> low")
+
+    def repointed(links: DataFrame, _number: int) -> DataFrame | None:
+        if _all_stars(links):
+            return None
+        return _point_lower_neighbours(_point_higher_neighbours(links))
+
+    ordered = edges.select(
+        F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
-    while not _all_stars(links):
-        links = written(_point_lower_neighbours(_point_higher_neighbours(links)))
+    links = iterate(ordered.where("high <> low"), repointed)
     centres = links.select("low").distinct().select("low", "low")
     return links.toDF("node", "component").union(centres)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from operator import call
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,6 +43,18 @@ def build_session(
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package, wherever it was started.
+
+    On a cluster the package is installed on the executors, or sent with ``--py-files``.
+    """
+    context = spark.sparkContext
+    root = str(Path(__file__).resolve().parent.parent)
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions into which the session of ``rows`` shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -95,10 +110,29 @@ def written(rows: DataFrame) -> DataFrame:
     Slower than :func:`checkpoint`, but Spark then plans from the true size. A checkpoint keeps
     the estimate of the plan it replaces, which grows without bound in a loop of self-joins.
     """
+    return _round_trip(rows, new_folder(rows.sparkSession, "stage"))
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame, int], DataFrame | None]) -> DataFrame:
+    """Apply ``step`` to the rows and the number of the pass, from 0, until it returns None.
+
+    Each pass is written to a new folder in the shared one, and removed once the next is safe.
+    """
     spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = new_folder(spark, "pass")
+    rows = _round_trip(rows, folder)
+    for number in count():
+        if (following := step(rows, number)) is None:
+            return rows
+        outdated, folder = folder, new_folder(spark, "pass")
+        rows = _round_trip(following, folder)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(outdated)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def in_parallel(
