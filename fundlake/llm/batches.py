@@ -15,12 +15,22 @@ from fundlake.llm.arrays import slices
 from fundlake.session import share_package
 
 # Work on a text takes some twenty times its bytes.
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 3 << 20
+
+# Spark holds several copies of each batch on its way to Python and back, most outside its heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 # Charged for each text on top of its bytes, for the arrays that have a row per text.
 _BYTES_PER_ROW = 256
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Let workers import this package, and keep batches small unless the session sizes them."""
+    share_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_weights(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
 
@@ -37,7 +47,7 @@ def text_function(
 
     ``function`` is broadcast with the model it is bound to, whose size its parameters fix.
     """
-    share_package(spark)
+    _prepare(spark)
     shared = spark.sparkContext.broadcast(function)
 
     def on_texts(texts: pa.Array) -> pa.Array:
@@ -53,7 +63,7 @@ def map_batches(
     returns: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    share_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, returns)
 
 
