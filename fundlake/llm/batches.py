@@ -54,7 +54,8 @@ def text_function(
         runs = list(text_slices(texts)) or [slice(0)]
         return pa.concat_arrays([shared.value(texts[run]) for run in runs])
 
-    return F.arrow_udf(on_texts, returns)
+    # The result is repeatable, but Spark would otherwise compute it anew for each of its uses.
+    return F.arrow_udf(on_texts, returns).asNondeterministic()
 
 
 def map_batches(
