@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,25 +15,52 @@ from fundlake.models.profiles import Profiles, dot
 
 cloudpickle.register_pickle_by_value(kernels)
 
+_DIRECTIONS_PER_PASS = 24
+_MOST_DIRECTIONS = 240
+_TOLERANCE = 1e-12
 
-def learn_factors(profiles: Profiles, count: int) -> DataFrame:
-    """The ``count`` strongest factors, as ``(factor, price_date, loading)`` numbered from 1.
 
-    Spark sums the products of all profiles into a matrix of days by days. Only that matrix,
-    whose size doesn't depend on the number of instruments, is collected and decomposed.
-    """
-    size = len(profiles.days)
+def _pull(profiles: Profiles, directions: np.ndarray) -> np.ndarray:
+    """Multiply directions by the matrix of all profiles' products, without ever forming it."""
     cells = (
         profiles.rows.select("profile")
-        .mapInArrow(kernels.day_products, "cell bigint, product double")
+        .mapInArrow(partial(kernels.pulled, directions), "cell bigint, sum double")
         .groupBy("cell")
-        .agg(F.sum("product").alias("product"))
+        .agg(F.sum("sum").alias("sum"))
         .toArrow()
     )
-    products = np.zeros((size, size))
-    products.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
+    sums = np.zeros(directions.shape)
+    sums.flat[cells["cell"].to_numpy()] = cells["sum"].to_numpy()
+    return sums
 
-    directions = np.linalg.eigh(products).eigenvectors.T[::-1][:count]
+
+def _strongest_directions(profiles: Profiles, count: int) -> np.ndarray:
+    """Block Lanczos iteration with restarts; returns one direction per row.
+
+    Each pass finds the best directions within a small basis, and widens the basis by what they
+    still miss, until that is nothing.
+    """
+    days, width = len(profiles.days), max(count, _DIRECTIONS_PER_PASS)
+    basis = images = best = np.zeros((days, 0))
+    missed = np.random.default_rng(0).normal(size=(days, width))
+    while (known := basis.shape[1]) < days:
+        fresh = np.linalg.qr(np.hstack([basis, missed])).Q[:, known:]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, _pull(profiles, fresh)])
+        strengths, turn = np.linalg.eigh(basis.T @ images)
+        strengths, turn = strengths[::-1], turn[:, ::-1][:, : max(width, _MOST_DIRECTIONS)]
+        basis, images = basis @ turn, images @ turn
+        best, missed = basis[:, :count], images[:, :width] - basis[:, :width] * strengths[:width]
+        if np.abs(missed[:, :count]).max() <= _TOLERANCE * strengths[0]:
+            break
+    return best.T
+
+
+def learn_factors(profiles: Profiles, count: int) -> DataFrame:
+    """The ``count`` strongest factors, as ``(factor, price_date, loading)`` numbered from 1.
+
+    Spark passes over the profiles a few times, and each time collects a few numbers per day.
+    """
+    size, directions = len(profiles.days), _strongest_directions(profiles, count)
     for direction in directions:
         # A direction's sign is arbitrary; making its largest loading positive pins it.
         direction *= np.sign(direction[np.argmax(np.abs(direction))])

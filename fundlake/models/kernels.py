@@ -19,11 +19,14 @@ def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.stack(rows["profile"].to_numpy(zero_copy_only=False))
 
 
-def day_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's share of the day-by-day matrix of summed products, as one row per cell."""
-    products = sum((block := matrix(batch)).T @ block for batch in batches if batch.num_rows)
-    if isinstance(products, np.ndarray):
-        yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
+def pulled(directions: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each direction, a task's profiles summed with their projections on it as weights.
+
+    The result is shaped like ``directions``, days by directions, and has one row per cell.
+    """
+    sums = sum((block := matrix(batch)).T @ (block @ directions) for batch in filter(len, batches))
+    if isinstance(sums, np.ndarray):
+        yield pa.record_batch({"cell": np.arange(sums.size), "sum": sums.ravel()})
 
 
 def most_similar(seekers: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, ...]:

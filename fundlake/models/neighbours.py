@@ -1,10 +1,9 @@
 """Approximate nearest neighbours among return profiles, by an inverted-file search.
 
 A bounded sample of instruments act as *leaders*. Every instrument is a member of its closest
-leader's cell, and looks for neighbours among the members of its few closest cells. Cells are
-cut into tiles of bounded size, so even a crowd of identical profiles is spread over many tasks
-and the work per instrument has a ceiling. The similarities reported are exact; only the choice
-of neighbours is approximate.
+leader's cell, and looks for neighbours among all members of its few closest cells. Cells are
+cut into tiles of bounded size, which spreads a crowded one over many tasks and doesn't change
+the result. The similarities reported are exact; only the choice of neighbours is approximate.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from math import isqrt
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.models import kernels
@@ -78,26 +77,30 @@ def _closest_leaders(profiles: Profiles, count: int, seed: int) -> DataFrame:
 
 
 def _search_cells(placed: DataFrame, count: int, cells: int, members_per_tile: int) -> DataFrame:
-    """Each instrument's ``count`` best members in one tile of each of its closest cells."""
+    """Each instrument's ``count`` best members in every share of its closest cells."""
     visits = placed.select(
         "instrument_id",
         "profile",
         F.posexplode(F.slice("matches", 1, cells)).alias("choice", "cell"),
     )
     is_member = F.col("choice") == 0
-    # A crowded cell's members are dealt into shares, and a share with too many visitors is
-    # copied. There is one row per leader, so the layout is small enough to broadcast.
-    shares = F.ceil(F.count_if(is_member) / members_per_tile)
-    copies = F.ceil(F.try_divide(F.count("*"), shares * members_per_tile * cells))
-    layout = visits.groupBy("cell").agg(shares.alias("shares"), (shares * copies).alias("tiles"))
+    # A crowded cell's members are dealt into shares and its visitors into parties, and every party
+    # meets every share. There is one row per leader, so the layout is small enough to broadcast.
+    layout = visits.groupBy("cell").agg(
+        F.ceil(F.count_if(is_member) / members_per_tile).alias("shares"),
+        F.ceil(F.count("*") / (members_per_tile * cells)).alias("parties"),
+    )
     visits = visits.join(F.broadcast(layout.where("shares > 0")), "cell")
 
+    def every(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
     lot = F.xxhash64("instrument_id", "cell")
-    own_tiles = F.sequence(F.pmod(lot, "shares"), F.col("tiles") - 1, "shares")
     columns = ["cell", "instrument_id", "profile"]
-    seekers = visits.select(*columns, F.pmod(lot, "tiles"), F.lit(False))
-    members = visits.where(is_member).select(*columns, F.explode(own_tiles), F.lit(True))
-    tiled = seekers.union(members).toDF(*columns, "tile", "member")
+    seekers = visits.select(*columns, every("shares"), F.pmod(lot, "parties"), F.lit(False))
+    members = visits.where(is_member)
+    members = members.select(*columns, F.pmod(lot, "shares"), every("parties"), F.lit(True))
+    tiled = seekers.union(members).toDF(*columns, "share", "party", "member")
 
     def search(tile: pa.Table) -> pa.Table:
         inside = tile.filter(tile["member"])
@@ -108,4 +111,4 @@ def _search_cells(placed: DataFrame, count: int, cells: int, members_per_tile: i
         matches = kernels.best_matches(visiting, ids, targets, count)
         return pa.table({"instrument_id": visiting["instrument_id"], **matches})
 
-    return tiled.groupBy("cell", "tile").applyInArrow(search, _MATCHES)
+    return tiled.groupBy("cell", "share", "party").applyInArrow(search, _MATCHES)

@@ -30,13 +30,11 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
 def return_profiles(prices: DataFrame, min_returns: int = 30) -> Profiles:
     """Profiles of the instruments with enough returns, not all zero; a missing return is 0."""
     days = sorted(day for (day,) in prices.select("price_date").distinct().collect())
-    calendar = F.split(F.lit(",".join(map(str, days))), ",").try_cast("array<date>")
-    entry = F.struct(
-        F.array_position(calendar, F.col("price_date")).cast("int").alias("place"),
-        F.col("daily_return").alias("value"),
-    )
+    calendar = prices.sparkSession.createDataFrame(enumerate(days, 1), "place int, price_date date")
+    entry = F.struct("place", F.col("daily_return").alias("value"))
     sparse = (
         clipped_returns(prices)
+        .join(F.broadcast(calendar), "price_date")
         .select("instrument_id", entry.alias("entry"))
         .groupBy("instrument_id")
         .agg(

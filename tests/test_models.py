@@ -64,6 +64,16 @@ def test_neighbours_are_nearly_the_best_and_their_similarity_exact(spark, data_d
     assert_good_neighbours(found, true_profiles(data_dir)[0])
 
 
+def test_tiny_tiles_find_the_same_neighbours(spark, large_dir):
+    profiles = return_profiles(Tables(spark, large_dir).prices)
+    whole, tiled = (
+        similar_instruments(profiles, 5, seed=1, members_per_tile=size).toPandas()
+        for size in (4096, 4)
+    )
+    assert_good_neighbours(tiled, true_profiles(large_dir)[0])
+    assert tiled.similarity.mean() == pytest.approx(whole.similarity.mean())
+
+
 @pytest.mark.parametrize(("patterns", "copies"), [(3, 1), (2, 200)])
 def test_neighbours_among_very_few_or_many_equal_profiles(spark, tmp_path, patterns, copies):
     data_dir = copies_of(tmp_path, patterns, copies)
@@ -97,7 +107,11 @@ def test_equal_profiles_share_a_cluster(spark, tmp_path):
     assert found.selectExpr("instrument_id % 3", "cluster_id").distinct().count() == 3
 
 
-def test_factors_equal_a_singular_value_decomposition(spark, data_dir, out_dir):
+@pytest.mark.parametrize("most_directions", [240, 24])
+def test_factors_equal_a_singular_value_decomposition(
+    spark, monkeypatch, data_dir, out_dir, most_directions
+):
+    monkeypatch.setattr("fundlake.models.factors._MOST_DIRECTIONS", most_directions)
     profiles, counts = true_profiles(data_dir)
     directions = np.linalg.svd(profiles.to_numpy(), full_matrices=False).Vh[:3]
     found = queries.return_factors(spark, data_dir, out_dir).toPandas()
