@@ -17,7 +17,7 @@ from fundlake.operators.fifo import match_first_in
 from fundlake.operators.graph import connected_components, shortest_depths
 from fundlake.operators.ids import assign_ids, repeat_daily
 from fundlake.operators.ranking import later_duplicates, running_total
-from fundlake.operators.set_groups import similar_groups
+from fundlake.operators.set_groups import candidate_pairs, similar_groups
 from fundlake.operators.set_overlap import overlapping_sets, shareable_members
 from fundlake.schema import REPORT_RUNS
 from tests.support import rows_of
@@ -194,3 +194,12 @@ def test_similar_groups_are_exact_when_crowds_are_linked_first(spark, min_simila
             groups |= dict.fromkeys(joined, joined)
     found = similar_groups(members_of(spark, sets), min_similarity, crowd=20)
     assert rows_of(found) == sorted((key, min(group)) for key, group in groups.items())
+
+
+@pytest.mark.parametrize("size", [6, 10])
+def test_dissimilar_sets_with_two_popular_items_are_no_candidates(spark, size):
+    members = spark.range(50_000 * size).selectExpr(
+        f"id div {size} AS set_id", f"if(id % {size} < 2, id % {size}, id) AS item"
+    )
+    unsettled = shareable_members(members).withColumn("settled", F.lit(False))
+    assert candidate_pairs(unsettled, 0.25).count() == 0
