@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import inspect
+import json
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from typing import get_args
 
@@ -12,7 +13,13 @@ from fundlake.catalog import Job, all_jobs
 from fundlake.defaults import NOW, REPORT_DAY, TODAY
 from fundlake.session import build_session
 
-_FROM_TEXT = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_FROM_TEXT = {
+    str: str,
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    dict[str, str]: json.loads,
+}
 
 
 def _parameters(job: Job) -> tuple[inspect.Parameter, list[inspect.Parameter]]:
@@ -21,10 +28,10 @@ def _parameters(job: Job) -> tuple[inspect.Parameter, list[inspect.Parameter]]:
     return source, options
 
 
-def _parser() -> ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> ArgumentParser:
     parser = ArgumentParser(prog="fundlake", description="Fund valuation and client reporting.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         source, options = _parameters(job)
@@ -56,12 +63,13 @@ def job_arguments(job: Job, given: dict[str, object], now: datetime) -> dict[str
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
+    given = vars(_parser(jobs).parse_args(argv))
     now = given.pop("now") or datetime.now(UTC)
     if now.tzinfo:
         now = now.astimezone(UTC).replace(tzinfo=None)
-    job = all_jobs()[given["job"]]
+    job = jobs[given["job"]]
     result = job(build_session(), given["source"], **job_arguments(job, given, now))
     if given["save"]:
         result.write.parquet(given["save"])

@@ -47,10 +47,17 @@ def is_too_long(field: Field) -> Column:
     return F.octet_length(field.name) > field.max_bytes
 
 
+def as_stored(field: Field) -> Column:
+    """The value in its declared type, rounded with halves away from zero; null if it can't be."""
+    value = F.col(field.name)
+    if field.max_digits:
+        value = value.try_cast(f"decimal({field.max_digits},0)")
+    return value.try_cast(field.type)
+
+
 def does_not_fit(field: Field) -> Column:
     """True for a value that the declared type cannot hold, even after rounding."""
-    value = F.col(field.name)
-    return value.isNotNull() & value.try_cast(field.type).isNull()
+    return F.isnotnull(field.name) & as_stored(field).isNull()
 
 
 def missing_values(rows: DataFrame, spec: TableSpec, fields: Iterable[Field]) -> DataFrame:

@@ -41,14 +41,19 @@ def assign_ids(batch: DataFrame, id_column: str, order_by: list[str], after: int
 def repeat_daily(
     rows: DataFrame, id_column: str, order_by: list[str], day: str, last_day: date, days: int
 ) -> DataFrame:
-    """Repeat each row on the ``days`` days that end on ``last_day``, with dense ids from 1.
+    """Repeat each row on the ``days`` days that end on ``last_day``, with dense ids from 1."""
+    return repeat_numbered(assign_ids(rows, id_column, order_by), id_column, day, last_day, days)
 
-    Only ``rows`` are sorted and numbered; the ids of their copies follow by arithmetic. They
-    are spread over tasks by the size that they are about to grow to.
+
+def repeat_numbered(
+    numbered: DataFrame, id_column: str, day: str, last_day: date, days: int
+) -> DataFrame:
+    """The same for rows from :func:`assign_ids`; the ids of their copies follow by arithmetic.
+
+    The rows are spread over tasks by the size that they are about to grow to.
     """
-    numbered = assign_ids(rows, id_column, order_by)
     return (
-        numbered.repartition(tasks_for(rows.sparkSession, numbered.count() * days), id_column)
+        numbered.repartition(tasks_for(numbered.sparkSession, numbered.count() * days), id_column)
         .select("*", F.posexplode(rolling_days(last_day, days)).alias("_offset", day))
         .withColumn(id_column, (F.col(id_column) - 1) * days + F.col("_offset") + 1)
         .drop("_offset")

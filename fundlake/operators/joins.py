@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.pruning import at_least_days_of
 from fundlake.session import memory_per_task, shuffle_width
 
 # A hash table takes some thirty times its rows' bytes on file, and gets a quarter of a task.
@@ -78,6 +79,18 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
+def keyed_lookup(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in all its columns, each once; nulls match nothing.
+
+    The days that the keys name are handed to the scan, so that it can skip all others.
+    """
+    wanted = rows
+    for name, kind in keys.dtypes:
+        if kind == "date":
+            wanted = wanted.where(at_least_days_of(keys.select(name))(name))
+    return wanted.join(splittable(keys.distinct()), keys.columns, "semi").select(*rows.columns)
+
+
 def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     """Have ``count`` eight-byte ids broadcast if they are within the session's limit."""
     return F.broadcast(ids) if 8 * count <= _broadcast_limit(ids) else ids

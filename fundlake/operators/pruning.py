@@ -27,9 +27,13 @@ def on_days(days: Iterable[date | None]) -> DayFilter:
 
 
 def at_least_days_of(days: DataFrame) -> DayFilter:
-    """Keep the days in a frame of one column, or all days if they are too many to list.
+    """Keep the days in a frame of one column, or their whole span if they are too many to list.
 
     It is meant for the input of a join on the day, which then does the exact matching.
     """
     found = [day for (day,) in days.distinct().take(_MOST_LISTED_DAYS + 1)]
-    return on_days(found) if len(found) <= _MOST_LISTED_DAYS else lambda _: F.lit(True)
+    if len(found) <= _MOST_LISTED_DAYS:
+        return on_days(found)
+    first, last = days.agg(F.min(days[0]), F.max(days[0])).first()
+    # Whole months, as the ends of those exist in both the old and the reformed calendar.
+    return lambda column: F.col(column).between(first.replace(day=1), F.last_day(F.lit(last)))

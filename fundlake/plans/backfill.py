@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.money import total
 from fundlake.functions.times import month_start
+from fundlake.operators import union_all
 from fundlake.sources.lake import LakeTable
 from fundlake.sources.tables import Store
 from fundlake.valuation.lines import Book, daily_nav
@@ -31,11 +32,15 @@ def backfill(
     """Store the lines of the incomplete months that start ``before`` a day, oldest first.
 
     A month is marked complete in the same step that publishes its lines, so a half-written
-    month never shows and the next run writes it afresh. The mark is its number of input rows, so
-    it is also written afresh once late positions, prices or rates have come. Large months are
-    written one at a time; small ones share a write, up to ``rows_per_write``.
+    month never shows and the next run writes it afresh. The mark names a checksum of its
+    positions, prices and rates, so it is also written afresh once any of those has come late or
+    been corrected. Large months are written one at a time; small ones share a write, up to
+    ``rows_per_write``.
     """
-    sizes = _input_rows_by_month(book)
+    inputs = _inputs_by_month(book)
+    states = {month: f"{month} {rows} {checksum}" for month, rows, checksum in inputs}
+    complete = history.marks()
+    revision = max(complete.values(), default=0) + 1
 
     def write(months: list[date]) -> None:
         def keep(day: str) -> Column:
@@ -47,27 +52,30 @@ def backfill(
         lines = daily_nav(book.dated(keep)).withColumns(
             {"load_run": F.lit(load_run), "month": month_start("position_date")}
         )
-        history.replace(lines, months, {str(month): sizes[month] for month in months})
-
-    complete = history.marks()
-    grown = {month: n for month, n in sizes.items() if n > complete.get(str(month), 0)}
-    pending = {month: n for month, n in grown.items() if month < before}
+        history.replace(lines, months, {states[month]: revision for month in months})
+
+    latest = {state.split()[0]: state for state in sorted(complete, key=complete.get)}
+    pending = {
+        month: rows
+        for month, rows, _ in inputs
+        if month < before and latest.get(str(month)) != states[month]
+    }
     for months in _pack(pending, rows_per_write):
         write(months)
     if not history.exists():
         write([])
 
 
-def _input_rows_by_month(book: Book) -> dict[date, int]:
-    """The number of positions, prices and rates in each month, oldest first."""
-    days = (
-        book.positions.select("position_date")
-        .union(book.prices.select("price_date"))
-        .union(book.fx_rates.select("rate_date"))
-        .groupBy("position_date")
-        .count()
+def _inputs_by_month(book: Book) -> list[tuple[date, int, int]]:
+    """Each month with the number and a checksum of its positions, prices and rates, in order."""
+    dated = {"position_date": book.positions, "price_date": book.prices, "rate_date": book.fx_rates}
+    return sorted(
+        union_all(rows.select(month_start(day), F.xxhash64("*")) for day, rows in dated.items())
+        .toDF("month", "hash")
+        .groupBy("month")
+        .agg(F.count("*"), F.bit_xor("hash"))
+        .collect()
     )
-    return dict(sorted(days.groupBy(month_start("position_date")).sum("count").collect()))
 
 
 def _pack(sizes: dict[date, int], limit: int) -> Iterator[list[date]]:

@@ -3,7 +3,7 @@
 from fundlake.market.expected_sql import FEED
 from fundlake.portfolio.expected_sql import LATEST, SNAPSHOTS
 from fundlake.reporting.expected_sql import ACTIVE, REQUESTED
-from fundlake.schema import STORED
+from fundlake.schema import STORED, TableSpec
 from fundlake.valuation.expected_sql import LINES, RESTATED_LINES
 
 _RANGE_OF = "if(year({0}) >= 2026, 'p_future', 'p' || greatest(year({0}), 2023))"
@@ -155,3 +155,74 @@ SELECT *, (SELECT count(*) FROM active a WHERE a.fund_id = c.fund_id AND unvalue
     AS reports_queued
 FROM closes c
 """
+
+_NIGHTS = f"""{LINES}, {RESTATED_LINES}, {ACTIVE},
+owed AS (
+    SELECT DISTINCT run_date, client_id, fund_id
+    FROM (FROM active, (SELECT run_date FROM report_runs UNION SELECT DATE '2026-01-31'))
+    ANTI JOIN (FROM report_runs WHERE status = 'COMPLETED') USING (run_date, client_id, fund_id)
+    WHERE subscribed_at IS NULL OR subscribed_at::DATE <= run_date
+),
+ready AS (
+    SELECT night, p.fund_id, p.position_date AS run_date, sum(nav_usd) AS nav_usd
+    FROM (FROM positions, (VALUES (1), (2)) nights(night)) p
+    LEFT JOIN (SELECT 1 AS night, position_id, nav_usd FROM lines
+               UNION ALL SELECT 2, position_id, nav_usd FROM restated_lines)
+        USING (night, position_id)
+    GROUP BY ALL HAVING count(*) = count(nav_usd)
+)"""
+
+_NEW_RUN_ID = """if(nav_usd IS NULL, NULL, (SELECT greatest(max(run_id), 0) FROM report_runs)
+    + row_number() OVER (ORDER BY night NULLS LAST, run_date, client_id, fund_id)) AS run_id"""
+
+REPORTING_NIGHT = f"""
+WITH {_NIGHTS}
+SELECT run_date, client_id, fund_id, {_NEW_RUN_ID}, nav_usd
+FROM owed LEFT JOIN (FROM ready WHERE night = 2) USING (fund_id, run_date)
+"""
+
+REPORTING_CYCLE = f"""
+WITH {_NIGHTS}
+SELECT run_date, client_id, fund_id, night, {_NEW_RUN_ID}, nav_usd
+FROM owed
+LEFT JOIN (SELECT DISTINCT ON (fund_id, run_date) * FROM ready ORDER BY night)
+    USING (fund_id, run_date)
+"""
+
+PUBLISH_CATALOG = f"""
+WITH {LINES}
+SELECT 'v_daily_nav' AS entity, position_date AS business_date, count(*) AS row_count,
+       sum(nav_usd)::DECIMAL(38,8) AS amount_sum
+FROM lines GROUP BY ALL
+""" + "\n".join(
+    f"UNION ALL SELECT '{spec.name.removeprefix('fund_')}', {spec.date_column or 'NULL::DATE'}, "
+    f"count(*), sum({spec.amount_column or 'NULL::INT'})::DECIMAL(38,8) "
+    f"FROM {spec.name} GROUP BY ALL HAVING count(*) > 0"
+    for spec in STORED
+)
+
+
+def _judged(spec: TableSpec) -> str:
+    missing = [f"coalesce({f.name}::VARCHAR, '') = ''" for f in spec.fields if f.required]
+    large = [f"strlen({f.name}) > {f.max_bytes}" for f in spec.fields if f.max_bytes]
+    large += [f"{f.name} NOT BETWEEN -9 AND 9" for f in spec.fields if f.name == "is_active"]
+    lost = [
+        f"{f.name} NOT IN (SELECT row_key FROM judged_{f.parent} WHERE reason IS NULL)"
+        for f in spec.fields
+        if f.parent
+    ]
+    key = ", ".join(spec.unique or [spec.id_column])
+    return f"""judged_{spec.name} AS (
+    SELECT '{spec.name}' AS entity, {spec.id_column} AS row_key, coalesce(fault, if(
+        row_number() OVER (PARTITION BY fault, {key} ORDER BY {spec.id_column}) > 1,
+        'REPEATED', NULL)) AS reason
+    FROM (SELECT *, CASE WHEN {" OR ".join(missing)} THEN 'REQUIRED'
+                         WHEN {" OR ".join(large) or "false"} THEN 'SIZE'
+                         WHEN {" OR ".join(lost) or "false"} THEN 'PARENT' END AS fault
+          FROM {spec.name})
+)"""
+
+
+CURATE_STORE = f"WITH {', '.join(map(_judged, STORED))}\n" + " UNION ALL ".join(
+    f"SELECT * FROM judged_{spec.name}" for spec in STORED
+)

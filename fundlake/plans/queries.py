@@ -8,7 +8,7 @@ shared folder.
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,16 +16,20 @@ from fundlake.defaults import NOW, REPORT_DAY, ROLLING_DAYS
 from fundlake.operators import union_all
 from fundlake.plans import (
     backfill,
+    curation,
+    cycle,
     landing,
     master_data,
     nightly,
     price_loads,
+    publishing,
     rebuild,
     roll_forward,
 )
 from fundlake.quality.counts import control_totals, null_counts, row_counts
 from fundlake.schema import BY_NAME, POSITIONS, PRICES, STORED
 from fundlake.sources.delimited import read_delimited
+from fundlake.sources.files import Folder
 from fundlake.sources.jdbc import ROWS_PER_SLICE, Database
 from fundlake.sources.loading import checked_load, with_actions
 from fundlake.sources.ranges import DECLARED_RANGES, DateRanges
@@ -98,9 +102,33 @@ def load_master_data(
 
 def bronze_land(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the nine stored tables unchanged, and count the rows and nulls of each column."""
-    store = Store(spark, out_dir)
-    landing.land(Tables(spark, data_dir), store)
-    return union_all(null_counts(store.read(spec), spec.name) for spec in STORED)
+    landed = landing.land(Tables(spark, data_dir), Store(spark, out_dir).root)
+    return union_all(null_counts(rows, spec.name) for spec, rows in landed.items())
+
+
+def curate_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the nine tables without the rows that break a rule or depend on one that does.
+
+    Those go to a quarantine. Returns every row's id with its reason, which is null if it was kept.
+    """
+    return curation.curate(Tables(spark, data_dir), Store(spark, out_dir).root)
+
+
+def publish_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source_names: dict[str, str] | None = None,
+    published_names: dict[str, str] | None = None,
+) -> DataFrame:
+    """Publish the nine tables and the valuation view for other sessions to query by name.
+
+    Both mappings rename tables, by declared name; fund_clients is published as clients unless they
+    say otherwise. Returns the daily totals that a fresh session finds in the folder.
+    """
+    root, names = Store(spark, out_dir).root, publishing.PUBLISHED_NAMES | (published_names or {})
+    publishing.publish(Tables(spark, data_dir, source_names), root, names)
+    return publishing.Catalog(spark.newSession(), root).daily_totals()
 
 
 def bronze_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,8 +144,9 @@ def landing_reconciliation(spark: SparkSession, extract_dir: str, landed_dir: st
     Landing by highest id sees neither updates nor deletions; this shows when a table has to be
     landed afresh.
     """
-    extract, store = Tables(spark, extract_dir), Store(spark, landed_dir)
-    landed = {spec: store.read(spec) for spec in STORED if store.table(spec).exists()}
+    extract, earlier = Tables(spark, extract_dir), Tables(spark, landed_dir)
+    names = Folder(spark, landed_dir).names()
+    landed = {spec: earlier.read(spec) for spec in STORED if spec.name in names}
     if not landed:
         raise FileNotFoundError(f"No table has been landed in {landed_dir}")
     fresh = {spec: extract.read(spec) for spec in landed}
@@ -131,16 +160,19 @@ def database_extract(
     user: str | None = None,
     password_variable: str | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
+    table_names: dict[str, str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Land the nine tables from a JDBC database in parallel slices, and total what arrived.
 
     The password is read from the environment variable that ``password_variable`` names, so
-    that it appears on no command line.
+    that it appears on no command line. ``table_names`` gives the database's name for tables that
+    it calls differently, such as {"fund_clients": "clients"}. ``options`` go to the JDBC source.
     """
     password = os.environ[password_variable] if password_variable else None
-    store = Store(spark, out_dir)
-    landing.land(Database(spark, url, user, password, rows_per_slice), store)
-    return union_all(control_totals(store.read(spec), spec) for spec in STORED)
+    source = Database(spark, url, user, password, rows_per_slice, table_names or {}, options or {})
+    landed = landing.land(source, Store(spark, out_dir).root)
+    return union_all(control_totals(rows, spec) for spec, rows in landed.items())
 
 
 def extract_file_scan(
@@ -157,9 +189,7 @@ def range_partition_write(
     ranges: DateRanges = DECLARED_RANGES,
 ) -> DataFrame:
     """Store positions and prices with one folder per date range, and total each range."""
-    store = Store(spark, out_dir, ranges)
-    landing.refresh(Tables(spark, data_dir), store, landing.RANGE_SPLIT)
-    return landing.range_totals(store)
+    return landing.split_by_range(Tables(spark, data_dir), Store(spark, out_dir).root, ranges)
 
 
 def date_range_scan(
@@ -238,3 +268,36 @@ def nightly_close(
 ) -> DataFrame:
     """Merge the feed, value the day, and queue reports for the funds that are fully priced."""
     return nightly.close_day(Tables(spark, data_dir), Store(spark, out_dir), day, now)
+
+
+def reporting_night(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    day: date = REPORT_DAY,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Run one night of the reporting service: merge, value, and deliver what is owed and priced.
+
+    Returns the reports that were owed tonight, with the run and value of those delivered.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    cycle.run_night(tables, store, day, now, tables.price_feed)
+    return cycle.deliveries(store, now.date()).drop("night")
+
+
+def reporting_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    day: date = REPORT_DAY,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Run the reporting service for two nights, the first before the feed arrives.
+
+    Returns each owed report with the night, run and value of its delivery, if there was one.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    cycle.run_night(tables, store, day, now)
+    cycle.run_night(tables, store, day, now + timedelta(days=1), tables.price_feed)
+    return cycle.deliveries(store, now.date())

@@ -9,8 +9,9 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundlake.portfolio.history import position_snapshots, usable_holdings
+from fundlake.portfolio.history import numbered_holdings, on_every_day, usable_holdings
 from fundlake.reporting.schedule import REPORT, completed_manifest
 from fundlake.reporting.subscriptions import active_subscriptions, requested_pairs
 from fundlake.schema import (
@@ -26,7 +27,7 @@ from fundlake.schema import (
     SUBSCRIPTIONS,
     TableSpec,
 )
-from fundlake.session import in_parallel
+from fundlake.session import checkpoint, in_parallel, together
 from fundlake.sources.files import Folder
 from fundlake.sources.loading import (
     LoadRejected,
@@ -81,28 +82,34 @@ def rebuild(source: Tables, store: Store, now: datetime, days: int) -> DataFrame
 
 def _steps(source: Tables, store: Store, now: datetime, days: int) -> list[_Step]:
     """How each table is made and checked, parents before children."""
-    pairs = requested_pairs(source.subscription_rules, source.fund_clients, source.funds)
+    clients, funds = source.fund_clients, source.funds
+    pairs, holdings = together(
+        store.spark,
+        lambda: checkpoint(requested_pairs(source.subscription_rules, clients, funds)),
+        lambda: numbered_holdings(usable_holdings(source.holdings, funds, source.instruments)),
+    )
 
     def subscriptions() -> DataFrame:
         return as_new_rows(pairs, store.table(SUBSCRIPTIONS), now)
 
-    def positions() -> DataFrame:
-        usable = usable_holdings(source.holdings, source.funds, source.instruments)
-        return position_snapshots(usable, now.date(), days)
+    def holding_violations(_positions: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+        """All days hold the same, so the rules are checked on one."""
+        one_day = holdings.withColumn("position_date", F.lit(now.date()))
+        return new_row_violations(one_day, spec, parents)
 
     def known_prices() -> DataFrame:
         return source.prices.join(source.instruments, "instrument_id", "semi")
 
     def runs() -> DataFrame:
         subscribed = apply_defaults(pairs, SUBSCRIPTIONS, now)
-        active = active_subscriptions(subscribed, source.fund_clients, source.funds)
+        active = active_subscriptions(subscribed, clients, funds)
         return as_new_rows(completed_manifest(active, now), store.table(REPORT_RUNS), now, REPORT)
 
     copied = (CLIENTS, FUNDS, INSTRUMENTS, FX_RATES, BENCHMARK_VALUES)
     return [
         *(_Step(spec, partial(source.read, spec), copied_row_violations) for spec in copied),
         _Step(SUBSCRIPTIONS, subscriptions, new_row_violations),
-        _Step(POSITIONS, positions, new_row_violations),
+        _Step(POSITIONS, partial(on_every_day, holdings, now.date(), days), holding_violations),
         _Step(PRICES, known_prices, copied_row_violations),
         _Step(REPORT_RUNS, runs, new_row_violations),
     ]

@@ -27,8 +27,8 @@ def roll_forward(current: DeclaredTable, archive: DeclaredTable, new_day: date,
     """Carry the latest non-zero positions to ``new_day``, and archive what leaves the window.
 
     Expired rows are published in the archive before they leave the current table, and both
-    writes are marked with the day, so after a stop the job can simply be run again. Only the
-    date ranges that can hold expired rows are rewritten.
+    writes are marked with the day, so after a stop the job can simply be run again. The days that
+    stay are not rewritten.
     """
     marks = {"rolled_to": new_day.toordinal()}
     if current.reached(marks):
@@ -48,12 +48,12 @@ def roll_forward(current: DeclaredTable, archive: DeclaredTable, new_day: date,
 
     last_expired = new_day - days * _DAY
     is_expired = F.col("position_date") <= last_expired
-    old_ranges = current.ranges.covering(date.min, last_expired) if current.exists() else None
-    old_rows = current.rows(old_ranges)
+    old_days = current.days(last=last_expired)
+    old_rows = current.rows(old_days)
     new_rows, _ = together(
         current.spark, number_new_rows, lambda: archive.append(old_rows.where(is_expired), marks)
     )
-    current.replace(old_rows.where(~is_expired).unionByName(new_rows), old_ranges, marks)
+    current.replace(old_rows.where(~is_expired).unionByName(new_rows), old_days, marks)
 
 
 def days_by_store(current: DeclaredTable, archive: DeclaredTable) -> DataFrame:

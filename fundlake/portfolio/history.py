@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.operators.gaps import series_gaps
-from fundlake.operators.ids import repeat_daily
+from fundlake.operators.ids import assign_ids, repeat_numbered
 from fundlake.schema import POSITIONS
 from fundlake.valuation.lines import FUND_DAY, latest_position_date
 
@@ -30,7 +30,15 @@ def usable_holdings(holdings: DataFrame, funds: DataFrame, instruments: DataFram
 
 def position_snapshots(usable: DataFrame, last_day: date, days: int) -> DataFrame:
     """Each usable holding as a position on every calendar day of the rolling window."""
-    daily = repeat_daily(usable, "position_id", HOLDING, "position_date", last_day, days)
+    return on_every_day(numbered_holdings(usable), last_day, days)
+
+
+def numbered_holdings(usable: DataFrame) -> DataFrame:
+    return assign_ids(usable, "position_id", HOLDING)
+
+
+def on_every_day(numbered: DataFrame, last_day: date, days: int) -> DataFrame:
+    daily = repeat_numbered(numbered, "position_id", "position_date", last_day, days)
     return daily.select(*POSITIONS.columns)
 
 

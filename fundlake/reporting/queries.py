@@ -15,8 +15,8 @@ from fundlake.market import feed
 from fundlake.reporting import render, runs, schedule, statements, subscriptions
 from fundlake.schema import REPORT_RUNS, SUBSCRIPTIONS
 from fundlake.session import checkpoint
-from fundlake.sources.lake import LakeTable
 from fundlake.sources.loading import insert
+from fundlake.sources.plain import replace_files
 from fundlake.sources.tables import Store, Tables
 from fundlake.valuation.lines import Book
 
@@ -122,10 +122,8 @@ def client_report_export(
     records = statements.report_records(
         Book.of(tables), tables.client_fund_subscriptions, tables.fund_clients, day
     )
-    folder = f"{Store(spark, out_dir).root}/report_records/{day}"
-    export = LakeTable(spark, folder, file_format="json")
-    export.replace(records)
-    return export.read()
+    exports = f"{Store(spark, out_dir).root}/report_records"
+    return replace_files(records, exports, str(day), file_format="json")
 
 
 def render_client_reports(
@@ -138,10 +136,7 @@ def render_client_reports(
     """Render a PDF per active subscription at its report path; logs and returns the runs."""
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     run_log = store.table(REPORT_RUNS).start_from(tables.report_runs)
-    texts = render.report_texts(
-        Book.of(tables), tables.client_fund_subscriptions, tables.fund_clients, day
-    )
-    logged = render.render_reports(texts, store.root, run_log, day, now)
+    logged = render.render_day(tables, store.root, run_log, day, now)
     return logged.select("run_id", *schedule.REPORT, "status", "file_path", "error_message")
 
 

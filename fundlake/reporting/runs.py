@@ -18,8 +18,7 @@ from fundlake.functions.times import (
     timestamp,
 )
 from fundlake.operators import union_all
-from fundlake.operators.joins import splittable
-from fundlake.operators.pruning import at_least_days_of
+from fundlake.operators.joins import keyed_lookup, splittable
 from fundlake.operators.ranking import running_total
 from fundlake.reporting.schedule import REPORT, report_path
 from fundlake.reporting.subscriptions import PAIR, is_active
@@ -192,18 +191,16 @@ def rows_behind_failures(tables: Tables) -> DataFrame:
     runs = tables.report_runs
     failed = runs.where(F.col("status") == FAILED)
     with_currency = failed.join(tables.fund_clients, "client_id")
-    on_failed_day = at_least_days_of(failed.select("run_date"))
-    positions = tables.positions.where(on_failed_day("position_date"))
 
     def fetch(rows: DataFrame, keys: DataFrame, **matches: str) -> DataFrame:
-        wanted = keys.select(*matches.values()).toDF(*matches).distinct()
-        return rows.join(splittable(wanted), list(matches), "semi").select(rows.columns[0])
+        wanted = keys.select(*matches.values()).toDF(*matches)
+        return keyed_lookup(rows, wanted).select(rows.columns[0])
 
     paths = {
         "runs_by_status": failed.select("run_id"),
         "runs_by_client_date": fetch(runs, failed, client_id="client_id", run_date="run_date"),
         "positions_by_fund_date": fetch(
-            positions, failed, fund_id="fund_id", position_date="run_date"
+            tables.positions, failed, fund_id="fund_id", position_date="run_date"
         ),
         "subscriptions_by_client": fetch(
             tables.client_fund_subscriptions.where(is_active()), failed, client_id="client_id"

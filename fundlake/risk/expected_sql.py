@@ -134,3 +134,37 @@ SELECT fund_id, instrument_id, min(position_date) AS first_date, max(position_da
        min(days_back) = 1 AS still_open
 FROM breaches GROUP BY fund_id, instrument_id, spell
 """
+
+RETURN_CONTRIBUTION = """
+WITH closes AS (
+    SELECT DISTINCT ON (instrument_id, price_date) * FROM prices ORDER BY price_id DESC
+),
+rates AS (
+    SELECT DISTINCT ON (from_currency, rate_date) * FROM fx_rates
+    WHERE to_currency = 'USD' ORDER BY fx_rate_id DESC
+),
+usd_prices AS (
+    SELECT instrument_id, price_date,
+           close_price::DECIMAL(19,6) * if(currency = 'USD', 1, rate) AS price
+    FROM closes LEFT JOIN rates ON (from_currency, rate_date) = (currency, price_date)
+    WHERE close_price > 0 AND (currency = 'USD' OR rate > 0)
+),
+held AS (
+    SELECT fund_id, p.instrument_id, t.price_date AS day,
+           date_trunc('month', t.price_date)::DATE AS month_start,
+           quantity * y.price AS opening, quantity * t.price AS closing
+    FROM positions p SEMI JOIN funds USING (fund_id)
+    JOIN usd_prices y ON y.instrument_id = p.instrument_id AND y.price_date = position_date
+    JOIN usd_prices t ON t.instrument_id = p.instrument_id AND t.price_date = position_date + 1
+),
+days AS (
+    SELECT fund_id, day, sum(opening) AS total,
+           coalesce(product(sum(closing) / sum(opening)) OVER (
+               PARTITION BY fund_id, month_start ORDER BY day
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS growth
+    FROM held GROUP BY fund_id, month_start, day HAVING sum(opening) > 0 AND sum(closing) > 0
+)
+SELECT fund_id, month_start, instrument_id, count(DISTINCT day) AS day_count,
+       sum((closing - opening) / total * growth) AS contribution
+FROM held JOIN days USING (fund_id, day) GROUP BY ALL
+"""

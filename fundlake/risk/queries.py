@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.risk import limits, performance, scenarios
+from fundlake.risk import contribution, limits, performance, scenarios
 from fundlake.sources.tables import Tables
 from fundlake.valuation.lines import Book
 
@@ -30,6 +30,11 @@ def fund_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.monthly_ranking(_returns(tables), tables.funds)
 
 
+def return_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which holdings made or lost each fund's monthly return, in parts that add up to it."""
+    return contribution.return_contribution(Book.read(spark, data_dir))
+
+
 def fund_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's compounded growth and its worst fall from a peak."""
     return performance.drawdown(_returns(Tables(spark, data_dir)))

@@ -6,6 +6,7 @@ loads and audits all work from these declarations.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from enum import Enum
 
@@ -29,6 +30,7 @@ class Field:
     required: bool = False
     default: str | int | Default | None = None
     max_bytes: int | None = None
+    max_digits: int | None = None
     parent: str | None = None
     listed: tuple[str, ...] = ()
 
@@ -77,7 +79,7 @@ def _stamp(name: str) -> Field:
     return Field(name, "timestamp_ntz", default=Default.CLOCK)
 
 
-_ACTIVE_FLAG = Field("is_active", "int", default=1)
+_ACTIVE_FLAG = Field("is_active", "int", default=1, max_digits=1)
 
 PENDING, RUNNING, COMPLETED, FAILED = "PENDING", "RUNNING", "COMPLETED", "FAILED"
 OPEN_STATUSES = (PENDING, RUNNING)
@@ -276,3 +278,18 @@ STORED = (
 )
 INBOUND = (SUBSCRIPTION_RULES, HOLDINGS, PRICE_FEED)
 BY_NAME = {spec.name: spec for spec in STORED + INBOUND}
+
+# The usual ways of looking rows up, as a table and the columns of the key.
+ACCESS_PATHS = {
+    "positions_by_fund_date": (POSITIONS, ("fund_id", "position_date")),
+    "rates_by_date_currency": (FX_RATES, ("rate_date", "from_currency")),
+    "runs_by_client_date": (REPORT_RUNS, ("client_id", "run_date")),
+    "runs_by_status": (REPORT_RUNS, ("status",)),
+    "subscriptions_by_client": (SUBSCRIPTIONS, ("client_id", "is_active")),
+}
+
+
+def parents_first(specs: Collection[TableSpec]) -> tuple[list[TableSpec], list[TableSpec]]:
+    """The tables that link to no other, and those that do."""
+    children = [spec for spec in specs if any(field.parent for field in spec.fields)]
+    return [spec for spec in specs if spec not in children], children

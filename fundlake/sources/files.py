@@ -1,8 +1,10 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Folders and small metadata files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def has_any(self, pattern: str) -> bool:
+        return bool(self._files.globStatus(self._path(pattern)))
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it doesn't exist."""
         if not self.has(subfolder):
@@ -39,14 +44,30 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path(name)):
-            raise FileExistsError(self._path(name).toString())
+        self._rename(draft, name)
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """Name a new subfolder to fill, which then takes the place of ``name``.
+
+        What had that name before is kept under ``_replaced``.
+        """
+        version = f"{name}-{uuid.uuid4().hex}"
+        yield f"_drafts/{version}"
+        if self.has(name):
+            self._files.mkdirs(self._path("_replaced"))
+            self._rename(name, f"_replaced/{version}")
+        self._rename(f"_drafts/{version}", name)
+
+    def _rename(self, old: str, new: str) -> None:
+        if self.has(new) or not self._files.rename(self._path(old), self._path(new)):
+            raise FileExistsError(self._path(new).toString())
 
     def _path(self, name: str):
         return self._path_class(self._root, name)

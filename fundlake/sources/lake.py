@@ -4,7 +4,7 @@ Spark's own save modes are not enough for jobs that may be stopped: ``overwrite`
 old files before the new ones exist, and a repeated ``append`` doubles rows. So each write goes
 to a folder of its own, and counts only once a small version file lists it::
 
-    prices/load=3-5f0c.../range_name=p2025/part-*.parquet
+    prices/load=3-5f0c.../range_name=p2025/price_date=2025-12-31/part-*.parquet
     prices/_versions/000000003.json
 
 Nothing is ever removed. Folders that no longer count are reported by
@@ -66,22 +66,20 @@ class LakeTable:
     reached does nothing, which is what makes a restarted job safe.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self.file_format = file_format
+        self._levels = [partition_by] if partition_by else []
         self._folder = Folder(spark, self.path)
 
     def exists(self) -> bool:
         return bool(self._current().layout)
 
+    def was_begun(self) -> bool:
+        """True if the folder is that of a lake table, even of a dropped or unfinished one."""
+        return self._folder.has(_VERSIONS) or self._folder.has_any(f"{_LOAD}=*")
+
     def marks(self) -> Marks:
         return self._current().marks
 
@@ -96,10 +94,9 @@ class LakeTable:
         schema = StructType.fromJson(version.layout["schema"])
         folders = version.folders_of(partitions)
         return (
-            self.spark.read.format(version.layout["format"])
-            .schema(StructType([*schema.fields, StructField(_LOAD, StringType())]))
+            self.spark.read.schema(StructType([*schema.fields, StructField(_LOAD, StringType())]))
             .option("basePath", self.path)
-            .load([f"{self.path}/{folder}" for folder in folders])
+            .parquet(*(f"{self.path}/{folder}" for folder in folders))
             .select(*schema.names)
         )
 
@@ -131,14 +128,15 @@ class LakeTable:
         if kept and layout != version.layout:
             raise ValueError(f"The rows or their split don't fit the table at {self.path}")
         number = version.number + 1
-        folders = kept + self._write(rows, number)
-        self._publish(_Version(number, layout, folders, version.marks | (marks or {})))
+        load = f"{_LOAD}={number}-{uuid.uuid4().hex}"
+        noted = version.marks | self._write(rows, load, adding=bool(kept)) | (marks or {})
+        self._publish(_Version(number, layout, kept + self._partitions_in(load), noted))
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as one load; the marks stay."""
         rows = self.read()
         if self._layout_of(rows) != self._current().layout:
-            raise ValueError(f"Open {self.path} with the split and format that it was written with")
+            raise ValueError(f"Open {self.path} with the split that it was written with")
         keys = [self.partition_by] if self.partition_by else []
         self.replace(rows.hint("rebalance", *keys))
 
@@ -161,20 +159,19 @@ class LakeTable:
     def _layout_of(self, rows: DataFrame) -> dict:
         """What all published files must have in common."""
         schema = StructType([StructField(f.name, f.dataType) for f in rows.schema]).toNullable()
-        return {
-            "schema": schema.jsonValue(),
-            "partition_by": self.partition_by,
-            "format": self.file_format,
-        }
-
-    def _write(self, rows: DataFrame, number: int) -> list[str]:
-        load = f"{_LOAD}={number}-{uuid.uuid4().hex}"
-        writer = rows.write.format(self.file_format).option("ignoreNullFields", False)
-        writer.save(f"{self.path}/{load}", partitionBy=self.partition_by)
-        if not self.partition_by:
-            return [load]
-        prefix = f"{self.partition_by}="
-        return [f"{load}/{name}" for name in self._folder.names(load) if name.startswith(prefix)]
+        return {"schema": schema.jsonValue(), "partition_by": self.partition_by}
+
+    def _write(self, rows: DataFrame, load: str, adding: bool) -> Marks:
+        """Write a load, ``adding`` to others or not, and return what is to be noted about it."""
+        rows.write.parquet(f"{self.path}/{load}", partitionBy=self._levels)
+        return {}
+
+    def _partitions_in(self, load: str) -> list[str]:
+        folders = [load]
+        for _ in self._levels:
+            entries = ((outer, name) for outer in folders for name in self._folder.names(outer))
+            folders = [f"{outer}/{name}" for outer, name in entries if "=" in name]
+        return folders
 
     def _current(self) -> _Version:
         """The last version. They are numbered without gaps, so it is found by bisection."""

@@ -14,7 +14,7 @@ from fundlake.operators.ids import assign_ids
 from fundlake.schema import BY_NAME, Default, Field, TableSpec
 from fundlake.session import checkpoint, written
 from fundlake.sources.lake import Marks
-from fundlake.sources.tables import DeclaredTable, Store, Tables, as_declared
+from fundlake.sources.tables import DeclaredTable, Store, Tables
 
 
 class LoadRejected(Exception):
@@ -85,6 +85,10 @@ def with_actions(table: DeclaredTable, changes: DataFrame) -> DataFrame:
     return table.rows().join(actions, key, "left").fillna({"action": "KEPT"})
 
 
+def _as_stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.select(*(constraints.as_stored(field).alias(field.name) for field in spec.fields))
+
+
 def _orphans(rows: DataFrame, spec: TableSpec, parents: Tables) -> list[DataFrame]:
     return [
         constraints.orphans(rows, spec, field, parents.read(BY_NAME[field.parent])).withColumn(
@@ -108,7 +112,7 @@ def new_row_violations(
         else:
             rules[f"{field.name} does not fit"] = constraints.does_not_fit(field)
     # Keys are compared as they would be stored, so "01" and "1" are the same id.
-    typed = rows.selectExpr(*(f"TRY_CAST(`{f.name}` AS {f.type}) `{f.name}`" for f in spec.fields))
+    typed = _as_stored(rows, spec)
     found = [constraints.broken_row_rules(rows, spec, rules), *_orphans(typed, spec, parents)]
     if spec.unique:
         found.append(constraints.clashing_keys(typed, spec))
@@ -120,14 +124,15 @@ def new_row_violations(
 def copied_row_violations(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """What can go wrong in extracting rows that a database has already checked.
 
-    Rows can be delivered twice, a column can be lost, and a parent can be missing because
-    tables are extracted one after another.
+    A row can be delivered twice, or again under a new id. A column can be lost, and a parent can
+    be missing because tables are extracted one after another.
     """
     nulls = {f"{f.name} is missing": F.isnull(f.name) for f in spec.fields if f.required}
     return union_all(
         [
             constraints.broken_row_rules(rows, spec, nulls),
             constraints.bad_ids(rows, spec).drop("row_count"),
+            *([constraints.clashing_keys(rows, spec)] if spec.unique else []),
             *_orphans(rows, spec, parents),
         ]
     )
@@ -159,5 +164,5 @@ def checked_load(
     rows = as_new_rows(batch, table, now, order_by)
     if error := rejection(spec, new_row_violations(rows, spec, store, table.rows())):
         raise error
-    table.append(rows)
-    return as_declared(rows, spec)
+    table.append(stored := _as_stored(rows, spec))
+    return stored

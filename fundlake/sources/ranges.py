@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from dataclasses import dataclass
 from datetime import date
 
@@ -34,7 +33,7 @@ class DateRanges:
 
     @classmethod
     def monthly(cls, first_year: int, last_year: int) -> DateRanges:
-        """Finer ranges for large stores, where a correction should rewrite only a month."""
+        """Finer ranges, for stores that are archived or handed out month by month."""
         return cls(
             tuple(
                 (f"p{year}_{month:02}", date(year + month // 12, month % 12 + 1, 1))
@@ -65,11 +64,5 @@ class DateRanges:
         below = (F.when(day < limit, name) for name, limit in self.bounds)
         return F.coalesce(*below, F.lit(self.rest))
 
-    def covering(self, first: date, last: date) -> list[str]:
-        """The names of the ranges that the days from ``first`` to ``last`` touch."""
-        if last < first:
-            return []
-        return self.names[bisect_right(self._limits, first) : bisect_right(self._limits, last) + 1]
-
 
 DECLARED_RANGES = DateRanges.yearly(2023, 2025)

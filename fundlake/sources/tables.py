@@ -5,41 +5,39 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.joins import broadcast_if_few
-from fundlake.schema import BY_NAME, TableSpec
+from fundlake.operators.pruning import on_days
+from fundlake.schema import BY_NAME, TableSpec, parents_first
 from fundlake.session import in_parallel, new_folder
 from fundlake.sources.files import Folder
 from fundlake.sources.lake import LakeTable, Marks
 from fundlake.sources.ranges import DECLARED_RANGES, RANGE_COLUMN, DateRanges
 
+HIGHEST_ID = "highest_id"
+
 
 def as_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The declared columns of ``rows``, in their declared order and types."""
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in spec.fields))
 
 
-def _is_in(ranges: Iterable[object] | None) -> Column:
-    """True for the rows in the named ranges; ``None`` names them all."""
-    if ranges is None:
-        return F.lit(True)
-    names = list(ranges)
-    return F.col(RANGE_COLUMN).isin(names) if names else F.lit(False)
-
-
 class DeclaredTable(LakeTable):
     """A lake table that is written with the columns, types and layout of its declaration.
 
-    A range-split table keeps the ranges that it was written with. Other ``ranges`` take effect
-    when it is replaced as a whole.
+    A range-split table has one folder per day within those of its ranges. Days are its
+    partitions, so any filter on the date skips the others, and a change rewrites only its own.
+    It keeps the ranges that it was written with; others take effect when it is replaced as a whole.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, ranges: DateRanges | None = None
     ):
-        super().__init__(spark, path, RANGE_COLUMN if spec.range_split else None)
+        super().__init__(spark, path, spec.date_column if spec.range_split else None)
+        if spec.range_split:
+            self._levels.insert(0, RANGE_COLUMN)
         self.spec = spec
         self.ranges = ranges or self._stored_ranges()
         self._opening: DataFrame | None = None
@@ -62,7 +60,7 @@ class DeclaredTable(LakeTable):
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         if self._opening is None:
             return super().read(partitions)
-        return self._opening.where(_is_in(partitions))
+        return self._opening.where(self._is_in(partitions))
 
     def replace(
         self,
@@ -71,40 +69,58 @@ class DeclaredTable(LakeTable):
         marks: Marks | None = None,
     ) -> None:
         if self._opening is not None:
-            rows = self._opening.where(~_is_in(partitions)).union(self._with_range(rows))
+            kept = self._opening.where(~self._is_in(partitions).eqNullSafe(True))
+            rows = kept.union(self._with_range(rows))
         super().replace(rows, partitions, marks)
         self._opening = None
 
-    def rows(self, ranges: Iterable[str] | None = None) -> DataFrame:
+    def rows(self, days: Iterable[date] | None = None) -> DataFrame:
         """The declared columns of the stored rows; empty before the first write."""
         if self._is_readable():
-            return self.read(ranges).select(*self.spec.columns)
+            return self.read(days).select(*self.spec.columns)
         nulls = (f"CAST(NULL AS {f.type}) AS `{f.name}`" for f in self.spec.fields)
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
+    def days(self, first: date = date.min, last: date = date.max) -> list[date] | None:
+        """The days from ``first`` to ``last`` that have a folder; None if there are no such."""
+        if not (self.partition_by and self.exists()):
+            return None
+        names = {folder.rpartition("=")[2] for folder in self._current().folders}
+        return sorted(date.fromisoformat(day) for day in names if str(first) <= day <= str(last))
+
     def between(self, first: date, last: date) -> DataFrame:
-        """Rows dated ``first`` to ``last``, read only from the ranges that these days touch."""
-        touched = self._stored_ranges().covering(first, last) if self.spec.range_split else None
-        return self.read(touched).where(F.col(self.spec.date_column).between(first, last))
+        """Rows dated ``first`` to ``last``; the files of other days are not even listed."""
+        in_span = F.col(self.spec.date_column).between(first, last)
+        return self.read(self.days(first, last)).where(in_span)
 
     def upsert(self, changes: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows or replace those with the same id, rewriting only the ranges they fall in.
+        """Add rows or replace those with the same id, rewriting only the days of replaced ones.
 
         A replaced row must keep its date.
         """
-        spec = self.spec
-        place = self.ranges.name_of(spec.date_column) if spec.range_split else F.lit("")
-        counts = dict(changes.groupBy(place).count().collect())
-        touched = list(counts) if spec.range_split and self.exists() else None
-        ids = broadcast_if_few(changes.select(spec.id_column), sum(counts.values()))
-        unchanged = self.rows(touched).join(ids, spec.id_column, "anti")
+        spec, key = self.spec, self.spec.id_column
+        stored = self.exists()
+        updates = changes.where(F.col(key) <= self.highest_id()) if stored else changes
+        counts = dict(updates.groupBy(self.partition_by or F.lit("")).count().collect())
+        touched = list(counts) if stored and (self.partition_by or not counts) else None
+        ids = broadcast_if_few(updates.select(key), sum(counts.values()))
+        unchanged = self.rows(touched).join(ids, key, "anti")
         self.replace(unchanged.unionByName(changes.select(*spec.columns)), touched, marks)
 
     def highest_id(self) -> int:
-        """The id after which new ones start: the highest stored, and never below zero."""
-        if not self._is_readable():
-            return 0
-        return max(self.read().agg(F.max(self.spec.id_column)).first()[0] or 0, 0)
+        """The id after which new ones start: the highest written, and never below zero."""
+        if (noted := self.marks().get(HIGHEST_ID)) is None and self._is_readable():
+            (noted,) = self.read().agg(F.max(self.spec.id_column)).first()
+        return max(noted or 0, 0)
+
+    def _write(self, rows: DataFrame, load: str, adding: bool) -> Marks:
+        seen = Observation()
+        super()._write(rows.observe(seen, F.max(self.spec.id_column).alias("id")), load, adding)
+        return {HIGHEST_ID: max(seen.get["id"] or 0, self.highest_id() if adding else 0)}
+
+    def _is_in(self, days: Iterable[date] | None) -> Column:
+        """True for the rows of these days; ``None`` names them all."""
+        return F.lit(True) if days is None else on_days(days)(self.spec.date_column)
 
     def _is_readable(self) -> bool:
         return self._opening is not None or self.exists()
@@ -125,15 +141,18 @@ class DeclaredTable(LakeTable):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         rows = self._with_range(rows)
-        order = [name for name in (self.partition_by, *self.spec.sort_by) if name]
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        order = dict.fromkeys([*self._levels, *self.spec.sort_by])
         return rows.sortWithinPartitions(*order) if order else rows
 
 
 class Tables:
     """Reads tables under their declared schemas, as ``tables.positions`` or ``tables.read(spec)``.
 
-    Each table is either an extract, ``<root>/<name>.parquet``, or a lake table,
-    ``<root>/<name>``, so every job also runs on a store that another job has built.
+    Each table is an extract, ``<root>/<name>.parquet``, or a folder ``<root>/<name>`` that a job
+    has written, so every batch job also runs on the output of another. ``names`` gives the name in
+    the folder of each table that has another than its declared one.
     """
 
     fund_clients: DataFrame
@@ -149,14 +168,19 @@ class Tables:
     holdings: DataFrame
     price_feed: DataFrame
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, names: Mapping[str, str] | None = None):
         self.spark = spark
+        self.names = names or {}
         self.root = str(root).rstrip("/")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        if Folder(self.spark, self.root).has(spec.name):
-            return LakeTable(self.spark, f"{self.root}/{spec.name}").read().select(*spec.columns)
-        return self.spark.read.schema(spec.ddl).parquet(f"{self.root}/{spec.name}.parquet")
+        name = self.names.get(spec.name, spec.name)
+        folder, path = Folder(self.spark, self.root), f"{self.root}/{name}"
+        if not folder.has(name):
+            return self.spark.read.schema(spec.ddl).parquet(f"{path}.parquet")
+        if LakeTable(self.spark, path).was_begun():
+            return LakeTable(self.spark, path).read().select(*spec.columns)
+        return self.spark.read.schema(spec.ddl).parquet(path).select(*spec.columns)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in BY_NAME:
@@ -186,6 +210,5 @@ class Store(Tables):
 
     def replace_tables(self, contents: Mapping[TableSpec, DataFrame]) -> None:
         """Replace several declared tables side by side, but parents before children."""
-        children = [spec for spec in contents if any(field.parent for field in spec.fields)]
-        for specs in ([spec for spec in contents if spec not in children], children):
+        for specs in parents_first(contents):
             in_parallel(self.spark, lambda spec: self.table(spec).replace(contents[spec]), specs)

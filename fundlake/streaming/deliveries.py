@@ -31,7 +31,16 @@ def table_stream(
     spec: TableSpec,
     files_per_delivery: int = FILES_PER_DELIVERY,
 ) -> DataFrame:
-    """The extract ``<data_dir>/<name>.parquet`` as a stream."""
+    """The extract ``<data_dir>/<name>.parquet`` as a stream.
+
+    A table that a job has written is refused: its files get replaced, and a stream would take the
+    rows in their successors for new ones.
+    """
+    if Folder(spark, data_dir).has(spec.name):
+        raise ValueError(
+            f"{data_dir}/{spec.name} is a stored table, which can't be read as a stream. "
+            f"Deliver new rows as files in a folder named {spec.name}.parquet."
+        )
     # A plain path must be a folder; a pattern may also match a single file.
     return file_stream(spark, f"{data_dir}/{{{spec.name}.parquet}}", spec.ddl, files_per_delivery)
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlake.functions.times import iso_date
+from fundlake.functions.times import iso_date, month_start
 from fundlake.market import feed
-from fundlake.market.prices import price_alerts
+from fundlake.market.prices import last_closes_by_month, price_alerts
+from fundlake.operators.joins import keyed_lookup
+from fundlake.operators.pruning import at_least_days_of
 from fundlake.operators.ranking import first_row
 from fundlake.plans.price_loads import quarantine
-from fundlake.session import checkpoint
+from fundlake.session import checkpoint, written
 from fundlake.sources.lake import Marks
 from fundlake.sources.tables import Store
 from fundlake.streaming.deliveries import (
@@ -103,11 +107,23 @@ def raise_price_alerts(
     store: Store,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append one alert per message whose close is far from the last stored one."""
-    table = store.output(PRICE_ALERTS)
-
-    def handle(messages: DataFrame, marks: Marks) -> None:
-        alerts = price_alerts(feed.valid_messages(messages, instruments), prices)
+    """Append one alert per message whose close is far from the last stored one.
+
+    All of ``prices`` is read once, for its month ends. Beyond those, a delivery reads only the
+    months that it names, and the alerts of its own days.
+    """
+    table = store.output(PRICE_ALERTS, "price_date")
+
+    @cache
+    def month_ends() -> DataFrame:
+        return written(last_closes_by_month(prices))
+
+    def handle(delivery: DataFrame, marks: Marks) -> None:
+        messages = checkpoint(feed.valid_messages(delivery, instruments))
+        month_so_far = F.explode(F.sequence(month_start("price_date"), "price_date"))
+        is_near = at_least_days_of(messages.select("price_date").distinct().select(month_so_far))
+        history = prices.where(is_near("price_date")).unionByName(month_ends())
+        alerts = price_alerts(messages, keyed_lookup(history, messages.select("instrument_id")))
         append_new(table, alerts, "feed_id", marks)
 
     return for_each_delivery(stream, store, PRICE_ALERTS, handle, every)

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from fundlake.schema import BY_NAME, Field, TableSpec
+from fundlake.sources.files import Folder
 from fundlake.sources.lake import LakeTable
 
 _ARROW_TYPES = {
@@ -79,7 +80,7 @@ class Stopped(Exception):
 @contextmanager
 def stopping_before_each_publication() -> Iterator[None]:
     """Stop each write once, at its worst moment: when its files exist but don't count yet."""
-    publish, stopped = LakeTable._publish, set()
+    publish, rename, stopped = LakeTable._publish, Folder._rename, set()
 
     def stop_first(table, version):
         step = (table.path, version.number == 1, tuple(version.marks.items()))
@@ -88,7 +89,16 @@ def stopping_before_each_publication() -> Iterator[None]:
             raise Stopped
         publish(table, version)
 
-    with patch.object(LakeTable, "_publish", stop_first):
+    def stop_between_renames(folder, old, new):
+        if old.startswith("_drafts/") and (folder.uri, new) not in stopped:
+            stopped.add((folder.uri, new))
+            raise Stopped
+        rename(folder, old, new)
+
+    with (
+        patch.object(LakeTable, "_publish", stop_first),
+        patch.object(Folder, "_rename", stop_between_renames),
+    ):
         yield
 
 

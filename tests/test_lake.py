@@ -2,13 +2,15 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from fundlake.schema import POSITIONS
 from fundlake.sources.lake import LakeTable
-from fundlake.sources.ranges import DECLARED_RANGES, DateRanges
+from fundlake.sources.loading import as_new_rows
+from fundlake.sources.ranges import DateRanges
 from fundlake.sources.tables import Store, Tables
 from tests.support import as_table, rows_of
 
@@ -90,24 +92,37 @@ def test_rows_go_to_the_range_of_their_date(spark, out_dir, positions):
     assert rows_of(Tables(spark, out_dir).positions) == rows_of(positions)
 
 
-def test_a_span_reads_only_the_files_of_its_ranges(spark, out_dir, positions):
+def folders_of(files):
+    return {"/".join(Path(file).parts[-3:-1]) for file in files}
+
+
+def test_a_span_reads_only_the_files_of_its_days(spark, out_dir, positions):
     table = Store(spark, out_dir).table(POSITIONS).start_from(positions)
     span = table.between(date(2023, 12, 31), date(2024, 12, 31))
-    assert {Path(file).parent.name for file in span.inputFiles()} == {
-        "range_name=p2023",
-        "range_name=p2024",
+    assert folders_of(span.inputFiles()) == {
+        "range_name=p2023/position_date=2023-12-31",
+        "range_name=p2024/position_date=2024-01-01",
     }
     assert rows_of(span, "position_id") == [(2,), (3,)]
     assert table.between(date(2024, 1, 2), date(2024, 1, 1)).isEmpty()
 
 
-def test_an_upsert_rewrites_only_its_range_and_keeps_the_other_days(spark, out_dir, positions):
+def test_an_upsert_rewrites_only_its_day_and_keeps_the_others(spark, out_dir, positions):
     table = Store(spark, out_dir).table(POSITIONS).start_from(positions)
     before = set(table.read().inputFiles())
     table.upsert(positions.where("position_id = 2").withColumn("quantity", positions.quantity * 7))
     assert [row[-1] for row in rows_of(table.rows())] == [1, 7, 1, 1, 1]
     replaced = before - set(table.read().inputFiles())
-    assert {Path(file).parent.name for file in replaced} == {"range_name=p2023"}
+    assert folders_of(replaced) == {"range_name=p2023/position_date=2023-12-31"}
+
+
+def test_new_rows_are_numbered_and_added_without_reading_a_stored_file(spark, out_dir, positions):
+    table = Store(spark, out_dir).table(POSITIONS).start_from(positions)
+    before = set(table.read().inputFiles())
+    for file in before:
+        Path(urlparse(file).path).write_text("Deliberately unreadable, for this test.")
+    table.upsert(as_new_rows(positions.drop("position_id"), table))
+    assert table.highest_id() == 10 and before < set(table.read().inputFiles())
 
 
 def test_a_table_keeps_the_ranges_that_it_was_written_with(spark, out_dir, positions):
@@ -118,8 +133,6 @@ def test_a_table_keeps_the_ranges_that_it_was_written_with(spark, out_dir, posit
     assert rows_of(span, "position_id", "range_name") == [(4, "p2025_12")]
 
 
-def test_range_bounds_are_exclusive_and_must_rise():
-    assert DECLARED_RANGES.covering(date(2024, 1, 1), date(2025, 12, 31)) == ["p2024", "p2025"]
-    assert DECLARED_RANGES.covering(date.min, date.max) == DECLARED_RANGES.names
+def test_range_bounds_must_rise():
     with pytest.raises(ValueError, match="rise"):
         DateRanges((("late", date(2025, 1, 1)), ("early", date(2024, 1, 1))))

@@ -15,7 +15,11 @@ JOBS = all_jobs()
 
 def contents(spark, root):
     tables = (versions.parent for versions in Path(root).rglob("_versions"))
-    return {path.relative_to(root): rows_of(LakeTable(spark, str(path)).read()) for path in tables}
+    frames = {path: LakeTable(spark, str(path)).read() for path in tables}
+    for path in (marker.parent for marker in Path(root).rglob("_SUCCESS")):
+        if not path.parent.name.startswith("_") and not path.name.startswith("load="):
+            frames[path] = spark.read.load(str(path), "json" if any(path.glob("*.json")) else None)
+    return {path.relative_to(root): rows_of(rows) for path, rows in frames.items()}
 
 
 @pytest.mark.parametrize(
@@ -24,12 +28,14 @@ def contents(spark, root):
         "bronze_land",
         "checked_price_load",
         "client_report_export",
+        "curate_store",
         "load_master_data",
         "nav_backfill",
         "nightly_close",
         "positions_roll_forward",
         "price_feed_quarantine",
         "price_upsert",
+        "range_partition_write",
         "report_catch_up",
         "subscribe_clients",
         "subscription_merge",

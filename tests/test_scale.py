@@ -77,9 +77,18 @@ def test_days_that_another_table_names_are_pushed_into_the_scan(spark, configure
     assert re.search(r"PushedFilters: .*In\(position_date, ", plan_of(JOBS[name](spark, odd_dir)))
 
 
-def test_too_many_days_to_list_are_all_kept(spark):
-    days = spark.range(6000).selectExpr("date_from_unix_date(int(id)) AS day")
-    assert days.where(at_least_days_of(days)("day")).count() == 6000
+def test_too_many_days_to_list_are_all_kept_within_their_span(spark):
+    days = spark.range(9000).selectExpr("date_from_unix_date(int(id)) AS day")
+    is_kept = at_least_days_of(days.limit(6000))("day")
+    assert days.limit(6000).where(is_kept).count() == 6000 > days.where(is_kept).count() - 31
+
+
+def test_a_day_of_the_view_reads_only_that_days_folders_of_a_store(spark, odd_dir, out_dir):
+    JOBS["full_refresh"](spark, odd_dir, out_dir)
+    sql = "SELECT * FROM v_daily_nav WHERE position_date = '2026-01-05'"
+    plan = plan_of(JOBS["nav_view_sql"](spark, out_dir, sql))
+    for column in ("position_date", "price_date"):
+        assert re.search(rf"PartitionFilters: [^]]*{column}#\d+ = 2026-01-05", plan)
 
 
 def test_fund_totals_read_no_names(spark, sample_dir):
@@ -90,14 +99,14 @@ def test_fund_totals_read_no_names(spark, sample_dir):
 @pytest.mark.parametrize("name", ["top_holdings", "source_price_spread"])
 def test_top_rows_are_cut_before_the_shuffle(spark, monkeypatch, odd_dir, name):
     # A checkpoint would hide the part of the plan before it.
-    monkeypatch.setattr("fundlake.market.feed.checkpoint", lambda rows: rows)
+    monkeypatch.setattr("fundlake.operators.ranking.checkpoint", lambda rows: rows)
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[name](spark, odd_dir)))
 
 
-def test_quotes_with_too_many_sources_to_list_get_the_same_spread(spark, odd_dir):
+def test_quotes_with_odd_and_even_numbers_of_sources_get_their_spread(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     messages = feed.valid_messages(tables.price_feed, tables.instruments)
-    spreads = feed.source_spread(messages, few_sources=2)
+    spreads = feed.source_spread(messages)
     assert_matches_sql(spreads, odd_dir, SOURCE_PRICE_SPREAD)
     assert {(2,), (3,), (4,)} <= set(rows_of(spreads, "source_count"))
 
@@ -109,6 +118,13 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(Path(urlparse(place).path).is_relative_to(shared) for place in places)
 
 
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    shared = Path(urlparse(session.shared_folder(spark)).path)
+    before = set(shared.glob("pass-*"))
+    doubled = session.iterate(spark.range(1), lambda rows, n: rows.union(rows) if n < 3 else None)
+    assert doubled.count() == 8 and len(set(shared.glob("pass-*")) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -35,10 +35,11 @@ def store(spark, out_dir):
     return Store(spark, out_dir)
 
 
-def test_landed_tables_equal_their_sources(source, store):
-    landing.land(source, store)
+def test_tables_landed_twice_equal_their_sources_to_a_plain_reader(spark, source, store):
+    for _ in range(2):
+        landing.land(source, store.root)
     for spec in STORED:
-        landed = store.output(spec.name).read()
+        landed = spark.read.parquet(f"{store.root}/{spec.name}")
         assert landed.dtypes == source.read(spec).dtypes
         assert rows_of(landed) == rows_of(source.read(spec))
 
@@ -91,6 +92,16 @@ def test_a_backfill_rewrites_only_the_months_that_gained_late_rows(source, store
     assert_matches_sql(history.read().drop("load_run", "month"), source.root, DAILY_NAV)
 
 
+def test_a_backfill_follows_a_close_that_is_corrected_and_corrected_back(source, store):
+    book, history = Book.of(source), backfill.nav_history(store)
+    close = F.expr("if(price_date = '2025-11-03', 2, close_price)")
+    corrected = replace(book, prices=book.prices.withColumn("close_price", close))
+    for load_run, state in enumerate([book, corrected, book], 1):
+        backfill.backfill(state, history, load_run)
+    rewritten = history.read().where("load_run > 1").select("month", "load_run").distinct()
+    assert rows_of(rewritten) == [(date(2025, 11, 1), 3)]
+
+
 def test_rolling_forward_moves_rows_unchanged_and_adds_higher_ids(spark, source, store):
     queries.positions_roll_forward(spark, source.root, store.root)
     tables = store.table(POSITIONS), store.table(POSITIONS, roll_forward.ARCHIVE)
@@ -147,6 +158,30 @@ def test_only_the_batches_before_the_failed_one_are_stored(spark, source, store)
     assert {("STORED",), ("REPEATED",), ("close_price",)} <= set(rows_of(violations, "rule"))
 
 
+def test_a_resumed_load_judges_late_batches_and_late_rows(spark, tmp_path, store):
+    messages = []
+
+    def load(*more: tuple[int, str]) -> list[tuple]:
+        for batch, close in more:
+            day = f"2026-02-{len(messages) + 1:02}"
+            quote = {"ticker": "T", "price_date": day, "close_price": close, "currency": "USD"}
+            messages.append(quote | {"batch_id": batch})
+        folder = tmp_path / str(len(messages))
+        data_dir = write_tables(folder, price_feed=messages, instruments=[{"ticker": "T"}])
+        outcomes = rows_of(queries.checked_price_load(spark, data_dir, store.root))
+        assert sum(outcome[-1] for outcome in outcomes) == store.prices.count()
+        return outcomes
+
+    assert load((1, "1"), (4, "1")) == [(1, 1, 0, "LOADED", 1), (4, 1, 0, "LOADED", 1)]
+    assert load((1, "1"), (2, "1"))[:2] == [(1, 2, 0, "LOADED", 2), (2, 1, 0, "LOADED", 1)]
+    assert load((3, "1"), (3, "junk"))[2:] == [(3, 2, 1, "FAILED", 0), (4, 1, 0, "LOADED", 1)]
+    assert load((2, "junk"), (4, "1"))[1:] == [
+        (2, 2, 1, "FAILED", 1),
+        (3, 2, 1, "SKIPPED", 0),
+        (4, 2, 0, "SKIPPED", 1),
+    ]
+
+
 def test_the_nightly_close_writes_quarantine_lines_and_runs(spark, sample_dir, store):
     closes = queries.nightly_close(spark, sample_dir, store.root)
     assert_matches_sql(
