@@ -61,8 +61,12 @@ def with_fingerprints(
 
 
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
-    """The share of equal bits: 1 for equal texts, and about one half for unrelated ones."""
-    return 1 - F.bit_count(as_column(one).bitwiseXOR(as_column(other))) / BITS
+    """1 for equal texts and about 0 for unrelated ones: the cosine between their term weights.
+
+    The share of differing bits estimates their angle, in half turns.
+    """
+    differing = F.bit_count(as_column(one).bitwiseXOR(as_column(other)))
+    return F.when(2 * differing >= BITS, 0.0).otherwise(F.cos(F.pi() * differing / BITS))
 
 
 def table_masks(radius: int, fingerprints: int) -> np.ndarray:

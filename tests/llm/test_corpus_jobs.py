@@ -135,8 +135,6 @@ def empty_corpus(sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "job", [queries.similar_documents, queries.url_verdicts, corpus_pipeline.run]
-)
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []

@@ -30,7 +30,7 @@ def test_each_bit_is_the_weighted_vote_of_the_terms():
         assert fingerprint % 2**64 == sum(1 << bit for bit in range(64) if votes[bit] > 0)
 
 
-def test_likeness_falls_with_the_share_that_is_rewritten():
+def test_the_distance_grows_with_the_share_that_is_rewritten():
     draws = Random(0)
     words = prose(draws, 1000).split()
     texts = [" ".join([*words[: 1000 - n], prose(draws, n)]) for n in (0, 5, 250, 1000)]
@@ -39,11 +39,14 @@ def test_likeness_falls_with_the_share_that_is_rewritten():
     assert slight <= 4 < quarter < 22 < whole
 
 
-def test_odd_rows(spark):
-    def operator(documents):
-        return simhash.with_fingerprints(documents)
+def test_likeness_runs_from_one_to_zero(spark):
+    others = spark.createDataFrame(zip([0, 2**16 - 1, 2**32 - 1, -1, None]), "other long")
+    found = [row[0] for row in others.select(simhash.likeness(F.lit(0), "other")).collect()]
+    assert found == [1, pytest.approx(0.5**0.5), 0, 0, None]
+
 
-    rows = on_odd_rows(spark, operator, "fingerprint")
+def test_odd_rows(spark):
+    rows = on_odd_rows(spark, simhash.with_fingerprints, "fingerprint")
     assert {doc_id for doc_id, row in rows.items() if row.fingerprint == 0} == {1, 2, 3}
 
 
