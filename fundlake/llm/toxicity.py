@@ -115,7 +115,7 @@ def fit_toxicity(
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     fairness: float = 1.0,
     max_pairs: int = 5000,
-    ridge: float = 0.02,
+    ridge: float = 0.05,
     steps: int = 60,
 ) -> ToxicityModel:
     """Fit a model to collected texts; ``fairness`` weighs the counterfactual penalty.
@@ -165,7 +165,7 @@ def _evidence(codes: Ragged, pieces: Ragged, toxic: np.ndarray, count: int) -> n
     for text, label in enumerate(toxic.astype(int)):
         texts_with[label, pieces.take(codes[text]).values] += 1
     sizes = np.bincount(toxic)
-    clean_rate, toxic_rate = texts_with / sizes[:, None] + 2 / sizes.min()
+    clean_rate, toxic_rate = texts_with / sizes[:, None] + 0.5 / sizes.min()
     return np.maximum(np.log(toxic_rate / clean_rate), 0.1)
 
 
