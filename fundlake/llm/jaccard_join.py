@@ -45,7 +45,7 @@ from fundlake.operators.graph import connected_components
 from fundlake.session import written
 
 # A block of a bucket holds about this many texts or this many shingles, whichever comes first.
-BLOCK_TEXTS = 512
+BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1 << 19
 
 # Up to this many ids are broadcast to pick out their texts; beyond it the texts are shuffled.
