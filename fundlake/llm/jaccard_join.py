@@ -3,12 +3,13 @@
 1. Each text is sketched once. Texts with the same shingle set are copies, and only one of them,
    their *representative*, goes on.
 2. Representatives that share a MinHash band meet in a tile (see `tiles`). A pair is considered
-   in the first band that it shares, and in no other.
+   in the first band that it shares, and in no other. Very large buckets are first thinned, in
+   linear time and without changing any link: texts that share only a passage leave them, and
+   those that differ only in words of their own, such as a date, count as copies.
 3. There the signatures are compared step by step, and a pair is dropped as soon as it is all but
    certain to miss the threshold (see `minhash`).
 4. Only for tiles that still have pairs are the texts fetched, and those pairs compared exactly.
-5. A tile reports its links as a count and one edge per text, so a crowd of near copies gives rows
-   in proportion to its texts' tiles, and not to its pairs.
+5. A tile reports its links as a count and one edge per text, and never as a row per pair.
 
 Words are what stands between white space, in lower case, and shingles are compared by 64-bit
 hashes. A text of fewer words than a shingle is one shingle. A similarity of exactly the threshold
@@ -42,12 +43,16 @@ from fundlake.llm.batches import (
 from fundlake.llm.minhash import Similarity
 from fundlake.llm.tiles import BUCKET, TILE, dealt_into_tiles, in_shared_buckets, tile_pairs
 from fundlake.operators.graph import connected_components
+from fundlake.operators.joins import keyed_lookup
 from fundlake.session import written
 
 # A block of a bucket holds about this many texts or this many shingles, whichever comes first.
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1 << 19
 
+# From this many blocks on, counting a bucket's shingles costs less than comparing its texts.
+CROWD_BLOCKS = 8
+
 # Up to this many ids are broadcast to pick out their texts; beyond it the texts are shuffled.
 MAX_BROADCAST_IDS = 4_000_000
 
@@ -175,6 +180,33 @@ def _candidates(
         .select(*_NODE, "sketch.*")
         .withColumn("digest", F.when(takes_part, F.col("digest")))
     )
+    representatives, colliding = _collisions(sketches)
+    if not (crowds := colliding.where(F.col("blocks") > CROWD_BLOCKS)).isEmpty():
+        nearby = _texts_of(_around(crowds, colliding), texts)
+        sketches = written(_thinned(sketches, representatives, crowds, nearby, similarity))
+        representatives, colliding = _collisions(sketches)
+
+    signed = colliding.join(representatives.drop("digest").hint("merge"), _NODE)
+    plausible = written(
+        map_batches(
+            dealt_into_tiles(signed, _NODE),
+            partial(_prune_tiles, similarity),
+            "table int, key long, tile long, doc_id long, version int, copies long, "
+            "place int, partners array<int>",
+        )
+    )
+    tiles = plausible.join(_texts_of(plausible, texts).hint("merge"), _NODE)
+    tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "place")
+    return sketches.select(*_NODE, "digest"), representatives, tiles
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    needed = texts.join(_ready_to_join(nodes.select("doc_id")), "doc_id", "left_semi")
+    return needed.dropDuplicates(_NODE)
+
+
+def _collisions(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One representative for each digest, and their entries in the buckets that they share."""
     lowest = F.min(F.struct(*_NODE, "size", "signature"))
     representatives = written(
         sketches.where("digest IS NOT NULL")
@@ -182,26 +214,58 @@ def _candidates(
         .agg(lowest.alias("lowest"), F.count("*").alias("copies"))
         .select("digest", "lowest.*", "copies")
     )
-
     excess = F.greatest(F.col("size") - BLOCK_SHINGLES // BLOCK_TEXTS, F.lit(0))
     bands = representatives.select(
         *_NODE, excess.alias("excess"), F.posexplode("signature").alias(*BUCKET)
     )
     colliding = in_shared_buckets(bands, 1 / BLOCK_TEXTS + F.col("excess") / BLOCK_SHINGLES)
-    signed = colliding.drop("excess").join(representatives.drop("digest").hint("merge"), _NODE)
-    plausible = written(
-        map_batches(
-            dealt_into_tiles(signed, _NODE),
-            partial(_prune_tiles, similarity),
-            "table int, key long, tile long, doc_id long, version int, copies long, "
-            "place int, partners array<int>",
-        )
-    )
+    return representatives, written(colliding.drop("excess"))
 
-    needed = texts.join(_ready_to_join(plausible.select("doc_id")), "doc_id", "left_semi")
-    tiles = plausible.join(needed.dropDuplicates(_NODE).hint("merge"), _NODE)
-    tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "place")
-    return sketches.select(*_NODE, "digest"), representatives, tiles
+
+def _around(crowds: DataFrame, colliding: DataFrame) -> DataFrame:
+    """The entries of every bucket that a member of a crowd is in, and so all its partners."""
+    of_members = colliding.join(crowds, _NODE, "left_semi")
+    return keyed_lookup(colliding, of_members.select(*BUCKET))
+
+
+def _thinned(
+    sketches: DataFrame,
+    representatives: DataFrame,
+    crowds: DataFrame,
+    nearby: DataFrame,
+    similarity: Similarity,
+) -> DataFrame:
+    """Sketches with smaller crowds and the same links, from which shingles ``nearby`` texts share.
+
+    A member with too few shared shingles can reach nobody, and loses its signature. Members of one
+    size with the same shared shingles are equally similar to any other text, so if they are also
+    similar to each other, they get one digest and count as copies.
+    """
+    shingles_of = text_function(sketches.sparkSession, similarity.shingle_lists, "array<long>")
+    listed = written(nearby.select(*_NODE, shingles_of("text").alias("shingles")))
+    held = listed.select(*_NODE, F.explode("shingles").alias("shingle"))
+    repeated = held.groupBy("shingle").count().where("count > 1").select("shingle")
+    core = F.concat_ws(" ", F.bit_xor("shingle"), F.bit_xor(F.xxhash64("shingle")))
+    cores = (
+        keyed_lookup(held, repeated)
+        .groupBy(*_NODE)
+        .agg(F.count("*").alias("shared"), core.alias("core"))
+        .join(crowds, _NODE, "left_semi")
+        .join(representatives, _NODE)
+        .select("digest", "shared", "core")
+    )
+    size, shared = F.col("size"), F.col("shared")
+    twin_digest = F.when(
+        shared / (2 * size - shared) >= similarity.threshold,
+        F.unhex(F.md5(F.concat_ws(" ", size, "core"))),
+    )
+    can_link = shared.isNull() | (shared / size >= similarity.threshold)
+    return sketches.join(cores, "digest", "left").select(
+        *_NODE,
+        size,
+        F.coalesce(twin_digest, "digest").alias("digest"),
+        F.when(can_link, F.col("signature")).alias("signature"),
+    )
 
 
 def _prune_tiles(

@@ -46,6 +46,10 @@ class Similarity:
         """The distinct 64-bit shingle hashes of each text."""
         return ngrams(spaced_words(texts).hashes(), self.words).distinct()
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        sets = self.shingles(texts)
+        return sets.holding(sets.values.view(np.int64)).to_lists()
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The ``size``, 128-bit ``digest`` and band ``signature`` of each text's shingle set."""
         sets = self.shingles(texts)

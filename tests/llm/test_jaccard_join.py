@@ -33,6 +33,7 @@ def texts() -> list[str]:
         chain.append(edited(draws, chain[-1], 2))
     found = [edited(draws, crowd, draws.randint(0, 4)) for _ in range(200)] + chain
     found += [f"{passage} {prose(draws, draws.randint(3, 60))}" for _ in range(100)]
+    found += [f"{crowd} page {n}" for n in range(20)]
     found += [prose(draws, draws.randint(1, 80)) for _ in range(100)]
     found += [text.upper() for text in draws.sample(found, 30)]
     draws.shuffle(found)
@@ -45,6 +46,7 @@ def test_classes_and_link_counts_are_those_of_brute_force(
 ):
     if small_limits:
         monkeypatch.setattr(join, "BLOCK_TEXTS", 8)
+        monkeypatch.setattr(join, "CROWD_BLOCKS", 2)
         monkeypatch.setattr(join, "MAX_BROADCAST_IDS", 0)
         configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "101"})
     links = exact_links(texts)
@@ -66,6 +68,24 @@ def test_pairs_between_representatives_come_once_with_their_similarity(spark, te
     assert rows_of(pairs) == [(*pair, j) for pair, j in links.items() if not first.keys() & pair]
 
 
+def test_crowds_of_one_form_or_one_passage_are_never_paired_up(spark, monkeypatch):
+    # Comparing either crowd pair by pair would take hundreds of millions of comparisons.
+    draws, tiled = Random(0), []
+    form, passage = prose(draws, 40), prose(draws, 30)
+    own_words = F.repeat(F.format_string(" a%1$d b%1$d c%1$d d%1$d e%1$d f%1$d g%1$d", "id"), 2)
+    text = F.when(F.col("id") % 2 == 0, F.format_string(f"{form} %d", "id"))
+    text = text.otherwise(F.concat(F.lit(passage), own_words))
+    documents = spark.range(60_000).select("id", text).toDF("doc_id", "text")
+
+    def counting(entries, identity):
+        tiled.append(entries.count())
+        return dealt_into_tiles(entries, identity)
+
+    monkeypatch.setattr(join, "dealt_into_tiles", counting)
+    found = join.jaccard_join(documents).groupBy("n_links").agg(F.count_distinct("class_id"))
+    assert rows_of(found) == [(0, 30_000), (29_999, 1)] and tiled == [0]
+
+
 def test_the_threshold_itself_is_a_link(spark):
     words = "a b c d e f g h i j k".split()
     texts = [" ".join(words[:8]), " ".join(words[:9]), " ".join(words)]
