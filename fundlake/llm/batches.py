@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from fundlake.llm.arrays import slices
 from fundlake.session import share_package
@@ -41,11 +42,16 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def text_function(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    returns: str | DataType,
+    cheap: bool = False,
 ) -> Callable[[Column | str], Column]:
     """Turn a function of an array of texts into one of a column.
 
     ``function`` is broadcast with the model it is bound to, whose size its parameters fix.
+    Spark may compute a ``cheap`` one again for each use of its result, and in return lets it
+    share a Python worker with others. Any other is hidden from such rewriting.
     """
     _prepare(spark)
     shared = spark.sparkContext.broadcast(function)
@@ -54,8 +60,8 @@ def text_function(
         runs = list(text_slices(texts)) or [slice(0)]
         return pa.concat_arrays([shared.value(texts[run]) for run in runs])
 
-    # The result is repeatable, but Spark would otherwise compute it anew for each of its uses.
-    return F.arrow_udf(on_texts, returns).asNondeterministic()
+    on_column = F.arrow_udf(on_texts, returns)
+    return on_column if cheap else on_column.asNondeterministic()
 
 
 def map_batches(

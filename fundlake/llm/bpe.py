@@ -156,5 +156,5 @@ def decode_ids(
     text_column: str = "text",
 ) -> DataFrame:
     """Add the text of each row's ids, special tokens included. Null ids give an empty text."""
-    decode = text_function(rows.sparkSession, tokenizer.decode, "string")
+    decode = text_function(rows.sparkSession, tokenizer.decode, "string", cheap=True)
     return rows.withColumn(text_column, decode(F.col(ids_column)))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.arrays import Ragged, offsets_of, struct_of
-from fundlake.llm.batches import text_function, with_fields
+from fundlake.llm.batches import scratch_name, text_function, with_fields
 from fundlake.llm.fitting import sharpness, softmax
 from fundlake.llm.sampling import sample_texts
 from fundlake.llm.words import bare_words, subwords
@@ -190,4 +190,6 @@ def drop_unidentified(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """The rows that are not rejected, with all their columns as they were."""
-    return documents.where(~_rejected(_identified(documents, model, text_column), min_confidence))
+    name = scratch_name()
+    found = documents.withColumn(name, _identified(documents, model, text_column))
+    return found.where(~_rejected(F.col(name), min_confidence)).drop(name)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import language, licenses, neighbours, pii, toxicity, url_filter
+from fundlake.llm import language, licenses, neighbours, pii, simhash, toxicity, url_filter
 from fundlake.llm.batches import text_function
 from fundlake.llm.bpe import BytePairTokenizer, decode_ids, encode_texts
 from fundlake.llm.jaccard_join import jaccard_join
@@ -21,6 +21,7 @@ from fundlake.llm.packing import pack_documents
 from fundlake.llm.pii_spans import CERTAIN_KINDS
 from fundlake.llm.tokens import ID_TYPE, WordTokenizer, ids_of, tokenizer_file
 from fundlake.llm.url_filter import ALLOW, BLOCK, Rule
+from fundlake.session import written
 
 END_OF_DOCUMENT = 1
 QUERY_EVERY = 100
@@ -100,7 +101,7 @@ def token_round_trip(
     return decode_ids(encoded, tokenizer).select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
-        text_function(spark, _id_digests, "string")("ids").alias("ids_sha256"),
+        text_function(spark, _id_digests, "string", cheap=True)("ids").alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 
@@ -118,6 +119,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how many others lie within three bits of it."""
+    documents = simhash.with_fingerprints(read_table(spark, data_dir, "documents"))
+    return simhash.count_near(written(documents.select("doc_id", "fingerprint")))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the rules or else by its host's path templates."""
     pages = read_table(spark, data_dir, "pages")
@@ -156,3 +163,17 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         F.col("is_toxic").cast("int").alias("predicted"),
     )
+
+
+JOBS = (
+    packed_documents,
+    similar_documents,
+    personal_data,
+    token_round_trip,
+    document_languages,
+    document_fingerprints,
+    url_verdicts,
+    nearest_vectors,
+    document_licenses,
+    document_toxicity,
+)
