@@ -32,6 +32,12 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, or a reused worker keeps the peaks of all its earlier operators."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_weights(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
 
@@ -58,7 +64,9 @@ def text_function(
 
     def on_texts(texts: pa.Array) -> pa.Array:
         runs = list(text_slices(texts)) or [slice(0)]
-        return pa.concat_arrays([shared.value(texts[run]) for run in runs])
+        results = pa.concat_arrays([shared.value(texts[run]) for run in runs])
+        _release_memory()
+        return results
 
     on_column = F.arrow_udf(on_texts, returns)
     return on_column if cheap else on_column.asNondeterministic()
@@ -71,7 +79,13 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(function, returns)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in function(batches):
+            _release_memory()
+            yield result
+
+    return rows.mapInArrow(on_batches, returns)
 
 
 def scratch_name() -> str:

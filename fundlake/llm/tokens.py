@@ -59,14 +59,14 @@ def id_array(spark: SparkSession, ids: Column | str) -> Column:
 class WordTokenizer:
     """A ``tokenizers`` file that drops white space, so that words can be encoded one by one.
 
-    Each Python worker remembers the ids of the first ``remembered`` words that it meets, which
+    Each Python worker remembers the ids of up to ``remembered`` words that it meets first, which
     in natural text are most of all that follow.
     """
 
-    def __init__(self, path: str | Path, remembered: int = 600_000):
+    def __init__(self, path: str | Path, remembered: int = 700_000):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._remembered = remembered
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         library, probe = LibraryTokenizer.from_str(self._definition), " One  two,\nthree\t4 "
         whole, *parts = (
             library.encode(text, add_special_tokens=False).ids for text in (probe, *probe.split())
@@ -83,22 +83,26 @@ class WordTokenizer:
         return library
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        words = Words.of_lists(pc.ascii_split_whitespace(texts))
-        spelled = words.vocabulary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, spelled), object, len(spelled))
-        new = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            ids[some] = self._encode_words(spelled[some])
-        kept = new[: self._remembered - len(self._known)]
-        self._known.update(zip(spelled[kept], ids[kept]))
-        joined = Ragged.of_bytes(pa.array(ids, pa.binary()).take(words.codes.values))
+        words = Words.of_lists(pc.ascii_split_whitespace(texts.cast(pa.string())))
+        joined = Ragged.of_bytes(self._look_up(words.vocabulary).take(words.codes.values))
         return Ragged(joined.values, joined.offsets[words.codes.offsets]).to_bytes()
 
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
-        text = _BETWEEN_WORDS.join(["", *words])
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory or else from the library."""
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        learned = [self._encode_words(words.take(new[at : at + _WORDS_PER_CALL])) for at in calls]
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *learned])
+        if len(self._words) + len(new) <= self._remembered:
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, *learned])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        text = _BETWEEN_WORDS.join(["", *words.to_numpy(zero_copy_only=False)])
         encoded = self._library.encode_batch_fast([text], add_special_tokens=False)[0]
         ids = np.array(encoded.ids, ID_TYPE)
         between = ids == self._library.token_to_id(_BETWEEN_WORDS)
-        by_word = Ragged(ids, np.append(np.flatnonzero(between), len(ids))).where(~between)
-        return by_word.to_bytes().to_numpy(zero_copy_only=False)
+        return Ragged(ids, np.append(np.flatnonzero(between), len(ids))).where(~between).to_bytes()
