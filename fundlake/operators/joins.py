@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fundlake.operators.pruning import at_least_days_of
 from fundlake.session import memory_per_task, shuffle_width
 
-# A hash table takes some thirty times its rows' bytes on file, and gets a quarter of a task.
-_MEMORY_PER_FILE_BYTE = 120
+# With the longest names joined to each row, a hash table takes some sixty times its rows' bytes on
+# file. It can't spill, so it gets only a quarter of a task.
+_MEMORY_PER_FILE_BYTE = 240
 
 # Fewer bytes than this are read by a task or two, so a shuffle is what spreads their work.
 _FEW_SPLITS = 32 << 20
