@@ -47,7 +47,7 @@ class Layout:
     capacity: int = 2048
     open_windows: int = 64
     max_padding: int = 8
-    fan_in: int = 64
+    fan_in: int = 8
 
     def __post_init__(self):
         if min(self.capacity, self.open_windows, self.max_padding + 1, self.fan_in - 1) < 1:
