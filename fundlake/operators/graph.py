@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.joins import salted_join, splittable
-from fundlake.session import iterate
+from fundlake.session import iterate, tasks_for
 
 
 def shortest_depths(edges: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def repointed(links: DataFrame, _number: int) -> DataFrame | None:
         if _all_stars(links):
             return None
-        return _point_lower_neighbours(_point_higher_neighbours(links))
+        tasks = tasks_for(links.sparkSession, links.count())
+        return _point_lower_neighbours(_point_higher_neighbours(links)).coalesce(tasks)
 
     ordered = edges.select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
