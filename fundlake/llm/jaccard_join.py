@@ -44,7 +44,7 @@ from fundlake.llm.minhash import Similarity
 from fundlake.llm.tiles import BUCKET, TILE, dealt_into_tiles, in_shared_buckets, tile_pairs
 from fundlake.operators.graph import connected_components
 from fundlake.operators.joins import keyed_lookup
-from fundlake.session import written
+from fundlake.session import tasks_for, written
 
 # A block of a bucket holds about this many texts or this many shingles, whichever comes first.
 BLOCK_TEXTS = 256
@@ -140,9 +140,14 @@ def drop_near_duplicates(
     return documents.join(linked, is_linked, "left_anti").union(chosen)
 
 
+def _files_like(stored: DataFrame, rows_each: int = 1) -> int:
+    """Enough files for a table derived from a stored one; one per partition would be tiny."""
+    return tasks_for(stored.sparkSession, stored.count() * rows_each)
+
+
 def _ready_to_join(ids: DataFrame) -> DataFrame:
-    """The distinct ids, to be broadcast if there are few enough."""
-    ids = written(ids.distinct())
+    """The distinct ids of a stored table, to be broadcast if there are few enough."""
+    ids = written(ids.distinct().coalesce(_files_like(ids)))
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
@@ -153,12 +158,13 @@ def _classes(
     sketches, representatives, tiles = _candidates(documents, similarity, id_column, text_column)
     node_type = "struct<doc_id: long, version: int>"
     summary = f"source {node_type}, target {node_type}, links long"
-    stars = written(map_batches(tiles, partial(_summarise_links, similarity), summary))
+    stars = map_batches(tiles, partial(_summarise_links, similarity), summary)
+    stars = written(stars.repartition(_files_like(representatives)))
     counts = stars.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
     by_digest = (
         representatives.select("digest", "copies", F.struct(*_NODE).alias("node"))
         .join(counts, "node", "left")
-        .join(connected_components(stars), "node", "left")
+        .join(connected_components(stars).where("node <> component"), "node", "left")
     )
     return sketches.join(by_digest, "digest", "left").select(
         *_NODE,
@@ -180,11 +186,11 @@ def _candidates(
         .select(*_NODE, "sketch.*")
         .withColumn("digest", F.when(takes_part, F.col("digest")))
     )
-    representatives, colliding = _collisions(sketches)
+    representatives, colliding = _collisions(sketches, similarity)
     if not (crowds := colliding.where(F.col("blocks") > CROWD_BLOCKS)).isEmpty():
         nearby = _texts_of(_around(crowds, colliding), texts)
         sketches = written(_thinned(sketches, representatives, crowds, nearby, similarity))
-        representatives, colliding = _collisions(sketches)
+        representatives, colliding = _collisions(sketches, similarity)
 
     signed = colliding.join(representatives.drop("digest").hint("merge"), _NODE)
     plausible = written(
@@ -193,7 +199,7 @@ def _candidates(
             partial(_prune_tiles, similarity),
             "table int, key long, tile long, doc_id long, version int, copies long, "
             "place int, partners array<int>",
-        )
+        ).repartition(_files_like(colliding))
     )
     tiles = plausible.join(_texts_of(plausible, texts).hint("merge"), _NODE)
     tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "place")
@@ -205,21 +211,23 @@ def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return needed.dropDuplicates(_NODE)
 
 
-def _collisions(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _collisions(sketches: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """One representative for each digest, and their entries in the buckets that they share."""
+    files = _files_like(sketches, similarity.bands)
     lowest = F.min(F.struct(*_NODE, "size", "signature"))
     representatives = written(
         sketches.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(lowest.alias("lowest"), F.count("*").alias("copies"))
         .select("digest", "lowest.*", "copies")
+        .coalesce(files)
     )
     excess = F.greatest(F.col("size") - BLOCK_SHINGLES // BLOCK_TEXTS, F.lit(0))
     bands = representatives.select(
         *_NODE, excess.alias("excess"), F.posexplode("signature").alias(*BUCKET)
     )
     colliding = in_shared_buckets(bands, 1 / BLOCK_TEXTS + F.col("excess") / BLOCK_SHINGLES)
-    return representatives, written(colliding.drop("excess"))
+    return representatives, written(colliding.drop("excess").coalesce(files))
 
 
 def _around(crowds: DataFrame, colliding: DataFrame) -> DataFrame:
