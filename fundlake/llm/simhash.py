@@ -21,7 +21,7 @@ from fundlake.functions import ColumnOrName, as_column
 from fundlake.llm.batches import map_batches, scratch_name, text_function, whole_groups
 from fundlake.llm.tiles import BUCKET, TILE, dealt_into_tiles, in_shared_buckets, tile_pairs
 from fundlake.llm.words import ngrams, spaced_words
-from fundlake.session import written
+from fundlake.session import tasks_for, written
 
 BITS = 64
 RADIUS = 3
@@ -84,7 +84,8 @@ def table_masks(radius: int, fingerprints: int) -> np.ndarray:
 def _tiles(rows: DataFrame, column: str, radius: int) -> tuple[DataFrame, DataFrame, np.ndarray]:
     """The distinct fingerprints with their ``copies``, their tiles, and the tables' masks."""
     present = rows.select(F.col(column).alias("fingerprint")).dropna()
-    distinct = written(present.groupBy("fingerprint").agg(F.count("*").alias("copies")))
+    counted = present.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    distinct = written(counted.coalesce(tasks_for(rows.sparkSession, rows.count())))
     masks = table_masks(radius, distinct.count())
     keys = F.transform(F.lit(masks), lambda mask: mask.bitwiseAND(F.col("fingerprint")))
     entries = distinct.select("*", F.posexplode(keys).alias(*BUCKET))
@@ -144,6 +145,7 @@ def count_near(
 
     key, total = scratch_name(), scratch_name()
     counts = distinct.union(map_batches(tiles, count_pairs, distinct.schema))
-    totals = written(counts.groupBy("fingerprint").sum("copies").toDF(key, total))
+    totals = counts.groupBy("fingerprint").sum("copies").toDF(key, total)
+    totals = written(totals.coalesce(tasks_for(rows.sparkSession, distinct.count())))
     joined = rows.join(totals, F.col(fingerprint_column) == F.col(key), "left")
     return joined.withColumn("n_near", F.zeroifnull(F.col(total) - 1)).drop(key, total)
