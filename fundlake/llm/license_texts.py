@@ -110,7 +110,7 @@ BYLINES = ("Copyright (c) 2020 the authors.", "Copyright 2020 the authors. All r
 LOOK_ALIKES = (
     *(grant.format(name) for name in ("the Example License", "state law") for grant in _GRANTS),
     "SPDX-License-Identifier: Other-1.0",
-    "The driver was released under the condition that the license is handed in.",
+    "The motorist was released under the condition that the license is handed in.",
     "The general public may apply for a fishing license free of charge.",
     "The Apache web server, version 2.0, was released in the spring.",
     "They studied at MIT and ran BSD, Mozilla and GNU software.",
