@@ -59,6 +59,7 @@ MAX_BROADCAST_IDS = 4_000_000
 # ``version`` is a hash of the text, to tell apart rows that share an id.
 _NODE = ["doc_id", "version"]
 _WORDS_AT_ONCE = 1 << 20
+_ROWS_PER_FILE = 250_000
 
 
 class _Links(NamedTuple):
@@ -142,7 +143,8 @@ def drop_near_duplicates(
 
 def _files_like(stored: DataFrame, rows_each: int = 1) -> int:
     """Enough files for a table derived from a stored one; one per partition would be tiny."""
-    return tasks_for(stored.sparkSession, stored.count() * rows_each)
+    rows = stored.count() * rows_each
+    return max(tasks_for(stored.sparkSession, rows), rows // _ROWS_PER_FILE)
 
 
 def _ready_to_join(ids: DataFrame) -> DataFrame:
