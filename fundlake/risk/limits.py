@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.money import share
 from fundlake.market.prices import CASH
-from fundlake.operators.joins import splittable
+from fundlake.operators.ranking import top_rows
 from fundlake.portfolio.history import HOLDING
+from fundlake.session import checkpoint
 from fundlake.valuation.lines import FUND_DAY, Book, of_known_funds, valued_positions
 
 
@@ -18,8 +19,15 @@ def concentration_breaches(book: Book, percent: int) -> DataFrame:
     Cash counts towards the fund but is never in breach. Only days on which the fund has long
     lines count, so a missing snapshot doesn't end a spell. A spell is ``still_open`` if it reaches
     the fund's last such day.
+
+    At most 100 / ``percent`` lines of a day can be in breach, so only that many of the largest
+    are shuffled to meet the fund's total, however large the fund is.
     """
-    long_lines = valued_positions(book).where("nav_usd > 0")
+    if percent <= 0:
+        raise ValueError("The limit must be a positive percentage")
+    is_cash = F.col("asset_class").eqNullSafe(CASH).alias("is_cash")
+    valued = valued_positions(book).select(*FUND_DAY, "instrument_id", "nav_usd", is_cash)
+    long_lines = checkpoint(valued.where("nav_usd > 0"))
     by_day = Window.partitionBy("fund_id").orderBy("position_date")
     days = (
         long_lines.groupBy(*FUND_DAY)
@@ -30,8 +38,8 @@ def concentration_breaches(book: Book, percent: int) -> DataFrame:
     # Within a spell both numbers rise in step, so their difference names it.
     breach_number = F.row_number().over(Window.partitionBy(*HOLDING).orderBy("position_date"))
     return (
-        long_lines.where(~F.col("asset_class").eqNullSafe(CASH))
-        .join(splittable(days), FUND_DAY)
+        top_rows(long_lines.where("NOT is_cash"), FUND_DAY, [F.desc("nav_usd")], 100 // percent)
+        .join(days, FUND_DAY)
         .where(F.col("nav_usd") * 100 > F.col("long_usd") * percent)
         .withColumn("weight", share("nav_usd", "long_usd"))
         .withColumn("spell", F.col("day_number") - breach_number)
