@@ -184,6 +184,269 @@ def test_return_contribution(run):
     ]
 
 
+def test_stale_prices(run):
+    # Days without a price don't end a run, but another currency does. 2 is cash and 4 unknown.
+    flat = [priced(n, day, 7) for n in (1, 2, 4) for day in (1, 2, 5, 6, 9)]
+    switched = [priced(3, day, 7, "USD" if day < 5 else "usd") for day in range(1, 9)]
+    instruments = [{}, {"asset_class": "CASH"}, {}]
+    found = run("stale_prices", instruments=instruments, prices=flat + switched)
+    assert found == [(1, jan(1), jan(9), 5, 7, "USD")]
+
+
+def test_price_outliers(run):
+    # Exactly a quarter off is no jump, and two closes are too few to judge.
+    closes = {1: (100, 125, 100), 2: (100, 126, 100), 3: (1, 900, 0), 4: (-1,)}
+    prices = [priced(n, day, close) for n in closes for day, close in enumerate(closes[n], 1)]
+    assert run("price_outliers", prices=prices) == [
+        (5, 2, jan(2), 126, 100, 3, "JUMP"),
+        (9, 3, jan(3), 0, 1, 2, "NOT_POSITIVE"),
+        (10, 4, jan(1), -1, None, 0, "NOT_POSITIVE"),
+    ]
+
+
+def test_monthly_price_bars(run):
+    closes = {20: 4, 3: 5, 10: 9, 31: 0, 32: 6, 91: 3}
+    assert run("monthly_price_bars", prices=[priced(1, *close) for close in closes.items()]) == [
+        (1, "USD", jan(1), 5, 9, 4, 4, 3, None),
+        (1, "USD", date(2026, 2, 1), 6, 6, 6, 6, 1, 1.5),
+        (1, "USD", date(2026, 4, 1), 3, 3, 3, 3, 1, None),
+    ]
+
+
+def test_position_intervals(run):
+    quantities = {1: 5, 2: 5, 3: 0, 5: 0, 6: 0}
+    positions = [held(1, 1, *entry) for entry in quantities.items()] + [held(2, 1, 5, -1)]
+    assert run("position_intervals", positions=positions) == [
+        (1, 1, jan(1), jan(2), 5, False),
+        (1, 1, jan(3), jan(3), 0, False),
+        (1, 1, jan(5), jan(6), 0, True),
+        (2, 1, jan(5), jan(5), -1, False),
+    ]
+
+
+def test_implied_trades(run):
+    snapshots = {1: {1: 5, 2: -3, 3: 4, 4: 0, 5: 8}, 9: {1: -1, 2: -2, 4: -6, 5: 8, 6: 0}}
+    positions = [held(1, n, day, size) for day in snapshots for n, size in snapshots[day].items()]
+    assert run("implied_trades", positions=[*positions, held(2, 1, 5, 1)]) == [
+        (1, 1, jan(9), jan(1), 5, -1, "SELL"),
+        (1, 2, jan(9), jan(1), -3, -2, "BUY"),
+        (1, 3, jan(9), jan(1), 4, 0, "CLOSE"),
+        (1, 4, jan(9), jan(1), 0, -6, "OPEN"),
+    ]
+
+
+def test_latest_run_status(run):
+    attempts = [(1, "RUNNING", at("05:59:58.5")), (1, "COMPLETED", None)]
+    attempts += [(2, "PENDING", at("01:00")), (2, "pending", at("01:00")), (3, None, None)]
+    runs = [
+        {"run_date": jan(31), "client_id": client, "fund_id": 1, "status": status, "created_at": t}
+        for client, status, t in attempts
+    ]
+    assert run("latest_run_status", report_runs=runs) == [
+        (jan(31), 1, 1, 2, 1, "RUNNING", True, 1),
+        (jan(31), 2, 1, 2, 4, "pending", False, None),
+        (jan(31), 3, 1, 1, 5, None, False, None),
+    ]
+
+
+def test_fund_drawdown(run):
+    # The fifth day has no price, so neither it nor the sixth has a return.
+    closes = {1: 10, 2: 20, 3: 5, 4: 15, 6: 1}
+    found = run(
+        "fund_drawdown",
+        positions=[held(1, 1, day, 1) for day in range(1, 7)] + [held(2, 1, 2, 3)],
+        prices=[priced(1, *close) for close in closes.items()],
+    )
+    assert found == [pytest.approx((1, 3, 1.5, 2, 0.25)), pytest.approx((2, 1, 0.25, 1, 0.25))]
+
+
+def test_top_holdings(run):
+    # On the 31st the fund is only short, so its month ends on the 30th. The eleventh is left out.
+    sizes = dict.fromkeys(range(1, 11), 1) | {11: 10}
+    found = run(
+        "top_holdings",
+        funds=[{}],
+        instruments=[{}] * 11,
+        positions=[held(1, n, 30, size) for n, size in sizes.items()] + [held(1, 1, 31, -1)],
+        prices=[priced(n, day, 1) for n in sizes for day in (30, 31)],
+    )
+    assert [row[3] for row in found] == [11, *range(1, 10)]
+    assert found[0] == (1, jan(30), 1, 11, 10, 0.5, 0.5)
+    assert found[9] == (1, jan(30), 10, 9, 1, 0.05, 0.95)
+
+
+def test_holdings_reconciliation(run):
+    listed = [("A", 2), ("A", 3), ("B", "5.00000001"), ("C", None), ("c", 5), ("Z", 0), (None, 1)]
+    found = run(
+        "holdings_reconciliation",
+        funds=[{"fund_code": "F"}],
+        instruments=[{"ticker": ticker} for ticker in "ABC"],
+        positions=[held(1, n, 31, 5) for n in (1, 2, 3, 4)] + [held(1, 1, 30, 9)],
+        holdings=[{"fund_code": "F", "ticker": name, "quantity": size} for name, size in listed],
+    )
+    assert found == [
+        ("F", "B", 5, Decimal("5.00000001"), Decimal("0.00000001"), "QUANTITY"),
+        ("F", "C", 5, None, -5, "BOOK_ONLY"),
+        ("F", "c", None, 5, 5, "CUSTODIAN_ONLY"),
+    ]
+
+
+def test_subscription_conflicts(run):
+    states = [(1, None), (None, at("02:00")), (0, None), (1, at("01:00"))]
+    found = run(
+        "subscription_conflicts",
+        fund_clients=[{"is_active": 1}],
+        funds=[{"is_active": 1}, {}, {}, {}],
+        client_fund_subscriptions=[
+            {"client_id": n, "fund_id": n, "is_active": flag}
+            | {"subscribed_at": at("02:00"), "unsubscribed_at": end}
+            for n, (flag, end) in enumerate(states, 1)
+        ],
+    )
+    assert [row[:2] for row in found] == [
+        (2, "BAD_FLAG"),
+        (3, "INACTIVE_WITHOUT_END"),
+        (4, "CLIENT_NOT_ACTIVE"),
+        (4, "ENDED_BUT_ACTIVE"),
+        (4, "ENDS_BEFORE_START"),
+        (4, "FUND_NOT_ACTIVE"),
+    ]
+
+
+def test_subscription_movements(run):
+    spans = [("2026-01-31 23:59:59", "2026-03-01"), ("2026-01-05", "2026-01-05")]
+    spans += [("2026-01-01", None), ("2026-02-02", "2026-02-01"), (None, "2026-02-01")]
+    rows = [{"fund_id": 1, "subscribed_at": start, "unsubscribed_at": end} for start, end in spans]
+    assert run("subscription_movements", client_fund_subscriptions=rows) == [
+        (1, jan(1), 3, 1, 2),
+        (1, date(2026, 3, 1), 0, 1, 1),
+    ]
+
+
+def test_nav_last_known_price(run):
+    found = run(
+        "nav_last_known_price",
+        positions=[held(1, 1, day, -1) for day in (1, 3, 9)],
+        prices=[priced(1, 2, "1.005", "EUR"), priced(1, 10, 50, "EUR")],
+        fx_rates=[quoted("EURUSD", 5, 3), quoted("EURCHF", 6, 9), quoted("EURUSD", 10, 7)],
+    )
+    assert found == [
+        (1, None, None, None, None, None),
+        (2, jan(2), Decimal("1.005"), None, 1, Decimal("-1.01")),
+        (3, jan(2), Decimal("1.005"), jan(5), 3, Decimal("-3.02")),
+    ]
+
+
+def test_valuation_gaps(run):
+    closes = {1: (1, "USD"), 3: (0, "JPY"), 4: (1, "JPY"), 5: (1, "EUR")}
+    found = run(
+        "valuation_gaps",
+        funds=[{}],
+        instruments=[{}] * 5,
+        positions=[held(1, n, 5, 1) for n in range(1, 7)] + [held(2, 1, 5, 1)],
+        prices=[priced(n, 5, *close) for n, close in closes.items()],
+        fx_rates=[quoted("USDJPY", 5, 100), quoted("EURUSD", 5, 0)],
+    )
+    assert [(row[0], *row[4:]) for row in found] == [
+        (2, "NO_PRICE", None),
+        (3, "BAD_PRICE", "JPY"),
+        (4, "NO_RATE", "JPY"),
+        (5, "BAD_RATE", "EUR"),
+        (6, "NO_INSTRUMENT", None),
+        (7, "NO_FUND", "USD"),
+    ]
+
+
+def test_currency_exposure(run):
+    found = run(
+        "currency_exposure",
+        funds=[{}, {}],
+        instruments=[{}] * 3,
+        positions=[held(1, 1, 5, 10), held(1, 2, 5, -5), held(1, 3, 5, -10), held(2, 3, 5, 0)],
+        prices=[priced(1, 5, 1, "EUR"), priced(2, 5, 1, "EUR"), priced(3, 5, 1)],
+        fx_rates=[quoted("EURUSD", 5, 2)],
+    )
+    assert found == [
+        (1, jan(5), "EUR", 20, -10, 10, 0.75),
+        (1, jan(5), "USD", 0, -10, -10, 0.25),
+        (2, jan(5), "USD", 0, 0, 0, None),
+    ]
+
+
+def test_nav_base_currency(run):
+    found = run(
+        "nav_base_currency",
+        funds=[{"base_currency": code} for code in ("USD", "CHF", "EUR", None)],
+        instruments=[{}],
+        positions=[held(fund, 1, 5, -1) for fund in (1, 2, 3, 4)],
+        prices=[priced(1, 5, 1)],
+        fx_rates=[quoted("CHFUSD", 5, 8), quoted("EURUSD", 5, 0)],
+    )
+    assert [row[2:] for row in found] == [
+        ("USD", -1, 1, -1),
+        ("CHF", -1, 8, Decimal("-0.13")),
+        ("EUR", -1, 0, None),
+        (None, -1, None, None),
+    ]
+
+
+def test_nav_change_attribution(run):
+    # The first line goes from 40 to 60 by its price, to 150 by its rate and to 60 by a sale.
+    found = run(
+        "nav_change_attribution",
+        funds=[{}],
+        instruments=[{}] * 3,
+        positions=[held(1, 1, 1, 10), held(1, 1, 2, 4), held(1, 2, 1, 7)]
+        + [held(1, 3, day, 100) for day in (2, 4)],
+        prices=[priced(1, 1, 2, "EUR"), priced(1, 2, 3, "EUR"), priced(2, 1, 1)]
+        + [priced(3, day, 1) for day in (2, 4)],
+        fx_rates=[quoted("EURUSD", 1, 2), quoted("EURUSD", 2, 5)],
+    )
+    assert found == [(1, jan(2), 20, 90, -90, 93, 113)]
+
+
+def test_fund_overlap(run):
+    # Cash (4), an unknown instrument (5) and a short position leave fund 3 one shared security.
+    holds = {1: (1, 2, 3, 4, 5), 2: (1, 2), 3: (1, 4, 5)}
+    found = run(
+        "fund_overlap",
+        instruments=[{}, {}, {}, {"asset_class": "CASH"}],
+        positions=[held(f, n, 31, 1) for f in holds for n in holds[f]] + [held(3, 2, 31, -1)],
+    )
+    assert found == [(1, 2, 2, 3, 2, 2 / 3)]
+
+
+def test_report_path_audit(run):
+    right = "reports/2026-01-31/client-1/fund-F.pdf"
+    attempts = [(1, right), (1, right), (1, ""), (3, f"{right} "), (2, right)]
+    runs = [
+        {"run_date": jan(31), "client_id": client, "fund_id": 1}
+        | {"status": "COMPLETED", "file_path": path}
+        for client, path in attempts
+    ]
+    runs += [runs[2] | {"status": "FAILED"}, runs[2] | {"fund_id": 2}]
+    found = run("report_path_audit", funds=[{"fund_code": "F"}], report_runs=runs)
+    assert [row[1] for row in found] == ["SHARED", "SHARED", "MISSING", "WRONG", "WRONG"]
+
+
+def test_concentration_breaches(run):
+    # The fund is always worth 100, and 4 is cash. Exactly a quarter is within the limit.
+    snapshots = {1: (26, 26, 26, 22), 3: (26, 25, 1, 48), 4: (1, 30, 1, 68)}
+    found = run(
+        "concentration_breaches",
+        funds=[{}],
+        instruments=[{}, {}, {}, {"asset_class": "CASH"}],
+        positions=[held(1, n, d, q) for d in snapshots for n, q in enumerate(snapshots[d], 1)],
+        prices=[priced(n, day, 1) for n in (1, 2, 3, 4) for day in snapshots],
+    )
+    assert found == [
+        (1, 1, jan(1), jan(3), 2, 0.26, False),
+        (1, 2, jan(1), jan(1), 1, 0.26, False),
+        (1, 2, jan(4), jan(4), 1, 0.3, True),
+        (1, 3, jan(1), jan(1), 1, 0.26, False),
+    ]
+
+
 def test_a_stream_refuses_a_stored_table(spark, empty_dir, out_dir):
     JOBS["full_refresh"](spark, empty_dir, out_dir)
     with pytest.raises(ValueError, match="can't be read as a stream"):
