@@ -16,15 +16,10 @@ from fundlake.operators.pruning import at_least_days_of
 from fundlake.operators.ranking import first_row
 from fundlake.plans.price_loads import quarantine
 from fundlake.session import checkpoint, written
+from fundlake.sources.increments import append_new, by_partition, fold_into, not_yet_in
 from fundlake.sources.lake import Marks
 from fundlake.sources.tables import Store
-from fundlake.streaming.deliveries import (
-    append_new,
-    by_partition,
-    fold_into,
-    for_each_delivery,
-    not_yet_in,
-)
+from fundlake.streaming.deliveries import for_each_delivery
 
 RAW_FEED = "price_feed_raw"
 LATEST_PRICES = "latest_prices"
@@ -33,16 +28,12 @@ PRICE_ALERTS = "price_alerts"
 _COUNTED_MESSAGES = "feed_windows_counted"
 
 
-def _with_published_date(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("published_date", F.col("published_at").cast("date"))
-
-
 def land_feed(stream: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each message once, unchanged, to a raw table split by day of publication."""
     table = store.output(RAW_FEED, "published_date")
 
     def handle(messages: DataFrame, marks: Marks) -> None:
-        append_new(table, _with_published_date(messages), "feed_id", marks)
+        append_new(table, feed.with_published_date(messages), "feed_id", marks)
 
     return for_each_delivery(stream, store, RAW_FEED, handle, every)
 
@@ -82,7 +73,7 @@ def count_feed_windows(stream: DataFrame, store: Store, every: str | None = None
 
     def handle(messages: DataFrame, marks: Marks) -> None:
         needed = messages.select("feed_id", "published_at", "price_date", "source")
-        fresh = checkpoint(not_yet_in(counted, _with_published_date(needed), "feed_id"))
+        fresh = checkpoint(not_yet_in(counted, feed.with_published_date(needed), "feed_id"))
         same_day = F.col("price_date").eqNullSafe(iso_date("published_date"))
         window = F.window("published_at", "1 hour", "30 minutes")
         counts = fresh.withColumn("window", window).select(

@@ -12,9 +12,10 @@ from fundlake.functions.money import total
 from fundlake.operators.joins import splittable
 from fundlake.operators.pruning import on_days
 from fundlake.session import checkpoint
+from fundlake.sources.increments import by_partition, fold_into, partitions_of
 from fundlake.sources.lake import Marks
 from fundlake.sources.tables import Store
-from fundlake.streaming.deliveries import by_partition, fold_into, for_each_delivery, partitions_of
+from fundlake.streaming.deliveries import for_each_delivery
 from fundlake.valuation.lines import FUND_DAY, INSTRUMENT_DAY, Book
 from fundlake.valuation.nav import fund_values
 

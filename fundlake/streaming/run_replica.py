@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.operators.ranking import first_row
+from fundlake.sources.increments import fold_into
 from fundlake.sources.lake import Marks
 from fundlake.sources.tables import Store
-from fundlake.streaming.deliveries import fold_into, for_each_delivery
+from fundlake.streaming.deliveries import for_each_delivery
 
 RUN_REPLICA = "run_replica"
 

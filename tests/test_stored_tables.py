@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -187,8 +188,8 @@ def test_the_nightly_close_writes_quarantine_lines_and_runs(spark, sample_dir, s
     assert_matches_sql(
         store.output(price_loads.QUARANTINE).read(),
         sample_dir,
-        f"WITH {FEED} SELECT * EXCLUDE (instrument_id, typed_date, typed_close) "
-        "FROM judged_feed WHERE reason IS NOT NULL",
+        f"WITH {FEED} SELECT * EXCLUDE (instrument_id, typed_date, typed_close), "
+        "published_at::DATE AS published_date FROM judged_feed WHERE reason IS NOT NULL",
     )
     assert_matches_sql(
         store.output(nightly.NAV_LINES).read().select("fund_code", "ticker", "nav_usd"),
@@ -223,3 +224,18 @@ def test_a_quarantined_message_passes_once_its_instrument_exists(spark, tmp_path
         data_dir = write_tables(folder, price_feed=[message], instruments=instruments)
         fates = queries.price_feed_quarantine(spark, data_dir, store.root)
         assert rows_of(fates, "feed_id", "reason") == [(1, reason)]
+
+
+def test_a_delivery_is_checked_only_against_its_own_days_of_the_quarantine(spark, tmp_path, store):
+    def deliver(*days: int) -> None:
+        messages = [{"feed_id": day, "published_at": f"2026-02-0{day}"} for day in days]
+        data_dir = write_tables(tmp_path / str(days[0]), price_feed=messages)
+        queries.price_upsert(spark, data_dir, store.root)
+
+    deliver(1, 2)
+    # The first day's file is spoilt for the test, so that reading it would fail the job.
+    (first_day,) = Path(store.root).rglob("published_date=2026-02-01/*.parquet")
+    first_day.write_bytes(b"not Parquet")
+    deliver(2, 3)
+    later = store.output(price_loads.QUARANTINE).read(["2026-02-02", "2026-02-03"])
+    assert rows_of(later, "feed_id") == [(2,), (3,)]
