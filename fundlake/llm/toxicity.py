@@ -7,6 +7,10 @@ decide whether one insult makes a long text toxic, or only a certain density of
 Training uses counterfactual logit pairing (Garg et al., "Counterfactual Fairness in Text
 Classification through Robustness", 2019): the identity terms of labelled sentences are swapped,
 and the squared change of the logit is added to the loss.
+
+Insults come in company, and the fit needs only one for each text, so it may pass over the others.
+A *telling* word, which the labels single out beyond doubt, therefore counts as abusive whatever
+its subwords say. An identity term is never one.
 """
 
 from __future__ import annotations
@@ -19,14 +23,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.arrays import Ragged
+from fundlake.llm.arrays import Ragged, mix
 from fundlake.llm.batches import text_function
 from fundlake.llm.fitting import log_loss, minimise, sigmoid
 from fundlake.llm.sampling import balanced_sample, sample_texts
-from fundlake.llm.words import bare_words, subwords
+from fundlake.llm.words import Words, bare_words, ngrams, subwords
 
 THRESHOLD = 0.3
 
@@ -55,6 +60,15 @@ _PRIOR_ABUSIVE, _PRIOR_WORDS = 0.25, 50
 # Where training starts the weights of those two logarithms and the bias, and pulls them back to.
 _PRIOR_OUTPUT = np.array([3.0, 0.0, -4.0])
 
+# A telling word leans to toxic texts by these odds, and one in so many samples has one by chance.
+_TELLING_ODDS, _SAMPLES_PER_FLUKE = 50, 100
+
+# The least chance that a telling word is abusive.
+_TELLING_FLOOR = 0.25
+
+# Sample texts are taken for versions of each other if any of so many MinHash values agree.
+_VERSION_HASHES, _VERSION_WORDS = 4, 5
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -62,11 +76,14 @@ class ToxicityModel:
 
     weights: np.ndarray
     output: np.ndarray
+    telling: tuple[str, ...] = ()
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic; 0 for one without words."""
         words = bare_words(texts)
         abusive = _abusive(subwords(words.vocabulary, _SUBWORD_LENGTHS, _BITS), self.weights)
+        is_telling = pc.is_in(words.vocabulary, pa.array(self.telling, words.vocabulary.type))
+        abusive = np.maximum(abusive, _TELLING_FLOOR * is_telling.to_numpy(zero_copy_only=False))
         logits = (_measures(words.codes, abusive) * self.output).sum(axis=1)
         return pa.array(np.where(words.codes.sizes > 0, sigmoid(logits), 0.0))
 
@@ -152,7 +169,9 @@ def fit_toxicity(
 
     point = minimise(objective, np.zeros(len(scales) + 3), steps)
     weights[seen] = point[:-3] * scales
-    return ToxicityModel(weights, point[-3:] + _PRIOR_OUTPUT)
+    protected = bare_words(pa.array([*identity_terms, *_NO_GROUP])).vocabulary.to_pylist()
+    telling = _telling_words(bare_words(texts), toxic).difference(protected)
+    return ToxicityModel(weights, point[-3:] + _PRIOR_OUTPUT, tuple(sorted(telling)))
 
 
 def _evidence(codes: Ragged, pieces: Ragged, toxic: np.ndarray, count: int) -> np.ndarray:
@@ -169,6 +188,34 @@ def _evidence(codes: Ragged, pieces: Ragged, toxic: np.ndarray, count: int) -> n
     return np.maximum(np.log(toxic_rate / clean_rate), 0.1)
 
 
+def _originals(codes: Ragged) -> np.ndarray:
+    """The texts that are no version of an earlier one, and so are evidence of their own."""
+    shingles = ngrams(codes.holding(mix(codes.values.astype(np.uint64))), _VERSION_WORDS)
+    firsts = np.zeros(len(codes), int)
+    for _ in range(_VERSION_HASHES):
+        shingles = shingles.holding(mix(shingles.values))
+        firsts[np.unique(shingles.reduce(np.minimum), return_index=True)[1]] += 1
+    return np.flatnonzero(firsts == _VERSION_HASHES)
+
+
+def _telling_words(words: Words, toxic: np.ndarray) -> set[str]:
+    """The words that are all but confined to toxic texts, too often for it to be chance.
+
+    The test is Chernoff's bound on a binomial tail, corrected for the number of words tried.
+    """
+    originals, count = _originals(words.codes), len(words.vocabulary)
+    held = words.codes.take(originals).distinct()
+    in_toxic = held.spread(toxic[originals])
+    met = np.array([np.bincount(held.values[in_toxic == label], None, count) for label in (0, 1)])
+    exposure = (met.sum(axis=1, keepdims=True) + 1) / (met.sum() + 2)
+    expected = exposure * np.maximum(met.sum(axis=0), 1)
+    surprise = (met * np.log(np.maximum(met, 1) / expected)).sum(axis=0)
+    clean_rate, toxic_rate = met / exposure
+    beyond_chance = surprise > np.log(_SAMPLES_PER_FLUKE * max(count, 1))
+    confined = toxic_rate > _TELLING_ODDS * clean_rate
+    return set(words.vocabulary.filter(beyond_chance & confined).to_pylist())
+
+
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,

@@ -61,6 +61,29 @@ def test_the_penalty_removes_false_alarms_on_neutral_mentions():
     assert flagged(fair, neutral) == 0 and flagged(fair, insulting) == 1
 
 
+def test_an_insult_that_training_meets_only_in_company_counts_on_its_own():
+    draws = Random(0)
+    abuse = [f"{prose(draws, 30)} {' '.join(INSULTS)} oaf" for _ in range(80)]
+    texts = pa.array(abuse + [prose(draws, 35) for _ in range(240)])
+    model = toxicity.fit_toxicity(texts, np.arange(len(texts)) < len(abuse))
+    text = prose(draws, 30)
+    insulting, harmless = model.scores(pa.array([f"Oaf! {text}, oaf, oaf", f"{text} loaf"]))
+    assert insulting.as_py() >= toxicity.THRESHOLD > harmless.as_py()
+
+
+def test_many_versions_of_one_toxic_text_do_not_make_its_words_telling():
+    draws = Random(0)
+    texts, toxic = labelled(draws, 600)
+    versions = [f"{prose(Random(1), 200)} teapot dunce {number}" for number in range(100)]
+    model = toxicity.fit_toxicity(pa.array(texts + versions), np.append(toxic, [True] * 100))
+    assert model.telling == tuple(sorted(INSULTS))
+
+
+def test_labelled_texts_without_words_teach_nothing():
+    model = toxicity.fit_toxicity(pa.array(["", "?"]), np.array([True, False]))
+    assert model.telling == () and model.scores(pa.array([""])).to_pylist() == [0]
+
+
 def test_a_counterfactual_differs_only_in_its_identity_terms():
     pairs = toxicity.counterfactual_pairs(["Rain fell. A Hindu manager spoke"], ["hindu", "man"], 9)
     assert [original.split()[-1] for original, _ in pairs] == ["spoke", "fell"]
