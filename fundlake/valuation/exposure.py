@@ -146,11 +146,11 @@ def _month_end_lines(book: Book) -> DataFrame:
         valued = valued_positions(part).where("nav_usd > 0")
         return checkpoint(valued.select(*FUND_DAY, "month", "instrument_id", "nav_usd"))
 
-    days = book.positions.select("position_date").distinct()
-    month_ends = [day for _, day in days.groupBy(month).agg(last_day).collect()]
+    booked = written(book.positions.groupBy(*fund_month).agg(last_day))
+    month_ends = [day for _, day in booked.groupBy("month").agg(last_day).collect()]
     usual = positive_lines(book.dated(on_days(month_ends)))
-    booked, settled = (rows.select(*fund_month).distinct() for rows in (book.positions, usual))
-    left_over = written(booked.join(settled, fund_month, "anti"))
+    settled = usual.select(*fund_month).distinct()
+    left_over = written(booked.select(*fund_month).join(settled, fund_month, "anti"))
     others = positive_lines(
         replace(book, positions=book.positions.join(left_over, fund_month, "semi"))
     )
