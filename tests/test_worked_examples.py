@@ -35,6 +35,31 @@ def quoted(pair, day, rate) -> dict:
     return {"rate_date": jan(day), "from_currency": pair[:3], "to_currency": pair[3:], "rate": rate}
 
 
+def fed(day, close, clock="01:00", source="A") -> dict:
+    quote = {"ticker": "T", "price_date": str(jan(day)), "close_price": close, "currency": "USD"}
+    return quote | {"batch_id": 1, "published_at": at(clock), "source": source}
+
+
+def level(code, day, value) -> dict:
+    return {"benchmark_code": code, "value_date": jan(day), "index_value": value}
+
+
+def nearly(*rows: tuple) -> list[tuple]:
+    return [tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) for row in rows]
+
+
+# The yearly volatility of twenty returns that lie alternately 1 above and 1 below their mean.
+ZIGZAG = (365 * 20 / 19) ** 0.5
+
+# Day 1 is corrected, day 2 is supplied, and day 3 is the same once rounded.
+CORRECTIONS = {
+    "instruments": [{"ticker": "T"}],
+    "positions": [*(held(1, 1, day, 2) for day in (1, 2, 3)), held(2, 1, 1, 0)],
+    "prices": [priced(1, 1, 10), priced(1, 3, 10)],
+    "price_feed": [fed(1, "11"), fed(1, "1e3", "02:00"), fed(2, "5"), fed(3, "10.0000004")],
+}
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     return lambda name, **tables: rows_of(JOBS[name](spark, write_tables(tmp_path, **tables)))
@@ -447,6 +472,141 @@ def test_concentration_breaches(run):
     ]
 
 
+def test_fund_daily_nav(run):
+    found = run(
+        "fund_daily_nav",
+        funds=[{"is_active": 0}],
+        instruments=[{}] * 3,
+        positions=[held(1, n, 1, units) for n, units in [(1, 1), (2, -1), (3, 2), (9, 5)]]
+        + [held(1, 1, 2, 1), held(7, 1, 1, 1)],
+        prices=[priced(1, 1, 10.005), priced(2, 1, 0.025), priced(3, 1, 3, "EUR"), priced(9, 1, 1)],
+    )
+    assert found == [(1, jan(1), 4, 3, 1, Decimal("15.98")), (1, jan(2), 1, 0, 0, None)]
+
+
+def test_asset_allocation(run):
+    found = run(
+        "asset_allocation",
+        funds=[{}],
+        instruments=[{"asset_class": name} for name in ("EQUITY", "CASH", "equity", None)],
+        positions=[held(1, n, 1, units) for n, units in enumerate((6, 2, 1, 1), 1)]
+        + [held(1, 1, 2, 5), held(1, 2, 2, -5)],
+        prices=[priced(n, day, 1) for n in range(1, 5) for day in (1, 2)],
+    )
+    assert found == nearly(
+        (1, jan(1), 6, 0, 2, 0, 2, 10, 0.6, 0.2), (1, jan(2), 5, 0, -5, 0, 0, 0, None, None)
+    )
+
+
+def test_instrument_exposure(run):
+    found = run(
+        "instrument_exposure",
+        funds=[{}] * 3,
+        instruments=[{}],
+        positions=[held(fund, 1, 1, units) for fund, units in [(1, 0), (3, 4), (2, -4), (9, 100)]],
+        prices=[priced(1, 1, 2.5)],
+    )
+    assert found == [(1, jan(1), 3, 0, 0, 20, 2)]
+
+
+def test_value_at_risk(run):
+    closes = [priced(1, day, {5: 50, 10: 80}.get(day, 100)) for day in range(1, 22)]
+    found = run(
+        "value_at_risk",
+        positions=[held(1, 1, 21, 2), held(2, 1, 21, -1), held(3, 2, 21, 1), held(4, 1, 20, 1)],
+        prices=[*closes, priced(2, 21, 7)],
+    )
+    assert found == nearly((1, 200.0, 40.0, 70.0), (2, -100.0, 25.0, 62.5), (3, 7.0, 0.0, 0.0))
+
+
+def test_rolling_volatility(run):
+    closes = [priced(1, day, 2 - day % 2) for day in (*range(1, 22), 31, 32)]
+    found = run("rolling_volatility", prices=[*closes, priced(1, 22, 2, "usd")])
+    assert len(found) == 21 and found[-3:] == nearly(
+        (1, jan(20), 19, None), (1, jan(21), 20, 0.75 * ZIGZAG), (1, jan(32), 20, 0.75 * ZIGZAG)
+    )
+
+
+def test_fund_returns_vs_benchmark(run):
+    found = run(
+        "fund_returns_vs_benchmark",
+        funds=[{"benchmark_code": "X"}],
+        positions=[held(1, 1, 1, 1), held(1, 2, 1, 2), held(1, 3, 1, 50), held(1, 1, 2, 1000)],
+        prices=[priced(1, 1, 10), priced(1, 2, 15), priced(1, 3, 7.5), priced(3, 1, 9)]
+        + [priced(2, day, 5, "EUR") for day in (1, 2)],
+        fx_rates=[quoted("EURUSD", 1, 1), quoted("EURUSD", 2, 1.5)],
+        benchmark_values=[level("X", 1, 100), level("X", 2, 125), level("X", 3, 0)],
+    )
+    assert found == nearly((1, jan(2), 2, 0.5, 0.25, 0.25), (1, jan(3), 1, -0.5, None, None))
+
+
+def test_fund_benchmark_risk(run):
+    days = range(1, 22)
+    found = run(
+        "fund_benchmark_risk",
+        funds=[{"benchmark_code": code} for code in ("X", "FLAT", "X")],
+        positions=[held(fund, 1, day, 1) for fund in (1, 2) for day in days]
+        + [held(3, 1, day, 1) for day in days[:19]],
+        prices=[priced(1, day, 2 - day % 2) for day in days],
+        benchmark_values=[level("X", day, 5 - day % 2) for day in days]
+        + [level("FLAT", day, 3) for day in days],
+    )
+    assert found == nearly(
+        (1, 20, 0.75 * ZIGZAG, 0.525 * ZIGZAG, 0.75 / 0.225),
+        (2, 20, 0.75 * ZIGZAG, 0.75 * ZIGZAG, None),
+    )
+
+
+def test_source_price_spread(run):
+    feed = [fed(1, "4", "02:00"), fed(1, "99"), fed(1, "98", source="B"), fed(1, "1", source="B")]
+    feed += [fed(1, "2.0000005", source="a"), fed(1, "3", source="C"), fed(2, "5"), fed(2, "6")]
+    feed += [fed(1, "97", source=None), fed(1, "96", source=""), fed(1, " 95", source="D")]
+    found = run("source_price_spread", instruments=[{"ticker": "T"}], price_feed=feed)
+    assert found == [(1, jan(1), "USD", 4, 1, 4, Decimal("2.000001"))]
+
+
+def test_nav_restatement(run):
+    found = run("nav_restatement", funds=[{}] * 2, **CORRECTIONS)
+    assert found == [(1, jan(1), 20, 22, 2), (1, jan(2), 0, 10, 10)]
+
+
+def test_reports_to_reissue(run):
+    attempts = [(1, 1, "COMPLETED")] * 2 + [(1, 1, "FAILED"), (1, 2, "COMPLETED")]
+    attempts += [(2, 1, "COMPLETED"), (3, 1, "COMPLETED")]
+    runs = [
+        {"run_date": jan(day), "client_id": 7, "fund_id": fund, "status": status}
+        for day, fund, status in attempts
+    ]
+    found = run("reports_to_reissue", report_runs=runs, **CORRECTIONS)
+    assert found == [(jan(1), 7, 1, 2, 1), (jan(2), 7, 1, 5, 1)]
+
+
+def test_run_failure_causes(run):
+    messages = [" Timeout after 30 s\nat line 7", "TIMEOUT after 4500 s", None, " \nlater", "É1 X"]
+    runs = [
+        {"run_date": jan(n), "client_id": n, "fund_id": 1, "error_message": message}
+        | {"status": status}
+        for status in ("FAILED", "failed")
+        for n, message in enumerate(messages, 1)
+    ]
+    assert run("run_failure_causes", report_runs=runs) == [
+        ("(none)", 2, 2, 1, jan(3), jan(4), 3),
+        ("timeout after # s", 2, 2, 1, jan(1), jan(2), 1),
+        ("É# x", 1, 1, 1, jan(5), jan(5), 5),
+    ]
+
+
+def test_value_list_audit(run):
+    types = ["BOND", "BOND", " bond ", "BOND\t", "mıxed", None]
+    assert run("value_list_audit", funds=[{"fund_type": name} for name in types]) == [
+        ("fund_type", None, 1, "MISSING"),
+        ("fund_type", " bond ", 1, "VARIANT"),
+        ("fund_type", "BOND", 2, "LISTED"),
+        ("fund_type", "BOND\t", 1, "UNLISTED"),
+        ("fund_type", "mıxed", 1, "UNLISTED"),
+    ]
+
+
 def test_a_stream_refuses_a_stored_table(spark, empty_dir, out_dir):
     JOBS["full_refresh"](spark, empty_dir, out_dir)
     with pytest.raises(ValueError, match="can't be read as a stream"):
