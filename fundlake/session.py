@@ -7,11 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from itertools import count
 from operator import call
 from pathlib import Path
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,9 @@ Result = TypeVar("Result")
 
 _ROWS_PER_TASK = (25_000, 4_000_000)
 
+# The folders that `in_stages` will remove once the result of the running stage is safe.
+_OUTDATED: ContextVar[list[str]] = ContextVar("outdated")
+
 # None of these changes a result, so the jobs also run in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -109,6 +114,7 @@ def written(rows: DataFrame) -> DataFrame:
 
     Slower than :func:`checkpoint`, but Spark then plans from the true size. A checkpoint keeps
     the estimate of the plan it replaces, which grows without bound in a loop of self-joins.
+    The new folder is removed when the application ends.
     """
     return _round_trip(rows, new_folder(rows.sparkSession, "stage"))
 
@@ -126,15 +132,51 @@ def iterate(rows: DataFrame, step: Callable[[DataFrame, int], DataFrame | None])
             return rows
         outdated, folder = folder, new_folder(spark, "pass")
         rows = _round_trip(following, folder)
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(outdated)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        _remove(spark, outdated)
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the result of the one before, as written to the shared folder.
+
+    Once a result is safe, the one before it and all that the stage has :func:`written` on its way
+    are removed, so the space needed doesn't grow with the number of stages.
+    """
+    spark, outdated = rows.sparkSession, []
+    for stage in stages:
+        scope = _OUTDATED.set(outdated)
+        try:
+            result = stage(rows)
+        finally:
+            _OUTDATED.reset(scope)
+        latest = new_folder(spark, "stage")
+        rows = _round_trip(result, latest)
+        for folder in outdated:
+            _remove(spark, folder)
+        outdated = [latest]
+    return rows
 
 
 def _round_trip(rows: DataFrame, folder: str) -> DataFrame:
+    # The write fails if the folder exists, so only what was made here is ever removed.
     rows.write.parquet(folder)
+    files, path = _located(rows.sparkSession, folder)
+    files.deleteOnExit(path)
+    _OUTDATED.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    files, path = _located(spark, folder)
+    files.delete(path, True)
+    files.cancelDeleteOnExit(path)
+
+
+def _located(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for ``folder``."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

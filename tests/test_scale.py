@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -125,6 +127,28 @@ def test_an_iteration_keeps_only_its_last_pass(spark):
     assert doubled.count() == 8 and len(set(shared.glob("pass-*")) - before) == 1
 
 
+def test_stages_keep_only_their_input_and_last_result(spark):
+    shared = Path(urlparse(session.shared_folder(spark)).path)
+    given = session.written(spark.range(1))
+    before = set(shared.iterdir())
+    doubled = session.in_stages(given, [lambda rows: rows.union(session.written(rows))] * 3)
+    assert (given.count(), doubled.count()) == (1, 8)
+    assert before < set(shared.iterdir()) and len(set(shared.iterdir()) - before) == 1
+
+
+def test_an_application_removes_its_intermediate_results_and_nothing_else(tmp_path):
+    script = (
+        "import sys; from fundlake import session\n"
+        "spark = session.build_session('local[1]', {'spark.checkpoint.dir': sys.argv[1]})\n"
+        "session.written(spark.range(3)).write.parquet(session.new_folder(spark, 'store'))"
+    )
+    (theirs := tmp_path / "stage-of-another-application").mkdir()
+    # The captured output ends only when the JVM has, too.
+    command = [sys.executable, "-c", script, str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parent.parent, check=True, capture_output=True)
+    assert list(tmp_path.glob("stage-*")) == [theirs] and len(list(tmp_path.glob("store-*"))) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
