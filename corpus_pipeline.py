@@ -2,7 +2,8 @@
 
 Toxic documents go, then those in no recognisable language, then all but one of each group of near
 duplicates. Personal data is redacted from the rest, and they are tokenized and packed. Each stage
-is written as Parquet to the shared folder, and the next one reads it from there.
+is written as Parquet to the shared folder, and the next one reads it from there. It is removed
+once the next one's result is safe.
 
     spark-submit corpus_pipeline.py <folder of tables> <new folder for the pieces>
 """
@@ -10,6 +11,7 @@ is written as Parquet to the shared folder, and the next one reads it from there
 from __future__ import annotations
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from fundlake.llm.language import drop_unidentified, train_languages
 from fundlake.llm.pii import redact_personal_data
 from fundlake.llm.queries import read_table, training_pieces
 from fundlake.llm.toxicity import drop_toxic, train_toxicity
-from fundlake.session import build_session, written
+from fundlake.session import build_session, in_stages
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,10 +71,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put the table ``documents`` through all stages; an empty one gives no pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)
 
 
 if __name__ == "__main__":
