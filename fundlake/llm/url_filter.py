@@ -1,9 +1,10 @@
 """Allowing or blocking URLs by rules, and by path templates learned for each host.
 
 Spark generalises and counts the paths of all URLs: ids and numbers become placeholders, and
-segments that are rare on their host become wildcards. That leaves a bounded number of *shapes* per
-host, however many URLs it has. Their tree is merged into templates in a task (see `url_tree`), and
-a template is blocked if its smoothed share of bad labels is high enough.
+segments that are rare on their host become wildcards, which leaves a path's *shape*. The tree of
+each host's commonest shapes is merged into templates in a task (see `url_tree`), and every other
+shape is a template of its own. A template is blocked if its smoothed share of bad labels is high
+enough. The URLs of a large host are salted, so that they never meet in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from fundlake.llm.url_tree import WILDCARD, merge_shapes
 from fundlake.operators.ranking import top_rows
 from fundlake.session import written
 
+_Number = Column | float
+
 ALLOW, BLOCK = "allow", "block"
 
 # Words in the names of gambling, pill-selling, adult and tracking sites.
@@ -30,8 +34,12 @@ SPAM_WORDS = ("casino", "bets", "poker", "pills", "viagra", "porn", "xxx", "ads"
 
 _ID = r"(?<![0-9A-Za-z-])(?=[A-Fa-f-]*+[0-9])(?=[0-9-]*+[A-Fa-f])[0-9A-Fa-f-]{12,}+(?![A-Za-z])"
 _JUNK_SYMBOL_SHARE = 0.08
+
+# A host gets a salt for each of so many parts of all URLs that it holds, unless parts are tiny.
+_PARTS, _FEWEST_PER_PART = 1024, 1000
+
 _TEMPLATES = pa.schema(
-    {"host": pa.string(), "shape": pa.string(), "template": pa.string(), "purity": pa.float64()}
+    {"host": pa.string(), "shape": pa.string(), "template": pa.string(), "pooled": pa.float64()}
 )
 
 
@@ -47,11 +55,11 @@ class Rule(NamedTuple):
 class TreeSettings:
     """How templates are learned.
 
-    A host keeps its ``literals`` commonest segments that occur in ``min_support`` URLs, and its
-    ``shapes`` commonest shapes; other segments are wildcards, and other shapes are judged by the
-    host as a whole. Branches stay apart if their labels differ by ``z`` standard errors. As if
-    from ``smoothing`` more labels, a template is drawn to its host's rate of bad labels, and a
-    host to that of all hosts.
+    A host keeps its ``literals`` commonest segments that occur in ``min_support`` URLs; others are
+    wildcards. Its ``shapes`` commonest shapes may be merged, and each of the rest is judged by its
+    own labels. Branches stay apart if their labels differ by ``z`` standard errors. As if from
+    ``smoothing`` more labels, a template is drawn to its host's rate of bad labels, and a host to
+    that of all hosts.
     """
 
     min_support: int = 3
@@ -62,10 +70,14 @@ class TreeSettings:
 
 
 class UrlModel(NamedTuple):
-    """``hosts`` has ``literals`` and ``purity``; ``templates`` has a row per host and shape."""
+    """``hosts`` has ``literals`` and ``purity``; ``templates`` has a row per host and shape.
+
+    ``salts`` says over how many tasks to spread the URLs of the host in a column ``host``.
+    """
 
     hosts: DataFrame
     templates: DataFrame
+    salts: Column
 
 
 def host_of(url: Column) -> Column:
@@ -121,6 +133,18 @@ def _shape(segments: Column, literals: Column) -> Column:
     return F.array_join(F.transform(segments, kept), "/")
 
 
+def _salts(paths: DataFrame, urls: int) -> Column:
+    """The number of salts of ``host``. Fewer than ``_PARTS`` hosts can have more than one."""
+    key, part = F.xxhash64("host"), max(urls / _PARTS, _FEWEST_PER_PART)
+    counted = paths.groupBy(key).agg(F.ceil(F.sum("urls") / part).alias("salts"))
+    large = np.array(counted.where("salts > 1").collect(), np.int64).reshape(-1, 2)
+    return F.coalesce(F.map_from_arrays(*map(F.lit, large.T))[key], F.lit(1))
+
+
+def _once_per_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
 def learn_templates(
     pages: DataFrame,
     is_bad: Column,
@@ -139,9 +163,10 @@ def learn_templates(
             F.count_if("bad").alias("bad"),
         )
     )
-    prior = paths.agg((F.sum("bad") + 1) / (F.sum("labelled") + 2)).first()[0] or 0.0
+    totals = paths.agg(*sums).fillna(0).first()
+    prior, salts = (totals.bad + 1) / (totals.labelled + 2), _salts(paths, totals.urls)
 
-    def smoothed(bad: Column | int, labelled: Column | int, towards: float) -> Column | float:
+    def smoothed(bad: _Number, labelled: _Number, towards: _Number) -> _Number:
         return (bad + settings.smoothing * towards) / (labelled + settings.smoothing)
 
     supported = (
@@ -160,8 +185,9 @@ def learn_templates(
         )
     )
 
-    shapes = (
-        paths.join(hosts, "host")
+    shapes = written(
+        paths.withColumn("salt", F.pmod(F.xxhash64("segments"), salts))
+        .join(_once_per_salt(hosts, salts), ["host", "salt"])
         .groupBy("host", "purity", _shape(F.col("segments"), F.col("literals")).alias("shape"))
         .agg(*sums)
     )
@@ -182,7 +208,14 @@ def learn_templates(
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_TEMPLATES)))
 
-    return UrlModel(hosts, written(map_batches(trees, merge_trees, from_arrow_schema(_TEMPLATES))))
+    merged = map_batches(trees, merge_trees, from_arrow_schema(_TEMPLATES))
+    templates = shapes.join(merged.hint("merge"), ["host", "shape"], "left").select(
+        "host",
+        "shape",
+        F.coalesce("template", "shape").alias("template"),
+        F.coalesce("pooled", smoothed(*map(F.col, ("bad", "labelled", "purity")))).alias("purity"),
+    )
+    return UrlModel(hosts, written(templates), salts)
 
 
 def judge_urls(
@@ -206,14 +239,18 @@ def judge_urls(
     rule = fitting_rule(host, path, rules)
     purity = F.coalesce(f"{leaf}.purity", f"{site}.purity")
     learned = F.when(purity >= block_from, BLOCK).otherwise(ALLOW)
+    salt = F.pmod(F.xxhash64(url_column), model.salts)
+
+    def salted(rows: DataFrame, name: str) -> DataFrame:
+        return _once_per_salt(rows, model.salts).select(F.struct("*").alias(name))
+
+    def serves(name: str) -> Column:
+        return (host == F.col(f"{name}.host")) & (salt == F.col(f"{name}.salt"))
+
     return (
         pages.withColumns({"host": host_of(F.col(url_column)), "path": path_of(F.col(url_column))})
-        .join(model.hosts.select(F.struct("*").alias(site)), host == F.col(f"{site}.host"), "left")
-        .join(
-            model.templates.select(F.struct("*").alias(leaf)),
-            (host == F.col(f"{leaf}.host")) & (shape == F.col(f"{leaf}.shape")),
-            "left",
-        )
+        .join(salted(model.hosts, site), serves(site), "left")
+        .join(salted(model.templates, leaf), serves(leaf) & (shape == F.col(leaf)["shape"]), "left")
         .withColumns(
             {
                 "rule": rule["name"],
