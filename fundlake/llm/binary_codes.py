@@ -61,7 +61,7 @@ class MultiIndex:
     """
 
     def __init__(self, codes: np.ndarray, radius: int):
-        self._codes, self._radius = codes, radius
+        self._words, self._radius = codes.view(np.uint64).T.copy(), radius
         places = np.arange(64 * codes.shape[1])
         width = int(np.clip(len(codes).bit_length() - 1, *_SUBSTRING_BITS))
         count = -(-len(places) // width)
@@ -74,6 +74,7 @@ class MultiIndex:
         self._tables, self._flips = np.nonzero(near & (flips <= self._bit_values.sum(0)[:, None]))
         slots = self._slots(codes).ravel()
         sizes = np.bincount(slots, minlength=count << width)
+        self._occupied = sizes > 0
         self._rows = Ragged(np.argsort(slots) // count, offsets_of(sizes))
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
@@ -82,6 +83,11 @@ class MultiIndex:
 
     def within_radius(self, code: np.ndarray) -> np.ndarray:
         """The rows of all codes within the radius of ``code``, in ascending order."""
-        probed = np.sort(self._rows.take(self._slots(code)[self._tables] ^ self._flips).values)
-        rows = probed[np.diff(probed, prepend=-1) > 0]
-        return rows[hamming(self._codes[rows], code) <= self._radius]
+        slots = self._slots(code)[self._tables] ^ self._flips
+        probed = self._rows.take(slots.compress(self._occupied[slots])).values
+        distances = np.zeros(len(probed), np.uint16)
+        for stored, own in zip(self._words, code.view(np.uint64)):
+            distances += np.bitwise_count(stored[probed] ^ own)
+        # Most probed rows are too far away, so only the others are sorted to drop repeats.
+        near = np.sort(probed.compress(distances <= self._radius))
+        return near[np.diff(near, prepend=-1) > 0]
