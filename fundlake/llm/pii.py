@@ -7,6 +7,7 @@ probability reaches the threshold of their kind are taken, the likeliest first.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -26,6 +27,8 @@ from fundlake.llm.pii_spans import KINDS, MAY_HAVE_SPANS, Span, candidates, cert
 
 _CANDIDATES_AT_ONCE = 4096
 _HELD_BACK_EVERY = 4
+_MARKS = {kind: f"[{kind.upper()}]" for kind in KINDS}
+_NUMBERS = re.compile(r"\+?[0-9](?:[ ().+-]*+[0-9]){3,}+")
 _FINDINGS = pa.list_(
     pa.struct(
         {
@@ -81,15 +84,29 @@ class PersonalDataModel:
     def redacted(self, texts: pa.Array) -> pa.Array:
         changed = [None] * len(texts)
         for row, text in _worth_searching(texts):
-            parts, done = [], 0
-            for kind, start, end, *_ in sorted(self.find(text), key=lambda span: span[1]):
-                if start >= done:
-                    parts += [text[done:start], f"[{kind.upper()}]"]
-                done = max(done, end)
-            changed[row] = "".join([*parts, text[done:]])
+            if spans := self.find(text):
+                changed[row] = _NUMBERS.sub(_mark_if_laid_bare, _marked(text, spans))
         return pc.coalesce(pa.array(changed, texts.type), texts)
 
 
+def _marked(text: str, spans: Iterable[Finding]) -> str:
+    parts, done = [], 0
+    for kind, start, end, *_ in sorted(spans, key=lambda span: span[1]):
+        if start >= done:
+            parts += [text[done:start], _MARKS[kind]]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def _mark_if_laid_bare(numbers: re.Match) -> str:
+    """Digits that ran on into a replaced span may now be valid on their own.
+
+    Their whole run goes, or replacing one number could lay bare the next.
+    """
+    spans = certain_spans(numbers[0])
+    return _MARKS[spans[0].kind] if spans else numbers[0]
+
+
 def _worth_searching(texts: pa.Array) -> Iterator[tuple[int, str]]:
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, MAY_HAVE_SPANS))
     return zip(rows.to_pylist(), texts.take(rows).to_pylist())
@@ -144,7 +161,8 @@ def redact_personal_data(
 ) -> DataFrame:
     """Replace each span by its kind, as in ``[EMAIL]``; overlapping spans become one mark.
 
-    A text without personal data stays exactly as it is, and so does a null.
+    No match of the four strict formats is left, not even one that a replacement lays bare. A text
+    without personal data stays exactly as it is, and so does a null.
     """
     redact = text_function(documents.sparkSession, (model or default_model()).redacted, "string")
     return documents.withColumn(text_column, redact(text_column))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import time
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -109,3 +110,12 @@ def test_odd_rows(spark):
     assert all(row.personal_data == [] for row in found.values())
     unchanged = on_odd_rows(spark, pii.redact_personal_data)
     assert {doc_id: row.text for doc_id, row in unchanged.items()} == dict(ODD_ROWS)
+
+
+def test_redacting_a_number_lays_no_other_bare():
+    parts = ["10.0.0.1", "4111 1111 1111 1111", "+41 44 555 01 00", "a1@b.test7", "7"]
+    texts = [joint.join(some) for some in product(parts, repeat=3) for joint in (" ", "-", ".", "")]
+    texts.append("4111 1111 1111 1111.10.0.0.1-" * 2000)
+    redacted = pii.default_model().redacted(pa.array([f"See {text} now" for text in texts]))
+    for text in redacted.to_pylist():
+        assert not plain_spans(text) and text.startswith("See ") and text.endswith(" now")
