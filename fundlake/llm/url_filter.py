@@ -35,7 +35,7 @@ SPAM_WORDS = ("casino", "bets", "poker", "pills", "viagra", "porn", "xxx", "ads"
 _ID = r"(?<![0-9A-Za-z-])(?=[A-Fa-f-]*+[0-9])(?=[0-9-]*+[A-Fa-f])[0-9A-Fa-f-]{12,}+(?![A-Za-z])"
 _JUNK_SYMBOL_SHARE = 0.08
 
-# A host gets a salt for each of so many parts of all URLs that it holds, unless parts are tiny.
+# A key gets a salt for each of so many parts of all URLs that it holds, unless parts are tiny.
 _PARTS, _FEWEST_PER_PART = 1024, 1000
 
 _TEMPLATES = pa.schema(
@@ -55,30 +55,40 @@ class Rule(NamedTuple):
 class TreeSettings:
     """How templates are learned.
 
-    A host keeps its ``literals`` commonest segments that occur in ``min_support`` URLs; others are
-    wildcards. Its ``shapes`` commonest shapes may be merged, and each of the rest is judged by its
-    own labels. Branches stay apart if their labels differ by ``z`` standard errors. As if from
+    A segment is kept if ``min_support`` URLs of its host have it at that depth; others are
+    wildcards. A host's ``shapes`` commonest shapes may be merged, and each of the rest is judged by
+    its own labels. Branches stay apart if their labels differ by ``z`` standard errors. As if from
     ``smoothing`` more labels, a template is drawn to its host's rate of bad labels, and a host to
     that of all hosts.
     """
 
     min_support: int = 3
-    literals: int = 256
     shapes: int = 1000
     z: float = 2.0
     smoothing: float = 2.0
 
 
-class UrlModel(NamedTuple):
-    """``hosts`` has ``literals`` and ``purity``; ``templates`` has a row per host and shape.
-
-    ``salts`` says over how many tasks to spread the URLs of the host in a column ``host``.
-    """
+class Lookup(NamedTuple):
+    """A row per value of ``keys``; ``salts`` says over how many tasks to spread each value."""
 
-    hosts: DataFrame
-    templates: DataFrame
+    rows: DataFrame
+    keys: Sequence[str]
     salts: Column
 
+    def added_to(self, asked: DataFrame) -> DataFrame:
+        """Join the distinct rows ``asked`` to their row here, or to nulls."""
+        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
+        salted = asked.withColumn("salt", F.pmod(F.xxhash64(*asked.columns), self.salts))
+        return salted.join(copies, [*self.keys, "salt"], "left").drop("salt")
+
+
+class UrlModel(NamedTuple):
+    """Each host's purity, its supported segments, and the template and purity of each shape."""
+
+    hosts: Lookup
+    literals: Lookup
+    templates: Lookup
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
@@ -121,28 +131,34 @@ def _segments(path: Column) -> Column:
     return F.split(F.regexp_replace(F.regexp_replace(path, _ID, "{id}"), "[0-9]+", "{n}"), "/")
 
 
-def _placed(segment: Column, depth: Column) -> Column:
-    return F.xxhash64(depth, segment)
+def _digest(segments: Column) -> Column:
+    return F.unhex(F.sha2(F.array_join(segments, "/"), 256))
 
 
-def _shape(segments: Column, literals: Column) -> Column:
-    def kept(segment: Column, depth: Column) -> Column:
-        common = (segment == "") | F.array_contains(literals, _placed(segment, depth))
-        return F.when(common, segment).otherwise(WILDCARD)
+def _placed(paths: DataFrame) -> DataFrame:
+    return paths.select("*", F.posexplode("segments").alias("depth", "segment")).drop("segments")
 
-    return F.array_join(F.transform(segments, kept), "/")
 
-
-def _salts(paths: DataFrame, urls: int) -> Column:
-    """The number of salts of ``host``. Fewer than ``_PARTS`` hosts can have more than one."""
-    key, part = F.xxhash64("host"), max(urls / _PARTS, _FEWEST_PER_PART)
-    counted = paths.groupBy(key).agg(F.ceil(F.sum("urls") / part).alias("salts"))
-    large = np.array(counted.where("salts > 1").collect(), np.int64).reshape(-1, 2)
-    return F.coalesce(F.map_from_arrays(*map(F.lit, large.T))[key], F.lit(1))
+def _with_shapes(paths: DataFrame, literals: Lookup) -> DataFrame:
+    """Replace the ``segments`` of distinct rows by their ``digest`` and ``shape``."""
+    segment, paths = F.col("segment"), paths.withColumn("digest", _digest(F.col("segments")))
+    name = F.when((segment == "") | F.col("supported"), segment).otherwise(WILDCARD)
+    names = F.sort_array(F.collect_list(F.struct("depth", name.alias("name"))))["name"]
+    return (
+        literals.added_to(_placed(paths))
+        .groupBy(paths.drop("segments").columns)
+        .agg(F.array_join(names, "/").alias("shape"))
+    )
 
 
-def _once_per_salt(rows: DataFrame, salts: Column) -> DataFrame:
-    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+def _lookup(rows: DataFrame, *keys: str) -> Lookup:
+    """Salt ``rows`` by their ``urls``. Fewer than ``_PARTS`` of them get more than one salt."""
+    rows, key, urls = written(rows), F.xxhash64(*keys), F.col("urls")
+    part = max((rows.agg(F.sum(urls)).first()[0] or 0) / _PARTS, _FEWEST_PER_PART)
+    counted = rows.where(urls > part).select(key, F.ceil(urls / part))
+    large = np.array(counted.collect(), np.int64).reshape(-1, 2)
+    salts = F.coalesce(F.map_from_arrays(*map(F.lit, large.T))[key], F.lit(1))
+    return Lookup(rows.drop("urls"), keys, salts)
 
 
 def learn_templates(
@@ -164,33 +180,19 @@ def learn_templates(
         )
     )
     totals = paths.agg(*sums).fillna(0).first()
-    prior, salts = (totals.bad + 1) / (totals.labelled + 2), _salts(paths, totals.urls)
+    prior = (totals.bad + 1) / (totals.labelled + 2)
 
     def smoothed(bad: _Number, labelled: _Number, towards: _Number) -> _Number:
         return (bad + settings.smoothing * towards) / (labelled + settings.smoothing)
 
-    supported = (
-        paths.select("host", "urls", F.explode(F.transform("segments", _placed)).alias("literal"))
-        .groupBy("host", "literal")
-        .agg(sums[0])
-        .where(F.col("urls") >= settings.min_support)
-    )
-    literals = top_rows(supported, ["host"], [F.desc("urls"), F.asc("literal")], settings.literals)
-    hosts = written(
-        paths.unionByName(literals, allowMissingColumns=True)
-        .groupBy("host")
-        .agg(
-            F.collect_list("literal").alias("literals"),
-            smoothed(F.sum("bad"), F.sum("labelled"), prior).alias("purity"),
-        )
-    )
+    place = ("host", "depth", "segment")
+    supported = _placed(paths).groupBy(*place).agg(sums[0], F.lit(True).alias("supported"))
+    literals = _lookup(supported.where(F.col("urls") >= settings.min_support), *place)
+    host_purity = smoothed(F.sum("bad"), F.sum("labelled"), prior).alias("host_purity")
+    hosts = _lookup(paths.groupBy("host").agg(sums[0], host_purity), "host")
 
-    shapes = written(
-        paths.withColumn("salt", F.pmod(F.xxhash64("segments"), salts))
-        .join(_once_per_salt(hosts, salts), ["host", "salt"])
-        .groupBy("host", "purity", _shape(F.col("segments"), F.col("literals")).alias("shape"))
-        .agg(*sums)
-    )
+    shapes = _with_shapes(paths, literals).groupBy("host", "shape").agg(*sums)
+    shapes = written(hosts.added_to(shapes).withColumnRenamed("host_purity", "purity"))
     trees = (
         top_rows(shapes, ["host"], [F.desc("urls"), F.asc("shape")], settings.shapes)
         .groupBy("host", "purity")
@@ -212,10 +214,11 @@ def learn_templates(
     templates = shapes.join(merged.hint("merge"), ["host", "shape"], "left").select(
         "host",
         "shape",
+        "urls",
         F.coalesce("template", "shape").alias("template"),
         F.coalesce("pooled", smoothed(*map(F.col, ("bad", "labelled", "purity")))).alias("purity"),
     )
-    return UrlModel(hosts, written(templates), salts)
+    return UrlModel(hosts, literals, _lookup(templates, "host", "shape"))
 
 
 def judge_urls(
@@ -233,24 +236,22 @@ def judge_urls(
     purity, and on an unknown host it has none and is allowed. A null URL, or one without ``://``,
     has an empty host and path, and is judged like any other.
     """
-    site, leaf = scratch_name(), scratch_name()
+    url, leaf = F.col(url_column), scratch_name()
+    pages = pages.withColumns({"host": host_of(url), "path": path_of(url)})
     host, path = F.col("host"), F.col("path")
-    shape = _shape(_segments(path), F.col(f"{site}.literals"))
+    part, segments = F.pmod(F.xxhash64(url), model.hosts.salts), _segments(path)
+    paths = pages.select(host, part.alias("part"), segments.alias("segments")).distinct()
+    found = model.templates.added_to(model.hosts.added_to(_with_shapes(paths, model.literals)))
+    serves = (
+        (host == F.col(f"{leaf}.host"))
+        & (part == F.col(f"{leaf}.part"))
+        & (_digest(segments) == F.col(f"{leaf}.digest"))
+    )
     rule = fitting_rule(host, path, rules)
-    purity = F.coalesce(f"{leaf}.purity", f"{site}.purity")
+    purity = F.coalesce(f"{leaf}.purity", f"{leaf}.host_purity")
     learned = F.when(purity >= block_from, BLOCK).otherwise(ALLOW)
-    salt = F.pmod(F.xxhash64(url_column), model.salts)
-
-    def salted(rows: DataFrame, name: str) -> DataFrame:
-        return _once_per_salt(rows, model.salts).select(F.struct("*").alias(name))
-
-    def serves(name: str) -> Column:
-        return (host == F.col(f"{name}.host")) & (salt == F.col(f"{name}.salt"))
-
     return (
-        pages.withColumns({"host": host_of(F.col(url_column)), "path": path_of(F.col(url_column))})
-        .join(salted(model.hosts, site), serves(site), "left")
-        .join(salted(model.templates, leaf), serves(leaf) & (shape == F.col(leaf)["shape"]), "left")
+        pages.join(found.select(F.struct("*").alias(leaf)), serves, "left")
         .withColumns(
             {
                 "rule": rule["name"],
@@ -259,5 +260,5 @@ def judge_urls(
                 "verdict": F.coalesce(rule["verdict"], learned),
             }
         )
-        .drop(site, leaf)
+        .drop(leaf)
     )
