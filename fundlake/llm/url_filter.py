@@ -2,27 +2,25 @@
 
 Spark generalises and counts the paths of all URLs: ids and numbers become placeholders, and
 segments that are rare on their host become wildcards, which leaves a path's *shape*. The tree of
-each host's commonest shapes is merged into templates in a task (see `url_tree`), and every other
-shape is a template of its own. A template is blocked if its smoothed share of bad labels is high
-enough. The URLs of a large host are salted, so that they never meet in one task.
+all of a host's shapes is merged into templates (see `url_tree` and `url_merging`). A template is
+blocked if its smoothed share of bad labels is high enough. The URLs of a large host are salted, so
+that they never meet in one task.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from fundlake.llm.batches import map_batches, scratch_name
-from fundlake.llm.url_tree import WILDCARD, merge_shapes
-from fundlake.operators.ranking import top_rows
+from fundlake.llm.batches import scratch_name
+from fundlake.llm.url_merging import with_templates
+from fundlake.llm.url_tree import WILDCARD
 from fundlake.session import written
 
 _Number = Column | float
@@ -38,10 +36,6 @@ _JUNK_SYMBOL_SHARE = 0.08
 # A key gets a salt for each of so many parts of all URLs that it holds, unless parts are tiny.
 _PARTS, _FEWEST_PER_PART = 1024, 1000
 
-_TEMPLATES = pa.schema(
-    {"host": pa.string(), "shape": pa.string(), "template": pa.string(), "pooled": pa.float64()}
-)
-
 
 class Rule(NamedTuple):
     """Fits ``host`` and its subdomains, where the path starts with ``path``."""
@@ -56,10 +50,10 @@ class TreeSettings:
     """How templates are learned.
 
     A segment is kept if ``min_support`` URLs of its host have it at that depth; others are
-    wildcards. A host's ``shapes`` commonest shapes may be merged, and each of the rest is judged by
-    its own labels. Branches stay apart if their labels differ by ``z`` standard errors. As if from
+    wildcards. Branches stay apart if their labels differ by ``z`` standard errors. As if from
     ``smoothing`` more labels, a template is drawn to its host's rate of bad labels, and a host to
-    that of all hosts.
+    that of all hosts. A tree with more than ``shapes`` shapes of one length is spread over tasks,
+    which changes no result.
     """
 
     min_support: int = 3
@@ -192,32 +186,9 @@ def learn_templates(
     hosts = _lookup(paths.groupBy("host").agg(sums[0], host_purity), "host")
 
     shapes = _with_shapes(paths, literals).groupBy("host", "shape").agg(*sums)
-    shapes = written(hosts.added_to(shapes).withColumnRenamed("host_purity", "purity"))
-    trees = (
-        top_rows(shapes, ["host"], [F.desc("urls"), F.asc("shape")], settings.shapes)
-        .groupBy("host", "purity")
-        .agg(F.collect_list(F.struct("shape", "labelled", "bad")).alias("shapes"))
-    )
-
-    def merge_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                (host["host"], shape, template, smoothed(bad, labelled, host["purity"]))
-                for host in batch.to_pylist()
-                for shape, template, labelled, bad in merge_shapes(
-                    map(dict.values, host["shapes"]), settings.z
-                )
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_TEMPLATES)))
-
-    merged = map_batches(trees, merge_trees, from_arrow_schema(_TEMPLATES))
-    templates = shapes.join(merged.hint("merge"), ["host", "shape"], "left").select(
-        "host",
-        "shape",
-        "urls",
-        F.coalesce("template", "shape").alias("template"),
-        F.coalesce("pooled", smoothed(*map(F.col, ("bad", "labelled", "purity")))).alias("purity"),
-    )
+    merged = hosts.added_to(with_templates(shapes, settings.z, settings.shapes))
+    purity = smoothed(*map(F.col, ("bad", "labelled", "host_purity")))
+    templates = merged.select("host", "shape", "urls", "template", purity.alias("purity"))
     return UrlModel(hosts, literals, _lookup(templates, "host", "shape"))
 
 

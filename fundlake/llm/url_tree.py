@@ -15,23 +15,33 @@ WILDCARD = "*"
 _MOST_NAMES_SHOWN = 8
 
 
-@dataclass
-class _Branch:
-    """The child named None holds the paths that end here."""
+@dataclass(slots=True)
+class Labels:
+    """How many URLs at or below one place of a tree have a label, and how many a bad one."""
 
     labelled: int = 0
     bad: int = 0
-    names: set[str] = field(default_factory=set)
-    shapes: list[str] = field(default_factory=list)
-    children: dict[str | None, _Branch] = field(default_factory=lambda: defaultdict(_Branch))
 
-    def differs(self, other: _Branch, z: float) -> bool:
+    def add(self, other: Labels) -> None:
+        self.labelled += other.labelled
+        self.bad += other.bad
+
+    def differs(self, other: Labels, z: float) -> bool:
         """True if the two rates of bad labels lie more than ``z`` standard errors apart."""
         labelled, bad = self.labelled + other.labelled, self.bad + other.bad
         gap = self.bad * other.labelled - other.bad * self.labelled
         return labelled * gap**2 > z**2 * self.labelled * other.labelled * bad * (labelled - bad)
 
 
+@dataclass
+class _Branch(Labels):
+    """The child named None holds the paths that end here."""
+
+    names: set[str] = field(default_factory=set)
+    shapes: list[str] = field(default_factory=list)
+    children: dict[str | None, _Branch] = field(default_factory=lambda: defaultdict(_Branch))
+
+
 def _common_places(one: _Branch, other: _Branch) -> list[tuple[_Branch, _Branch]]:
     pairs = [(one, other)]
     for mine, theirs in pairs:
@@ -47,11 +57,11 @@ def _merged(siblings: list[_Branch], z: float) -> list[_Branch]:
         for places in (_common_places(earlier, branch) for earlier in kept):
             if not any(mine.differs(theirs, z) for mine, theirs in places):
                 for mine, theirs in places:
-                    mine.labelled += theirs.labelled
-                    mine.bad += theirs.bad
+                    mine.add(theirs)
                     mine.names |= theirs.names
                     mine.shapes += theirs.shapes
-                    mine.children = theirs.children | mine.children
+                    for name, child in theirs.children.items():
+                        mine.children.setdefault(name, child)
                 break
         else:
             kept.append(branch)
@@ -64,6 +74,32 @@ def _shown(names: set[str]) -> str:
     return min(names) if len(names) == 1 else f"({'|'.join(sorted(names))})"
 
 
+def merge_siblings(
+    siblings: Iterable[tuple[str, dict[int, Labels]]], z: float
+) -> Iterator[tuple[str, str, str]]:
+    """Merge one level as :func:`merge_shapes` does, without holding all of its branches.
+
+    ``siblings`` are names with their labels by place, from the best labelled down and then by name.
+    Each name is given the first name of its group, and the text that shows the group in templates.
+    """
+    kept = []
+    for name, places in siblings:
+        for names, pooled in kept:
+            if not any(pooled[at].differs(places[at], z) for at in places if at in pooled):
+                break
+        else:
+            names, pooled = [], defaultdict(Labels)
+            kept.append((names, pooled))
+        for at, labels in places.items():
+            pooled[at].add(labels)
+        if len(names) > _MOST_NAMES_SHOWN:
+            yield name, names[0], WILDCARD
+        else:
+            names.append(name)
+    for names, _ in kept:
+        yield from ((name, names[0], _shown(set(names))) for name in names)
+
+
 def merge_shapes(
     counts: Iterable[tuple[str, int, int]], z: float
 ) -> Iterator[tuple[str, str, int, int]]:
