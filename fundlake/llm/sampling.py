@@ -21,7 +21,9 @@ def balanced_sample(rows: DataFrame, budget: int, size: Column) -> DataFrame:
     """Distinct rows whose sizes sum to at most ``budget``, shared equally among their labels.
 
     ``rows`` has a column ``label``; those where it is null are left out. Rows are drawn from the
-    whole table by a hash of their content, so the sample doesn't depend on partitioning.
+    whole table by a hash of their content, so the sample doesn't depend on partitioning. They are
+    taken in the order of that hash, large and small alike, until their label's share is full. A
+    row that is larger than a whole share cannot be taken.
     """
     rows = rows.where(F.col("label").isNotNull() & (size <= budget))
     totals = dict(rows.groupBy("label").agg(F.sum(size)).limit(MAX_LABELS + 1).collect())
@@ -33,8 +35,8 @@ def balanced_sample(rows: DataFrame, budget: int, size: Column) -> DataFrame:
     chances = [_OVERDRAW * share / total for total in totals.values()]
     chance = F.map_from_arrays(F.lit(list(totals)), F.lit(chances))[F.col("label")]
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS
-    drawn = rows.where(draw < chance).distinct()
-    used = F.sum(size).over(Window.partitionBy("label").orderBy(size, draw))
+    drawn = rows.where((draw < chance) & (size <= share)).distinct()
+    used = F.sum(size).over(Window.partitionBy("label").orderBy(draw))
     return drawn.withColumn("_used", used).where(F.col("_used") <= share).drop("_used")
 
 
