@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.functions.money import total
 from fundlake.operators.joins import splittable
 from fundlake.operators.pruning import on_days
+from fundlake.operators.sizing import spread, tasks_for_rows
 from fundlake.session import checkpoint
 from fundlake.sources.increments import by_partition, fold_into, partitions_of
 from fundlake.sources.lake import Marks
@@ -49,41 +50,46 @@ def match_positions_with_prices(
     """Count per fund and day how many positions have arrived, and how many have their price.
 
     A position is kept only until its price comes. A join of the two streams would have to keep
-    every position for ever.
+    every position for ever. A larger delivery or backlog is given more tasks, not larger ones.
     """
     counts, waiting, arrived = (
         store.output(name, "position_date")
         for name in (MATCH_COUNTS, WAITING_POSITIONS, _ARRIVED_PRICES)
     )
 
-    def add_up(rows: DataFrame, *further_keys: Column) -> DataFrame:
-        return rows.groupBy(*FUND_DAY, *further_keys).agg(
-            F.sum("position_count").alias("position_count"),
-            F.sum("matched_count").alias("matched_count"),
-        )
+    def add_up(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("position_count", "matched_count"))
+        return spread(rows, tasks, *keys).groupBy(*keys).agg(*sums)
 
     def handle(delivery: DataFrame, marks: Marks) -> None:
-        # One pass over the delivery finds both its prices and the days that it touches.
-        priced_instrument = F.when(F.col("is_price"), F.col("instrument_id")).alias("instrument_id")
-        outline = checkpoint(delivery.select(priced_instrument, "position_date").distinct())
-        days = partitions_of(outline, counts)
-        new_prices = outline.where(F.isnotnull("instrument_id"))
+        delivered = dict(delivery.groupBy("position_date").count().collect())
+        days = list(delivered)
+        stored = (kept.read(days).count() for kept in (counts, waiting, arrived) if kept.exists())
+        tasks = tasks_for_rows(sum(delivered.values()) + sum(stored))
+
+        quoted = delivery.where("is_price AND instrument_id IS NOT NULL").select(*INSTRUMENT_DAY)
+        new_prices = checkpoint(spread(quoted, tasks, *INSTRUMENT_DAY).distinct())
         new_positions = delivery.where("NOT is_price").select("fund_id", *INSTRUMENT_DAY)
-        priced = arrived.read_or(new_prices, days).union(new_prices).distinct()
+        all_prices = arrived.read_or(new_prices, days).union(new_prices)
+        priced = spread(all_prices, tasks, *INSTRUMENT_DAY).distinct()
         candidates = new_positions.withColumn("position_count", F.lit(1)).union(
             waiting.read_or(new_positions, days).withColumn("position_count", F.lit(0))
         )
         found = splittable(priced.withColumn("matched_count", F.lit(1)))
+        # Only prices are held in memory, so the positions of a popular instrument just pass by.
+        found = spread(found, tasks, *INSTRUMENT_DAY).hint("shuffle_hash")
         # Matched positions are only counted; the others keep their instrument.
         still_waiting = F.when(F.col("matched_count") == 0, F.col("instrument_id"))
         tried = checkpoint(
-            candidates.join(found, INSTRUMENT_DAY, "left")
+            spread(candidates, tasks, *INSTRUMENT_DAY)
+            .join(found, INSTRUMENT_DAY, "left")
             .fillna(0, "matched_count")
-            .transform(add_up, still_waiting.alias("instrument_id"))
+            .withColumn("instrument_id", still_waiting)
+            .transform(add_up, tasks, *FUND_DAY, "instrument_id")
         )
 
         # In this order, no write changes what a later one is computed from if the job restarts.
-        fold_into(counts, tried, add_up, marks)
+        fold_into(counts, tried, lambda rows: add_up(rows, tasks, *FUND_DAY), marks)
         unmatched = tried.where(F.isnotnull("instrument_id")).select(*new_positions.columns)
         waiting.replace(by_partition(unmatched, waiting), days, marks)
         arrived.append(by_partition(new_prices, arrived), marks)
