@@ -1,7 +1,7 @@
 """How value is spread over asset classes, currencies, instruments and holdings.
 
-Lines are aggregated, or cut to the top few, before they are shuffled by fund, so a very large
-fund reaches a task only as a few rows.
+Lines are summed as they stream through a task, or cut to the top few before they are shuffled by
+fund, so a task holds even a very large fund only as a few rows.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from fundlake.valuation.lines import (
     FUND_DAY,
     INSTRUMENT_DAY,
     Book,
+    by_fund_day,
     lines,
     of_known_funds,
     valued_positions,
@@ -34,6 +35,7 @@ def asset_allocation(book: Book) -> DataFrame:
     asset_class, value = F.col("asset_class"), F.col("nav_usd")
     by_class = (
         valued_positions(book)
+        .transform(by_fund_day, book)
         .groupBy(*FUND_DAY, F.when(asset_class.isin(*listed), asset_class).alias("asset_class"))
         .agg(F.sum("nav_usd").alias("nav_usd"))
     )
@@ -58,6 +60,7 @@ def currency_exposure(book: Book) -> DataFrame:
     value = F.col("nav_usd")
     sums = (
         valued_positions(book)
+        .transform(by_fund_day, book)
         .groupBy(*FUND_DAY, "price_currency")
         .agg(
             total_or_zero(F.when(value > 0, value)).alias("long_usd"),
@@ -98,6 +101,7 @@ def assets_rollup(book: Book) -> DataFrame:
     """
     by_class = (
         valued_positions(book)
+        .transform(by_fund_day, book)
         .groupBy(*FUND_DAY, "asset_class")
         .agg(F.count("*").alias("line_count"), F.sum("nav_usd").alias("nav_usd"))
     )

@@ -8,13 +8,17 @@ from fundlake.operators import sizing
 from fundlake.streaming import positions
 from fundlake.streaming.expected_sql import STREAM_POSITION_PRICE_MATCH
 from fundlake.streaming.queries import stream_position_price_match
-from tests.support import assert_matches_sql
+from fundlake.valuation import expected_sql as valuation_sql
+from fundlake.valuation import queries as valuation
+from fundlake.valuation.lines import Book, valued_positions
+from tests.support import assert_matches_sql, plan_of
 
 
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
     """Let the sample tables count as large."""
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 6000)
+    monkeypatch.setattr(sizing, "FILE_BYTES_PER_TASK", 30_000)
 
 
 def test_a_large_delivery_is_matched_in_more_tasks(spark, monkeypatch, sample_dir):
@@ -29,3 +33,28 @@ def test_a_large_delivery_is_matched_in_more_tasks(spark, monkeypatch, sample_di
     result = stream_position_price_match(spark, sample_dir)
     assert assert_matches_sql(result, sample_dir, STREAM_POSITION_PRICE_MATCH) > 0
     assert min(widths) > 12
+
+
+def assert_summed_in_sized_tasks(spark, data_dir, name):
+    tasks = sizing.tasks_for_sources(Book.read(spark, data_dir).positions)
+    result = getattr(valuation, name)(spark, data_dir)
+    assert result.rdd.getNumPartitions() == tasks > 8
+    assert "ENSURE_REQUIREMENTS" not in plan_of(result)
+    assert assert_matches_sql(result, data_dir, getattr(valuation_sql, name.upper())) > 0
+
+
+def test_a_large_book_is_valued_in_more_tasks_without_sorting(spark, sample_dir):
+    valued = valued_positions(Book.read(spark, sample_dir))
+    assert valued.rdd.getNumPartitions() > 8 and "Sort" not in plan_of(valued)
+
+
+def test_a_join_or_an_unknown_size_does_not_multiply_tasks(spark, sample_dir):
+    book = Book.read(spark, sample_dir)
+    joined = book.positions.join(book.funds, "fund_id")
+    assert sizing.tasks_for_sources(joined) == sizing.tasks_for_sources(book.positions)
+    assert sizing.tasks_for_sources(spark.sparkContext.parallelize([(1,)]).toDF("id int")) == 0
+
+
+@pytest.mark.parametrize("name", ["currency_exposure", "asset_allocation"])
+def test_exposures_of_a_large_book_are_summed_in_more_tasks(spark, sample_dir, name):
+    assert_summed_in_sized_tasks(spark, sample_dir, name)
