@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.money import total
 from fundlake.functions.times import month_start
 from fundlake.operators import union_all
+from fundlake.operators.sizing import spread, tasks_for_rows
 from fundlake.sources.lake import LakeTable
 from fundlake.sources.tables import Store
 from fundlake.valuation.lines import Book, daily_nav
@@ -92,8 +93,9 @@ def _pack(sizes: dict[date, int], limit: int) -> Iterator[list[date]]:
 
 def stored_days(history: LakeTable) -> DataFrame:
     """Control totals for each stored day, and the run that wrote it."""
+    lines = history.read()
     return (
-        history.read()
+        spread(lines, tasks_for_rows(lines.count()), "position_date", "fund_code")
         .groupBy("position_date")
         .agg(
             F.count("*").alias("line_count"),

@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 
 from fundlake.operators import sizing
+from fundlake.plans import expected_sql as plans_sql
+from fundlake.plans.queries import nav_backfill
 from fundlake.streaming import positions
 from fundlake.streaming.expected_sql import STREAM_POSITION_PRICE_MATCH
 from fundlake.streaming.queries import stream_position_price_match
 from fundlake.valuation import expected_sql as valuation_sql
 from fundlake.valuation import queries as valuation
-from fundlake.valuation.lines import Book, valued_positions
+from fundlake.valuation.lines import Book, daily_nav, valued_positions
 from tests.support import assert_matches_sql, plan_of
 
 
@@ -58,3 +60,11 @@ def test_a_join_or_an_unknown_size_does_not_multiply_tasks(spark, sample_dir):
 @pytest.mark.parametrize("name", ["currency_exposure", "asset_allocation"])
 def test_exposures_of_a_large_book_are_summed_in_more_tasks(spark, sample_dir, name):
     assert_summed_in_sized_tasks(spark, sample_dir, name)
+
+
+def test_a_large_history_is_written_and_totalled_in_more_tasks(spark, configure, sample_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert daily_nav(Book.read(spark, sample_dir)).rdd.getNumPartitions() > 8
+    result = nav_backfill(spark, sample_dir)
+    assert "REPARTITION_BY_NUM" in plan_of(result)
+    assert assert_matches_sql(result, sample_dir, plans_sql.NAV_BACKFILL) > 0
