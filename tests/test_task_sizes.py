@@ -68,3 +68,8 @@ def test_a_large_history_is_written_and_totalled_in_more_tasks(spark, configure,
     result = nav_backfill(spark, sample_dir)
     assert "REPARTITION_BY_NUM" in plan_of(result)
     assert assert_matches_sql(result, sample_dir, plans_sql.NAV_BACKFILL) > 0
+
+
+@pytest.mark.parametrize("name", ["nav_base_currency", "fund_daily_nav"])
+def test_fund_values_of_a_large_book_are_summed_in_more_tasks(spark, sample_dir, name):
+    assert_summed_in_sized_tasks(spark, sample_dir, name)
