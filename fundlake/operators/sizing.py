return_contribution: work out a fund's month after one shuffle

Symptom: return_contribution shuffled about ten times the bytes that it read.
Evidence: Positions were shuffled and joined to prices twice, once for each fund's daily totals and once for its holdings, and both results were shuffled again by fund and day. On 0.09 GB that wrote 888 MB and read 932 MB of shuffle.
Fix: Price positions once and deal them out by fund and month, where totals, growth and contributions need no further shuffle of lines. A large fund's month is cut into runs of days that are chained afterwards; only a short list of such funds is broadcast.
Effect: at 1 GB of input CPU 1174 -> 987 s, shuffle 10.03 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.28 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 453 -> 237 MB; at 6 GB of input CPU 5754 -> 4801 s, shuffle 63.88 -> 37.45 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 7.74 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 721 -> 747 MB; with hot keys, at 1 GB of input CPU 862 -> 869 s, shuffle 7.50 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 453 -> 237 MB.

@@ -6,7 +6,8 @@ bytes. Narrow rows compress so well that a task then sorts or hashes many millio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fundlake.functions import ColumnOrName
 from fundlake.session import shuffle_width
@@ -17,6 +18,8 @@ FILE_BYTES_PER_TASK = 8 << 20
 
 # Beyond this, keeping track of a shuffle's blocks costs more than letting its tasks spill.
 _MOST_TASKS = 10_000
+# Tasks come out even if no key, or piece of one, fills more than such a part of a task.
+_PIECES_PER_TASK = 16
 _UNKNOWN_SIZE = 2**63 - 1
 _BYTES_PER_SPLIT = 128 << 20
 
@@ -57,3 +60,32 @@ def spread(rows: DataFrame, tasks: int, *keys: ColumnOrName) -> DataFrame:
     would use enough tasks anyway, the shuffle is left to it.
     """
     return rows.repartition(tasks, *keys) if tasks > assured_tasks(rows) else rows
+
+
+def spread_in_pieces(
+    rows: DataFrame, keys: list[str], piece: Column, *, sized_like: DataFrame
+) -> DataFrame:
+    """Deal ``rows`` out once for several windows and groupings on ``keys`` and ``piece``.
+
+    Most keys stay whole, as piece 0. A key with many rows in ``sized_like`` is cut up and shared
+    among tasks: ``piece`` says where each of its rows belongs, given the number that it needs in
+    the column ``pieces``. Only a few keys per task can be that large, so the list of them that is
+    broadcast stays small at any size.
+    """
+    source_tasks = max(tasks_for_sources(sized_like), 1)
+    # Windows sort their rows, which joins have made about twice as wide as those of the source.
+    wanted = min(2 * source_tasks, _MOST_TASKS)
+    is_sized = wanted > assured_tasks(rows)
+    all_pieces = _PIECES_PER_TASK * (wanted if is_sized else shuffle_width(rows))
+    rows_per_piece = source_tasks * ROWS_PER_TASK / all_pieces
+    large = (
+        sized_like.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_piece).alias("pieces"))
+        .where("pieces > 1")
+        .orderBy(F.desc("pieces"))
+        .limit(all_pieces)
+    )
+    cut = rows.join(F.broadcast(large), keys, "left").select(
+        *rows.columns, F.when(F.isnull("pieces"), 0).otherwise(piece).alias("piece")
+    )
+    return cut.repartition(wanted, *keys, "piece") if is_sized else cut.repartition(*keys, "piece")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundlake.functions.money import in_units, share
@@ -10,15 +10,78 @@ from fundlake.functions.times import month_start
 from fundlake.market.returns import usd_price_steps
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.ranking import first_row
+from fundlake.operators.sizing import spread_in_pieces
 from fundlake.schema import FX_RATES, PRICES, TableSpec
 from fundlake.session import written
 from fundlake.valuation.lines import INSTRUMENT_DAY, Book, of_known_funds
 
+_FUND_MONTH = ["fund_id", "month_start"]
+# A run of days in a fund's month; the whole month unless the fund is large.
+_PIECE = [*_FUND_MONTH, "piece"]
+
 
 def _last_entered(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return first_row(rows, list(spec.unique), [F.desc(spec.id_column)])
 
 
+def _growth(factor: str, over: WindowSpec) -> Column:
+    return F.coalesce(F.product(factor).over(over), F.lit(1.0))
+
+
+def _held_in_pieces(positions: DataFrame, steps: DataFrame) -> DataFrame:
+    """The ``worth`` and ``gain`` of each position, on the ``day`` of the month after its date."""
+    day = F.date_add("position_date", 1)
+    dated = {"month_start": month_start(day), "day": F.dayofmonth(day)}
+    positions = positions.where(F.isnotnull("fund_id"))
+    held = lookup_join(positions, steps, INSTRUMENT_DAY, sized_like=[steps]).withColumns(dated)
+    run_of_days = F.expr("(day - 1) * pieces div 31")
+    held = spread_in_pieces(held, _FUND_MONTH, run_of_days, sized_like=positions.withColumns(dated))
+    # Multiplied after the shuffle, as prices repeat and compress while their products don't.
+    units = in_units("quantity", 6)
+    return held.select(
+        *_PIECE,
+        "day",
+        "instrument_id",
+        (units * F.col("usd_price_before")).alias("worth"),
+        (units * (F.col("usd_price") - F.col("usd_price_before"))).alias("gain"),
+    )
+
+
+def _within_pieces(held: DataFrame) -> DataFrame:
+    """Each holding's ``days`` and ``contribution`` in a piece, and the fund's ``piece_growth``."""
+    by_day = Window.partitionBy(*_PIECE).orderBy("day")
+    today = by_day.rangeBetween(0, 0)
+    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = held.withColumns(
+        {
+            "fund_worth": F.sum("worth").over(today),
+            "fund_gain": F.sum("gain").over(today),
+            "starts_day": ~F.col("day").eqNullSafe(F.lag("day").over(by_day)),
+        }
+    )
+    # Only the first row of a day that counts gets the fund's figures, so a day compounds once.
+    opening, closing = F.col("fund_worth"), F.col("fund_worth") + F.col("fund_gain")
+    counts = F.col("starts_day") & (opening > 0) & (closing > 0)
+    figures = {
+        "opening": F.when(counts, opening.cast("double")),
+        "factor": F.when(counts, share(closing, opening)),
+    }
+    weight = share(_growth("factor", earlier), F.max("opening").over(today))
+    return (
+        summed.withColumns(figures)
+        .withColumns({"weight": weight, "piece_growth": _growth("factor", whole)})
+        .where(F.isnotnull("weight"))
+        .groupBy(*_PIECE, "instrument_id")
+        .agg(
+            # One bit per day of the month counts a day once, even if a position is repeated.
+            F.bit_or(F.expr("shiftleft(1L, day)")).alias("days"),
+            F.sum(F.col("gain").cast("double") * F.col("weight")).alias("contribution"),
+            F.max("piece_growth").alias("piece_growth"),
+        )
+    )
+
+
 def return_contribution(book: Book) -> DataFrame:
     """Each holding's part in its fund's compounded return of each month; the parts add up to it.
 
@@ -26,37 +89,28 @@ def return_contribution(book: Book) -> DataFrame:
     relative to the fund's worth yesterday, scaled by the fund's growth so far in the month. Days
     on which the fund is not worth more than nothing at both prices are left out. Of repeated
     prices or rates the last entered counts, and repeated positions add up.
+
+    A fund's month is worked out in the task that holds it. That of a large fund is cut into runs
+    of days, and each run is then scaled by the fund's growth over the runs before it.
     """
     prices, rates = _last_entered(book.prices, PRICES), _last_entered(book.fx_rates, FX_RATES)
     steps = usd_price_steps(prices, rates)
     steps = written(steps.withColumn("position_date", F.date_sub("position_date", 1)))
-    units = in_units("quantity", 6)
-    held = lookup_join(book.positions, steps, INSTRUMENT_DAY, sized_like=[steps]).select(
-        "fund_id",
-        "instrument_id",
-        F.date_add("position_date", 1).alias("day"),
-        (units * F.col("usd_price_before")).alias("worth"),
-        (units * (F.col("usd_price") - F.col("usd_price_before"))).alias("gain"),
-    )
+    parts = written(_within_pieces(_held_in_pieces(book.positions, steps)))
 
-    month = month_start("day").alias("month_start")
-    earlier = Window.partitionBy("fund_id", month).orderBy("day")
+    earlier = Window.partitionBy(*_FUND_MONTH).orderBy("piece")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    growth = F.coalesce(F.product(share("closing", "opening")).over(earlier), F.lit(1.0))
-    days = (
-        held.groupBy("fund_id", "day")
-        .agg(F.sum("worth").alias("opening"), (F.sum("worth") + F.sum("gain")).alias("closing"))
-        .where("opening > 0 AND closing > 0")
-        .transform(of_known_funds, book.funds)
-        .select("fund_id", "day", share(growth, "opening").alias("weight"))
+    weights = (
+        parts.groupBy(*_PIECE)
+        .agg(F.max("piece_growth").alias("piece_growth"))
+        .transform(of_known_funds, book.funds.select("fund_id").distinct())
+        .select(*_PIECE, _growth("piece_growth", earlier).alias("weight"))
     )
-    # One bit per day of the month counts a day once, even if a position is repeated.
-    day_count = F.expr("bigint(bit_count(bit_or(shiftleft(1L, dayofmonth(day)))))")
     return (
-        held.join(days, ["fund_id", "day"])
-        .groupBy("fund_id", month, "instrument_id")
+        parts.join(weights, _PIECE)
+        .groupBy(*_FUND_MONTH, "instrument_id")
         .agg(
-            day_count.alias("day_count"),
-            F.sum(F.col("gain").cast("double") * F.col("weight")).alias("contribution"),
+            F.bit_count(F.bit_or("days")).cast("bigint").alias("day_count"),
+            F.sum(F.col("contribution") * F.col("weight")).alias("contribution"),
         )
     )
