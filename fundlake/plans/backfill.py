@@ -12,12 +12,15 @@ from fundlake.functions.money import total
 from fundlake.functions.times import month_start
 from fundlake.operators import union_all
 from fundlake.operators.sizing import spread, tasks_for_rows
-from fundlake.sources.lake import LakeTable
+from fundlake.sources.lake import LakeTable, Marks
 from fundlake.sources.tables import Store
 from fundlake.valuation.lines import Book, daily_nav
 
 ROWS_PER_WRITE = 20_000_000
 
+# Each month with the number and a checksum of its positions, prices and rates.
+MonthlyInputs = list[tuple[date, int, int]]
+
 
 def nav_history(store: Store) -> LakeTable:
     return store.output("nav_history", partition_by="month")
@@ -29,6 +32,7 @@ def backfill(
     load_run: int,
     before: date = date.max,
     rows_per_write: int = ROWS_PER_WRITE,
+    inputs: MonthlyInputs | None = None,
 ) -> None:
     """Store the lines of the incomplete months that start ``before`` a day, oldest first.
 
@@ -37,8 +41,12 @@ def backfill(
     positions, prices and rates, so it is also written afresh once any of those has come late or
     been corrected. Large months are written one at a time; small ones share a write, up to
     ``rows_per_write``.
+
+    The checksums take a scan of the whole book. To store one book in several calls, take them
+    once with :func:`inputs_by_month` and pass them as ``inputs``.
     """
-    inputs = _inputs_by_month(book)
+    if inputs is None:
+        inputs = inputs_by_month(book)
     states = {month: f"{month} {rows} {checksum}" for month, rows, checksum in inputs}
     complete = history.marks()
     revision = max(complete.values(), default=0) + 1
@@ -55,7 +63,7 @@ def backfill(
         )
         history.replace(lines, months, {states[month]: revision for month in months})
 
-    latest = {state.split()[0]: state for state in sorted(complete, key=complete.get)}
+    latest = _latest_states(complete)
     pending = {
         month: rows
         for month, rows, _ in inputs
@@ -67,8 +75,8 @@ def backfill(
         write([])
 
 
-def _inputs_by_month(book: Book) -> list[tuple[date, int, int]]:
-    """Each month with the number and a checksum of its positions, prices and rates, in order."""
+def inputs_by_month(book: Book) -> MonthlyInputs:
+    """Count and checksum the dated rows of each month, oldest first."""
     dated = {"position_date": book.positions, "price_date": book.prices, "rate_date": book.fx_rates}
     return sorted(
         union_all(rows.select(month_start(day), F.xxhash64("*")) for day, rows in dated.items())
@@ -79,6 +87,11 @@ def _inputs_by_month(book: Book) -> list[tuple[date, int, int]]:
     )
 
 
+def _latest_states(complete: Marks) -> dict[str, str]:
+    """The mark under which each month was last written."""
+    return {state.split()[0]: state for state in sorted(complete, key=complete.get)}
+
+
 def _pack(sizes: dict[date, int], limit: int) -> Iterator[list[date]]:
     months, filled = [], 0
     for month, size in sizes.items():
@@ -93,9 +106,10 @@ def _pack(sizes: dict[date, int], limit: int) -> Iterator[list[date]]:
 
 def stored_days(history: LakeTable) -> DataFrame:
     """Control totals for each stored day, and the run that wrote it."""
-    lines = history.read()
+    # The marks count each month's input rows, which is near enough to its lines to size the tasks.
+    rows = sum(int(state.split()[1]) for state in _latest_states(history.marks()).values())
     return (
-        spread(lines, tasks_for_rows(lines.count()), "position_date", "fund_code")
+        spread(history.read(), tasks_for_rows(rows), "position_date", "fund_code")
         .groupBy("position_date")
         .agg(
             F.count("*").alias("line_count"),
